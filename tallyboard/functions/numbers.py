@@ -6,25 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyboard.functions import ColumnOrName, as_column
-from tallyboard.functions.text import strip
+from tallyboard.functions.text import has_form, strip
 
 MONEY = "decimal(28,2)"
 HALF_A_CENT = 0.005
 
 # Spark's casts also accept '12d', 'NaN' and 'inf', so the form of a cell is checked first.
-_PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_INTEGER = r"\A[+-]?[0-9]{1,9}\z"
-_IDENTIFIER = r"\A[0-9]{1,18}\z"
+_PLAIN_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INTEGER = r"[+-]?[0-9]{1,9}"
+_IDENTIFIER = r"[0-9]{1,18}"
 
 
 def _cast_if(cell: ColumnOrName, form: str, data_type: str) -> Column:
-    text = strip(cell)
-    return F.when(text.rlike(form), text.try_cast(data_type))
+    return F.when(has_form(cell, form), strip(cell).try_cast(data_type))
 
 
-def plain_number(cell: ColumnOrName) -> Column:
-    """A cell like '12', '-0.5' or '1e3' as a finite double; null for anything else."""
-    return finite(_cast_if(cell, _PLAIN_NUMBER, "double"))
+def plain_number(cell: ColumnOrName, below: float = math.inf) -> Column:
+    """A cell like '12', '-0.5' or '1e3' as a double, if its size is `below` a limit; else null."""
+    number = strip(cell).try_cast("double")
+    return F.when(has_form(cell, _PLAIN_NUMBER) & (F.abs(number) < below), number)
 
 
 def formatted_number(cell: ColumnOrName) -> Column:

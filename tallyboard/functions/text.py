@@ -18,6 +18,12 @@ def strip(cell: ColumnOrName) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
+def has_form(cell: ColumnOrName, pattern: str) -> Column:
+    """Whether the whole cell, apart from white space around it, matches a regular expression."""
+    padding = r"\p{IsWhite_Space}*"
+    return F.regexp_like(cell, F.lit(rf"\A{padding}(?:{pattern}){padding}\z"))
+
+
 def or_empty(cell: ColumnOrName) -> Column:
     """The cell, with null read as the empty text."""
     return F.coalesce(cell, F.lit(""))

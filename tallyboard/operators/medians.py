@@ -58,7 +58,7 @@ def _narrowed(bracketed: DataFrame) -> DataFrame:
     """A tighter `low` and `high` per group, and a bound on the rows strictly between them."""
     inside = "value > low AND value < high"
     shares = ", ".join(f"{step / _SLICES}D" for step in range(_SLICES + 1))
-    sketched = bracketed.groupBy("group_key").agg(
+    sketched = bracketed.groupBy("group_key", "low", "high").agg(
         F.expr(f"count_if({inside}) AS inside"),
         F.expr("count(*) / 2 - count_if(value <= low) AS middle"),
         F.expr(

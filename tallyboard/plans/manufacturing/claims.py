@@ -10,8 +10,18 @@ from tallyboard.functions.dates import date_in_year, date_with_year, month_of
 from tallyboard.functions.numbers import percent, sums
 from tallyboard.functions.text import label, strip
 from tallyboard.operators.ranking import top_with_ties
-from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, window_sums, within
-from tallyboard.plans.manufacturing.sheet import ORDER_TYPES, line_items, sheet_orders
+from tallyboard.operators.reuse import checkpointed
+from tallyboard.operators.windows import (
+    R30_CURRENT,
+    R30_PRIOR,
+    YTD,
+    Calendar,
+    in_windows,
+    window_sums,
+    within,
+    zero_filled,
+)
+from tallyboard.plans.manufacturing.sheet import ORDER_TYPES, classified, line_items
 from tallyboard.plans.standard import NETWORK, with_job_columns
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Source, Tables
@@ -73,11 +83,11 @@ def claim_rate_windows(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
 
 def _items_by_manufacturer(tables: Tables, as_of: date) -> DataFrame:
-    return (
-        with_item_counts(sheet_orders(tables, as_of))
-        .groupBy("manufacturer", F.expr("order_day AS day"))
-        .agg(*sums(*ITEM_COUNTS))
-        .withColumn("manufacturer", label("manufacturer"))
+    """`ITEM_COUNTS` by `manufacturer` and `day`, summed before the cells they share are parsed."""
+    by_cells = tables["mfg_sheet"].groupBy("manufacturer", "order_type", "order_date")
+    orders = classified(by_cells.agg(F.sum(line_items()).alias("line_items")), as_of)
+    return with_item_counts(orders.where("rejected_for IS NULL")).withColumns(
+        {"manufacturer": label("manufacturer"), "day": F.col("order_day")}
     )
 
 
@@ -85,28 +95,24 @@ def manufacturer_claim_history(
     spark: SparkSession, source: Source, first: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Each manufacturer's rolling claim rate beside the prior one, weekly from `first` on."""
-    weeks = Calendar.every(first, as_of, step=7).day_array()
-    daily = _items_by_manufacturer(Tables.of(spark, source), as_of)
-    window_totals = [
-        F.expr(
-            f"sum(if(datediff(day, as_of) BETWEEN {span.first} AND {span.last}, {count}, 0))"
-            f" AS {prefix}{count}"
-        )
+    calendar = Calendar.every(first, as_of, step=7)
+    items = _items_by_manufacturer(Tables.of(spark, source), as_of)
+    daily = checkpointed(items.groupBy("manufacturer", "day").agg(*sums(*ITEM_COUNTS)))
+    grid = daily.select("manufacturer").distinct()
+    grid = grid.withColumn("as_of", F.explode(calendar.day_array()))
+    counts = {
+        f"{prefix}{count}": F.expr(f"if(window_name = '{span.name}', {count}, 0)")
         for prefix, span in (("", R30_CURRENT), ("prior_", R30_PRIOR))
         for count in ITEM_COUNTS
-    ]
-    return (
-        daily.withColumn("as_of", F.explode(weeks))
-        .groupBy("manufacturer", "as_of")
-        .agg(*window_totals)
-        .select(
-            "manufacturer",
-            "as_of",
-            *ITEM_COUNTS,
-            claim_pct().alias("claim_pct"),
-            percent("prior_claim_items", "prior_total_items").alias("prior_claim_pct"),
-            F.expr(f"least(total_items, prior_total_items) < {MIN_LINE_ITEMS} AS insufficient"),
-        )
+    }
+    placed = in_windows(daily, calendar, (R30_CURRENT, R30_PRIOR), keep_empty=False)
+    return zero_filled(grid, placed.withColumns(counts), list(counts)).select(
+        "manufacturer",
+        "as_of",
+        *ITEM_COUNTS,
+        claim_pct().alias("claim_pct"),
+        percent("prior_claim_items", "prior_total_items").alias("prior_claim_pct"),
+        F.expr(f"least(total_items, prior_total_items) < {MIN_LINE_ITEMS} AS insufficient"),
     )
 
 

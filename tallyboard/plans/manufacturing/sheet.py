@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions import evaluated_once
 from tallyboard.functions.dates import WITH_YEAR, WITHOUT_YEAR, typed_date
-from tallyboard.functions.numbers import plain_number, sums
+from tallyboard.functions.numbers import or_zero, plain_number, sums
 from tallyboard.functions.text import or_empty, strip, stripped_or_null
 from tallyboard.operators.concurrency import side_by_side
 from tallyboard.reporting import AS_OF
@@ -27,20 +27,17 @@ QUARANTINE_SCHEMA = f"{SCHEMAS['mfg_sheet']}, rejected_for STRING"
 
 def line_items() -> Column:
     """A row's count of line items, cut toward zero; 0 if the cell is no plausible number."""
-    number = plain_number("line_items_count")
-    return F.when(F.abs(number) < _IMPLAUSIBLE_COUNT, number.cast("bigint")).otherwise(0)
+    return or_zero(plain_number("line_items_count", below=_IMPLAUSIBLE_COUNT).cast("bigint"))
 
 
-def sheet_rows(tables: Tables, as_of: date) -> DataFrame:
-    """Every row of the sheet, its cells unchanged, with `kind`, `order_day` and `line_items`.
+def classified(sheet: DataFrame, as_of: date) -> DataFrame:
+    """Add `kind` and `order_day` to rows that have the sheet's `order_type` and `order_date`.
 
     `rejected_for` is null for a row that counts, and otherwise 'other_type' or 'no_date'.
     """
     return (
-        tables["mfg_sheet"]
-        .withColumns({"kind": strip("order_type"), "typed_on": strip("order_date")})
+        sheet.withColumns({"kind": strip("order_type"), "typed_on": strip("order_date")})
         .withColumn("order_day", evaluated_once(typed_date("typed_on", as_of)))
-        .withColumn("line_items", line_items())
         .selectExpr(
             "*",
             f"""CASE WHEN kind IS NULL OR kind NOT IN {ORDER_TYPES} THEN 'other_type'
@@ -49,9 +46,9 @@ def sheet_rows(tables: Tables, as_of: date) -> DataFrame:
     )
 
 
-def sheet_orders(tables: Tables, as_of: date) -> DataFrame:
-    """The `sheet_rows` that count."""
-    return sheet_rows(tables, as_of).where("rejected_for IS NULL")
+def sheet_rows(tables: Tables, as_of: date) -> DataFrame:
+    """Every row of the sheet with its cells unchanged, `classified` and with its `line_items`."""
+    return classified(tables["mfg_sheet"], as_of).withColumn("line_items", line_items())
 
 
 def mfg_sheet_load(

@@ -12,7 +12,7 @@ from tallyboard.functions.text import strip
 from tallyboard.operators.medians import histogram_median
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, in_windows, within
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, or_pending
-from tallyboard.plans.manufacturing.sheet import sheet_orders
+from tallyboard.plans.manufacturing.sheet import sheet_rows
 from tallyboard.plans.standard import NETWORK, with_job_columns
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
@@ -25,7 +25,8 @@ def turnaround_by_window(tables: Tables, as_of: date, by: Sequence[str] = NETWOR
     """
     calendar, spans = Calendar.on(as_of), (R30_CURRENT, R30_PRIOR, YTD)
     shipped = (
-        sheet_orders(tables, as_of)
+        sheet_rows(tables, as_of)
+        .where("rejected_for IS NULL")
         .withColumn("ship_date", strip("ship_date"))
         .withColumn("day", evaluated_once(typed_date("ship_date", as_of)))
         .where(within(calendar.reach(spans)))

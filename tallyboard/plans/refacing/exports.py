@@ -16,7 +16,7 @@ from tallyboard.functions.numbers import (
     plain_number,
     whole_number,
 )
-from tallyboard.functions.text import is_blank, or_empty, strip
+from tallyboard.functions.text import has_form, is_blank, or_empty
 from tallyboard.operators.windows import R7_CURRENT, R7_PRIOR, YTD, Calendar, window_sums
 from tallyboard.plans.standard import NETWORK, with_job_columns
 from tallyboard.reporting import AS_OF
@@ -26,7 +26,7 @@ TRAILER = "TOTAL"
 
 
 def _is_trailer() -> Column:
-    return strip(or_empty("job_id")).rlike(rf"(?i)\A{TRAILER}\z")
+    return has_form(or_empty("job_id"), f"(?i){TRAILER}")
 
 
 def refacing_by_window(

@@ -20,7 +20,7 @@ from tallyboard.operators.reuse import checkpointed, staged
 from tallyboard.operators.validation import log_rows
 from tallyboard.operators.windows import Calendar
 from tallyboard.plans.appointments.designers import busiest_designers
-from tallyboard.plans.appointments.outlook import LOCATION_LINES, top_locations
+from tallyboard.plans.appointments.outlook import top_locations
 from tallyboard.plans.scorecard.cards import with_card_text
 from tallyboard.plans.scorecard.kpis import (
     KPIS,
@@ -44,6 +44,10 @@ _PAGE_END = r"</html>\s*\z"
 _PAGE = "coalesce('location-' || franchisee_id, 'network') AS page"
 _EMPTY_LIST = "<li>No appointments scheduled</li>"
 
+# Any number of designers can tie. A page names this many and counts the rest; the stored list of
+# top designers has them all.
+_LIST_LINES = 30
+
 
 def page_index(spark: SparkSession, output: str) -> VersionedTable:
     """Where each page's current file is, and a digest of what it says."""
@@ -168,7 +172,7 @@ def _list_markup(name: str, badge: str | None = None) -> Column:
     """An aggregate over a top list. Ties beyond the lines that a card has room for are counted."""
     note = joined("<small>", escape_html(badge), "</small>") if badge else ""
     item = joined("<li>", escape_html(name), note, "<b>", F.col("appointments"), "</b></li>")
-    shown = F.col("list_position") <= LOCATION_LINES
+    shown = F.col("list_position") <= _LIST_LINES
     items = F.sort_array(F.collect_list(F.when(shown, F.struct("list_position", item.alias("li")))))
     more = F.count_if(~shown)
     return F.concat_ws("", items["li"], F.when(more > 0, joined("<li>and ", more, " more</li>")))

@@ -36,7 +36,7 @@ def read_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = (
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
-                    records = _records(content.as_py(), required)
+                    records = sheet_records(content.as_py(), required)
                     rows = [{"file": path, "cells": cells} for cells in records]
                 except MemoryError:
                     raise
@@ -50,7 +50,8 @@ def read_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = (
     )
 
 
-def _records(content: bytes, required: Sequence[str]) -> list[dict[str, str]]:
+def sheet_records(content: bytes, required: Sequence[str]) -> list[dict[str, str]]:
+    """The rows of a workbook's first sheet below its headings, without their empty cells."""
     read = _xls_rows if content.startswith(_LEGACY_SIGNATURE) else _xlsx_rows
     rows = filter(None, read(content))
     headings = {

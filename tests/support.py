@@ -1,22 +1,29 @@
 """Building small input tables, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyboard import crosscheck
 from tallyboard.sources.schemas import SCHEMAS
+from tallyboard.sources.storage import SharedPath
 
 _ids = count(1000)
 
 
+@cache
 def arrow_schema(name: str) -> pa.Schema:
     columns = SCHEMAS[name].replace("TIMESTAMP_NTZ", "TIMESTAMP").replace(":", "")
     columns = columns.replace("ARRAY<STRUCT<", "STRUCT(").replace(">>", ")[]")
@@ -133,7 +140,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
-    return a == b
+    return repr(a) == repr(b) if isinstance(a, list) else a == b
 
 
 def _sort_key(row: tuple) -> list:
@@ -143,3 +150,23 @@ def _sort_key(row: tuple) -> list:
 
 def _comparable(value: object) -> tuple:
     return (0, value, "") if isinstance(value, int | Decimal) else (1, 0, str(value))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """A frame whose computation fails, as if the job were stopped while writing it."""
+    return rows.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
+
+
+@contextmanager
+def stop_before_commit(table: str, version: int) -> Iterator[None]:
+    """Expect the block to stop after writing a version's files, but before committing them."""
+    create_text = SharedPath.create_text
+
+    def interrupted(path: SharedPath, text: str) -> None:
+        if str(path).endswith(f"/{table}/commits/{version:010}.json"):
+            raise RuntimeError("stopped")
+        create_text(path, text)
+
+    with patch.object(SharedPath, "create_text", interrupted):
+        with pytest.raises(Exception, match="stopped"):
+            yield
