@@ -45,9 +45,10 @@ def period_end_sales_forecast(
     """
     tables = Tables.of(spark, source)
     sold = sales(tables).groupBy("franchisee_id", "day").agg(*sums("sales_total"))
-    daily = staged(reportable_locations(tables).drop("display_name").join(sold, "franchisee_id", "left"))
-    days = sorted({trial_day, as_of})
-    forecasts = dict(zip(days, side_by_side(spark, *[partial(forecast, daily, day) for day in days])))
+    locations = reportable_locations(tables).select("franchisee_id")
+    daily = staged(locations.join(sold, "franchisee_id", "left"))
+    runs = {day: partial(forecast, daily, day) for day in (trial_day, as_of)}
+    forecasts = dict(zip(runs, side_by_side(spark, *runs.values())))
     if Period.half_year(trial_day).end <= as_of:
         errors = forecast_errors(forecasts[trial_day], daily, Period.half_year(trial_day))
         log.info("Sales forecast of %s: %s", trial_day, errors.first())

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.models.regression import fit_linear
+from tallyboard.operators.joins import lookup
+from tallyboard.operators.reuse import staged
 from tallyboard.plans.shipping.lines import priced_lines
-from tallyboard.plans.standard import PER_LOCATION, with_job_columns
+from tallyboard.plans.standard import job_locations
 from tallyboard.reporting import MODEL_CUTOFF
 from tallyboard.sources.tables import Source, Tables
 
@@ -16,14 +18,14 @@ log = logging.getLogger(__name__)
 
 # One curve of cost over weight for parcels and another for pallets. A weight outside what a truck
 # can carry is a typing error, and is priced as the nearest one that it can.
-_LOG_WEIGHT = "ln(least(greatest(weight, 1), 40000) / 50)"
-_FEATURES = (
-    _LOG_WEIGHT,
-    f"pow({_LOG_WEIGHT}, 2)",
-    "is_pallet",
-    f"if(is_pallet, {_LOG_WEIGHT}, 0)",
-    f"if(is_pallet, pow({_LOG_WEIGHT}, 2), 0)",
-)
+_LOG_WEIGHT = "round(ln(least(greatest(weight, 1), 40000) / 50), 2)"
+_FEATURES = {
+    "log_weight": _LOG_WEIGHT,
+    "curve": f"pow({_LOG_WEIGHT}, 2)",
+    "pallet": "is_pallet",
+    "pallet_log_weight": f"if(is_pallet, {_LOG_WEIGHT}, 0)",
+    "pallet_curve": f"if(is_pallet, pow({_LOG_WEIGHT}, 2), 0)",
+}
 
 # The logarithm of a number near the largest finite double.
 _MAX_LOG = 709
@@ -38,10 +40,21 @@ def freight_cost_model(
     cheaper, and a few wildly wrong bills don't bend the curve.
     """
     tables = Tables.of(spark, source)
-    lines, earlier = priced_lines(tables), F.col("invoice_date") < cutoff
-    history = with_job_columns(lines.where(earlier), tables, PER_LOCATION)
-    model = fit_linear(history.withColumn("label", F.ln("total")), _FEATURES, prior_rows=2)
-    scored = model.scored(with_job_columns(lines.where(~earlier), tables, PER_LOCATION)).selectExpr(
+    located = lookup(priced_lines(tables), job_locations(tables), "job_id", "left")
+    lines = staged(
+        located.selectExpr(
+            "tracking_no",
+            "invoice_no",
+            "franchisee_id",
+            "weight",
+            "is_pallet",
+            "total",
+            f"invoice_date < DATE '{cutoff}' AS is_history",
+        )
+    )
+    history = lines.where("is_history").withColumn("label", F.ln("total"))
+    model = fit_linear(history, _FEATURES, prior_rows=2)
+    scored = model.scored(lines.where("NOT is_history")).selectExpr(
         "tracking_no", "invoice_no", "total", f"exp(least(score, {_MAX_LOG})) AS expected_total"
     )
     quality = scored.selectExpr(

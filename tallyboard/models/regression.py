@@ -1,21 +1,27 @@
 """Regression on a few features of a row, plus an offset for its location.
 
+Features take a bounded number of values, so one scan reduces any amount of history to counts and
+label sums per location and combination of features. Spark ML iterates over those weighted cells,
+which gives the same fit as the rows would, and the history is never cached or read again.
+
 Locations differ a lot, and some have little history. Each offset is therefore shrunk toward 0 as if
 the location also had `prior_rows` ordinary rows, and an unknown location gets none.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.numbers import sums
 from tallyboard.operators.joins import lookup
-from tallyboard.operators.reuse import cached, staged
+from tallyboard.operators.reuse import checkpointed, staged
+
+# SQL expressions by name. A null value counts as 0.
+Features = Mapping[str, str]
 
 # Sums over partitions come out in any order. Keeping this many decimals of what is learned hides
 # that noise, so that reruns predict the same.
@@ -23,50 +29,47 @@ _DECIMALS = 6
 
 _RIDGE = 1e-4
 
+# A cell's share of yes answers is pulled toward a half by this fraction of a row, which keeps the
+# log-odds finite when the answers are all alike.
+_DOUBT = 0.01
+
 
 @dataclass(frozen=True)
 class LocatedModel:
-    """A linear `formula` in SQL, and the `offsets` to add to it by `franchisee_id`."""
+    """A linear `formula` of the named `features`, and `offsets` to add to it by location."""
 
+    features: Features
     formula: str
     offsets: DataFrame
 
     def scored(self, rows: DataFrame) -> DataFrame:
         """Add `score`: the predicted label, or its log-odds for a yes-or-no label."""
-        located = lookup(rows, self.offsets, "franchisee_id", "left")
+        located = lookup(_described(rows, self.features), self.offsets, "franchisee_id", "left")
         return located.selectExpr("*", f"{self.formula} + coalesce(shift, 0) AS score")
 
 
-def fit_logistic(train: DataFrame, features: Sequence[str], prior_rows: float) -> LocatedModel:
-    """Learn the log-odds of the boolean `label` from SQL expressions; a null feature is 0."""
-    with cached(_examples(train, features, "franchisee_id")) as examples:
-        rows, hits = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        if 0 < hits < rows:
-            fitted = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(_vectorised(examples))
-            intercept, weights = fitted.intercept, list(fitted.coefficients)
-        else:
-            intercept, weights = math.log((hits + 1) / (rows - hits + 1)), []
-        expected = probability(F.expr(_formula(intercept, weights, _inputs(features))))
-        observed = f"(hits + {prior_rows} * expected) / (n + {prior_rows})"
-        offsets = (
-            _per_location(examples, F.avg(expected).alias("expected"), F.expr("sum(label) AS hits"))
-            .selectExpr("*", f"{observed} AS observed")
-            .withColumn("shift", F.expr("ln(observed / (1 - observed) * (1 - expected) / expected)"))
-        )
-        return LocatedModel(_formula(intercept, weights, features), _kept(offsets))
-
-
-def fit_linear(train: DataFrame, features: Sequence[str], prior_rows: float) -> LocatedModel:
-    """Learn the number `label` from SQL expressions by least squares; a null feature is 0."""
-    with cached(_examples(train, features, "franchisee_id")) as examples:
-        intercept, weights = 0.0, []
-        if not examples.isEmpty():
-            fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_vectorised(examples))
-            intercept, weights = fitted.intercept, list(fitted.coefficients)
-        missed = F.expr(f"sum(label - {_formula(intercept, weights, _inputs(features))}) AS missed")
-        offsets = _per_location(examples, missed)
-        offsets = offsets.selectExpr("*", f"missed / (n + {prior_rows}) AS shift")
-        return LocatedModel(_formula(intercept, weights, features), _kept(offsets))
+def fit_logistic(train: DataFrame, features: Features, prior_rows: float) -> LocatedModel:
+    """Learn the log-odds of the boolean `label`."""
+    cells = _cells(train, features)
+    formula = _fit(cells, features, "binomial", f"(total + {_DOUBT / 2}) / (n + {_DOUBT})")
+    expected = F.sum(F.col("n") * probability(F.expr(formula))) / F.sum("n")
+    locations = (
+        cells.groupBy("franchisee_id")
+        .agg(*sums("n", "total"), expected.alias("expected"))
+        .selectExpr("*", f"(total + {prior_rows} * expected) / (n + {prior_rows}) AS observed")
+    )
+    shift = "ln(observed / (1 - observed)) - ln(expected / (1 - expected))"
+    return LocatedModel(features, formula, _offsets(locations, shift))
+
+
+def fit_linear(train: DataFrame, features: Features, prior_rows: float) -> LocatedModel:
+    """Learn the number `label` by least squares."""
+    cells = _cells(train, features)
+    formula = _fit(cells, features, "gaussian", "total / n")
+    locations = cells.groupBy("franchisee_id").agg(
+        *sums("n"), F.expr(f"sum(total - n * {formula}) AS missed")
+    )
+    return LocatedModel(features, formula, _offsets(locations, f"missed / (n + {prior_rows})"))
 
 
 def probability(log_odds: Column) -> Column:
@@ -74,30 +77,31 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-20.0)), F.lit(20.0))))
 
 
-def _examples(train: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    inputs = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
-    return train.selectExpr(*kept, "double(label) AS label", f"array({inputs}) AS inputs")
-
-
-def _vectorised(examples: DataFrame) -> DataFrame:
-    return examples.select("label", array_to_vector(F.col("inputs")).alias("features"))
-
-
-def _inputs(features: Sequence[str]) -> list[str]:
-    return [f"inputs[{position}]" for position in range(len(features))]
+def _described(rows: DataFrame, features: Features) -> DataFrame:
+    values = [f"coalesce(double({sql}), 0) AS {name}" for name, sql in features.items()]
+    return rows.selectExpr("*", *values)
 
 
-def _formula(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:
-    terms = [
-        f"{weight:.{_DECIMALS}f}D * coalesce(double({feature}), 0)"
-        for weight, feature in zip(weights, features)
-    ]
-    return f"({' + '.join([f'{intercept:.{_DECIMALS}f}D', *terms])})"
+def _cells(train: DataFrame, features: Features) -> DataFrame:
+    """The number `n` of rows and the `total` of their labels, per location and feature values."""
+    grouped = _described(train, features).groupBy("franchisee_id", *features)
+    return checkpointed(grouped.agg(F.expr("count(*) AS n"), F.expr("sum(double(label)) AS total")))
 
 
-def _per_location(examples: DataFrame, *aggregates: Column) -> DataFrame:
-    return examples.groupBy("franchisee_id").agg(F.expr("count(*) AS n"), *aggregates)
+def _fit(cells: DataFrame, features: Features, family: str, mean_label: str) -> str:
+    """The linear predictor of all locations together, as SQL; 0 without anything to learn from."""
+    if cells.isEmpty():
+        return "0D"
+    examples = (
+        cells.groupBy(*features)
+        .agg(*sums("n", "total"))
+        .withColumns({"features": array_to_vector(F.array(*features)), "label": F.expr(mean_label)})
+    )
+    learner = GeneralizedLinearRegression(family=family, weightCol="n", regParam=_RIDGE, tol=1e-3)
+    fitted = learner.fit(examples)
+    terms = zip([fitted.intercept, *fitted.coefficients], ["1", *features])
+    return "(" + " + ".join(f"{weight:.{_DECIMALS}f}D * {name}" for weight, name in terms) + ")"
 
 
-def _kept(offsets: DataFrame) -> DataFrame:
-    return staged(offsets.selectExpr("franchisee_id", f"round(shift, {_DECIMALS}) AS shift"))
+def _offsets(locations: DataFrame, shift: str) -> DataFrame:
+    return staged(locations.selectExpr("franchisee_id", f"round({shift}, {_DECIMALS}) AS shift"))

@@ -6,31 +6,31 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.models.regression import fit_logistic, probability
+from tallyboard.models.regression import LocatedModel, fit_logistic, probability
 from tallyboard.operators.reuse import staged
 from tallyboard.plans.installs.lead_time import TEN_WEEKS, lead_time_rows
-from tallyboard.plans.standard import design_bookings
+from tallyboard.plans.standard import NEW_ORDER_TYPE, design_bookings
 from tallyboard.reporting import MODEL_CUTOFF
 from tallyboard.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
-_CANCELLATION_FEATURES = (
-    "appointment_type_id = 30",
-    "least(greatest(datediff(date_and_time_starts, date_added), 0), 90) / 7",
-    "date_added IS NULL",
-    "hour(date_and_time_starts) >= 17",
-    "weekday(date_and_time_starts) >= 5",
-)
+_CANCELLATION_FEATURES = {
+    "self_generated": "appointment_type_id = 30",
+    "weeks_ahead": "least(greatest(datediff(date_and_time_starts, date_added), 0), 90) / 7",
+    "booking_time_unknown": "date_added IS NULL",
+    "evening": "hour(date_and_time_starts) >= 17",
+    "weekend": "weekday(date_and_time_starts) >= 5",
+}
 
 # The day of sale is left out on purpose. Among jobs installed by a cut-off, the recently sold are
 # necessarily quick, and a model would learn that accident as a trend.
-_LATE_INSTALL_FEATURES = (
-    "job_type_id = 1",
-    "job_type_id IS NULL",
-    "order_total > 0",
-    "if(order_total > 0, ln(least(order_total, 25000) / 2000), 0)",
-)
+_LATE_INSTALL_FEATURES = {
+    "new_order": f"job_type_id = {NEW_ORDER_TYPE}",
+    "type_unknown": "job_type_id IS NULL",
+    "priced": "order_total > 0",
+    "log_size": "if(order_total > 0, round(ln(least(order_total, 25000) / 2000), 1), 0)",
+}
 
 # Predictions are compared in this many steps from 0 to 1.
 _QUALITY_STEPS = 2000
@@ -59,6 +59,13 @@ def risk_quality(scored: DataFrame, outcome: str, predicted: str) -> Row:
     )
 
 
+def _assessed(model: LocatedModel, rows: DataFrame, subject: str) -> DataFrame:
+    """`id`, `label` and predicted `risk` of rows that the model hasn't seen. Logs the quality."""
+    risks = model.scored(rows).select("id", "label", probability(F.col("score")).alias("risk"))
+    log.info("%s risk: %s", subject, risk_quality(risks, "label", "risk"))
+    return risks
+
+
 def appointment_cancellation_risk(
     spark: SparkSession, source: Source, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
@@ -74,10 +81,8 @@ def appointment_cancellation_risk(
     )
     earlier = F.col("date_and_time_starts") < cutoff
     model = fit_logistic(bookings.where(earlier), _CANCELLATION_FEATURES, prior_rows=40)
-    scored = model.scored(bookings.where(~earlier)).select("id", "label", probability(F.col("score")))
-    scored = scored.toDF("appointment_id", "was_cancelled", "cancel_probability")
-    log.info("Cancellation risk: %s", risk_quality(scored, "was_cancelled", "cancel_probability"))
-    return scored
+    risks = _assessed(model, bookings.where(~earlier), "Cancellation")
+    return risks.toDF("appointment_id", "was_cancelled", "cancel_probability")
 
 
 def late_install_risk(
@@ -106,7 +111,5 @@ def late_install_risk(
     )
     earlier = F.col("day") < cutoff
     model = fit_logistic(installs.where(earlier), _LATE_INSTALL_FEATURES, prior_rows=4)
-    scored = model.scored(installs.where(~earlier)).select("id", "label", probability(F.col("score")))
-    scored = scored.toDF("job_id", "was_late", "late_probability")
-    log.info("Late install risk: %s", risk_quality(scored, "was_late", "late_probability"))
-    return scored
+    risks = _assessed(model, installs.where(~earlier), "Late install")
+    return risks.toDF("job_id", "was_late", "late_probability")

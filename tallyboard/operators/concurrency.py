@@ -2,13 +2,29 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run every action to its end, then return their results or raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in started]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Let actions share a step: the first to ask runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

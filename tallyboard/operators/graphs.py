@@ -14,50 +14,71 @@ from tallyboard.operators.reuse import staged
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:
-    """Follow each `node` (one row each) along its `parent`, giving `state`, `root` and `depth`.
+    """Follow each `node` (one row each) along its `parent`, to its `state`.
 
-    The state is 'rooted' if the chain ends at a node without a parent, 'broken' if it reaches a
-    parent that is no node, and 'loop' if it never ends; only rooted nodes have a root and depth.
+    That is 'rooted' if the chain ends at a node without a parent, 'broken' if it reaches a parent
+    that is no node, and 'loop' if it never ends. Only rooted nodes have a `root`, a `depth` below
+    it and the `tree_size` of that root.
 
-    Every pass moves a node's pointer to where its ancestor points, doubling the distance covered.
-    While any chain with an end is unfinished, a pass finishes at least one node, so a pass that
-    finishes none leaves only loops.
+    Chains pass only through parents, which are usually few. Just those are traced, and every node
+    then takes a single step to its own parent.
     """
-    latest = staged(
-        links.selectExpr(
+    links = staged(links)
+    parents = (
+        links.where("parent IS NOT NULL")
+        .groupBy(F.expr("parent AS node"))
+        .agg(F.expr("count(*) AS children"))
+        .join(links.selectExpr("*", "true AS known"), "node", "left")
+    )
+    traced = _settled(
+        parents.selectExpr(
             "node",
+            "children",
             "coalesce(parent, node) AS ancestor",
             "if(parent IS NULL, 0L, 1L) AS depth",
-            "if(parent IS NULL, 'rooted', 'open') AS state",
+            "if(known, if(parent IS NULL, 'rooted', 'open'), 'broken') AS state",
         )
     )
-    finished: list[DataFrame] = []
-    unfinished = None
+    trees = traced.groupBy("ancestor").agg(F.expr("1 + sum(children) AS tree_size"))
+    ends = staged(lookup(traced, trees, "ancestor").withColumnRenamed("node", "step"))
+    steps = links.withColumn("step", F.coalesce("parent", "node"))
+    return (
+        lookup(steps, ends, "step", "left")
+        .fillna({"state": "rooted", "tree_size": 1})
+        .selectExpr(
+            "node",
+            "if(state = 'open', 'loop', state) AS state",
+            "if(state = 'rooted', coalesce(ancestor, node), NULL) AS root",
+            "if(state = 'rooted', if(parent IS NULL, 0, depth + 1), NULL) AS depth",
+            "if(state = 'rooted', tree_size, NULL) AS tree_size",
+        )
+    )
+
+
+def _settled(pointers: DataFrame) -> DataFrame:
+    """Move each 'open' node's `ancestor` to the end of its chain, and give it that end's `state`.
+
+    Every pass moves a pointer to where its ancestor points, doubling the distance covered. While
+    any chain with an end is unfinished, a pass finishes at least one node, so a pass that finishes
+    none leaves only loops open.
+    """
+    latest, finished, unfinished = staged(pointers), [], None
     while True:
         pointers = reduce(DataFrame.unionByName, finished, latest)
         walking = latest.where("state = 'open'")
         before, unfinished = unfinished, walking.count()
         if unfinished in (0, before):
-            break
+            return pointers
         finished.append(latest.where("state <> 'open'"))
         latest = staged(_jump(walking, pointers))
-    return pointers.selectExpr(
-        "node",
-        "if(state = 'open', 'loop', state) AS state",
-        "if(state = 'rooted', ancestor, NULL) AS root",
-        "if(state = 'rooted', depth, NULL) AS depth",
-    )
 
 
 def _jump(walking: DataFrame, pointers: DataFrame) -> DataFrame:
     ahead = pointers.selectExpr(
         "node AS ancestor", "ancestor AS further", "depth AS added", "state AS reached"
     )
-    return lookup(walking, ahead, "ancestor", "left").selectExpr(
-        "node",
-        "further AS ancestor",
-        "depth + added AS depth",
-        "coalesce(reached, 'broken') AS state",
+    return lookup(walking, ahead, "ancestor").selectExpr(
+        "node", "children", "further AS ancestor", "depth + added AS depth", "reached AS state"
     )
 
 

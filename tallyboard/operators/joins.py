@@ -22,7 +22,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
         return facts.join(F.broadcast(dimension), key, how)
     if facts.isStreaming:
         return _salted_join(facts, dimension, key, how)
-    hot = hot_keys(facts, key)
+    hot = [] if fits_broadcast(facts) else hot_keys(facts, key)
     if not hot:
         return facts.join(dimension, key, how)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
@@ -55,7 +55,10 @@ def hot_keys(facts: DataFrame, key: str) -> list:
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread every key over several tasks, as a stream can't be probed for the hot ones."""
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), F.lit(_STREAM_SALTS)))
-    copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0L, {_STREAM_SALTS - 1}))"))
+    """Spread every key over several tasks, as a stream can't be probed for the hot ones.
+
+    The salt is the row's input split, which separates exact copies and is the same on a retry.
+    """
+    salted = facts.withColumn("salt", F.spark_partition_id() % _STREAM_SALTS)
+    copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
     return salted.join(copies, [key, "salt"], how).drop("salt")

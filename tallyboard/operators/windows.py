@@ -123,12 +123,12 @@ def in_windows(
 ) -> DataFrame:
     """Repeat each row of a daily rollup, with `WINDOW_KEYS`, for every window holding its `day`.
 
-    With `keep_empty`, a day without facts gives a row of nulls, so that no window goes missing.
+    With `keep_empty`, each window also gets one row of nulls, so that none goes missing.
     """
-    window_days = calendar.windows(daily.sparkSession, spans).withColumn(
-        "day", F.explode_outer(days_through("start_date", "end_date"))
-    )
-    return window_days.join(daily, "day", "left" if keep_empty else "inner")
+    windows = calendar.windows(daily.sparkSession, spans)
+    window_days = windows.withColumn("day", F.explode(days_through("start_date", "end_date")))
+    placed = daily.join(window_days, "day")
+    return placed.unionByName(windows, allowMissingColumns=True) if keep_empty else placed
 
 
 def window_sums(

@@ -3,7 +3,6 @@
 Lists show designers by name, so different people with exactly the same name count as one.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,44 +12,58 @@ from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import sums
 from tallyboard.operators.graphs import connected_components
 from tallyboard.operators.joins import lookup
-from tallyboard.operators.ranking import top_list, top_with_ties
+from tallyboard.operators.ranking import PLACES, top_list, top_with_ties
 from tallyboard.operators.reuse import staged
 from tallyboard.operators.windows import NEXT7, Calendar, within
 from tallyboard.plans.locations.codes import location_codes
-from tallyboard.plans.standard import (
-    NETWORK,
-    active_designers,
-    design_appointments,
-    reportable_locations,
-)
+from tallyboard.plans.scopes import NETWORK, Scope
+from tallyboard.plans.standard import active_designers, design_appointments, reportable_locations
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 
-# The posting with most appointments; ties go to the first location by name, then by id.
-_HOME = "min(struct(-appointments AS rank, display_name, franchisee_id, appointments)) AS home"
-
 
 def _postings(appointments: DataFrame, tables: Tables) -> DataFrame:
-    """`appointments` of each active person at each location, with the names of both."""
+    """`appointments` of each active person at each location, with the names of both.
+
+    The least `posting` is a designer's home: most appointments, then first by name and by id.
+    """
     counts = appointments.groupBy("siteuser_id", "franchisee_id").agg(*sums("appointments"))
     named = lookup(counts, reportable_locations(tables), "franchisee_id")
-    return named.join(active_designers(tables), "siteuser_id")
+    return named.join(active_designers(tables), "siteuser_id").selectExpr(
+        "*", "struct(-appointments AS rank, display_name, franchisee_id, appointments) AS posting"
+    )
+
+
+def counts_per_designer(appointments: DataFrame, tables: Tables, *by: str) -> DataFrame:
+    """`appointments` per `designer` name and the columns `by`.
+
+    They are counted per person before names are joined, so a busy person brings few rows to it.
+    """
+    return (
+        appointments.groupBy(*by, "siteuser_id")
+        .agg(*sums("appointments"))
+        .join(active_designers(tables), "siteuser_id")
+        .groupBy(*by, "designer")
+        .agg(*sums("appointments"))
+    )
 
 
-def busiest_designers(tables: Tables, as_of: date, by: Sequence[str] = NETWORK) -> DataFrame:
-    """The list of top designers for the next seven days, for the network or per location."""
+def busiest_designers(
+    tables: Tables, as_of: date, scope: Scope = NETWORK, places: int = PLACES
+) -> DataFrame:
+    """The lists of top designers for the next seven days."""
     calendar = Calendar.on(as_of)
     upcoming = design_appointments(tables).where(within(calendar.reach([NEXT7])))
     designers = (
-        _postings(upcoming, tables)
-        .groupBy(*by, "designer")
-        .agg(*sums("appointments"), F.expr(_HOME))
+        scope.assign(_postings(upcoming, tables))
+        .groupBy(*scope.keys, "designer")
+        .agg(*sums("appointments"), F.expr("min(posting) AS home"))
         .withColumn("as_of", F.explode(calendar.day_array()))
     )
-    leaders = top_list(designers, "appointments", ["as_of", *by], ["designer"])
+    leaders = top_list(designers, "appointments", ["as_of", *scope.keys], ["designer"], places)
     codes = location_codes(tables).selectExpr("franchisee_id AS home_id", "code AS home_code")
     return leaders.join(codes, F.expr("home.franchisee_id = home_id")).selectExpr(
-        *by,
+        *scope.keys,
         "designer",
         "appointments",
         "list_position",
@@ -59,24 +72,23 @@ def busiest_designers(tables: Tables, as_of: date, by: Sequence[str] = NETWORK)
     )
 
 
-def top_designers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def top_designers(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, places: int = PLACES
+) -> DataFrame:
     """The three designers with most design appointments in the next seven days, and any tied.
 
     Each comes with the name and code of the location where most of those appointments are.
     """
-    return busiest_designers(Tables.of(spark, source), as_of)
+    return busiest_designers(Tables.of(spark, source), as_of, places=places)
 
 
 def top_designers_per_location(spark: SparkSession, source: Source) -> DataFrame:
     """Each location's three busiest designers in every month, with all who tie."""
     tables = Tables.of(spark, source)
+    keys = ["franchisee_id", "month_start"]
     dated = design_appointments(tables).where("day IS NOT NULL")
-    monthly = (
-        lookup(dated, active_designers(tables), "siteuser_id")
-        .groupBy("franchisee_id", month_of("day").alias("month_start"), "designer")
-        .agg(*sums("appointments"))
-    )
-    return top_with_ties(monthly, "appointments", ["franchisee_id", "month_start"])
+    monthly = counts_per_designer(dated.withColumn("month_start", month_of("day")), tables, *keys)
+    return top_with_ties(monthly, "appointments", keys)
 
 
 def designer_home_locations(spark: SparkSession, source: Source) -> DataFrame:
@@ -89,7 +101,7 @@ def designer_home_locations(spark: SparkSession, source: Source) -> DataFrame:
             *sums("appointments"),
             F.expr("count(DISTINCT siteuser_id) AS people"),
             F.expr("count(DISTINCT franchisee_id) AS locations"),
-            F.expr(_HOME),
+            F.expr("min(posting) AS home"),
         )
         .selectExpr(
             "* EXCEPT (home)",

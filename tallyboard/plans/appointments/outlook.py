@@ -1,6 +1,5 @@
 """How many design appointments there are, where they are and what comes of them."""
 
-from collections.abc import Sequence
 from datetime import date, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import percent, sums
-from tallyboard.operators.ranking import top_list
+from tallyboard.operators.ranking import PLACES, top_list
+from tallyboard.operators.reuse import staged
 from tallyboard.operators.windows import (
     NEXT7,
     PREV7,
@@ -18,12 +18,18 @@ from tallyboard.operators.windows import (
     window_sums,
     within,
 )
-from tallyboard.plans.standard import NETWORK, design_appointments, reportable_locations, sales
+from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
+from tallyboard.plans.standard import (
+    design_appointments,
+    design_bookings,
+    reportable_locations,
+    sales,
+)
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Source, Tables
 
-# The list of top locations has room for this many lines, however many tie.
-LOCATION_LINES = 8
+# Beyond its places, the list of top locations has room for this many that tie with the last.
+LINES_FOR_TIES = 5
 
 REFRESH_TIME = time(9, 30)
 
@@ -31,11 +37,20 @@ REFRESH_TIME = time(9, 30)
 _SKETCH_BITS = 14
 
 
-def appointments_by_window(
-    tables: Tables, calendar: Calendar, by: Sequence[str] = NETWORK
-) -> DataFrame:
+def narrowed_to_outlook(tables: Tables, as_of: date) -> Tables:
+    """The same tables, with only the bookings that a day's counts and top lists can show.
+
+    Appointments are the largest table. A run that reports on them several times scans them once.
+    """
+    reach = Calendar.on(as_of).reach((NEXT7, PREV7))
+    near = design_bookings(tables).where(within(reach, F.to_date("date_and_time_starts")))
+    return tables.replacing(appointment=staged(near))
+
+
+def appointments_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
     """`appointments` in the seven days from each as-of day and in the seven before it."""
-    return window_sums(design_appointments(tables), calendar, (NEXT7, PREV7), ["appointments"], by)
+    booked = scope.assign(design_appointments(tables))
+    return window_sums(booked, calendar, (NEXT7, PREV7), ["appointments"], scope.keys)
 
 
 def design_appointment_counts(
@@ -46,22 +61,24 @@ def design_appointment_counts(
     return counts.select("window_name", "appointments")
 
 
-def _location_lists(counts: DataFrame, tables: Tables) -> DataFrame:
+def location_lists(counts: DataFrame, tables: Tables, places: int = PLACES) -> DataFrame:
+    """The list of top locations of each `as_of` day, from `appointments` per `franchisee_id`."""
     named = counts.join(reportable_locations(tables), "franchisee_id")
     tie_order = ["display_name", "franchisee_id"]
-    return top_list(named, "appointments", ["as_of"], tie_order, lines=LOCATION_LINES)
+    return top_list(named, "appointments", ["as_of"], tie_order, places, places + LINES_FOR_TIES)
 
 
-def top_locations(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def top_locations(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, places: int = PLACES
+) -> DataFrame:
     """The three locations with most design appointments in the next seven days, and any tied.
 
     Two locations that share a name stay apart.
     """
     tables = Tables.of(spark, source)
-    counts = window_sums(
-        design_appointments(tables), Calendar.on(as_of), [NEXT7], ["appointments"], ["franchisee_id"]
-    )
-    listed = _location_lists(counts, tables)
+    booked = design_appointments(tables)
+    counts = window_sums(booked, Calendar.on(as_of), [NEXT7], ["appointments"], PER_LOCATION.keys)
+    listed = location_lists(counts, tables, places)
     return listed.select("franchisee_id", "display_name", "appointments", "list_position")
 
 
@@ -90,7 +107,7 @@ def top_locations_history(
         .groupBy("as_of", "franchisee_id")
         .agg(*sums("appointments"))
     )
-    listed = _location_lists(counts, tables)
+    listed = location_lists(counts, tables)
     return listed.select("as_of", "franchisee_id", "appointments", "list_position")
 
 

@@ -1,6 +1,5 @@
 """Today's bonus tiers, for the network and for each location."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -20,7 +19,8 @@ from tallyboard.plans.manufacturing.claims import claims_by_window
 from tallyboard.plans.manufacturing.turnaround import turnaround_by_window
 from tallyboard.plans.refacing.exports import refacing_by_window
 from tallyboard.plans.sales.totals import sales_by_window
-from tallyboard.plans.standard import NETWORK, PER_LOCATION, reportable_locations
+from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
+from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
 
@@ -28,17 +28,17 @@ from tallyboard.sources.tables import Source, Tables
 _SUMMED_METRICS = ("system_sales", "refacing_revenue")
 
 
-def _to_date(windows: DataFrame, metric: str, value: str, by: Sequence[str]) -> DataFrame:
+def _to_date(windows: DataFrame, metric: str, value: str, scope: Scope) -> DataFrame:
     return windows.where(f"window_name = '{YTD.name}'").selectExpr(
-        *by, f"'{metric}' AS metric", f"double({value}) AS ytd_value"
+        *scope.keys, f"'{metric}' AS metric", f"double({value}) AS ytd_value"
     )
 
 
-def _dashboard_metrics(tables: Tables, as_of: date, by: Sequence[str]) -> DataFrame:
+def _dashboard_metrics(tables: Tables, as_of: date, scope: Scope) -> DataFrame:
     """`ytd_value` of the three bonus metrics that the dashboard measures."""
     calendar = Calendar.on(as_of)
     metrics = [
-        _to_date(measure(tables, calendar, by), metric, value, by)
+        _to_date(measure(tables, calendar, scope), metric, value, scope)
         for metric, measure, value in (
             ("system_sales", sales_by_window, "sales_total"),
             ("refacing_revenue", refacing_by_window, "refacing_revenue"),

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions import evaluated_once
-from tallyboard.functions.numbers import strict_integer, sums
+from tallyboard.functions.numbers import percent, strict_integer, sums
 from tallyboard.functions.scoring import change_pct
 from tallyboard.functions.text import is_blank, strip
+from tallyboard.operators.joins import lookup
 from tallyboard.operators.medians import histogram_median
 from tallyboard.operators.reuse import checkpointed
 from tallyboard.operators.validation import log_rows
@@ -27,13 +28,9 @@ from tallyboard.operators.windows import (
     in_windows,
     within,
 )
-from tallyboard.plans.standard import (
-    NETWORK,
-    PER_LOCATION,
-    reportable_locations,
-    with_job_columns,
-)
-from tallyboard.reporting import AS_OF, HISTORY_START
+from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
+from tallyboard.plans.standard import job_locations, reportable_locations
+from tallyboard.reporting import AS_OF, HISTORY_START, Period
 from tallyboard.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
@@ -84,18 +81,24 @@ def lead_time_figures() -> list[Column]:
     ]
 
 
+def daily_histograms(tables: Tables, period: Period, scope: Scope = NETWORK) -> DataFrame:
+    """`ROW_COUNTS` for each install `day` of the period and each number of `days`."""
+    rows, keys = lead_time_rows(tables).where(within(period)), ["day", "days"]
+    assigned = scope.assign_by_job(rows, tables, keys, ROW_COUNTS)
+    return assigned.groupBy(*scope.keys, *keys).agg(*sums(*ROW_COUNTS))
+
+
 def lead_time_by_window(
     tables: Tables,
     calendar: Calendar,
-    by: Sequence[str] = NETWORK,
+    scope: Scope = NETWORK,
     spans: Sequence[Span] = (R30_CURRENT, R30_PRIOR),
 ) -> DataFrame:
     """`lead_time_figures` and the skipped rows of each window, by install date."""
-    rows = lead_time_rows(tables).where(within(calendar.reach(spans)))
-    daily = with_job_columns(rows, tables, by).groupBy(*by, "day", "days").agg(*sums(*ROW_COUNTS))
+    daily = daily_histograms(tables, calendar.reach(spans), scope)
     return (
-        in_windows(daily, calendar, spans, keep_empty=not by)
-        .groupBy(*WINDOW_KEYS, *by)
+        in_windows(daily, calendar, spans, keep_empty=not scope.locations)
+        .groupBy(*WINDOW_KEYS, *scope.keys)
         .agg(*lead_time_figures(), *sums(*SKIPPED_COUNTS))
     )
 
@@ -138,23 +141,39 @@ def install_trend_five_windows(
 def rolling_lead_time_by_location(
     spark: SparkSession, source: Source, first: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
-    """Each location's exact rolling lead times on every day whose window holds an install."""
-    tables = Tables.of(spark, source)
+    """Each location's exact rolling lead times on every day whose window holds an install.
+
+    A frame slides over the location's daily histograms, whose number doesn't grow with its
+    installs. An empty row for each as-of day marks where the frame is read.
+    """
+    tables, calendar = Tables.of(spark, source), Calendar.every(first, as_of)
+    histograms = daily_histograms(tables, calendar.reach([R30_CURRENT]), PER_LOCATION)
+    marks = reportable_locations(tables).withColumn("as_of", F.explode(calendar.day_array()))
+    by_day = Window.partitionBy("franchisee_id").orderBy("day_number")
+    rolling = by_day.rangeBetween(R30_CURRENT.first, R30_CURRENT.last)
     return (
-        lead_time_by_window(tables, Calendar.every(first, as_of), PER_LOCATION, [R30_CURRENT])
-        .where("installs > 0")
-        .join(reportable_locations(tables), "franchisee_id", "left_semi")
-        .select("franchisee_id", "as_of", "installs", "median_days", "under_10_weeks_pct")
+        histograms.unionByName(marks, allowMissingColumns=True)
+        .withColumn("day_number", F.expr("unix_date(coalesce(day, as_of))"))
+        .select(
+            "franchisee_id",
+            "as_of",
+            F.sum("installs").over(rolling).alias("installs"),
+            histogram_median("days", "installs").over(rolling).alias("median_days"),
+            F.sum("flagged_installs").over(rolling).alias("flagged"),
+        )
+        .where("as_of IS NOT NULL AND installs > 0")
+        .withColumn("under_10_weeks_pct", percent("flagged", "installs"))
+        .drop("flagged")
     )
 
 
 def approx_lead_time_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate median and tail lead times per location; a null location is the whole network."""
     tables = Tables.of(spark, source)
-    usable = lead_time_rows(tables).where("days IS NOT NULL")
+    usable = lead_time_rows(tables).dropna(subset=["job_id", "days"])
     shares = "array(0.5D, 0.9D, 0.99D)"
     return (
-        with_job_columns(usable, tables, PER_LOCATION, "inner")
+        lookup(usable, job_locations(tables), "job_id")
         .where("franchisee_id IS NOT NULL")
         .rollup("franchisee_id")
         .agg(

@@ -55,10 +55,11 @@ def _best_matches(places: DataFrame, cities: DataFrame) -> DataFrame:
     fragments = places.withColumn("fragment", F.explode(_fragments(F.lower("place"))))
     openings = cities.withColumn("fragment", F.expr(f"left(lower(city), {_FRAGMENT_LENGTH})"))
     undirected = f"regexp_replace(place, '^({'|'.join(DIRECTIONS)}) ', '')"
+    rule = f"CASE city WHEN place THEN 1 WHEN {undirected} THEN 2 ELSE 3 END"
     candidates = (
         fragments.join(openings, "fragment")
         .where("contains(lower(place), lower(city))")
-        .withColumn("rule", F.expr(f"CASE city WHEN place THEN 1 WHEN {undirected} THEN 2 ELSE 3 END"))
+        .withColumn("rule", F.expr(rule))
         .withColumn("kind", F.expr("elt(rule, 'exact', 'direction', 'substring')"))
     )
     return candidates.groupBy("franchisee_id").agg(

@@ -1,6 +1,5 @@
 """Claims as a share of all manufactured line items."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from tallyboard.operators.windows import (
     zero_filled,
 )
 from tallyboard.plans.manufacturing.sheet import ORDER_TYPES, classified, line_items
-from tallyboard.plans.standard import NETWORK, with_job_columns
+from tallyboard.plans.scopes import NETWORK, Scope
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Source, Tables
 
@@ -44,7 +43,7 @@ def claim_pct() -> Column:
     return percent(*ITEM_COUNTS)
 
 
-def claims_by_window(tables: Tables, calendar: Calendar, by: Sequence[str] = NETWORK) -> DataFrame:
+def claims_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
     """`ITEM_COUNTS` and `claim_pct` of the rolling, prior and period-to-date windows.
 
     A date typed without a year means its latest occurrence up to the as-of day. Such a row is
@@ -63,8 +62,9 @@ def claims_by_window(tables: Tables, calendar: Calendar, by: Sequence[str] = NET
         .where(f"kind IN {ORDER_TYPES}")
         .withColumn("line_items", line_items())
     )
-    items = with_job_columns(with_item_counts(orders), tables, by)
-    return window_sums(items, calendar, spans, ITEM_COUNTS, by).withColumn("claim_pct", claim_pct())
+    items = scope.assign_by_job(with_item_counts(orders), tables, ["day"], ITEM_COUNTS)
+    totals = window_sums(items, calendar, spans, ITEM_COUNTS, scope.keys)
+    return totals.withColumn("claim_pct", claim_pct())
 
 
 def claim_rate_windows(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

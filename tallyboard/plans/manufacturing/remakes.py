@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.graphs import trace_to_roots
-from tallyboard.operators.joins import lookup
 from tallyboard.sources.tables import Source, Tables
 
 
@@ -20,12 +19,10 @@ def remake_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.expr("order_no AS node"))
         .agg(F.expr("min(parent_order_no) AS parent"))
     )
-    traced = trace_to_roots(links)
-    families = traced.groupBy("root").agg(F.expr("count(*) AS family_size"))
-    return lookup(traced, families, "root", "left").selectExpr(
+    return trace_to_roots(links).selectExpr(
         "node AS order_no",
         "state AS chain_state",
         "root AS root_order_no",
         "int(depth) AS remake_depth",
-        "family_size",
+        "tree_size AS family_size",
     )

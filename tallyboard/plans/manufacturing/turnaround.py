@@ -1,6 +1,5 @@
 """Days from factory order to shipping."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions import evaluated_once
 from tallyboard.functions.dates import typed_date
+from tallyboard.functions.numbers import sums
 from tallyboard.functions.text import strip
 from tallyboard.operators.medians import histogram_median
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, in_windows, within
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, or_pending
 from tallyboard.plans.manufacturing.sheet import sheet_rows
-from tallyboard.plans.standard import NETWORK, with_job_columns
+from tallyboard.plans.scopes import NETWORK, Scope
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 
 
-def turnaround_by_window(tables: Tables, as_of: date, by: Sequence[str] = NETWORK) -> DataFrame:
+def turnaround_by_window(tables: Tables, as_of: date, scope: Scope = NETWORK) -> DataFrame:
     """`shipped_orders` with their `mean_days` and `median_days` per window, by ship date.
 
     An order that claims to have shipped before it was placed is left out.
@@ -30,17 +30,18 @@ def turnaround_by_window(tables: Tables, as_of: date, by: Sequence[str] = NETWOR
         .withColumn("ship_date", strip("ship_date"))
         .withColumn("day", evaluated_once(typed_date("ship_date", as_of)))
         .where(within(calendar.reach(spans)))
-        .selectExpr("job_id", "day", "datediff(day, order_day) AS days")
+        .selectExpr("job_id", "day", "datediff(day, order_day) AS days", "1L AS orders")
         .where("days >= 0")
     )
-    daily = with_job_columns(shipped, tables, by).groupBy(*by, "day", "days").count()
+    assigned = scope.assign_by_job(shipped, tables, ["day", "days"], ["orders"])
+    daily = assigned.groupBy(*scope.keys, "day", "days").agg(*sums("orders"))
     return (
-        in_windows(daily, calendar, spans, keep_empty=not by)
-        .groupBy("as_of", "window_name", *by)
+        in_windows(daily, calendar, spans, keep_empty=not scope.locations)
+        .groupBy("as_of", "window_name", *scope.keys)
         .agg(
-            F.expr("coalesce(sum(count), 0) AS shipped_orders"),
-            F.expr("sum(double(days) * count) / sum(count) AS mean_days"),
-            histogram_median("days", "count").alias("median_days"),
+            F.expr("coalesce(sum(orders), 0) AS shipped_orders"),
+            F.expr("sum(double(days) * orders) / sum(orders) AS mean_days"),
+            histogram_median("days", "orders").alias("median_days"),
         )
     )
 

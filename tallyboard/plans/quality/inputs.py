@@ -70,7 +70,9 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def _orphans_of(tables: Tables, parent: str, children: Sequence[str]) -> DataFrame:
     """Count the rows of all children per id together, so that the parent is joined only once."""
     column = f"{parent}_id"
-    pointers = [tables[child].selectExpr(f"{column} AS id", f"'{child}' AS child") for child in children]
+    pointers = [
+        tables[child].selectExpr(f"{column} AS id", f"'{child}' AS child") for child in children
+    ]
     per_id = (
         reduce(DataFrame.union, pointers)
         .groupBy("id")

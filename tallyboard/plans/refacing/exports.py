@@ -1,6 +1,5 @@
 """The CSV exports of refacing sales, each of which ends in a TOTAL row."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from tallyboard.functions.numbers import (
 )
 from tallyboard.functions.text import has_form, is_blank, or_empty
 from tallyboard.operators.windows import R7_CURRENT, R7_PRIOR, YTD, Calendar, window_sums
-from tallyboard.plans.standard import NETWORK, with_job_columns
+from tallyboard.plans.scopes import NETWORK, Scope
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 
@@ -29,9 +28,7 @@ def _is_trailer() -> Column:
     return has_form(or_empty("job_id"), f"(?i){TRAILER}")
 
 
-def refacing_by_window(
-    tables: Tables, calendar: Calendar, by: Sequence[str] = NETWORK
-) -> DataFrame:
+def refacing_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
     """`refacing_revenue` and `refacing_jobs` of the rolling week, the prior one and the period.
 
     Every row but a trailer is a job. A revenue cell that isn't a plain number adds nothing.
@@ -51,7 +48,8 @@ def refacing_by_window(
         )
     )
     measures = ["refacing_revenue", "refacing_jobs"]
-    return window_sums(with_job_columns(sold, tables, by), calendar, spans, measures, by)
+    assigned = scope.assign_by_job(sold, tables, ["day"], measures)
+    return window_sums(assigned, calendar, spans, measures, scope.keys)
 
 
 def refacing_summary(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyboard.operators.reuse import staged
 from tallyboard.operators.validation import require_filled_and_unique
 from tallyboard.operators.windows import R30_CURRENT, Calendar
 from tallyboard.plans.sales.totals import sales_by_window
-from tallyboard.plans.standard import PER_LOCATION
+from tallyboard.plans.scopes import PER_LOCATION
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
@@ -64,9 +64,10 @@ def board_publish_if_changed(
     By default these are the three days up to `as_of` and a repeat of the last, which writes
     nothing. All the boards come from one pass over the sales.
     """
+    tables = Tables.of(spark, source)
     days = [as_of - timedelta(back) for back in days_back]
     calendar = Calendar(tuple(sorted(set(days))))
-    boards = staged(sales_by_window(Tables.of(spark, source), calendar, PER_LOCATION, [R30_CURRENT]))
+    boards = staged(sales_by_window(tables, calendar, PER_LOCATION, [R30_CURRENT]))
     published = board_table(spark, output or work_folder(spark, "board"))
     for day in days:
         board = boards.where(F.col("as_of") == day).select("franchisee_id", "jobs", "sales_total")

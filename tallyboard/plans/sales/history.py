@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.numbers import MONEY, cents, money, sums
+from tallyboard.functions.numbers import MONEY, cents, money
 from tallyboard.functions.scoring import change_pct
 from tallyboard.operators.windows import (
     R30_CURRENT,
@@ -116,7 +116,8 @@ def weekly_trend_report(
     """
     tables = Tables.of(spark, source)
     weeks = Calendar.every(first, as_of - timedelta(7), step=7).day_array()
-    grid = reportable_locations(tables).select("franchisee_id", F.explode(weeks).alias("week_start"))
+    locations = reportable_locations(tables)
+    grid = locations.select("franchisee_id", F.explode(weeks).alias("week_start"))
     activity = (
         sales(tables)
         .unionByName(design_appointments(tables), allowMissingColumns=True)

@@ -81,7 +81,8 @@ def update_daily_sales(daily: VersionedTable, deposits: VersionedTable, arrived:
     elif months := deposits.partitions_changed(reflected, latest):
         with cached(_daily_sales(arrived, deposits.read(months))) as rebuilt:
             both = rebuilt.unionByName(daily.read(months))
-            changed = periods_in(both.groupBy(*both.columns).count().where("count = 1"), "month_start")
+            differing = both.groupBy(*both.columns).count().where("count = 1")
+            changed = periods_in(differing, "month_start")
             rows = rebuilt.where(F.col("month_start").isin(changed))
             daily.replace_partitions(clustered(rows, daily), changed, latest)
 

@@ -19,9 +19,8 @@ from tallyboard.operators.windows import (
     zero_filled,
 )
 from tallyboard.plans.locations.codes import location_codes
+from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
 from tallyboard.plans.standard import (
-    NETWORK,
-    PER_LOCATION,
     at_reportable_locations,
     live_jobs,
     reportable_locations,
@@ -34,11 +33,12 @@ from tallyboard.sources.tables import Source, Tables
 def sales_by_window(
     tables: Tables,
     calendar: Calendar,
-    by: Sequence[str] = NETWORK,
+    scope: Scope = NETWORK,
     spans: Sequence[Span] = (R30_CURRENT, R30_PRIOR, YTD),
 ) -> DataFrame:
     """`jobs` and `sales_total` of each window of each as-of day."""
-    totals = window_sums(sales(tables), calendar, spans, ["jobs", "sales_total"], by)
+    sold = scope.assign(sales(tables))
+    totals = window_sums(sold, calendar, spans, ["jobs", "sales_total"], scope.keys)
     return totals.withColumn("sales_total", money("sales_total"))
 
 

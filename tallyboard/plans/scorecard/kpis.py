@@ -1,7 +1,7 @@
 """Which KPIs the scorecard has, and how their windows become scored rows.
 
 The daily refresh, the backfill and the location scorecards all go through these functions, and
-differ only in their calendar and grouping.
+differ only in their calendar and scope.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions import display
 from tallyboard.functions.scoring import change_pct, change_state, change_strength
 from tallyboard.operators import windows
+from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.windows import Calendar, Span
 from tallyboard.plans.appointments.outlook import appointments_by_window
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets, graded, with_targets
@@ -21,8 +22,9 @@ from tallyboard.plans.installs.lead_time import lead_time_by_window
 from tallyboard.plans.manufacturing.claims import MIN_LINE_ITEMS, claims_by_window
 from tallyboard.plans.refacing.exports import refacing_by_window
 from tallyboard.plans.sales.totals import sales_by_window
+from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
 from tallyboard.plans.shipping.kpis import shipping_by_window
-from tallyboard.plans.standard import NETWORK, PER_LOCATION, reportable_locations
+from tallyboard.plans.standard import reportable_locations
 from tallyboard.sources.tables import Tables
 
 
@@ -46,7 +48,7 @@ class Section:
     """
 
     name: str
-    measure: Callable[[Tables, Calendar, Sequence[str]], DataFrame]
+    measure: Callable[[Tables, Calendar, Scope], DataFrame]
     current: Span
     prior: Span
     kpis: Sequence[Kpi]
@@ -131,12 +133,17 @@ PENDING = Kpi("tat_days", "Order to ship", display.weeks_and_days, lower_is_bett
 MEASURED_KPIS = tuple(kpi for section in SECTIONS for kpi in section.kpis)
 KPIS = (*MEASURED_KPIS, PENDING)
 
+NETWORK_NAME = "All locations"
+
+_VALUES = ("current_value", "prior_value", "ytd_value")
+
 Measured = Mapping[str, DataFrame]
 
 
-def measure_all(tables: Tables, calendar: Calendar, by: Sequence[str] = NETWORK) -> Measured:
+def measure_all(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> Measured:
     """The windows of every section, by its name."""
-    return {section.name: section.measure(tables, calendar, by) for section in SECTIONS}
+    plans = {s.name: partial(s.measure, tables, calendar, scope) for s in SECTIONS}
+    return dict(zip(plans, side_by_side(tables.spark, *plans.values())))
 
 
 def with_each_kpi(rows: DataFrame, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
@@ -152,72 +159,95 @@ def network_scorecard(
     blank = with_each_kpi(calendar.frame(spark).select("as_of"), [*unmeasured, PENDING])
     blank = blank.selectExpr(
         "*",
-        *[f"double(NULL) AS {role}_value" for role in ("current", "prior", "ytd")],
+        *[f"double(NULL) AS {value}" for value in _VALUES],
         "boolean(NULL) AS insufficient",
         "date(NULL) AS first_ship",
         "date(NULL) AS last_ship",
     )
     readings = _stacked([blank, *_readings(measured, NETWORK)])
-    return _scored(with_targets(readings.withColumns(calendar.period_columns()), "kpi", targets))
+    return _with_tiers(with_targets(_compared(readings, calendar), "kpi", targets))
 
 
-def location_scorecards(tables: Tables, calendar: Calendar, own_targets: bool = False) -> DataFrame:
-    """A scored row per reportable location, as-of day and KPI.
+def location_scorecards(
+    tables: Tables, calendar: Calendar, scope: Scope = PER_LOCATION
+) -> DataFrame:
+    """A row per reportable location, as-of day and KPI; the network's too, if it is in scope.
 
-    There are bonus tiers only with `own_targets`, which reads each location's cut-offs.
+    The rows have their change indicators, but no bonus tiers: see `with_own_tiers`.
     """
-    locations = reportable_locations(tables).withColumn("as_of", F.explode(calendar.day_array()))
-    readings = _stacked(_readings(measure_all(tables, calendar, PER_LOCATION), PER_LOCATION))
-    empty = f"if(kpi IN ({_quoted([kpi for kpi in KPIS if kpi.summed])}), 0, NULL)"
-    values = ("current_value", "prior_value", "ytd_value")
+    owners = reportable_locations(tables)
+    if scope.network:
+        owners = owners.union(tables.spark.sql(f"SELECT bigint(NULL), '{NETWORK_NAME}'"))
+    cards = with_each_kpi(owners.withColumn("as_of", F.explode(calendar.day_array())))
+    readings = _stacked(_readings(measure_all(tables, calendar, scope), scope))
+    same = " AND ".join(f"card.{key} <=> reading.{key}" for key in (*scope.keys, "as_of", "kpi"))
+    empty = f"if(card.kpi IN ({_quoted([kpi for kpi in KPIS if kpi.summed])}), 0, NULL)"
     rows = (
-        with_each_kpi(locations)
-        .join(readings, ["franchisee_id", "as_of", "kpi"], "left")
-        .withColumns({name: F.expr(f"coalesce({name}, {empty})") for name in values})
-        .withColumns(calendar.period_columns())
+        cards.alias("card")
+        .join(readings.alias("reading"), F.expr(same), "left")
+        .selectExpr(
+            "card.*",
+            *[f"coalesce({value}, {empty}) AS {value}" for value in _VALUES],
+            "insufficient",
+            "first_ship",
+            "last_ship",
+        )
+    )
+    return _compared(rows, calendar)
+
+
+def with_own_tiers(
+    scorecards: DataFrame, tables: Tables, targets: Targets = NETWORK_TARGETS
+) -> DataFrame:
+    """Grade `location_scorecards`: a location by its own cut-offs, the network by `targets`."""
+    cut_offs = tables["kpi_target"].withColumnRenamed("metric", "kpi").drop("id")
+    locations = (
+        scorecards.where("franchisee_id IS NOT NULL")
+        .drop("period_end")
+        .join(cut_offs, ["franchisee_id", "kpi", "period_start"], "left")
     )
-    if not own_targets:
-        return _compared(rows)
-    targets = tables["kpi_target"].withColumnRenamed("metric", "kpi").drop("id")
-    keys = ["franchisee_id", "kpi", "period_start"]
-    return _scored(rows.drop("period_end").join(targets, keys, "left"))
+    network = with_targets(scorecards.where("franchisee_id IS NULL"), "kpi", targets)
+    return _with_tiers(locations.unionByName(network))
 
 
-def _readings(measured: Measured, by: Sequence[str]) -> list[DataFrame]:
+def _readings(measured: Measured, scope: Scope) -> list[DataFrame]:
     """Each measured section turned from a row per window into a row per KPI."""
     readings = []
     for section in (section for section in SECTIONS if section.name in measured):
-        roles = {"current": section.current, "prior": section.prior, "ytd": windows.YTD}
+        spans = (section.current, section.prior, windows.YTD)
         rows = []
         for kpi in section.kpis:
             values = ", ".join(
                 f"max(if(window_name = '{span.name}', double({kpi.column or kpi.name}), NULL))"
-                f" AS {role}_value"
-                for role, span in roles.items()
+                f" AS {value}"
+                for value, span in zip(_VALUES, spans)
             )
             rows.append(f"struct('{kpi.name}' AS kpi, {values})")
         readings.append(
             measured[section.name]
-            .groupBy("as_of", *by)
+            .groupBy("as_of", *scope.keys)
             .agg(F.expr(f"array({', '.join(rows)}) AS kpis"), *map(F.expr, section.details))
             .selectExpr("* EXCEPT (kpis)", "inline(kpis)")
         )
     return readings
 
 
-def _compared(readings: DataFrame) -> DataFrame:
+def _compared(readings: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add each row's change indicator and its bonus period."""
     lower_is_better = F.expr(f"kpi IN ({_quoted([kpi for kpi in KPIS if kpi.lower_is_better])})")
     insufficient = F.expr("coalesce(insufficient, kpi = 'claim_pct')")
-    return readings.withColumn("change_pct", change_pct("current_value", "prior_value")).withColumns(
+    changes = readings.withColumn("change_pct", change_pct("current_value", "prior_value"))
+    return changes.withColumns(
         {
             "change_state": change_state("change_pct", lower_is_better, insufficient),
             "strength": F.when(~insufficient, change_strength("change_pct")),
+            **calendar.period_columns(),
         }
     )
 
 
-def _scored(targeted: DataFrame) -> DataFrame:
-    return graded(_compared(targeted)).selectExpr(
+def _with_tiers(targeted: DataFrame) -> DataFrame:
+    return graded(targeted).selectExpr(
         "*", f"if(kpi = '{PENDING.name}', 'pending', tier) AS bonus_tier"
     )
 

@@ -20,15 +20,11 @@ from tallyboard.operators.reuse import checkpointed, staged
 from tallyboard.operators.validation import log_rows
 from tallyboard.operators.windows import Calendar
 from tallyboard.plans.appointments.designers import busiest_designers
-from tallyboard.plans.appointments.outlook import top_locations
+from tallyboard.plans.appointments.outlook import location_lists, narrowed_to_outlook
+from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
+from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
 from tallyboard.plans.scorecard.cards import with_card_text
-from tallyboard.plans.scorecard.kpis import (
-    KPIS,
-    location_scorecards,
-    measure_all,
-    network_scorecard,
-)
-from tallyboard.plans.standard import PER_LOCATION, reportable_locations
+from tallyboard.plans.scorecard.kpis import KPIS, location_scorecards, with_own_tiers
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.storage import SharedPath, work_folder
 from tallyboard.sources.tables import Source, Tables
@@ -60,6 +56,7 @@ def dashboard_pages(
     output: str | None = None,
     as_of: date = AS_OF,
     template: str | None = None,
+    targets: Targets = NETWORK_TARGETS,
 ) -> DataFrame:
     """Fill every page, write those that are sound and have changed, and report on them all.
 
@@ -67,7 +64,7 @@ def dashboard_pages(
     and `top_designers`. Each page's `status` is 'written', 'unchanged' or 'refused'.
     """
     template = template or files(__package__).joinpath("page.html").read_text(encoding="utf-8")
-    pages = fill_pages(_page_slots(Tables.of(spark, source), as_of), template)
+    pages = fill_pages(_page_slots(Tables.of(spark, source), as_of, targets), template)
     return publish_pages(pages, output or work_folder(spark, "pages"), as_of)
 
 
@@ -114,41 +111,35 @@ def publish_pages(pages: DataFrame, output: str, as_of: date) -> DataFrame:
     return judged.select("page", "franchisee_id", "status", "problem", "html")
 
 
-def _page_slots(tables: Tables, as_of: date) -> DataFrame:
-    """`page`, `franchisee_id` (null for the network) and `slots`."""
-    spark, calendar = tables.spark, Calendar.on(as_of)
-    network, locations, leaders, local_leaders, busiest = side_by_side(
-        spark,
-        lambda: checkpointed(network_scorecard(spark, measure_all(tables, calendar), calendar)),
-        lambda: checkpointed(location_scorecards(tables, calendar, own_targets=True)),
-        lambda: checkpointed(busiest_designers(tables, as_of)),
-        lambda: checkpointed(busiest_designers(tables, as_of, PER_LOCATION)),
-        lambda: checkpointed(top_locations(spark, tables, as_of)),
+def _page_slots(tables: Tables, as_of: date, targets: Targets) -> DataFrame:
+    """`page`, `franchisee_id` (null for the network) and `slots`, from one scan of each source."""
+    tables, scope = narrowed_to_outlook(tables, as_of), NETWORK_AND_LOCATIONS
+    scorecards, leaders = side_by_side(
+        tables.spark,
+        lambda: checkpointed(location_scorecards(tables, Calendar.on(as_of), scope)),
+        lambda: checkpointed(busiest_designers(tables, as_of, scope)),
     )
     cards = (
-        with_card_text(locations.unionByName(network, allowMissingColumns=True))
-        .groupBy(F.expr(_PAGE))
+        with_card_text(with_own_tiers(scorecards, tables, targets))
+        .groupBy(F.expr(_PAGE), "franchisee_id", "display_name")
         .agg(F.map_from_entries(F.collect_list(F.struct("kpi", _card_markup()))).alias("cards"))
     )
-    designers = (
-        local_leaders.unionByName(leaders, allowMissingColumns=True)
-        .groupBy(F.expr(_PAGE))
-        .agg(_list_markup("designer", "home_code").alias("designers"))
+    designers = leaders.groupBy(F.expr(_PAGE)).agg(
+        _list_markup("designer", "home_code").alias("designers")
     )
+    booked = scorecards.where("kpi = 'appointments' AND current_value > 0").selectExpr(
+        "as_of", "franchisee_id", "bigint(current_value) AS appointments"
+    )
+    busiest = location_lists(booked, tables).select(_list_markup("display_name"))
     others = {
         "title": escape_html("display_name"),
         "as_of": F.lit(f"{as_of:%A, %B} {as_of.day}, {as_of.year}"),
-        "top_locations": _or_empty_list(busiest.select(_list_markup("display_name")).scalar()),
+        "top_locations": _or_empty_list(busiest.scalar()),
         "top_designers": _or_empty_list(F.col("designers")),
     }
     other_slots = F.map_from_arrays(F.lit(list(others)), F.array(*others.values()))
-    return (
-        reportable_locations(tables)
-        .union(spark.sql("SELECT bigint(NULL), 'All locations'"))
-        .selectExpr("*", _PAGE)
-        .join(cards, "page")
-        .join(designers, "page", "left")
-        .select("page", "franchisee_id", F.map_concat("cards", other_slots).alias("slots"))
+    return cards.join(designers, "page", "left").select(
+        "page", "franchisee_id", F.map_concat("cards", other_slots).alias("slots")
     )
 
 

@@ -8,14 +8,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.concurrency import once, side_by_side
 from tallyboard.operators.reuse import checkpointed
 from tallyboard.operators.validation import log_rows, require_exactly
 from tallyboard.operators.windows import Calendar
 from tallyboard.plans.appointments.designers import top_designers
-from tallyboard.plans.appointments.outlook import top_locations
+from tallyboard.plans.appointments.outlook import (
+    appointments_by_window,
+    narrowed_to_outlook,
+    top_locations,
+)
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.locations.codes import location_codes
+from tallyboard.plans.scopes import NETWORK
 from tallyboard.plans.scorecard.kpis import (
     MEASURED_KPIS,
     PENDING,
@@ -26,7 +31,7 @@ from tallyboard.plans.scorecard.kpis import (
     network_scorecard,
     with_each_kpi,
 )
-from tallyboard.plans.standard import NETWORK, reportable_locations
+from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables, why_unreadable
@@ -68,32 +73,37 @@ def daily_kpi_refresh(
     """
     tables, calendar = Tables.of(spark, source), Calendar.on(as_of, period)
     output = output or work_folder(spark, "refresh")
-    parts, unreadable = _compute_readable(
-        spark,
-        {
-            **{s.name: partial(s.measure, tables, calendar, NETWORK) for s in SECTIONS},
-            "top_locations": partial(top_locations, spark, tables, as_of),
-            "top_designers": partial(top_designers, spark, tables, as_of),
-            "location_codes": partial(location_codes, tables),
-        },
-    )
+    parts, unreadable = _compute_readable(spark, _daily_plans(tables, calendar))
     scorecard = _checked_scorecard(spark, parts, calendar, targets)
     parts["notices"] = _notices(spark, parts, unreadable)
 
     def write(name: str, rows: DataFrame | None) -> None:
         table = daily_table(spark, output, name)
         rows = table.read([]) if rows is None else rows.withColumn("as_of", F.lit(as_of))
-        table.replace_partitions(rows.coalesce(1), [as_of])
+        table.replace_partitions(rows, [as_of])
 
     side_by_side(
         spark,
         partial(log_rows, log, parts["notices"], "%(subject)s: %(notice)s"),
         *[partial(write, name, parts.get(name)) for name in DAILY_TABLES if name != "scorecard"],
     )
-    write("scorecard", scorecard)
+    write("scorecard", scorecard.coalesce(1))
     return daily_table(spark, output, "scorecard").read([as_of])
 
 
+def _daily_plans(tables: Tables, calendar: Calendar) -> dict[str, Callable[[], DataFrame]]:
+    """The independent parts of one day's run. The three about appointments share one scan."""
+    (as_of,) = calendar.days
+    outlook = once(partial(narrowed_to_outlook, tables, as_of))
+    sections = {s.name: partial(s.measure, tables, calendar, NETWORK) for s in SECTIONS}
+    return sections | {
+        "appointments": lambda: appointments_by_window(outlook(), calendar),
+        "top_locations": lambda: top_locations(tables.spark, outlook(), as_of),
+        "top_designers": lambda: top_designers(tables.spark, outlook(), as_of),
+        "location_codes": partial(location_codes, tables),
+    }
+
+
 def _compute_readable(
     spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]]
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:

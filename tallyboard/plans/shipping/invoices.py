@@ -33,7 +33,7 @@ def invoice_lag_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def invoice_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Each invoice's billed total beside base freight plus surcharges, and the lines that differ."""
+    """Each invoice's total beside its base freight plus surcharges, and the lines that differ."""
     lines = Tables.of(spark, source)["shipment"].withColumns(
         {
             "billed": finite_or_zero("total"),

@@ -4,7 +4,6 @@ Invoices arrive weeks after shipping, so a window that ended today would be near
 windows end on the newest ship date instead: the anchor.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from tallyboard.operators.windows import (
     in_windows,
     window_bounds,
 )
+from tallyboard.plans.scopes import NETWORK, Scope
 from tallyboard.plans.shipping.lines import (
     LINE_SUMS,
     cost_per_lb,
@@ -34,7 +34,6 @@ from tallyboard.plans.shipping.lines import (
     pallet_pct,
     surcharge_pct,
 )
-from tallyboard.plans.standard import NETWORK, with_job_columns
 from tallyboard.reporting import AS_OF, HISTORY_START, Period
 from tallyboard.sources.tables import Source, Tables
 
@@ -45,26 +44,27 @@ _REACH = Span("reach", ANCHOR_SEARCH.first + R14_PRIOR.first, 0)
 
 
 def _anchored_days(
-    tables: Tables, calendar: Calendar, by: Sequence[str], as_invoiced: bool
+    tables: Tables, calendar: Calendar, scope: Scope, as_invoiced: bool
 ) -> DataFrame:
     """For each as-of day, the daily sums that its windows could hold, and its `anchor`.
 
     The anchor is read off the same rollup as the sums, so the shipments are scanned once.
     """
-    lines = with_job_columns(lines_shipped(tables, calendar.reach([_REACH])), tables, by)
-    arrival = ["invoice_date"] if as_invoiced else []
-    daily = lines.groupBy(*by, *arrival, "day").agg(*sums(*LINE_SUMS))
+    dates = ["day", "invoice_date"] if as_invoiced else ["day"]
+    lines = lines_shipped(tables, calendar.reach([_REACH]))
+    assigned = scope.assign_by_job(lines, tables, dates, LINE_SUMS)
+    daily = assigned.groupBy(*scope.keys, *dates).agg(*sums(*LINE_SUMS))
     shipped = "invoice_date <= as_of" if as_invoiced else "shipments > 0"
     candidate = f"if(shipped AND datediff(day, as_of) >= {ANCHOR_SEARCH.first}, day, NULL)"
     return (
         in_windows(daily, calendar, [_REACH])
-        .selectExpr("as_of", *by, "day", *LINE_SUMS, f"{shipped} AS shipped")
+        .selectExpr("as_of", *scope.keys, "day", *LINE_SUMS, f"{shipped} AS shipped")
         .selectExpr("*", f"coalesce(max({candidate}) OVER (PARTITION BY as_of), as_of) AS anchor")
     )
 
 
 def shipping_by_window(
-    tables: Tables, calendar: Calendar, by: Sequence[str] = NETWORK, as_invoiced: bool = False
+    tables: Tables, calendar: Calendar, scope: Scope = NETWORK, as_invoiced: bool = False
 ) -> DataFrame:
     """`LINE_SUMS`, the three ratios and the ship span of the two anchored windows.
 
@@ -76,10 +76,10 @@ def shipping_by_window(
         "max(if(shipped, day, NULL)) AS last_ship",
     ]
     return (
-        _anchored_days(tables, calendar, by, as_invoiced)
+        _anchored_days(tables, calendar, scope, as_invoiced)
         .select("*", window_bounds([R14_CURRENT, R14_PRIOR], "anchor"))
-        .where("day BETWEEN start_date AND end_date")
-        .groupBy(*WINDOW_KEYS, *by)
+        .where("day IS NULL OR day BETWEEN start_date AND end_date")
+        .groupBy(*WINDOW_KEYS, *scope.keys)
         .agg(*map(F.expr, figures))
         .select("*", cost_per_lb(), pallet_pct(), surcharge_pct())
     )
@@ -112,8 +112,10 @@ def shipping_history_as_invoiced(
     """The shipping KPIs of each past working day, from the invoices that had arrived by then."""
     calendar = Calendar.working_days(first, as_of)
     windows = shipping_by_window(Tables.of(spark, source), calendar, as_invoiced=True)
-    return windows.where(f"window_name = '{R14_CURRENT.name}'").selectExpr(
-        "as_of", "end_date AS anchor_date", "shipments", "cost_per_lb", "pallet_pct", "surcharge_pct"
+    return (
+        windows.where(f"window_name = '{R14_CURRENT.name}'")
+        .withColumnRenamed("end_date", "anchor_date")
+        .select("as_of", "anchor_date", "shipments", "cost_per_lb", "pallet_pct", "surcharge_pct")
     )
 
 

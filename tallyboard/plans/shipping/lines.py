@@ -60,7 +60,7 @@ def priced_lines(tables: Tables) -> DataFrame:
 
 
 def cost_per_lb() -> Column:
-    """Summed cost over summed weight. Like the other ratios, null unless the divisor is positive."""
+    """Summed cost over summed weight. Like the other ratios, null without a positive divisor."""
     return (F.col("total_cost") / positive("total_weight")).alias("cost_per_lb")
 
 

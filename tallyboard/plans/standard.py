@@ -3,8 +3,6 @@
 Text compares case-sensitively, and a null fails every test.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +29,6 @@ JOB_RULES = {
 }
 NEW_ORDER_RULES = {**JOB_RULES, "not_new": f"job_type_id = {NEW_ORDER_TYPE}"}
 
-NETWORK: Sequence[str] = ()
-PER_LOCATION: Sequence[str] = ("franchisee_id",)
-
 
 def _passing(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
     return rows.where(" AND ".join(rules.values()))
@@ -122,10 +117,6 @@ def active_designers(tables: Tables) -> DataFrame:
     return staff.select("id", full_name("firstname", "lastname")).toDF("siteuser_id", "designer")
 
 
-def with_job_columns(
-    feed: DataFrame, tables: Tables, columns: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Feed rows with `columns` of their job, whatever its flags. Asking for none joins nothing."""
-    if not columns:
-        return feed
-    return lookup(feed, tables["job"].selectExpr("id AS job_id", *columns), "job_id", how)
+def job_locations(tables: Tables) -> DataFrame:
+    """The `franchisee_id` of every `job_id`, whatever the job's flags, for placing feed rows."""
+    return tables["job"].selectExpr("id AS job_id", "franchisee_id")

@@ -15,6 +15,9 @@ from tallyboard.sources.versioned import VersionedTable
 # A table's history is replayed in this many batches.
 REPLAY_BATCHES = 3
 
+# By default Spark ignores a file that is a week older than the newest one. Late files must count.
+_ANY_AGE = "36500d"
+
 _POLL_SECONDS = 1
 
 
@@ -51,9 +54,9 @@ class StreamJob:
             folder, files = f"{self._arrivals.landing}/{name}", self._arrivals.files_per_batch
         else:
             folder, count = self._history(name)
-            files = min(ceil(count / REPLAY_BATCHES), self._arrivals.files_per_batch)
+            files = ceil(count / REPLAY_BATCHES)
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", files).option("maxFileAge", "36500d").parquet(folder)
+        return reader.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE).parquet(folder)
 
     def streaming(self, name: str) -> Tables:
         """The job's tables, with one of them as a stream, for reusing the batch definitions."""

@@ -9,9 +9,9 @@ from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import finite_or_zero, sums
 from tallyboard.operators.merging import append_unseen
 from tallyboard.operators.windows import R14_CURRENT
+from tallyboard.plans.scopes import PER_LOCATION
 from tallyboard.plans.shipping.kpis import ANCHOR_SEARCH
 from tallyboard.plans.shipping.lines import cost_per_lb, lines_shipped, pallet_pct
-from tallyboard.plans.standard import PER_LOCATION, with_job_columns
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.tables import Source
@@ -68,10 +68,11 @@ def stream_anchored_shipping(
     )
     earliest_anchor = as_of + timedelta(ANCHOR_SEARCH.first)
     reach = Period(earliest_anchor + timedelta(R14_CURRENT.first), as_of)
-    totals = sums("shipments", "pallets", "total_cost", "total_weight")
+    measures = ("shipments", "pallets", "total_cost", "total_weight")
+    totals = sums(*measures)
 
     def store(lines: DataFrame, batch_number: int) -> None:
-        located = with_job_columns(lines, job.tables, PER_LOCATION, "inner")
+        located = PER_LOCATION.assign_by_job(lines, job.tables, ["day"], measures)
         both = located.unionByName(daily.read(), allowMissingColumns=True)
         by_day = both.where("franchisee_id IS NOT NULL").groupBy("franchisee_id", "day")
         daily.overwrite(by_day.agg(*totals), batch_number)

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -83,7 +84,11 @@ def test_chains_of_any_length_are_followed_to_their_end(spark):
     parents |= {node: 2000 + (node + 1) % 50 for node in range(2000, 2100)}
     parents |= {node: dice.choice([None, node, dice.randrange(3300)]) for node in range(3000, 3300)}
     links = spark.createDataFrame(parents.items(), "node BIGINT, parent BIGINT")
-    assert rows_of(trace_to_roots(links)) == [(node, *walk(parents, node)) for node in parents]
+    walks = {node: walk(parents, node) for node in parents}
+    sizes = Counter(root for _, root, _ in walks.values() if root is not None)
+    assert rows_of(trace_to_roots(links)) == [
+        (node, state, root, depth, sizes.get(root)) for node, (state, root, depth) in walks.items()
+    ]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
