@@ -23,9 +23,10 @@ from tallyboard.plans.appointments.outlook import (
     top_locations_history,
 )
 from tallyboard.plans.bonus.history import bonus_tier_spells, pace_backtest, sales_pace_history
-from tallyboard.plans.bonus.tiers import bonus_pace_tiers, location_bonus_tiers
+from tallyboard.plans.bonus.tiers import bonus_pace_tiers, bonus_tier_gaps, location_bonus_tiers
 from tallyboard.plans.installs.audit import lead_time_reconciliation, lead_time_row_quality
 from tallyboard.plans.installs.backlog import job_milestones, open_install_backlog
+from tallyboard.plans.installs.export import lead_time_export
 from tallyboard.plans.installs.lead_time import (
     approx_lead_time_percentiles,
     install_trend_five_windows,
@@ -46,6 +47,7 @@ from tallyboard.plans.quality.inputs import (
     source_health_report,
     standard_filter_audit,
 )
+from tallyboard.plans.quality.repeats import double_entry_audit
 from tallyboard.plans.refacing.exports import (
     formatted_amount_cleaning,
     refacing_summary,
@@ -70,6 +72,7 @@ from tallyboard.plans.sales.totals import (
 )
 from tallyboard.plans.scorecard.cards import dashboard_card_text
 from tallyboard.plans.scorecard.pages import dashboard_pages
+from tallyboard.plans.scorecard.period import kpis_for_period
 from tallyboard.plans.scorecard.refresh import (
     daily_kpi_refresh,
     location_scorecard,
@@ -104,6 +107,7 @@ _JOBS = (
     location_scorecard,
     dashboard_card_text,
     dashboard_pages,
+    kpis_for_period,
     system_sales_windows,
     monthly_revenue_by_location,
     location_change_indicators,
@@ -134,6 +138,7 @@ _JOBS = (
     approx_lead_time_percentiles,
     lead_time_row_quality,
     lead_time_reconciliation,
+    lead_time_export,
     open_install_backlog,
     job_milestones,
     refacing_summary,
@@ -162,12 +167,14 @@ _JOBS = (
     load_invoice_workbooks,
     bonus_pace_tiers,
     location_bonus_tiers,
+    bonus_tier_gaps,
     sales_pace_history,
     bonus_tier_spells,
     pace_backtest,
     standard_filter_audit,
     source_health_report,
     orphan_references,
+    double_entry_audit,
     stream_system_sales,
     stream_deposit_watch,
     stream_appointment_outlook,

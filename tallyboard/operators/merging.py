@@ -29,7 +29,7 @@ def upsert(table: VersionedTable, changes: DataFrame, key: str) -> None:
     Beside the table's columns, `changes` has `stored_in`: the partition that holds the row being
     replaced, or null for a new key. Only partitions that lose or gain a row are rewritten.
     """
-    if table.commit().version == 0:
+    if not table.exists():
         table.overwrite(clustered(changes, table))
         return
     with cached(changes):
@@ -46,7 +46,7 @@ def append_unseen(table: VersionedTable, rows: DataFrame) -> None:
     Equal rows share a partition, so only the partitions that `rows` fall in are searched.
     """
     copies = rows.withColumn("is_stored", F.lit(False))
-    if table.commit().version > 0:
+    if table.exists():
         stored = table.read(periods_in(rows, table.partition_by) if table.partition_by else None)
         copies = copies.unionByName(stored.withColumn("is_stored", F.lit(True)))
     distinct = copies.groupBy(*rows.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))

@@ -12,7 +12,7 @@ WITH to_date AS (
     LEFT JOIN to_date USING (franchisee_id, kpi)
 ), targets AS (
     SELECT *, least(period_end, DATE '2026-05-21') - period_start + 1 AS elapsed
-    FROM kpi_target WHERE period_start = DATE '2026-01-01'
+    FROM location_targets WHERE period_start = DATE '2026-01-01'
 )
 SELECT franchisee_id, metric, ytd_value,
        CASE WHEN NOT cumulative THEN ytd_value

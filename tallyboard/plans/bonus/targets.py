@@ -1,13 +1,14 @@
-"""The cut-offs that the network as a whole is graded against."""
+"""The cut-offs that the network and its locations are graded against."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions import ColumnOrName
 from tallyboard.functions.scoring import bonus_tier, straight_line_pace
+from tallyboard.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,13 @@ def with_targets(rows: DataFrame, metric: str, targets: Targets) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(CASE {metric} {cases} END))")
 
 
+def location_targets(tables: Tables) -> DataFrame:
+    """One target per `franchisee_id`, `metric` and `period_start`: of several, the last entered."""
+    entries = Window.partitionBy("franchisee_id", "metric", "period_start").orderBy(F.desc("id"))
+    numbered = tables["kpi_target"].withColumn("age", F.row_number().over(entries))
+    return numbered.where("age = 1").drop("id", "age")
+
+
 def graded(rows: DataFrame) -> DataFrame:
     """Add `pace` and `tier` to rows with `ytd_value`, `as_of`, a period and a target's fields."""
     pace = F.when(F.col("cumulative"), straight_line_pace("ytd_value"))

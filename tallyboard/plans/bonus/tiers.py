@@ -1,17 +1,20 @@
 """Today's bonus tiers, for the network and for each location."""
 
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.scoring import payout_pct
+from tallyboard.functions.scoring import elapsed_days, payout_pct, translated
+from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.windows import YTD, Calendar
 from tallyboard.plans.bonus.targets import (
     NETWORK_TARGETS,
     Targets,
     graded,
+    location_targets,
     or_pending,
     with_targets,
 )
@@ -24,28 +27,33 @@ from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
 
+# Each bonus metric: the function that measures its windows, and the column that holds it.
+_METRICS = {
+    "system_sales": (sales_by_window, "sales_total"),
+    "refacing_revenue": (refacing_by_window, "refacing_revenue"),
+    "claim_pct": (claims_by_window, "claim_pct"),
+    "tat_days": (turnaround_by_window, "mean_days"),
+}
+
 # These are sums, so a location without any rows has 0 of them rather than no value.
 _SUMMED_METRICS = ("system_sales", "refacing_revenue")
 
+_NEXT_TIER = {"offtrack": "behind", "behind": "ontrack", "ontrack": "beating"}
 
-def _to_date(windows: DataFrame, metric: str, value: str, scope: Scope) -> DataFrame:
-    return windows.where(f"window_name = '{YTD.name}'").selectExpr(
-        *scope.keys, f"'{metric}' AS metric", f"double({value}) AS ytd_value"
-    )
 
+def _to_date(tables: Tables, as_of: date, scope: Scope, metrics: Sequence[str]) -> DataFrame:
+    """The `ytd_value` of each `metric`: its figure for the bonus period so far."""
 
-def _dashboard_metrics(tables: Tables, as_of: date, scope: Scope) -> DataFrame:
-    """`ytd_value` of the three bonus metrics that the dashboard measures."""
-    calendar = Calendar.on(as_of)
-    metrics = [
-        _to_date(measure(tables, calendar, scope), metric, value, scope)
-        for metric, measure, value in (
-            ("system_sales", sales_by_window, "sales_total"),
-            ("refacing_revenue", refacing_by_window, "refacing_revenue"),
-            ("claim_pct", claims_by_window, "claim_pct"),
+    def measured(metric: str) -> DataFrame:
+        by_window, column = _METRICS[metric]
+        return (
+            by_window(tables, Calendar.on(as_of), scope)
+            .where(f"window_name = '{YTD.name}'")
+            .selectExpr(*scope.keys, f"'{metric}' AS metric", f"double({column}) AS ytd_value")
         )
-    ]
-    return reduce(DataFrame.unionByName, metrics)
+
+    values = side_by_side(tables.spark, *[partial(measured, metric) for metric in metrics])
+    return reduce(DataFrame.union, values)
 
 
 def bonus_pace_tiers(
@@ -55,7 +63,8 @@ def bonus_pace_tiers(
 
     Factory turnaround is not on the network's board yet, and shows as 'pending'.
     """
-    measured = _dashboard_metrics(Tables.of(spark, source), as_of, NETWORK)
+    on_the_board = [metric for metric in _METRICS if metric != "tat_days"]
+    measured = _to_date(Tables.of(spark, source), as_of, NETWORK, on_the_board)
     metrics = (
         measured.union(spark.sql("SELECT 'tat_days', double(NULL)"))
         .withColumn("as_of", F.lit(as_of))
@@ -70,29 +79,54 @@ def bonus_pace_tiers(
     )
 
 
-def location_bonus_tiers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Each location's pace on the four bonus metrics, graded against its own cut-offs.
-
-    The tier is 'no_target' where no cut-offs have been set, and 'pending' where data is missing.
-    """
-    tables = Tables.of(spark, source)
+def _graded_locations(tables: Tables, as_of: date, metrics: Sequence[str]) -> DataFrame:
+    """Each reportable location's `ytd_value`, target, `pace` and `tier` on each of the metrics."""
     keys = ["franchisee_id", "metric"]
-    turnaround = turnaround_by_window(tables, as_of, PER_LOCATION)
-    values = _dashboard_metrics(tables, as_of, PER_LOCATION).unionByName(
-        _to_date(turnaround, "tat_days", "mean_days", PER_LOCATION)
-    )
-    targets = tables["kpi_target"].where(F.col("period_start") == Period.half_year(as_of).start)
     grid = reportable_locations(tables).select(
         "franchisee_id",
-        F.explode(F.lit(list(NETWORK_TARGETS))).alias("metric"),
+        F.explode(F.lit(list(metrics))).alias("metric"),
         F.lit(as_of).alias("as_of"),
     )
+    values = grid.join(_to_date(tables, as_of, PER_LOCATION, metrics), keys, "left")
     filled = F.expr(f"coalesce(ytd_value, if(metric IN {_SUMMED_METRICS}, 0, NULL))")
-    rows = grid.join(values, keys, "left").withColumn("ytd_value", filled)
-    return graded(rows.join(targets, keys, "left")).select(
-        *keys,
+    targets = location_targets(tables).where(F.col("period_start") == Period.half_year(as_of).start)
+    return graded(values.withColumn("ytd_value", filled).join(targets, keys, "left"))
+
+
+def location_bonus_tiers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """Each location's pace on the four bonus metrics, graded against its own cut-offs.
+
+    The tier is 'no_target' where no cut-offs have been set, and 'pending' where data is missing.
+    """
+    return _graded_locations(Tables.of(spark, source), as_of, list(_METRICS)).select(
+        "franchisee_id",
+        "metric",
         "ytd_value",
         "pace",
         F.when(F.isnull("target_value"), "no_target").otherwise(or_pending("tier")).alias("tier"),
         payout_pct("tier").alias("payout_pct"),
     )
+
+
+def bonus_tier_gaps(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """What each location must still sell, in all and per day, to finish one bonus tier higher.
+
+    This covers system sales and refacing revenue. Locations already in the top tier are left out.
+    """
+    cut_off = "CASE tier WHEN 'offtrack' THEN min85 WHEN 'behind' THEN target_value ELSE max115 END"
+    elapsed = elapsed_days("as_of", "period_start", "period_end")
+    return (
+        _graded_locations(Tables.of(spark, source), as_of, _SUMMED_METRICS)
+        .where("cumulative AND NOT lower_is_better")
+        .select(
+            "franchisee_id",
+            "metric",
+            "tier",
+            translated("tier", _NEXT_TIER).alias("next_tier"),
+            F.expr(f"{cut_off} - ytd_value AS still_needed"),
+            F.expr("greatest(datediff(period_end, as_of), 0) AS days_left"),
+            F.try_divide("ytd_value", elapsed).alias("daily_rate"),
+        )
+        .where("next_tier IS NOT NULL")
+        .withColumn("needed_daily_rate", F.try_divide("still_needed", "days_left"))
+    )

@@ -15,7 +15,8 @@ from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 
 
-def _first_installs(tables: Tables) -> DataFrame:
+def first_installs(tables: Tables) -> DataFrame:
+    """The date of each `job_id`'s `first_install`; null if none of its rows is dated."""
     by_job = tables["lead_time_feed"].groupBy("job_id")
     return by_job.agg(F.expr("min(install_date) AS first_install"))
 
@@ -26,7 +27,7 @@ def open_install_backlog(spark: SparkSession, source: Source, as_of: date = AS_O
     today = f"DATE '{as_of}'"
     by_age = (
         sales(tables)
-        .join(_first_installs(tables), "job_id", "left")
+        .join(first_installs(tables), "job_id", "left")
         .where(f"day <= {today} AND (first_install IS NULL OR first_install > {today})")
         .groupBy("franchisee_id", F.expr(f"datediff({today}, day) AS age"))
         .agg(*sums("jobs", "sales_total"))
@@ -62,6 +63,6 @@ def job_milestones(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("job_id", "franchisee_id", "day AS sale_date")
         .join(factory, "job_id", "left")
         .join(freight, "job_id", "left")
-        .join(_first_installs(tables), "job_id", "left")
+        .join(first_installs(tables), "job_id", "left")
         .fillna(0, ["factory_orders", "claims", "shipments", "freight_cost"])
     )

@@ -18,12 +18,13 @@ from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 
 
-def turnaround_by_window(tables: Tables, as_of: date, scope: Scope = NETWORK) -> DataFrame:
+def turnaround_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
     """`shipped_orders` with their `mean_days` and `median_days` per window, by ship date.
 
-    An order that claims to have shipped before it was placed is left out.
+    An order that claims to have shipped before it was placed is left out. Dates that lack a year
+    are read as on the calendar's last day.
     """
-    calendar, spans = Calendar.on(as_of), (R30_CURRENT, R30_PRIOR, YTD)
+    as_of, spans = max(calendar.days), (R30_CURRENT, R30_PRIOR, YTD)
     shipped = (
         sheet_rows(tables, as_of)
         .where("rejected_for IS NULL")
@@ -48,5 +49,5 @@ def turnaround_by_window(tables: Tables, as_of: date, scope: Scope = NETWORK) ->
 
 def order_to_ship_turnaround(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Factory turnaround in the rolling, prior and period-to-date windows, graded for the bonus."""
-    turnaround = turnaround_by_window(Tables.of(spark, source), as_of).drop("as_of")
+    turnaround = turnaround_by_window(Tables.of(spark, source), Calendar.on(as_of)).drop("as_of")
     return turnaround.withColumn("tier", or_pending(NETWORK_TARGETS["tat_days"].tier("mean_days")))

@@ -18,27 +18,27 @@ from tallyboard.functions.numbers import (
 from tallyboard.functions.text import has_form, is_blank, or_empty
 from tallyboard.operators.windows import R7_CURRENT, R7_PRIOR, YTD, Calendar, window_sums
 from tallyboard.plans.scopes import NETWORK, Scope
-from tallyboard.reporting import AS_OF
+from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
 
 TRAILER = "TOTAL"
 
+REFACING_SUMS = ("refacing_revenue", "refacing_jobs")
+
 
 def _is_trailer() -> Column:
     return has_form(or_empty("job_id"), f"(?i){TRAILER}")
 
 
-def refacing_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
-    """`refacing_revenue` and `refacing_jobs` of the rolling week, the prior one and the period.
+def refacing_sales(tables: Tables, period: Period) -> DataFrame:
+    """The rows sold on a valid `day` of the period, with `job_id` and summable `REFACING_SUMS`.
 
     Every row but a trailer is a job. A revenue cell that isn't a plain number adds nothing.
     """
-    spans = (R7_CURRENT, R7_PRIOR, YTD)
-    reach = calendar.reach(spans)
-    sold = (
+    return (
         tables["refacing_feed"]
         # ISO dates sort as text, and a test on the stored text reaches the scan.
-        .where(f"sold_at >= '{reach.start}' AND sold_at < '{reach.end + timedelta(1)}'")
+        .where(f"sold_at >= '{period.start}' AND sold_at < '{period.end + timedelta(1)}'")
         .where(~_is_trailer())
         .select(
             identifier("job_id").alias("job_id"),
@@ -46,10 +46,16 @@ def refacing_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWOR
             plain_number("revenue").alias("refacing_revenue"),
             F.expr("1L AS refacing_jobs"),
         )
+        .where("day IS NOT NULL")
     )
-    measures = ["refacing_revenue", "refacing_jobs"]
-    assigned = scope.assign_by_job(sold, tables, ["day"], measures)
-    return window_sums(assigned, calendar, spans, measures, scope.keys)
+
+
+def refacing_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
+    """`REFACING_SUMS` of the rolling week, the prior one and the period to date."""
+    spans = (R7_CURRENT, R7_PRIOR, YTD)
+    sold = refacing_sales(tables, calendar.reach(spans))
+    assigned = scope.assign_by_job(sold, tables, ["day"], REFACING_SUMS)
+    return window_sums(assigned, calendar, spans, REFACING_SUMS, scope.keys)
 
 
 def refacing_summary(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -102,17 +102,25 @@ def _split_by_arrival(tables: Tables, cutoff: date) -> tuple[Tables, Tables]:
 
 
 def first_deposit_merge(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: date = date(2026, 4, 1)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: date = date(2026, 4, 1),
+    deliveries: int = 2,
 ) -> DataFrame:
-    """Build first deposits from the payments entered before `cutoff`, then merge in the rest.
+    """Merge the payments entered from `cutoff` on into the stored first deposits.
 
-    The later batch is merged twice, as a retried load would be. `merge_action` tells what became
-    of each job since the first build: 'inserted', 'updated' or 'kept'.
+    Earlier payments are read only to build the table where `output` has none yet, so `cutoff` must
+    not be later than the previous run. The batch is merged `deliveries` times, as a retried load
+    would be. `merge_action` tells what became of each job since the first build: 'inserted',
+    'updated' or 'kept'.
     """
     deposits = deposit_table(spark, output or work_folder(spark, "deposits"))
     earlier, later = _split_by_arrival(Tables.of(spark, source), cutoff)
-    for batch in (earlier, later, later):
-        merge_payments(deposits, batch)
+    if not deposits.exists():
+        merge_payments(deposits, earlier)
+    for _ in range(deliveries):
+        merge_payments(deposits, later)
     first_build = deposits.read(version=1).selectExpr("job_id", "payment_id AS first_built")
     return (
         deposits.read()
@@ -131,12 +139,15 @@ def first_deposit_merge(
 def daily_sales_incremental(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: date = date(2026, 5, 1)
 ) -> DataFrame:
-    """Build daily sales from the payments entered before `cutoff`, then update with the rest.
+    """Update the stored daily sales with the payments entered from `cutoff` on.
 
-    The table ends up equal to a rebuild from all payments.
+    Earlier payments are read only to build the tables where `output` has none yet, so `cutoff` must
+    not be later than the previous run. The result equals a rebuild from all payments.
     """
     folder = output or work_folder(spark, "daily-sales")
     daily, deposits = daily_sales_table(spark, folder), deposit_table(spark, folder)
-    for batch in _split_by_arrival(Tables.of(spark, source), cutoff):
-        update_daily_sales(daily, deposits, batch)
+    earlier, later = _split_by_arrival(Tables.of(spark, source), cutoff)
+    if not deposits.exists():
+        update_daily_sales(daily, deposits, earlier)
+    update_daily_sales(daily, deposits, later)
     return daily.read().drop("month_start")

@@ -17,7 +17,13 @@ from tallyboard.operators import windows
 from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.windows import Calendar, Span
 from tallyboard.plans.appointments.outlook import appointments_by_window
-from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets, graded, with_targets
+from tallyboard.plans.bonus.targets import (
+    NETWORK_TARGETS,
+    Targets,
+    graded,
+    location_targets,
+    with_targets,
+)
 from tallyboard.plans.installs.lead_time import lead_time_by_window
 from tallyboard.plans.manufacturing.claims import MIN_LINE_ITEMS, claims_by_window
 from tallyboard.plans.refacing.exports import refacing_by_window
@@ -200,7 +206,7 @@ def with_own_tiers(
     scorecards: DataFrame, tables: Tables, targets: Targets = NETWORK_TARGETS
 ) -> DataFrame:
     """Grade `location_scorecards`: a location by its own cut-offs, the network by `targets`."""
-    cut_offs = tables["kpi_target"].withColumnRenamed("metric", "kpi").drop("id")
+    cut_offs = location_targets(tables).withColumnRenamed("metric", "kpi")
     locations = (
         scorecards.where("franchisee_id IS NOT NULL")
         .drop("period_end")

@@ -61,10 +61,12 @@ def dashboard_pages(
     """Fill every page, write those that are sound and have changed, and report on them all.
 
     `template` is HTML with a `{{slot}}` for each KPI and for `title`, `as_of`, `top_locations`
-    and `top_designers`. Each page's `status` is 'written', 'unchanged' or 'refused'.
+    and `top_designers`. Each page's `status` is 'written', 'unchanged' or 'refused'. A location's
+    cards have bonus labels where `kpi_target` holds cut-offs for it.
     """
     template = template or files(__package__).joinpath("page.html").read_text(encoding="utf-8")
-    pages = fill_pages(_page_slots(Tables.of(spark, source), as_of, targets), template)
+    tables = Tables.of(spark, source).empty_if_missing("kpi_target")
+    pages = fill_pages(_page_slots(tables, as_of, targets), template)
     return publish_pages(pages, output or work_folder(spark, "pages"), as_of)
 
 

@@ -64,14 +64,22 @@ class BillingStore:
 
 
 def shipment_invoice_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: date = date(2026, 5, 1)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cutoff: date = date(2026, 5, 1),
+    deliveries: int = 2,
 ) -> DataFrame:
-    """Load the invoices dated before `cutoff`, merge in the rest, and return the latest billings.
+    """Merge the invoices dated from `cutoff` on into the stored billings, and return those.
 
-    The later batch is merged twice, as a repeated download would be.
+    Earlier invoices are read only to build the tables where `output` has none yet, so `cutoff` must
+    not be later than the previous run. The batch is merged `deliveries` times, as a repeated
+    download would be.
     """
     store = BillingStore(spark, output or work_folder(spark, "billing"))
     lines, early = Tables.of(spark, source)["shipment"], F.col("invoice_date") < cutoff
-    for batch in (lines.where(early), lines.where(~early), lines.where(~early)):
-        store.merge(batch)
+    if not (store.latest.exists() and store.untracked.exists()):
+        store.merge(lines.where(early))
+    for _ in range(deliveries):
+        store.merge(lines.where(~early))
     return store.latest.read().drop("month_start")

@@ -31,8 +31,10 @@ def _date_text(heading: str) -> str:
 def shipment_records(rows: DataFrame) -> DataFrame:
     """Workbook rows, each a map of text `cells`, as typed shipments with nested surcharges."""
     numbers = """array_sort(array_distinct(array_compact(transform(map_keys(cells),
-        key -> int(nullif(regexp_extract(key, '^charge_(?:type|amount)_([0-9]{1,5})$'), ''))))))"""
+        key -> if(substring_index(key, '_', 2) IN ('charge_type', 'charge_amount'),
+            try_cast(substring_index(key, '_', -1) AS INT), NULL)))))"""
     return rows.selectExpr(
+        "* EXCEPT (cells)",
         "cells['tracking_no'] AS tracking_no",
         "try_cast(try_cast(cells['invoice_no'] AS DECIMAL(20, 0)) AS BIGINT) AS invoice_no",
         f"try_cast({_date_text('invoice_date')} AS DATE) AS invoice_date",
@@ -53,10 +55,11 @@ def load_invoice_workbooks(
     """Load a folder of invoice workbooks into the table `shipment` in `output`, and return that.
 
     A file that can't be read adds no line at all. It is logged and listed, with the reason, in the
-    table `unreadable_workbooks`; the file itself stays where it is.
+    table `unreadable_workbooks`; the file itself stays where it is. If `output` is the folder of
+    input tables, the other jobs read their shipments from this load.
     """
     output = output or work_folder(spark, "invoices")
-    rows = staged(read_workbooks(spark, source, REQUIRED_HEADINGS))
+    rows = staged(shipment_records(read_workbooks(spark, source, REQUIRED_HEADINGS)))
     unreadable = rows.where("problem IS NOT NULL").select("file", "problem")
     shipments = VersionedTable(spark, f"{output}/shipment", SCHEMAS["shipment"])
     set_aside = VersionedTable(
@@ -64,7 +67,7 @@ def load_invoice_workbooks(
     )
     side_by_side(
         spark,
-        lambda: shipments.overwrite(shipment_records(rows.where("problem IS NULL"))),
+        lambda: shipments.overwrite(rows.where("problem IS NULL")),
         lambda: set_aside.overwrite(unreadable),
         lambda: log_rows(log, unreadable, "Set aside %(file)s: %(problem)s"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,6 +26,7 @@ class Period:
             return cls(date(day.year, 1, 1), date(day.year, 6, 30))
         return cls(date(day.year, 7, 1), date(day.year, 12, 31))
 
-    @property
-    def days(self) -> int:
-        return (self.end - self.start).days + 1
+    @classmethod
+    def month(cls, day: date) -> Period:
+        """The calendar month that holds `day`."""
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))

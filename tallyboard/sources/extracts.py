@@ -59,7 +59,7 @@ class ExtractStore:
         return unfinished
 
     def has(self, request: Request) -> bool:
-        return self._table(request).commit().version > 0
+        return self._table(request).exists()
 
     def read(self, request: Request) -> DataFrame:
         """The stored rows, in the schema that the request declares."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyboard.sources import csv_feeds
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import SharedPath, work_folder
+from tallyboard.sources.versioned import VersionedTable
 
 # Spark's error conditions for files that it cannot find or decode.
 _READ_FAILURE = re.compile(r"\[(FAILED_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA)\b.*")
@@ -20,8 +21,8 @@ class Tables:
     """Opens each input with its declared schema when a job first asks for it.
 
     In `folder`, a table is the file or subfolder `NAME.parquet`; failing that, `NAME.json`, or
-    `NAME.csv` for a text feed. Tables in `frames` are used as given, so they can come from a
-    catalog, a database or any other reader.
+    `NAME.csv` for a text feed; failing those, the stored table `NAME` that a load job wrote there.
+    Tables in `frames` are used as given, so they can come from a catalog or a database.
     """
 
     def __init__(
@@ -51,6 +52,14 @@ class Tables:
         """The same tables, except for those named."""
         return Tables(self.spark, self.folder, {**self._given, **frames})
 
+    def empty_if_missing(self, name: str) -> Tables:
+        """The same tables, for a job that can do without one of them."""
+        try:
+            rows = self[name]
+        except FileNotFoundError:
+            rows = self.spark.createDataFrame([], SCHEMAS[name])
+        return self.replacing(**{name: rows})
+
     def landed(self, feed: str, folder: str | None = None) -> Tables:
         """The same tables, with `feed` read from CSV files.
 
@@ -64,7 +73,7 @@ class Tables:
         return self.replacing(**{feed: csv_feeds.read_feed(self.spark, folder, feed)})
 
     def stored_as(self, name: str) -> str | None:
-        """The format of the files that the table is read from; None if there are none."""
+        """The format of the plain files that the table is read from; None if there are none."""
         if name in self._given or self.folder is None:
             return None
         formats = ["parquet", "json"] + (["csv"] if name in csv_feeds.REQUIRED_COLUMNS else [])
@@ -79,12 +88,18 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         file_format = self.stored_as(name)
         if file_format is None:
-            raise FileNotFoundError(f"There is no table {name} in {self.folder}")
+            return self._open_stored(name)
         path = self.path(name, file_format)
         if file_format == "csv":
             return csv_feeds.read_feed(self.spark, path, name)
         return self.spark.read.load(path, file_format, SCHEMAS[name], mode="FAILFAST")
 
+    def _open_stored(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if self.folder is None or not SharedPath(self.spark, path).exists():
+            raise FileNotFoundError(f"There is no table {name} in {self.folder or 'the frames'}")
+        return VersionedTable.open(self.spark, path).read()
+
 
 Source = str | PathLike | Tables
 

@@ -65,6 +65,10 @@ class VersionedTable:
         record = None if version == 0 else _read_record(self.spark, self.path, version)
         return Commit(**record["commit"]) if record else Commit()
 
+    def exists(self) -> bool:
+        """Whether any write has been committed."""
+        return self.commit().version > 0
+
     def partitions(self) -> set[date]:
         """The dates for which the table holds rows."""
         return {_partition_of(folder) for folder in self.commit().folders}

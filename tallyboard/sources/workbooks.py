@@ -23,6 +23,9 @@ _ROWS = pa.schema(
 )
 _LEGACY_SIGNATURE = bytes.fromhex("d0cf11e0")
 
+# How a sheet spells a character that XML can't hold, such as '_x000D_'.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
 SheetRow = dict[int, str]
 
 
@@ -101,7 +104,8 @@ def _column_number(address: str) -> int:
 
 
 def _text(string: ElementTree.Element) -> str:
-    return "".join(part.text or "" for part in string.iter() if part.tag.endswith("}t"))
+    text = "".join([part.text or "" for part in string.iter() if part.tag.endswith("}t")])
+    return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _xls_rows(content: bytes) -> Iterator[SheetRow]:

@@ -94,7 +94,7 @@ class StreamJob:
         """
         rows = self.tables[name]
         copy = self.table(f"replay/{name}", SCHEMAS[name])
-        if copy.commit().version == 0:
+        if not copy.exists():
             files = len(rows.inputFiles())
             if self.tables.stored_as(name) == "parquet" and files >= REPLAY_BATCHES:
                 return self.tables.path(name, "parquet"), files
