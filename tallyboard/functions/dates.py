@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyboard.functions import ColumnOrName, as_column
 
 # The two forms in which people type dates into the manufacturer sheet: M/D/YYYY and M/D.
-WITH_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-WITHOUT_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})\z"
+WITH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+WITHOUT_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}\z"
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -23,15 +23,20 @@ def iso_date(text: ColumnOrName) -> Column:
 def date_with_year(text: ColumnOrName) -> Column:
     """The date of a text that is exactly a valid M/D/YYYY."""
     text = as_column(text)
-    reordered = F.regexp_replace(text, WITH_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(WITH_YEAR) & ~text.endswith("0000"), reordered.try_cast("date"))
+    day = _date_from(F.substring_index(text, "/", -1), F.substring_index(text, "/", 2))
+    return F.when(text.rlike(WITH_YEAR) & ~text.endswith("0000"), day)
 
 
 def date_in_year(text: ColumnOrName, year: int) -> Column:
     """The date of a text that is exactly M/D, if `year` has such a day."""
     text = as_column(text)
-    reordered = F.regexp_replace(text, WITHOUT_YEAR, f"{year:04}-$1-$2")
-    return F.when(text.rlike(WITHOUT_YEAR), reordered.try_cast("date"))
+    return F.when(text.rlike(WITHOUT_YEAR), _date_from(F.lit(f"{year:04}"), text))
+
+
+def _date_from(year: Column, month_and_day: Column) -> Column:
+    """Unlike `make_date`, a cast can give null for a day that doesn't exist."""
+    dashed = F.replace(month_and_day, F.lit("/"), F.lit("-"))
+    return F.concat_ws("-", year, dashed).try_cast("date")
 
 
 def typed_date(text: ColumnOrName, as_of: date) -> Column:

@@ -1,4 +1,6 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and broadcast only by size."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     )
 
 
+def prefiltered(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of a stored table whose `key` occurs in a batch.
+
+    A small batch's keys are broadcast and drop the other rows of a large table at the scan, so that
+    matching the two doesn't shuffle it. Otherwise there is nothing to gain, and all rows stay.
+    """
+    keys = batch.select(*key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys), list(key), "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,13 +1,11 @@
 """Changing rows of a stored table while rewriting as little of it as possible."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions import ColumnOrName
-from tallyboard.functions.numbers import sums
 from tallyboard.operators.reuse import cached
 from tallyboard.sources.versioned import VersionedTable
 
@@ -52,17 +50,3 @@ def append_unseen(table: VersionedTable, rows: DataFrame) -> None:
     distinct = copies.groupBy(*rows.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))
     unseen = distinct.where("NOT is_stored")
     table.append(clustered(unseen, table) if table.partition_by else unseen)
-
-
-def add_to_totals(
-    table: VersionedTable, amounts: DataFrame, measures: Sequence[str], batch_number: int
-) -> None:
-    """Add the `measures` of a batch to the stored rows that are equal in all other columns.
-
-    Only the partitions that the batch falls in are rewritten, and a repeated batch adds nothing.
-    """
-    keys = [name for name in amounts.columns if name not in measures]
-    with cached(amounts):
-        touched = periods_in(amounts, table.partition_by)
-        totals = amounts.unionByName(table.read(touched)).groupBy(*keys).agg(*sums(*measures))
-        table.replace_partitions(clustered(totals, table), touched, batch_number)

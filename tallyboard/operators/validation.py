@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_SHOWN = 5
+_LINES_LOGGED = 1000
 
 
 class InvalidResult(ValueError):
@@ -37,6 +38,12 @@ def require_exactly(rows: DataFrame, expected: DataFrame) -> None:
 
 
 def log_rows(log: logging.Logger, rows: DataFrame, message: str) -> None:
-    """Warn once for each row of a short report; `message` names its columns as `%(name)s`."""
-    for row in rows.toLocalIterator():
+    """Warn once for each row of a report; `message` names its columns as `%(name)s`.
+
+    A report too long for a log ends in a count of the remaining rows.
+    """
+    shown = rows.take(_LINES_LOGGED + 1)
+    for row in shown[:_LINES_LOGGED]:
         log.warning(message, row.asDict())
+    if len(shown) > _LINES_LOGGED:
+        log.warning("... and %d more", rows.count() - _LINES_LOGGED)

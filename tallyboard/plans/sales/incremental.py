@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import MONEY, sums
+from tallyboard.operators.joins import prefiltered
 from tallyboard.operators.merging import clustered, periods_in, upsert
 from tallyboard.operators.reuse import cached
 from tallyboard.plans.standard import counting_payments, sales
@@ -46,7 +47,7 @@ def deposit_changes(deposits: VersionedTable, arrived: Tables) -> DataFrame:
         "job_id", "first_payment AS replaces", "payment_id AS stored_id", "month_start AS stored_in"
     )
     return (
-        earliest.join(stored, "job_id", "left")
+        earliest.join(prefiltered(stored, earliest, ["job_id"]), "job_id", "left")
         .where(
             "replaces IS NULL OR new.paid_at < replaces"
             " OR (new.paid_at = replaces AND new.id < stored_id)"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.joins import prefiltered
 from tallyboard.operators.merging import append_unseen, upsert
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
@@ -51,7 +52,7 @@ class BillingStore:
             "month_start AS stored_in",
         )
         return (
-            arrived.join(stored, "tracking_no", "left")
+            arrived.join(prefiltered(stored, arrived, ["tracking_no"]), "tracking_no", "left")
             .where("old IS NULL OR new > old OR new_first < old_first")
             .selectExpr(
                 "tracking_no",

@@ -8,6 +8,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most joins match rows one to one by job. Where the partitions are small, that needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs and stream batches share much of their generated code. These two let them reuse it.

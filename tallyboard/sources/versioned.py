@@ -92,13 +92,12 @@ class VersionedTable:
         self, partitions: Iterable[date] | None = None, version: int | None = None
     ) -> DataFrame:
         """The rows of all or some dates. Later writes don't change a frame that has been read."""
-        paths = self.data_paths(partitions, version)
-        reader = self.spark.read.schema(self._schema).option("mode", "FAILFAST")
-        if paths and self.partition_by:
-            reader = reader.option("basePath", f"{self.path}/data")
-        if not paths:
-            return self.spark.range(0).drop("id").to(self._schema).limit(0)
-        return reader.load(paths, self._file_format).select(*self._schema.names)
+        return self._read_paths(self.data_paths(partitions, version))
+
+    def read_added_since(self, version: int) -> DataFrame:
+        """The rows in the folders that a version didn't have yet."""
+        old = set(self.data_paths(version=version))
+        return self._read_paths([path for path in self.data_paths() if path not in old])
 
     def overwrite(self, rows: DataFrame, progress: int | None = None, **options) -> None:
         """Replace all rows.
@@ -125,6 +124,14 @@ class VersionedTable:
         written = SharedPath(self.spark, f"{self.path}/data").names("write=*")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).drop("id").to(self._schema).limit(0)
+        reader = self.spark.read.schema(self._schema).option("mode", "FAILFAST")
+        if self.partition_by:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.load(paths, self._file_format).select(*self._schema.names)
+
     def _write(
         self, rows: DataFrame, keep: Callable[[str], bool], progress: int | None, options: dict
     ) -> None:

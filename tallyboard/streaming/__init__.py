@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep result tables current as files arrive.
 
-Payments and invoices come in months late and must still count, so no job has a watermark. Instead
-their state is either one row per group and day, which Spark's state store holds, or one row per
-job or invoice line, which lives in tables split by month.
+Payments and invoices come in months late and must still count, so no job has a watermark. State
+with one row per group and day is small, and is kept in Spark's state store or rewritten whole.
+State with a row per job, designer or invoice line lives in tables that batches only append to.
 """

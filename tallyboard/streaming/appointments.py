@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import week_of
 from tallyboard.functions.numbers import sums
-from tallyboard.operators.merging import add_to_totals
 from tallyboard.operators.ranking import top_with_ties
 from tallyboard.operators.windows import NEXT7
 from tallyboard.plans.appointments.designers import counts_per_designer
 from tallyboard.plans.standard import design_appointments
 from tallyboard.sources.tables import Source
+from tallyboard.streaming.journal import Journal
 from tallyboard.streaming.runner import Arrivals, StreamJob
 
 
@@ -44,12 +44,13 @@ def stream_top_designers(
 ) -> DataFrame:
     """Keep a leaderboard of each week's three busiest designers, with ties, current.
 
-    Every designer's weekly count is stored in a table split by quarter. A batch adds to the
-    quarters that it falls in, and only their weeks are ranked again.
+    Counts only grow, so a designer who is neither on the board nor in the batch can't have got
+    onto it. Each batch therefore ranks just the old leaders and the counts that changed.
     """
     job = StreamJob(spark, source, output, arrivals)
-    columns = "week_start DATE, designer STRING, appointments BIGINT, quarter_start DATE"
-    weekly = job.table("weekly_counts", columns, "quarter_start")
+    key = ["week_start", "designer"]
+    columns = "week_start DATE, designer STRING, appointments BIGINT"
+    counted = Journal(job.table("weekly_counts", columns), key)
     leaderboard = job.table("leaderboard", f"{columns}, standing INT")
     booked = (
         design_appointments(job.streaming("appointment"))
@@ -58,14 +59,18 @@ def stream_top_designers(
     )
 
     def store(batch: DataFrame, batch_number: int) -> None:
-        counts = counts_per_designer(batch, job.tables, "week_start")
-        counts = counts.withColumn("quarter_start", F.trunc("week_start", "quarter"))
-        add_to_totals(weekly, counts, ["appointments"], batch_number)
-        version = weekly.commit().version
-        changed = weekly.partitions_changed(version - 1, version)
-        kept = leaderboard.read().where(~F.col("quarter_start").isin(changed))
-        ranked = top_with_ties(weekly.read(changed), "appointments", ["week_start"])
-        leaderboard.overwrite(kept.unionByName(ranked))
+        changed = (
+            counted.record(counts_per_designer(batch, job.tables, "week_start"), batch_number)
+            .groupBy(*key)
+            .agg(*sums("appointments"), F.expr("bool_or(is_new) AS is_new"))
+            .where("is_new")
+        )
+        contenders = (
+            changed.unionByName(leaderboard.read(), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(F.expr("max(appointments) AS appointments"))
+        )
+        leaderboard.overwrite(top_with_ties(contenders, "appointments", ["week_start"]))
 
     job.run(job.sink("leaderboard", booked, store, "append"))
-    return leaderboard.read().drop("quarter_start")
+    return leaderboard.read()

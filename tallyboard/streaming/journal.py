@@ -1,0 +1,37 @@
+"""Stream state that grows with the data, kept in a table to which each batch only appends."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyboard.operators.joins import prefiltered
+from tallyboard.sources.versioned import VersionedTable
+
+# Each batch adds a folder. When there are this many, they are rewritten as one.
+MAX_FOLDERS = 200
+
+
+class Journal:
+    """What each batch said about each `key`, summed up as far as that batch alone allows."""
+
+    def __init__(self, table: VersionedTable, key: Sequence[str]):
+        self._table = table
+        self._key = list(key)
+
+    def record(self, entries: DataFrame, batch_number: int) -> DataFrame:
+        """Append a batch's entries, and return them along with the earlier entries of their keys.
+
+        `is_new` tells the two apart. Earlier entries of other keys may come too. A batch that is
+        repeated after a stop appends nothing and gets the same rows back.
+        """
+        table, last = self._table, self._table.commit()
+        if last.progress < batch_number and len(last.folders) >= MAX_FOLDERS:
+            table.overwrite(table.read())
+        table.append(entries, batch_number)
+        previous = table.commit().version - 1
+        new = table.read_added_since(previous)
+        earlier = prefiltered(table.read(version=previous), new, self._key)
+        return new.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.withColumn("is_new", F.lit(False))
+        )

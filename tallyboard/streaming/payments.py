@@ -5,15 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import MONEY, sums
-from tallyboard.operators.merging import clustered, periods_in, upsert
-from tallyboard.operators.reuse import cached
-from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar
-from tallyboard.plans.sales.incremental import deposit_changes, deposit_table
-from tallyboard.plans.standard import counting_payments, new_orders, sales
+from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, within
+from tallyboard.plans.standard import counting_payments, deposit_days, new_orders, sales
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
+from tallyboard.streaming.journal import Journal
 from tallyboard.streaming.runner import Arrivals, StreamJob
 
 # A new order is overdue if nothing is paid on the day it is sold or within this many days.
@@ -31,50 +28,43 @@ def stream_system_sales(
 ) -> DataFrame:
     """Keep each location's rolling, prior and period-to-date sales current as payments arrive.
 
-    A batch adjusts the totals by just the sales whose deposit it adds or moves. The totals are
-    committed before the deposits, so a batch that is repeated after a stop between the two finds
-    them done and only completes the deposits.
+    A batch notes the earliest of its payments for each job, then adjusts the stored totals by just
+    the sales whose deposit that adds or moves.
     """
     job = StreamJob(spark, source, output, arrivals)
-    deposits = deposit_table(spark, job.output)
+    paid = Journal(job.table("payment_days", "job_id BIGINT, day DATE"), ["job_id"])
     columns = ", ".join(f"{name} {MONEY}" for name in _WINDOW_TOTALS)
     totals = job.table("location_sales", f"franchisee_id BIGINT, {columns}, jobs BIGINT")
 
     def store(payments: DataFrame, batch_number: int) -> None:
-        arrived = job.tables.replacing(customer_payment=payments)
-        with cached(deposit_changes(deposits, arrived)) as changes:
-            adjusted = (
-                _adjustments(job.tables, changes, as_of)
-                .unionByName(totals.read())
-                .groupBy("franchisee_id")
-                .agg(*sums(*_WINDOW_TOTALS, "jobs"))
-            )
-            totals.overwrite(adjusted.where("jobs > 0"), batch_number)
-            upsert(deposits, changes, "job_id")
+        earliest = deposit_days(job.tables.replacing(customer_payment=payments))
+        adjusted = (
+            _adjustments(job.tables, paid.record(earliest, batch_number), as_of)
+            .unionByName(totals.read())
+            .groupBy("franchisee_id")
+            .agg(*sums(*_WINDOW_TOTALS, "jobs"))
+        )
+        totals.overwrite(adjusted.where("jobs > 0"), batch_number)
 
     job.run(job.sink("location_sales", job.stream("customer_payment"), store, "append"))
     return totals.read().drop("jobs")
 
 
-def _adjustments(tables: Tables, changes: DataFrame, as_of: date) -> DataFrame:
+def _adjustments(tables: Tables, paid: DataFrame, as_of: date) -> DataFrame:
     """What each changed deposit adds to the windows of its new day and takes from its old one."""
     calendar = Calendar.on(as_of)
-
-    def inside(*spans) -> str:
-        reach = calendar.reach(spans)
-        return f"day BETWEEN DATE '{reach.start}' AND DATE '{reach.end}'"
-
-    moves = changes.selectExpr(
-        "job_id", "stack(2, date(first_payment), 1, date(replaces), -1) AS (day, sign)"
-    )
-    return sales(tables, moves.where(inside(*_WINDOW_TOTALS.values()))).selectExpr(
-        "franchisee_id",
-        "sign AS jobs",
-        *[
-            f"if({inside(span)}, sign * sales_total, 0) AS {name}"
-            for name, span in _WINDOW_TOTALS.items()
-        ],
+    moves = (
+        paid.groupBy("job_id")
+        .agg(F.expr("min(day) AS new_day"), F.expr("min(if(is_new, NULL, day)) AS old_day"))
+        .where("new_day IS DISTINCT FROM old_day")
+        .selectExpr("job_id", "stack(2, new_day, 1, old_day, -1) AS (day, sign)")
+        .where(within(calendar.reach(list(_WINDOW_TOTALS.values()))))
     )
+    amounts = [
+        F.when(within(calendar.reach([span])), F.expr("sign * sales_total")).alias(name)
+        for name, span in _WINDOW_TOTALS.items()
+    ]
+    return sales(tables, moves).select("franchisee_id", F.col("sign").alias("jobs"), *amounts)
 
 
 def stream_deposit_watch(
@@ -86,56 +76,53 @@ def stream_deposit_watch(
 ) -> DataFrame:
     """Match the stream of new orders with that of payments, and flag orders without a deposit.
 
-    Either side may arrive first, by any time. Both go into one ledger, split by month and with a
-    job's payments summed per day; each batch then judges again only the months of orders that it
-    can affect. Orders whose time has not run out by `as_of` are stored, but not returned.
+    Either side may arrive first, by any time. Both go into one journal, with a job's payments
+    counted per day. Each batch judges the orders that it mentions and appends the verdicts to the
+    table `deposit_watch`, which `latest_verdicts` reads. Orders whose time has not run out by
+    `as_of` are stored, but not returned.
     """
     job = StreamJob(spark, source, output, arrivals)
-    ledger = job.table(
-        "order_ledger",
-        """job_id BIGINT, is_order BOOLEAN, day DATE, entries BIGINT, first_at TIMESTAMP_NTZ,
-        month_start DATE""",
-        "month_start",
-    )
-    watched = job.table(
-        "deposit_watch",
-        """job_id BIGINT, sold_date DATE, payments BIGINT, deposit_at TIMESTAMP_NTZ,
-        overdue BOOLEAN, month_start DATE""",
-        "month_start",
-    )
+    entry = "job_id BIGINT, is_order BOOLEAN, day DATE, entries BIGINT, first_at TIMESTAMP_NTZ"
+    verdict = """job_id BIGINT, sold_date DATE, payments BIGINT, deposit_at TIMESTAMP_NTZ,
+        overdue BOOLEAN"""
+    ledger = Journal(job.table("order_ledger", entry), ["job_id"])
+    verdicts = job.table("deposit_watch", verdict)
     orders = new_orders(job.streaming("job")).selectExpr("job_id", "date_added", "true AS is_order")
     payments = counting_payments(job.streaming("customer_payment"))
     events = orders.union(payments.selectExpr("job_id", "date_added", "false")).dropna()
 
     def store(batch: DataFrame, batch_number: int) -> None:
-        entries = (
-            batch.groupBy("job_id", "is_order", F.expr("date(date_added) AS day"))
-            .agg(F.expr("count(*) AS entries"), F.expr("min(date_added) AS first_at"))
-            .withColumn("month_start", month_of("day"))
+        entries = batch.groupBy("job_id", "is_order", F.expr("date(date_added) AS day")).agg(
+            F.expr("count(*) AS entries"), F.expr("min(date_added) AS first_at")
         )
-        ledger.append(clustered(entries, ledger), batch_number)
-        earliest_order = F.date_sub("date_added", DEPOSIT_DAYS)
-        months = periods_in(batch, month_of("date_added"), month_of(earliest_order))
-        following = {(month + timedelta(31)).replace(day=1) for month in months}
-        judged = _judged(ledger.read(months), ledger.read(months | following))
-        watched.replace_partitions(clustered(judged, watched), months)
+        verdicts.append(_judged(ledger.record(entries, batch_number)), batch_number)
 
     job.run(job.sink("deposit_watch", events, store, "append"))
     timed_out = F.col("sold_date") < as_of - timedelta(DEPOSIT_DAYS)
-    return watched.read().where(timed_out).drop("month_start")
+    return latest_verdicts(verdicts.read().where(timed_out))
+
+
+def latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One row per order. Payments only add up, so the latest verdict is the one with most."""
+    return verdicts.groupBy("job_id", "sold_date").agg(
+        F.expr("max(payments) AS payments"),
+        F.expr("min(deposit_at) AS deposit_at"),
+        F.expr("bool_and(overdue) AS overdue"),
+    )
 
 
-def _judged(order_months: DataFrame, payment_months: DataFrame) -> DataFrame:
-    """Each order in one part of the ledger, with its timely payments from another."""
-    orders = order_months.where("is_order").selectExpr("job_id", "day AS sold_date", "month_start")
-    paid = payment_months.where("NOT is_order").drop("month_start")
+def _judged(entries: DataFrame) -> DataFrame:
+    """Each order that is new or has a new timely payment, with all its timely payments."""
+    orders = entries.where("is_order").selectExpr("job_id", "day AS sold_date", "is_new AS unseen")
     timely = f"FILTER (WHERE datediff(day, sold_date) BETWEEN 0 AND {DEPOSIT_DAYS})"
     return (
-        orders.join(paid, "job_id", "left")
+        orders.join(entries.where("NOT is_order"), "job_id", "left")
         .groupBy(*orders.columns)
         .agg(
             F.expr(f"coalesce(sum(entries) {timely}, 0) AS payments"),
             F.expr(f"min(first_at) {timely} AS deposit_at"),
+            F.expr(f"bool_or(is_new) {timely} AS newly_paid"),
         )
+        .where("unseen OR newly_paid")
         .selectExpr("*", "payments = 0 AS overdue")
     )

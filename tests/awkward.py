@@ -205,11 +205,12 @@ def _job_line(dice, number):
 def _install(dice, sold_on):
     job_id, days = dice.key(JOBS), dice.mostly(dice.randrange(100), 0, 69, 70)
     installed = sold_on.get(job_id, dice.day()) + timedelta(days)
+    flag = "Y" if days < 70 else "N"
     return {
         "job_id": job_id,
         "install_date": dice.mostly(installed, None, dice.day(), dice.day(), share=0.4),
         "days_deposit_to_install": dice.padded(dice.mostly(str(days), *DAY_CELLS)),
-        "under_10_weeks": dice.padded(dice.mostly("Y" if days < 70 else "N", "y", "Yes", "Y", None)),
+        "under_10_weeks": dice.padded(dice.mostly(flag, "y", "Yes", "Y", None)),
     }
 
 

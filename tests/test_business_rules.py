@@ -42,7 +42,8 @@ def test_a_sale_is_dated_by_its_first_counting_payment(spark, tables):
 
 
 def test_internal_test_and_deleted_work_is_no_sale(spark, tables):
-    sites = [location(1), location(2), location(3, "Test Elm"), location(4, "test"), location(5, None)]
+    sites = [location(1), location(2), location(3, "Test Elm")]
+    sites += [location(4, "test"), location(5, None)]
     jobs = [job(at, at=at, total=10**at) for at in range(1, 6)]
     jobs += [job(6, current_status_id=19), job(7, current_status_id=None), job(8, job_type_id=2)]
     source = tables(
@@ -68,12 +69,13 @@ def test_a_late_deposit_restates_the_days_before_it_arrived(spark, tables):
         customer_payment=[payment(1, "2026-03-10"), payment(1, "2026-02-01", entered="2026-03-20")],
     )
     restated = dict(sales_restatements(spark, source).select("as_of", "restated").collect())
-    days = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 5), date(2026, 3, 19), date(2026, 3, 20)]
+    days = [date(2026, month, day) for month, day in [(1, 31), (2, 1), (3, 5), (3, 19), (3, 20)]]
     assert [restated[day] for day in days] == [0, 100, 0, -100, 0]
 
 
 def test_appointment_weeks_begin_and_end_at_midnight(spark, tables):
-    starts = ["05-13 23:59:59", "05-14 00:00", "05-21 00:00", "05-27 23:59:59.999999", "05-28 00:00"]
+    starts = ["05-13 23:59:59", "05-14 00:00", "05-21 00:00"]
+    starts += ["05-27 23:59:59.999999", "05-28 00:00"]
     source = tables(
         franchisee=[location(2)], appointment=[appointment(2, f"2026-{at}") for at in starts]
     )

@@ -61,7 +61,8 @@ def test_whole_numbers_are_cut_toward_zero_within_64_bits(check):
 
 
 def test_iso_dates_must_be_exact(check):
-    bad = ["2026-5-5", "2026-05-05\n", " 2026-05-05", "2026-05-05 00:00", "2026-02-30", "0000-01-01"]
+    bad = ["2026-5-5", "2026-05-05\n", " 2026-05-05", "2026-05-05 00:00"]
+    bad += ["2026-02-30", "0000-01-01"]
     check(dates.iso_date("x"), "x STRING", {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(bad)})
 
 
@@ -149,9 +150,11 @@ def test_a_cut_off_belongs_to_the_better_tier(check, metric, cases):
 
 
 def test_money_text(check):
-    check(display.dollars("x"), "x DOUBLE", {1160000.0: "$1,160,000", -4321.0: "$-4,321", 2.5: "$2"})
+    whole = {1160000.0: "$1,160,000", -4321.0: "$-4,321", 2.5: "$2"}
+    check(display.dollars("x"), "x DOUBLE", whole)
     check(display.dollars("x", 2), "x DOUBLE", {1001.75: "$1,001.75", 0.125: "$0.12", None: None})
-    cases = {999.4: "$999", 184e3: "$184K", 999_600.0: "$1000K", 3.4e9: "$3400.00M", -5e3: "$-5,000"}
+    cases = {999.4: "$999", 184e3: "$184K", 999_600.0: "$1000K"}
+    cases |= {3.4e9: "$3400.00M", -5e3: "$-5,000"}
     check(display.short_dollars("x"), "x DOUBLE", cases)
 
 
@@ -167,5 +170,6 @@ def test_durations_count_a_started_day(check):
 
 
 def test_ship_span(check):
-    cases = {(date(2026, 4, 23), date(2026, 5, 7)): "Ships 4/23–5/7", (None, date(2026, 5, 7)): None}
+    first, last = date(2026, 4, 23), date(2026, 5, 7)
+    cases = {(first, last): "Ships 4/23–5/7", (None, last): None}
     check(display.ship_span("a", "b"), "a DATE, b DATE", cases)

@@ -1,5 +1,6 @@
 """The generic operators against brute force, also on the routes that only large inputs take."""
 
+import logging
 import math
 import random
 import statistics
@@ -9,12 +10,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.concurrency import once, side_by_side
 from tallyboard.operators.graphs import connected_components, trace_to_roots
-from tallyboard.operators.joins import fits_broadcast, hot_keys, lookup
+from tallyboard.operators.joins import fits_broadcast, hot_keys, lookup, prefiltered
 from tallyboard.operators.medians import exact_median
 from tallyboard.operators.ranking import top_list
-from tallyboard.operators.validation import InvalidResult, require_exactly
+from tallyboard.operators.validation import InvalidResult, log_rows, require_exactly
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, window_sums
 from tallyboard.reporting import Period
 from tests.support import rows_of
@@ -48,6 +49,12 @@ def test_lookup_never_gathers_a_hot_key_in_one_task(spark, no_broadcasts, skewed
     assert max(count for _, count in per_task.count().collect()) <= 20_000 / 2
 
 
+def test_only_a_small_batch_thins_out_a_large_table(spark):
+    large, small = spark.range(5_000_000), spark.range(10, 13)
+    assert rows_of(prefiltered(large, small, ["id"])) == rows_of(small)
+    assert prefiltered(large, large, ["id"]) is large
+
+
 @pytest.mark.parametrize("max_distinct", [3, 1_000_000])
 def test_exact_median_equals_brute_force(spark, max_distinct):
     dice = random.Random(3)
@@ -118,7 +125,8 @@ def test_a_top_list_keeps_ties_up_to_its_lines(spark, scores, shown):
 def test_the_day_between_two_windows_counts_in_both(spark):
     days = [date(2026, 3, 21), date(2026, 3, 22), date(2026, 4, 21), date(2026, 5, 22), None]
     facts = spark.createDataFrame([(day, 10**n) for n, day in enumerate(days)], "day DATE, x LONG")
-    totals = window_sums(facts, Calendar.on(date(2026, 5, 21)), [R30_CURRENT, R30_PRIOR, YTD], ["x"])
+    calendar = Calendar.on(date(2026, 5, 21))
+    totals = window_sums(facts, calendar, [R30_CURRENT, R30_PRIOR, YTD], ["x"])
     assert rows_of(totals, "window_name", "x") == [
         ("r30_current", 100),
         ("r30_prior", 110),
@@ -127,7 +135,8 @@ def test_the_day_between_two_windows_counts_in_both(spark):
 
 
 def test_the_period_restarts_each_half_year_unless_it_is_fixed(spark):
-    facts = spark.createDataFrame([(date(2026, 6, 30), 1), (date(2026, 7, 1), 2)], "day DATE, x INT")
+    rows = [(date(2026, 6, 30), 1), (date(2026, 7, 1), 2)]
+    facts = spark.createDataFrame(rows, "day DATE, x INT")
 
     def to_date(period):
         calendar = Calendar.every(date(2026, 6, 29), date(2026, 7, 1), period=period)
@@ -149,3 +158,14 @@ def test_a_failed_action_lets_the_others_finish(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_a_shared_step_runs_once(spark):
+    runs = []
+    step = once(lambda: runs.append(spark.range(3).count()) or len(runs))
+    assert side_by_side(spark, step, step, step) == [1, 1, 1]
+
+
+def test_a_long_report_ends_in_a_count_of_the_rest(spark, caplog):
+    log_rows(logging.getLogger("tallyboard"), spark.range(1200), "row %(id)s")
+    assert len(caplog.messages) == 1001 and caplog.messages[-1] == "... and 200 more"

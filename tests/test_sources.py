@@ -20,8 +20,9 @@ JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 
 
 def test_csv_keeps_every_cell_as_it_is(spark, output):
-    cells = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", " a ", "#a", "é" * 50_000, None]
-    rows = spark.createDataFrame([(str(n), cell) for n, cell in enumerate(cells)], "n STRING, x STRING")
+    cells = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", " a ", "#a", None]
+    numbered = [(str(n), cell) for n, cell in enumerate([*cells, "é" * 50_000])]
+    rows = spark.createDataFrame(numbered, "n STRING, x STRING")
     write_csv(rows, output)
     assert rows_of(read_cells(spark, output)) == rows_of(rows)
 

@@ -12,12 +12,14 @@ from tallyboard.plans.refacing.orders import refacing_qualifying_jobs
 from tallyboard.plans.sales.board import board_table, publish_board
 from tallyboard.plans.sales.extract import cached_sales_extract
 from tallyboard.plans.sales.incremental import (
+    daily_sales_incremental,
     daily_sales_table,
     deposit_table,
+    first_deposit_merge,
     merge_payments,
     update_daily_sales,
 )
-from tallyboard.plans.shipping.latest_billing import BillingStore
+from tallyboard.plans.shipping.latest_billing import BillingStore, shipment_invoice_upsert
 from tallyboard.sources.csv_feeds import read_cells
 from tallyboard.sources.tables import Tables
 from tallyboard.sources.versioned import VersionedTable
@@ -92,6 +94,21 @@ def test_billings_do_not_depend_on_batch_order_repeats_or_stops(spark, awkward,
     assert store.untracked.read().count() == lines.where("tracking_no IS NULL").distinct().count()
 
 
+@pytest.mark.parametrize(
+    "merge, table, arrival",
+    [
+        (first_deposit_merge, "customer_payment", "entered_at < '2026-04-01'"),
+        (daily_sales_incremental, "customer_payment", "entered_at < '2026-05-01'"),
+        (shipment_invoice_upsert, "shipment", "invoice_date < '2026-05-01'"),
+    ],
+)
+def test_a_later_run_needs_only_the_new_rows(spark, awkward, output, merge, table, arrival):
+    inputs = Tables(spark, awkward)
+    merge(spark, inputs.replacing(**{table: inputs[table].where(arrival)}), output)
+    new_rows = inputs.replacing(**{table: inputs[table].where(f"NOT {arrival}")})
+    assert_matches_sql(merge(spark, new_rows, output), awkward, merge.__name__)
+
+
 class TestBoard:
     MONDAY, TUESDAY = date(2026, 5, 18), date(2026, 5, 19)
 

@@ -7,13 +7,14 @@ import pytest
 
 from tallyboard.catalog import JOBS
 from tallyboard.sources.versioned import VersionedTable
+from tallyboard.streaming import journal
 from tallyboard.streaming.runner import Arrivals
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, rows_of, stated, stop_before_commit, write_rows
 
 # The tables that each job streams, and the one that it writes last in a batch.
 STREAMS = {
-    "stream_system_sales": (["customer_payment"], "first_deposit"),
+    "stream_system_sales": (["customer_payment"], "location_sales"),
     "stream_deposit_watch": (["job", "customer_payment"], "deposit_watch"),
     "stream_appointment_outlook": (["appointment"], "outlook"),
     "stream_top_designers": (["appointment"], "leaderboard"),
@@ -57,6 +58,32 @@ def test_restarts_and_disorder_lose_and_repeat_nothing(spark, awkward, tmp_path,
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(
+    "name, written_first",
+    [
+        ("stream_system_sales", "payment_days"),
+        ("stream_deposit_watch", "order_ledger"),
+        ("stream_top_designers", "weekly_counts"),
+    ],
+)
+def test_a_stop_right_after_a_journal_is_rewritten_loses_nothing(
+    spark, awkward, output, monkeypatch, name, written_first
+):
+    monkeypatch.setattr(journal, "MAX_FOLDERS", 2)
+    with stop_before_commit(written_first, version=4):
+        JOBS[name](spark, awkward, output)
+    assert len(VersionedTable.open(spark, f"{output}/{written_first}").data_paths()) == 1
+    assert_matches_sql(JOBS[name](spark, awkward, output), awkward, name)
+
+
+def test_a_repeated_batch_gets_the_same_journal_entries_back(spark, output):
+    numbers = journal.Journal(VersionedTable(spark, output, "id BIGINT"), ["id"])
+    numbers.record(spark.range(2), 0)
+    for _ in range(2):
+        entries = numbers.record(spark.range(1, 3), 1).where("id > 0")
+        assert rows_of(entries) == [(1, False), (1, True), (2, True)]
+
+
 def test_rejected_sheet_rows_are_quarantined_once(spark, awkward, output):
     JOBS["stream_claim_rate"](spark, awkward, output)
     forget_last_batch(output)
@@ -71,7 +98,8 @@ def test_skipped_lead_times_are_counted_by_reason(spark, awkward, output):
     JOBS["stream_lead_time_median"](spark, awkward, output)
     columns = ("month_start", "blank_rows", "non_integer_rows", "negative_rows")
     stored = VersionedTable.open(spark, f"{output}/monthly_lead_time").read()
-    assert rows_of(stored, *columns) == rows_of(JOBS["lead_time_row_quality"](spark, awkward), *columns)
+    quality = JOBS["lead_time_row_quality"](spark, awkward)
+    assert rows_of(stored, *columns) == rows_of(quality, *columns)
 
 
 def test_a_table_of_several_files_is_streamed_in_place(spark, awkward, tmp_path, output):

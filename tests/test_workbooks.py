@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+from tallyboard.plans.shipping.kpis import shipping_summary
 from tallyboard.plans.shipping.workbook_load import load_invoice_workbooks
 from tallyboard.sources import workbooks
 from tallyboard.sources.versioned import VersionedTable
@@ -17,8 +18,10 @@ HEADINGS += ["Charge Type 10", "Charge Amount 10", "Charge Type 2", "Charge Amou
 
 
 def write_workbook(path: Path, rows: str, headings: list[str] = HEADINGS) -> None:
-    """A workbook as spreadsheet programs save it: headings as shared strings, empty cells absent."""
-    strings = "".join(f"<si><r><t>{text[0]}</t></r><r><t>{text[1:]}</t></r></si>" for text in headings)
+    """A workbook as spreadsheet programs save it: shared strings, and no empty cells."""
+    strings = "".join(
+        f"<si><r><t>{text[0]}</t></r><r><t>{text[1:]}</t></r></si>" for text in headings
+    )
     header = "".join(f'<c t="s"><v>{number}</v></c>' for number in range(len(headings)))
     parts = {
         "xl/workbook.xml": f'<workbook {NAMESPACE} xmlns:r="urn:links"><sheets><sheet r:id="b"/>'
@@ -57,6 +60,19 @@ def test_lines_are_typed_and_their_surcharges_nested(spark, tmp_path, output):
     ]
 
 
+def test_escaped_characters_are_restored(spark, tmp_path, output):
+    write_workbook(tmp_path / "in" / "a.xlsx", row(F="A_x000D_B_x005F_x000D_"))
+    loaded = load_invoice_workbooks(spark, str(tmp_path / "in"), output)
+    assert rows_of(loaded, "tracking_no") == [("A\rB_x000D_",)]
+
+
+def test_other_jobs_read_the_loaded_shipments(spark, tmp_path, output):
+    write_workbook(tmp_path / "in" / "a.xlsx", row(A=20, B=7, C=46162, D=46149, G="Liftgate", H=5))
+    load_invoice_workbooks(spark, str(tmp_path / "in"), output)
+    summary = shipping_summary(spark, output)
+    assert rows_of(summary, "end_date", "surcharge_pct") == [(date(2026, 5, 7), 25.0)]
+
+
 def test_unreadable_files_are_set_aside_whole(spark, tmp_path, output, caplog):
     folder, line = tmp_path / "in", row(A=1, B=7, C=46162)
     write_workbook(folder / "good.xlsx", line)
