@@ -34,6 +34,11 @@ def period(text: str) -> Period:
     return Period(day(first), day(last))
 
 
+def numbers(text: str) -> list[int]:
+    """Whole numbers with commas between them."""
+    return [int(part) for part in text.split(",")]
+
+
 def file_text(path: str) -> str:
     """The contents of a local file."""
     try:
@@ -57,6 +62,7 @@ _READERS = {
     date: (day, "DAY"),
     time: (time.fromisoformat, "HH:MM"),
     int: (int, "N"),
+    Sequence[int]: (numbers, "N,N,..."),
     str: (str, "TEXT"),
 }
 

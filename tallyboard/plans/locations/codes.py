@@ -85,6 +85,6 @@ def location_code_lookup(spark: SparkSession, source: Source, brand: str = BRAND
     log_rows(
         log,
         codes.where("match_kind = 'fallback'"),
-        "No listed city in %(display_name).80r (location %(franchisee_id)s); using %(code)s",
+        "No listed city in %(display_name)r (location %(franchisee_id)s); using %(code)s",
     )
     return codes.drop("display_name")

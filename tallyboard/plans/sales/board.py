@@ -62,7 +62,7 @@ def board_publish_if_changed(
     """Publish the boards of several days in turn, and return what readers then see.
 
     By default these are the three days up to `as_of` and a repeat of the last, which writes
-    nothing. All the boards come from one pass over the sales.
+    nothing; a daily run passes `days_back=[0]`. All the boards come from one pass over the sales.
     """
     tables = Tables.of(spark, source)
     days = [as_of - timedelta(back) for back in days_back]

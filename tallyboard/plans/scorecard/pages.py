@@ -12,7 +12,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.display import escape_html, joined
+from tallyboard.functions import ColumnOrName, as_column
+from tallyboard.functions.display import count_text, escape_html, joined
 from tallyboard.functions.scoring import translated
 from tallyboard.functions.text import or_empty
 from tallyboard.operators.concurrency import side_by_side
@@ -24,7 +25,7 @@ from tallyboard.plans.appointments.outlook import location_lists, narrowed_to_ou
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
 from tallyboard.plans.scorecard.cards import with_card_text
-from tallyboard.plans.scorecard.kpis import KPIS, location_scorecards, with_own_tiers
+from tallyboard.plans.scorecard.kpis import KPIS, PENDING, location_scorecards, with_own_tiers
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.storage import SharedPath, work_folder
 from tallyboard.sources.tables import Source, Tables
@@ -146,9 +147,10 @@ def _page_slots(tables: Tables, as_of: date, targets: Targets) -> DataFrame:
 
 
 def _card_markup() -> Column:
-    def line(style: Column | str, text: str) -> Column:
-        return joined('<p class="', style, '">', F.col(text), "</p>")
+    def line(style: Column | str, text: ColumnOrName) -> Column:
+        return joined('<p class="', style, '">', as_column(text), "</p>")
 
+    target = joined("Target ", count_text("target_value"), " days")
     return F.concat_ws(
         "",
         joined('<article id="', F.col("kpi"), '" data-tier="', or_empty("bonus_tier"), '">'),
@@ -157,6 +159,7 @@ def _card_markup() -> Column:
         line(F.expr("concat_ws(' ', 'change', change_state, strength)"), "change_text"),
         line("tier", "tier_text"),
         line("span", "ship_span"),
+        line("span", F.when(F.col("kpi") == PENDING.name, target)),
         F.lit("</article>"),
     )
 

@@ -145,7 +145,7 @@ def _notices(
             .where("match_kind = 'fallback'")
             .selectExpr(
                 "'location_codes'",
-                """format_string('No listed city in "%.80s" (location %d); using %s',
+                """format_string('No listed city in "%s" (location %d); using %s',
                     display_name, franchisee_id, code)""",
             )
         )

@@ -29,4 +29,23 @@ def build_session(
     builder = SparkSession.builder.appName("tallyboard")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Replace those of Spark's defaults that only pay off on a cluster's file system and cores."""
+    local = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
+        # On a local disk, the default manager starts several processes for each file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+    for name, value in local.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

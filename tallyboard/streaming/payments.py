@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.numbers import MONEY, sums
+from tallyboard.functions.numbers import MONEY, money, sums
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, within
 from tallyboard.plans.standard import counting_payments, deposit_days, new_orders, sales
 from tallyboard.reporting import AS_OF
@@ -28,43 +28,60 @@ def stream_system_sales(
 ) -> DataFrame:
     """Keep each location's rolling, prior and period-to-date sales current as payments arrive.
 
-    A batch notes the earliest of its payments for each job, then adjusts the stored totals by just
-    the sales whose deposit that adds or moves.
+    A batch notes the earliest of its payments for each job, and adjusts the stored daily sales by
+    just the deposits that this adds or moves. The windows are summed from those days, so a stream
+    can be resumed with a later `as_of`.
     """
     job = StreamJob(spark, source, output, arrivals)
     paid = Journal(job.table("payment_days", "job_id BIGINT, day DATE"), ["job_id"])
-    columns = ", ".join(f"{name} {MONEY}" for name in _WINDOW_TOTALS)
-    totals = job.table("location_sales", f"franchisee_id BIGINT, {columns}, jobs BIGINT")
+    day_columns = f"day DATE, jobs BIGINT, sales_total {MONEY}"
+    daily = job.table("sales_by_day", f"franchisee_id BIGINT, {day_columns}")
+    window_columns = ", ".join(f"{name} {MONEY}" for name in _WINDOW_TOTALS)
+    totals = job.table("location_sales", f"franchisee_id BIGINT, {window_columns}")
+
+    def publish() -> None:
+        totals.overwrite(_window_totals(daily.read(), as_of))
 
     def store(payments: DataFrame, batch_number: int) -> None:
         earliest = deposit_days(job.tables.replacing(customer_payment=payments))
         adjusted = (
-            _adjustments(job.tables, paid.record(earliest, batch_number), as_of)
-            .unionByName(totals.read())
-            .groupBy("franchisee_id")
-            .agg(*sums(*_WINDOW_TOTALS, "jobs"))
+            _adjustments(job.tables, paid.record(earliest, batch_number))
+            .unionByName(daily.read())
+            .groupBy("franchisee_id", "day")
+            .agg(*sums("jobs", "sales_total"))
         )
-        totals.overwrite(adjusted.where("jobs > 0"), batch_number)
+        daily.overwrite(adjusted.where("jobs > 0"), batch_number)
+        publish()
 
+    if daily.exists():
+        publish()
     job.run(job.sink("location_sales", job.stream("customer_payment"), store, "append"))
-    return totals.read().drop("jobs")
+    return totals.read()
 
 
-def _adjustments(tables: Tables, paid: DataFrame, as_of: date) -> DataFrame:
-    """What each changed deposit adds to the windows of its new day and takes from its old one."""
-    calendar = Calendar.on(as_of)
+def _adjustments(tables: Tables, paid: DataFrame) -> DataFrame:
+    """What each changed deposit adds to the sales of its new day and takes from its old one."""
     moves = (
         paid.groupBy("job_id")
         .agg(F.expr("min(day) AS new_day"), F.expr("min(if(is_new, NULL, day)) AS old_day"))
         .where("new_day IS DISTINCT FROM old_day")
         .selectExpr("job_id", "stack(2, new_day, 1, old_day, -1) AS (day, sign)")
-        .where(within(calendar.reach(list(_WINDOW_TOTALS.values()))))
+        .where("day IS NOT NULL")
+    )
+    return sales(tables, moves).selectExpr(
+        "franchisee_id", "day", "sign AS jobs", "sign * sales_total AS sales_total"
     )
-    amounts = [
-        F.when(within(calendar.reach([span])), F.expr("sign * sales_total")).alias(name)
+
+
+def _window_totals(daily: DataFrame, as_of: date) -> DataFrame:
+    """One row for each location with a sale in any of the windows."""
+    calendar = Calendar.on(as_of)
+    totals = [
+        money(F.sum(F.when(within(calendar.reach([span])), F.col("sales_total")))).alias(name)
         for name, span in _WINDOW_TOTALS.items()
     ]
-    return sales(tables, moves).select("franchisee_id", F.col("sign").alias("jobs"), *amounts)
+    in_reach = daily.where(within(calendar.reach(list(_WINDOW_TOTALS.values()))))
+    return in_reach.groupBy("franchisee_id").agg(*totals)
 
 
 def stream_deposit_watch(

@@ -17,6 +17,8 @@ from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.tables import Source
 from tallyboard.streaming.runner import Arrivals, StreamJob
 
+_DAY_SUMS = ("shipments", "pallets", "total_cost", "total_weight")
+
 
 def stream_invoice_dedup(
     spark: SparkSession, source: Source, output: str | None = None, arrivals: Arrivals = Arrivals()
@@ -52,8 +54,8 @@ def stream_anchored_shipping(
 ) -> DataFrame:
     """Keep each location's shipping KPIs current for the two weeks up to its newest ship date.
 
-    The state is one row per location and day that a window could still hold, so a moving anchor
-    never sends the job back to old lines.
+    The state is one row per location and day that a window could still hold, so neither a moving
+    anchor nor resuming with a later `as_of` sends the job back to old lines.
     """
     job = StreamJob(spark, source, output, arrivals)
     daily = job.table(
@@ -66,26 +68,32 @@ def stream_anchored_shipping(
         """franchisee_id BIGINT, anchor_date DATE, shipments BIGINT, cost_per_lb DOUBLE,
         pallet_pct DOUBLE""",
     )
-    earliest_anchor = as_of + timedelta(ANCHOR_SEARCH.first)
-    reach = Period(earliest_anchor + timedelta(R14_CURRENT.first), as_of)
-    measures = ("shipments", "pallets", "total_cost", "total_weight")
-    totals = sums(*measures)
+    still_needed = Period(as_of + timedelta(ANCHOR_SEARCH.first + R14_CURRENT.first), date.max)
+
+    def publish() -> None:
+        anchored.overwrite(_anchored_kpis(daily.read(), as_of))
 
     def store(lines: DataFrame, batch_number: int) -> None:
-        located = PER_LOCATION.assign_by_job(lines, job.tables, ["day"], measures)
+        located = PER_LOCATION.assign_by_job(lines, job.tables, ["day"], _DAY_SUMS)
         both = located.unionByName(daily.read(), allowMissingColumns=True)
         by_day = both.where("franchisee_id IS NOT NULL").groupBy("franchisee_id", "day")
-        daily.overwrite(by_day.agg(*totals), batch_number)
-        anchored.overwrite(
-            daily.read()
-            .selectExpr("*", "max(day) OVER (PARTITION BY franchisee_id) AS anchor_date")
-            .where(f"anchor_date >= DATE '{earliest_anchor}'")
-            .where(f"datediff(day, anchor_date) >= {R14_CURRENT.first}")
-            .groupBy("franchisee_id", "anchor_date")
-            .agg(*totals)
-            .select("*", cost_per_lb(), pallet_pct())
-        )
+        daily.overwrite(by_day.agg(*sums(*_DAY_SUMS)), batch_number)
+        publish()
 
-    shipped = lines_shipped(job.streaming("shipment"), reach).drop("other_surcharges")
+    if daily.exists():
+        publish()
+    shipped = lines_shipped(job.streaming("shipment"), still_needed).drop("other_surcharges")
     job.run(job.sink("anchored_shipping", shipped, store, "append"))
     return anchored.read()
+
+
+def _anchored_kpis(daily: DataFrame, as_of: date) -> DataFrame:
+    return (
+        daily.where(F.col("day") <= as_of)
+        .selectExpr("*", "max(day) OVER (PARTITION BY franchisee_id) AS anchor_date")
+        .where(F.col("anchor_date") >= as_of + timedelta(ANCHOR_SEARCH.first))
+        .where(f"datediff(day, anchor_date) >= {R14_CURRENT.first}")
+        .groupBy("franchisee_id", "anchor_date")
+        .agg(*sums(*_DAY_SUMS))
+        .select("*", cost_per_lb(), pallet_pct())
+    )

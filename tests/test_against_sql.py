@@ -1,16 +1,33 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from functools import partial
+
 import pytest
 
 from tallyboard import crosscheck
 from tallyboard.catalog import JOBS
-from tests.support import assert_matches_sql
+from tallyboard.operators.concurrency import side_by_side
+from tests.support import assert_same_table, query
 
 STATED = [name for name in JOBS if name in crosscheck.definitions()]
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.fixture(scope="module", params=STATED)
+def name(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, name, sample, awkward, empty):
+    """The job's rows for each folder of inputs. Small runs mostly wait, so they run together."""
+
+    def run(folder):
+        return folder, JOBS[name](spark, folder).toArrow()
+
+    return dict(side_by_side(spark, *[partial(run, folder) for folder in (sample, awkward, empty)]))
+
+
 @pytest.mark.parametrize("inputs", ["sample", "awkward", "empty"])
-def test_job_matches_its_sql(spark, request, inputs, name):
+def test_job_matches_its_sql(request, name, results, inputs):
     folder = request.getfixturevalue(inputs)
-    assert_matches_sql(JOBS[name](spark, folder), folder, name)
+    assert_same_table(results[folder], query(folder, crosscheck.sql_for(name)))

@@ -1,7 +1,9 @@
 """The command line reaches every job and passes its options on."""
 
 import json
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +26,16 @@ def test_every_job_explains_itself(capsys):
         assert "--input" in capsys.readouterr().out
 
 
+def test_the_job_guide_lists_exactly_the_jobs():
+    guide = Path(__file__).parents[1].joinpath("JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", guide)) == sorted(JOBS)
+
+
+def test_a_daily_publication_can_name_just_its_own_day(run, awkward):
+    board = run(f"board_publish_if_changed --input {awkward} --days-back 0")
+    assert set(rows_of(board, "changed_on")) == {(date(2026, 5, 21),)}
+
+
 def test_refresh_and_backfill_share_an_output_folder(spark, run, awkward, output, tmp_path):
     cut_offs = {"min85": 1, "target_value": 2, "max115": 3, "cumulative": True}
     (tmp_path / "targets.json").write_text(json.dumps({"system_sales": cut_offs}))

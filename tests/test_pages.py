@@ -1,11 +1,14 @@
 """The dashboard pages show the scorecards, and a broken one never replaces a good one."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tallyboard.plans.scorecard.pages import dashboard_pages, fill_pages, page_index, publish_pages
 from tallyboard.reporting import AS_OF
+from tallyboard.sources.schemas import SCHEMAS
+from tallyboard.sources.tables import Tables
 from tests.support import appointment, location, person, rows_of, stated
 
 TEMPLATE = "<html>{{figure}}</html>"
@@ -29,6 +32,10 @@ def test_the_network_and_every_location_get_their_own_figures(spark, awkward, ou
     for card in stated(awkward, "dashboard_card_text"):
         markup = written["network"].split(f'id="{card.pop("kpi")}"')[1].split("</article>")[0]
         assert all(f">{text}</p>" in markup for text in card.values() if text)
+    assert "Target 18 days" in written["network"]
+    busiest = written["network"].split("Busiest locations")[1].split("</ol>")[0]
+    counts = sorted((row["appointments"] for row in stated(awkward, "top_locations")), reverse=True)
+    assert list(map(int, re.findall(r"<b>(\d+)</b>", busiest))) == counts
     for row in stated(awkward, "top_designers"):
         assert f"<li>{row['designer']}<small>{row['home_code']}</small>" in written["network"]
     for row in stated(awkward, "location_scorecard"):
@@ -56,6 +63,14 @@ def test_names_are_escaped_and_long_ties_are_counted(spark, tables, output):
     assert "No appointments scheduled" in written["location-3"]
 
 
+def test_without_a_target_table_only_the_network_is_graded(spark, awkward, output):
+    inputs = Tables(spark, awkward)
+    frames = {name: inputs[name] for name in SCHEMAS if name != "kpi_target"}
+    dashboard_pages(spark, Tables(spark, frames=frames), output)
+    written, ungraded = current_pages(spark, output), 'id="system_sales" data-tier=""'
+    assert ungraded in written["location-7"] and ungraded not in written["network"]
+
+
 @pytest.mark.parametrize(
     "template, figure, problem",
     [

@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,14 @@ def test_a_stop_right_after_a_journal_is_rewritten_loses_nothing(
     assert_matches_sql(JOBS[name](spark, awkward, output), awkward, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_system_sales", "stream_deposit_watch", "stream_anchored_shipping"]
+)
+def test_a_stream_resumed_on_a_later_day_moves_its_windows(spark, awkward, output, name):
+    JOBS[name](spark, awkward, output, as_of=date(2025, 12, 20))
+    assert_matches_sql(JOBS[name](spark, awkward, output), awkward, name)
+
+
 def test_a_repeated_batch_gets_the_same_journal_entries_back(spark, output):
     numbers = journal.Journal(VersionedTable(spark, output, "id BIGINT"), ["id"])
     numbers.record(spark.range(2), 0)
