@@ -20,6 +20,7 @@ from tallyboard.catalog import JOBS
 from tallyboard.plans.bonus.targets import Target, Targets
 from tallyboard.reporting import Period
 from tallyboard.session import build_session
+from tallyboard.sources.tables import why_unreadable
 from tallyboard.streaming.runner import Arrivals
 
 
@@ -128,5 +129,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         run(spark, arguments)
+    except Exception as error:
+        if reason := why_unreadable(error):
+            raise SystemExit(f"Cannot read the input: {reason}") from error
+        raise
     finally:
         spark.stop()

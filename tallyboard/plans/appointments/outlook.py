@@ -31,6 +31,7 @@ from tallyboard.sources.tables import Source, Tables
 # Beyond its places, the list of top locations has room for this many that tie with the last.
 LINES_FOR_TIES = 5
 
+# The local time of the morning run.
 REFRESH_TIME = time(9, 30)
 
 # 2^14 registers: a standard error of 0.8% in a sketch of 8 KB.

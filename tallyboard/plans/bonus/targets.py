@@ -31,6 +31,7 @@ class Target:
 
 Targets = Mapping[str, Target]
 
+# The half-year's cut-offs for 85%, 100% and 115% payout: dollars, dollars, percent and days.
 NETWORK_TARGETS: Targets = {
     "system_sales": Target(5_500_000, 6_500_000, 8_000_000, cumulative=True),
     "refacing_revenue": Target(700_000, 900_000, 1_100_000, cumulative=True),

@@ -35,6 +35,7 @@ from tallyboard.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
+# An install is late from this many days after the deposit.
 TEN_WEEKS = 70
 
 SKIPPED_COUNTS = ("blank_rows", "non_integer_rows", "negative_rows")

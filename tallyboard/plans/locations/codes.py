@@ -12,6 +12,7 @@ from tallyboard.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
 
+# What most location names begin with.
 BRAND = "Ondrava Cabinets"
 
 # Words that may stand before a city's name without changing its code.

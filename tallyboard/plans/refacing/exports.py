@@ -21,6 +21,7 @@ from tallyboard.plans.scopes import NETWORK, Scope
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
 
+# What stands in place of the job id on the last row of an export.
 TRAILER = "TOTAL"
 
 REFACING_SUMS = ("refacing_revenue", "refacing_jobs")

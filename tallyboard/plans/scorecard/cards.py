@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.display import change_text, or_dash, ship_span, tier_text
 from tallyboard.operators.windows import Calendar
-from tallyboard.plans.scorecard.kpis import KPIS, PENDING, SECTIONS, measure_all, network_scorecard
+from tallyboard.plans.scorecard.assembly import measure_all, network_scorecard
+from tallyboard.plans.scorecard.kpis import KPIS, PENDING, SECTIONS
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
 

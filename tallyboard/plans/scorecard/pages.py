@@ -24,8 +24,9 @@ from tallyboard.plans.appointments.designers import busiest_designers
 from tallyboard.plans.appointments.outlook import location_lists, narrowed_to_outlook
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
+from tallyboard.plans.scorecard.assembly import location_scorecards, with_own_tiers
 from tallyboard.plans.scorecard.cards import with_card_text
-from tallyboard.plans.scorecard.kpis import KPIS, PENDING, location_scorecards, with_own_tiers
+from tallyboard.plans.scorecard.kpis import KPIS, PENDING
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.storage import SharedPath, work_folder
 from tallyboard.sources.tables import Source, Tables

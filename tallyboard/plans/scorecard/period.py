@@ -37,7 +37,7 @@ def kpis_for_period(
     totals = _totals(Tables.of(spark, source), period, as_of)
     rows = [
         totals[section.name]
-        .select(*[F.col(k.column or k.name).cast("double").alias(k.name) for k in section.kpis])
+        .select(*[F.col(kpi.measure).cast("double").alias(kpi.name) for kpi in section.kpis])
         .unpivot([], None, "kpi", "kpi_value")
         for section in SECTIONS
     ]

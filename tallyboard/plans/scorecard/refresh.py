@@ -21,16 +21,14 @@ from tallyboard.plans.appointments.outlook import (
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.locations.codes import location_codes
 from tallyboard.plans.scopes import NETWORK
-from tallyboard.plans.scorecard.kpis import (
-    MEASURED_KPIS,
-    PENDING,
-    SECTIONS,
+from tallyboard.plans.scorecard.assembly import (
     Measured,
     location_scorecards,
     measure_all,
     network_scorecard,
     with_each_kpi,
 )
+from tallyboard.plans.scorecard.kpis import MEASURED_KPIS, PENDING, SECTIONS
 from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.storage import work_folder

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most joins match rows one to one by job. Where the partitions are small, that needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task keeps a sketch or histogram per day or location. Beyond this many, it sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Jobs and stream batches share much of their generated code. These two let them reuse it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -56,6 +56,13 @@ def test_a_stream_reads_its_landing_folder_and_the_result_is_saved(spark, run, e
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved"), "shipments") == [(1,)]
 
 
+def test_a_missing_table_ends_the_run_with_one_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    with pytest.raises(SystemExit, match="Cannot read the input: There is no table appointment"):
+        cli.main(["top_locations", "--input", str(tmp_path)])
+
+
 def test_a_bad_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["top_locations", "--input", "anywhere", "--as-of", "5/21"])

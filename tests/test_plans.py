@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallyboard.catalog import JOBS
 from tallyboard.operators.windows import Calendar
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
-from tallyboard.plans.scorecard.kpis import location_scorecards
+from tallyboard.plans.scorecard.assembly import location_scorecards
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Tables
 from tests.support import assert_matches_sql
