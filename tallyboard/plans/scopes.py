@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sums
+from tallyboard.operators.joins import fits_broadcast
 from tallyboard.plans.standard import job_locations
 from tallyboard.sources.tables import Tables
 
@@ -35,13 +36,15 @@ class Scope:
     ) -> DataFrame:
         """Like `assign`, for feed rows, which belong to the location of their `job_id`.
 
-        The `measures` are summed per job and `by` before they meet the jobs. However many rows
-        name one job, or none, it then brings only a few to the join.
+        Unless the jobs fit a broadcast, the `measures` are summed per job and `by` before they meet
+        them. However many rows name one job, or none, it then brings only a few to the join.
         """
         if not self.locations:
             return feed
-        per_job = feed.groupBy("job_id", *by).agg(*sums(*measures))
-        return self.assign(per_job.join(job_locations(tables), "job_id", "left"))
+        jobs = job_locations(tables)
+        if not fits_broadcast(jobs):
+            feed = feed.groupBy("job_id", *by).agg(*sums(*measures))
+        return self.assign(feed.join(jobs, "job_id", "left"))
 
 
 NETWORK = Scope(network=True, locations=False)
