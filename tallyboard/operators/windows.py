@@ -1,8 +1,9 @@
 """Reporting windows, for one as-of day or for many at once.
 
 Windows overlap: a rolling window shares its first day with the prior one, and the period to date
-covers both. Facts are therefore reduced to one row per day first, and only those rows are matched
-with the days of each window. One scan serves every window of every as-of day.
+covers both. One day has so few windows that each fact is simply tested against all of them. For
+many days, facts are reduced to one row per day first, and those rows are joined with the days of
+each window. Either way, one scan serves every window.
 """
 
 from __future__ import annotations
@@ -119,18 +120,35 @@ def within(period: Period, day: ColumnOrName = "day") -> Column:
 
 
 def in_windows(
-    daily: DataFrame, calendar: Calendar, spans: Sequence[Span], keep_empty: bool = True
+    rows: DataFrame, calendar: Calendar, spans: Sequence[Span], keep_empty: bool = True
 ) -> DataFrame:
-    """Repeat each row of a daily rollup, with `WINDOW_KEYS`, for every window holding its `day`.
+    """Repeat each row, with `WINDOW_KEYS`, for every window that holds its `day`.
 
     With `keep_empty`, each window also gets one row of nulls, so that none goes missing.
     """
-    windows = calendar.windows(daily.sparkSession, spans)
-    window_days = windows.withColumn("day", F.explode(days_through("start_date", "end_date")))
-    placed = daily.join(window_days, "day")
+    spark = rows.sparkSession
+    if len(calendar.days) == 1:
+        listed = _windows_of_one_day(calendar, spans)
+        windows = spark.range(0, 1, 1, 1).select(listed)
+        placed = rows.select("*", listed).where("day BETWEEN start_date AND end_date")
+    else:
+        windows = calendar.windows(spark, spans)
+        window_days = windows.withColumn("day", F.explode(days_through("start_date", "end_date")))
+        placed = rows.join(window_days, "day")
     return placed.unionByName(windows, allowMissingColumns=True) if keep_empty else placed
 
 
+def _windows_of_one_day(calendar: Calendar, spans: Sequence[Span]) -> Column:
+    """A generator of the `WINDOW_KEYS` of a single as-of day, as constants."""
+    (as_of,) = calendar.days
+    bounds = {span.name: calendar.reach([span]) for span in spans}
+    rows = [
+        f"struct(DATE '{as_of}', '{name}', DATE '{days.start}', DATE '{days.end}')"
+        for name, days in bounds.items()
+    ]
+    return F.expr(f"inline(array({', '.join(rows)})) AS ({', '.join(WINDOW_KEYS)})")
+
+
 def window_sums(
     facts: DataFrame,
     calendar: Calendar,
@@ -142,8 +160,10 @@ def window_sums(
 
     Without `by` an empty window gives zeros. With it, a group has rows only where it has facts.
     """
-    daily = facts.where(within(calendar.reach(spans))).groupBy(*by, "day").agg(*sums(*measures))
-    placed = in_windows(daily, calendar, spans, keep_empty=not by)
+    facts = facts.where(within(calendar.reach(spans)))
+    if len(calendar.days) > 1:
+        facts = facts.groupBy(*by, "day").agg(*sums(*measures))
+    placed = in_windows(facts, calendar, spans, keep_empty=not by)
     return placed.groupBy(*WINDOW_KEYS, *by).agg(*sums(*measures))
 
 

@@ -1,5 +1,6 @@
 SELECT franchisee_id, display_name, count(*) AS appointments,
-       (row_number() OVER (ORDER BY count(*) DESC, display_name, franchisee_id))::INT AS list_position
+       (row_number() OVER (ORDER BY count(*) DESC, display_name, franchisee_id))::INT
+           AS list_position
 FROM design_appointments
 WHERE start_day BETWEEN DATE '2026-05-21' AND DATE '2026-05-27'
 GROUP BY franchisee_id, display_name

@@ -1,7 +1,7 @@
 WITH calendar AS (
     SELECT as_of, if(month(as_of) <= 6, DATE '2025-01-01', DATE '2025-07-01') AS opens,
            if(month(as_of) <= 6, DATE '2025-06-30', DATE '2025-12-31') AS closes
-    FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS as_of)
+    FROM (FROM calendar_days WHERE as_of BETWEEN '2025-01-01' AND '2025-12-31')
 ), per_location AS (
     SELECT as_of, coalesce(sum(amount), 0) AS actual,
            coalesce(sum(amount) FILTER (sale_date <= as_of), 0)::DOUBLE / (as_of - opens + 1)

@@ -1,6 +1,6 @@
 WITH to_date AS (
     SELECT as_of, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS ytd_total
-    FROM (SELECT unnest(generate_series(DATE '2025-06-24', DATE '2026-01-31', INTERVAL 1 DAY))::DATE AS as_of)
+    FROM (FROM calendar_days WHERE as_of BETWEEN '2025-06-24' AND '2026-01-31')
     LEFT JOIN sales ON sale_date BETWEEN DATE '2025-07-01' AND as_of
     GROUP BY ALL
 )

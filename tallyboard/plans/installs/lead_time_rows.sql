@@ -1,5 +1,6 @@
 SELECT job_id, install_date, coalesce(flag = 'Y', false) AS flagged,
-       CASE WHEN regexp_full_match(cell, '[+-]?\d{1,9}') THEN try_cast(cell AS INT) END AS lead_days,
+       CASE WHEN regexp_full_match(cell, '[+-]?\d{1,9}')
+           THEN try_cast(cell AS INT) END AS lead_days,
        CASE WHEN coalesce(cell, '') = '' THEN 'blank'
             WHEN lead_days IS NULL THEN 'non_integer'
             WHEN lead_days < 0 THEN 'negative'

@@ -3,7 +3,8 @@ WITH unbranded AS (
            regexp_replace(display_name, '^Ondrava Cabinets[\s\v\x85\pZ]', '', 'i') AS rest
     FROM franchisee
 ), places AS (
-    SELECT id, display_name, regexp_replace(rest, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS place
+    SELECT id, display_name, regexp_replace(rest, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+        AS place
     FROM unbranded
 ), tried AS (
     SELECT id, coalesce(display_name, '') = '' AS unnamed,

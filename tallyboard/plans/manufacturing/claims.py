@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import date_in_year, date_with_year, month_of
+from tallyboard.functions.dates import date_in_year, date_with_year, month_of, typed_date
 from tallyboard.functions.numbers import percent, sums
 from tallyboard.functions.text import label, strip
 from tallyboard.operators.ranking import top_with_ties
@@ -22,7 +22,7 @@ from tallyboard.operators.windows import (
 )
 from tallyboard.plans.manufacturing.sheet import ORDER_TYPES, classified, line_items
 from tallyboard.plans.scopes import NETWORK, Scope
-from tallyboard.reporting import AS_OF, HISTORY_START
+from tallyboard.reporting import AS_OF, HISTORY_START, Period
 from tallyboard.sources.tables import Source, Tables
 
 # A rate from fewer line items than this is too unsteady to compare.
@@ -43,21 +43,27 @@ def claim_pct() -> Column:
     return percent(*ITEM_COUNTS)
 
 
-def claims_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
-    """`ITEM_COUNTS` and `claim_pct` of the rolling, prior and period-to-date windows.
+def _possible_days(typed: str, calendar: Calendar, reach: Period) -> Column:
+    """An array of the days that a typed date may mean on the calendar's as-of days.
 
-    A date typed without a year means its latest occurrence up to the as-of day. Such a row is
-    offered on its day of every year in reach; as the windows end by their as-of day and are
-    shorter than a year, each can only hold the right one. So one pass serves all as-of days.
+    A date without a year means its latest occurrence up to the as-of day. For several as-of days it
+    is offered in every year in reach. As their windows end by the as-of day and span half a year at
+    most, each can only hold the right one, so one pass serves them all.
     """
+    if len(calendar.days) == 1:
+        return F.array(typed_date(typed, calendar.days[0]))
+    years = range(reach.start.year, reach.end.year + 1)
+    return F.array(date_with_year(typed), *[date_in_year(typed, year) for year in years])
+
+
+def claims_by_window(tables: Tables, calendar: Calendar, scope: Scope = NETWORK) -> DataFrame:
+    """`ITEM_COUNTS` and `claim_pct` of the rolling, prior and period-to-date windows."""
     spans = (R30_CURRENT, R30_PRIOR, YTD)
     reach = calendar.reach(spans)
-    years = range(reach.start.year, reach.end.year + 1)
-    readings = [date_with_year("typed_on"), *(date_in_year("typed_on", year) for year in years)]
     orders = (
         tables["mfg_sheet"]
         .withColumns({"kind": strip("order_type"), "typed_on": strip("order_date")})
-        .withColumn("day", F.explode(F.array(*readings)))
+        .withColumn("day", F.explode(_possible_days("typed_on", calendar, reach)))
         .where(within(reach))
         .where(f"kind IN {ORDER_TYPES}")
         .withColumn("line_items", line_items())

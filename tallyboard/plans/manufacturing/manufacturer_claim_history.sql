@@ -5,7 +5,7 @@ WITH totals AS (
            coalesce(sum(claimed) FILTER (as_of - order_day BETWEEN 30 AND 60), 0) AS claims_before,
            coalesce(sum(items) FILTER (as_of - order_day BETWEEN 30 AND 60), 0) AS items_before
     FROM sheet_orders,
-         (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-05-20', INTERVAL 7 DAY))::DATE AS as_of)
+         (FROM calendar_days WHERE as_of <= '2026-05-20' AND dayname(as_of) = 'Wednesday')
     GROUP BY ALL
 )
 SELECT manufacturer, as_of, claims_now::BIGINT AS claim_items, items_now::BIGINT AS total_items,

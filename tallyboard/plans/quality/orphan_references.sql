@@ -2,7 +2,8 @@ WITH pointers(child_table, child_column, parent_id, known) AS (
     SELECT 'job', 'franchisee_id', franchisee_id, franchisee_id IN (SELECT id FROM franchisee)
     FROM job
     UNION ALL
-    SELECT 'appointment', 'franchisee_id', franchisee_id, franchisee_id IN (SELECT id FROM franchisee)
+    SELECT 'appointment', 'franchisee_id', franchisee_id,
+        franchisee_id IN (SELECT id FROM franchisee)
     FROM appointment
     UNION ALL
     SELECT 'appointment', 'siteuser_id', siteuser_id, siteuser_id IN (SELECT id FROM siteuser)

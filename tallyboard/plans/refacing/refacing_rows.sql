@@ -7,7 +7,8 @@ WITH cells AS (
 )
 SELECT export_id, job_id, revenue, strict_cell,
        coalesce(upper(id_cell) = 'TOTAL', false) AS trailer,
-       CASE WHEN regexp_full_match(id_cell, '\d{1,18}') THEN try_cast(id_cell AS BIGINT) END AS job_no,
+       CASE WHEN regexp_full_match(id_cell, '\d{1,18}')
+           THEN try_cast(id_cell AS BIGINT) END AS job_no,
        CASE WHEN regexp_matches(sold_at, '^\d{4}-\d\d-\d\d') AND sold_at >= '0001'
             THEN try_cast(sold_at[:10] AS DATE) END AS sold_day,
        CASE WHEN regexp_full_match(strict_cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

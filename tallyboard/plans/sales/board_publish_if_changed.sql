@@ -1,6 +1,6 @@
 WITH boards AS (
     SELECT as_of, franchisee_id, count(*) AS jobs, sum(amount)::DECIMAL(28, 2) AS sales_total
-    FROM (SELECT unnest(generate_series(DATE '2026-05-19', DATE '2026-05-21', INTERVAL 1 DAY))::DATE AS as_of)
+    FROM (FROM calendar_days WHERE as_of BETWEEN '2026-05-19' AND '2026-05-21')
     JOIN sales ON sale_date BETWEEN as_of - 30 AND as_of
     GROUP BY ALL
 ), changes AS (

@@ -1,4 +1,4 @@
-WITH calendar AS (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-05-21', INTERVAL 1 DAY))::DATE AS as_of),
+WITH calendar AS (FROM calendar_days WHERE as_of BETWEEN '2025-01-01' AND '2026-05-21'),
 seen AS (
     SELECT as_of, s.job_id, s.amount, sale_date,
            min(p.date_added::DATE) FILTER (entered_at::DATE <= as_of) AS known_date

@@ -7,7 +7,7 @@ WITH weekly AS (
             WHERE a.franchisee_id = l.franchisee_id AND start_day BETWEEN as_of AND as_of + 6
            ) AS appointments
     FROM reportable_locations l,
-         (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-05-13', INTERVAL 7 DAY))::DATE AS as_of)
+         (FROM calendar_days WHERE as_of <= '2026-05-13' AND dayname(as_of) = 'Wednesday')
 )
 SELECT *,
        100 * (sales_total - lag(sales_total) OVER w)::DOUBLE

@@ -24,6 +24,7 @@ SELECT kpi,
             WHEN 'behind' THEN 'Behind' WHEN 'offtrack' THEN 'Off Track'
             WHEN 'pending' THEN 'No data yet' END AS tier_text,
        CASE WHEN kpi IN ('cost_per_lb', 'pallet_pct', 'surcharge_pct') THEN coalesce(
-           (SELECT 'Ships ' || strftime(first_ship, '%-m/%-d') || '–' || strftime(last_ship, '%-m/%-d')
+           (SELECT 'Ships ' || strftime(first_ship, '%-m/%-d')
+               || '–' || strftime(last_ship, '%-m/%-d')
             FROM shipping_summary WHERE window_name = 'r14_current'), '—') END AS ship_span
 FROM cards

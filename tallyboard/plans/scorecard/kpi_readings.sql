@@ -33,7 +33,8 @@ WITH sold AS (
     SELECT as_of, window_name, franchisee_id, grouping(franchisee_id) = 1 AS network,
            100 * sum(claimed) / nullif(sum(items), 0) AS claim_pct, sum(items) AS line_items
     FROM reporting_windows,
-         (SELECT *, CASE WHEN year_inferred THEN make_date(2026, month(order_day), day(order_day)) END
+         (SELECT *, CASE WHEN year_inferred
+             THEN make_date(2026, month(order_day), day(order_day)) END
                     AS this_year
           FROM sheet_orders)
     WHERE window_name IN ('r30_current', 'r30_prior', 'ytd')
@@ -54,7 +55,8 @@ WITH sold AS (
     UNION ALL BY NAME FROM installed UNION ALL BY NAME FROM made UNION ALL BY NAME FROM shipped
 )
 SELECT as_of, franchisee_id, network, kpi,
-       max(reading) FILTER (window_name LIKE '%current' OR window_name = 'next7') AS current_reading,
+       max(reading) FILTER (window_name LIKE '%current' OR window_name = 'next7')
+           AS current_reading,
        max(reading) FILTER (window_name LIKE '%prior' OR window_name = 'prev7') AS prior_reading,
        max(reading) FILTER (window_name = 'ytd') AS ytd_reading,
        count(*) FILTER (window_name <> 'ytd' AND line_items >= 10) = 2 AS enough_items

@@ -4,9 +4,11 @@ SELECT s.*, j.franchisee_id, coalesce(is_pallet, false) AS on_pallet,
        CASE WHEN isfinite(total) THEN total ELSE 0 END AS cost,
        CASE WHEN isfinite(weight) THEN weight ELSE 0 END AS pounds,
        coalesce(list_sum([c.amount FOR c IN surcharges
-                          IF isfinite(c.amount) AND c.charge_type ILIKE '%fuel%']), 0) AS fuel_amount,
+                          IF isfinite(c.amount) AND c.charge_type ILIKE '%fuel%']), 0)
+                              AS fuel_amount,
        coalesce(list_sum([c.amount FOR c IN surcharges
-                          IF isfinite(c.amount) AND coalesce(c.charge_type, '') NOT ILIKE '%fuel%']),
+                          IF isfinite(c.amount)
+                              AND coalesce(c.charge_type, '') NOT ILIKE '%fuel%']),
                 0) AS other_amount
 FROM shipment s
 LEFT JOIN job j ON j.id = s.job_id

@@ -4,19 +4,27 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 
+from tallyboard.operators.windows import Calendar
 from tallyboard.plans.appointments.designers import top_designers
 from tallyboard.plans.appointments.outlook import (
     design_appointment_counts,
     top_locations,
     top_locations_history,
 )
+from tallyboard.plans.bonus.tiers import bonus_tier_gaps
+from tallyboard.plans.installs.export import lead_time_export
 from tallyboard.plans.installs.lead_time import sold_to_install_summary
 from tallyboard.plans.locations.codes import location_code_lookup
-from tallyboard.plans.manufacturing.claims import claim_rate_windows
+from tallyboard.plans.manufacturing.claims import claim_rate_windows, claims_by_window
+from tallyboard.plans.quality.repeats import double_entry_audit
 from tallyboard.plans.refacing.exports import refacing_summary
 from tallyboard.plans.sales.history import sales_restatements
 from tallyboard.plans.sales.totals import system_sales_windows
+from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
+from tallyboard.plans.scorecard.period import kpis_for_period
 from tallyboard.plans.shipping.kpis import shipping_summary
+from tallyboard.reporting import AS_OF, Period
+from tallyboard.sources.tables import Tables
 from tests.support import appointment, job, location, payment, person, rows_of, shipment
 
 
@@ -201,3 +209,76 @@ def test_shipping_windows_end_on_the_newest_past_ship_date(spark, tables):
         (date(2026, 4, 23), 1, None, 0.0, None),
         (date(2026, 5, 7), 2, 1.2, 50.0, 25.0),
     ]
+
+
+def factory_order(typed: str, items: int, job_id: int | None = None) -> dict:
+    cells = {"order_type": "Job", "order_date": typed, "line_items_count": str(items)}
+    return {"job_id": job_id, **cells}
+
+
+def test_a_yearless_date_counts_once_in_a_period_of_over_a_year(spark, tables):
+    source = tables(mfg_sheet=[factory_order("3/1", 1), factory_order("3/1/2025", 10)])
+    calendar = Calendar.on(AS_OF, Period(date(2025, 1, 1), date(2026, 12, 31)))
+    windows = claims_by_window(Tables(spark, source), calendar)
+    assert ("ytd", 11) in rows_of(windows, "window_name", "total_items")
+
+
+def test_rows_of_unknown_jobs_count_for_the_network_alone(spark, tables):
+    orders = [factory_order("5/1", 10**n, job_id) for n, job_id in enumerate([1, 2, 99, None])]
+    source = tables(job=[job(1, at=2), job(2, at=3)], mfg_sheet=orders)
+    windows = claims_by_window(Tables(spark, source), Calendar.on(AS_OF), NETWORK_AND_LOCATIONS)
+    to_date = windows.where("window_name = 'ytd'")
+    assert rows_of(to_date, "franchisee_id", "total_items") == [(None, 1111), (2, 1), (3, 10)]
+
+
+def test_any_period_includes_both_of_its_ends(spark, tables):
+    paid = ["2025-02-09 23:59:59", "2025-02-10", "2025-02-12 23:59:59", "2025-02-13"]
+    source = tables(
+        franchisee=[location(2)],
+        job=[job(number, total=10**number) for number in range(4)],
+        customer_payment=[payment(*pair) for pair in enumerate(paid)],
+    )
+    kpis = kpis_for_period(spark, source, Period(date(2025, 2, 10), date(2025, 2, 12)))
+    values = dict(rows_of(kpis, "kpi", "kpi_value"))
+    assert (values["system_sales"], values["appointments"], values["claim_pct"]) == (110, 0, None)
+
+
+def test_the_lead_time_export_can_stand_in_for_the_feed(spark, tables, tmp_path):
+    installs = [(1, "2026-05-10"), (1, "2026-05-20"), (2, "2026-05-11"), (3, "2026-02-01")]
+    source = tables(
+        franchisee=[location(2)],
+        job=[job(number) for number in (1, 2, 3)],
+        customer_payment=[payment(number, "2026-03-02") for number in (1, 2, 3)],
+        lead_time_feed=[{"job_id": n, "install_date": date.fromisoformat(d)} for n, d in installs],
+    )
+    export = lead_time_export(spark, source, str(tmp_path / "lead_time_feed.csv"))
+    assert rows_of(export, "job_id", "days_deposit_to_install") == [(1, 69), (2, 70), (3, -29)]
+    assert ("r30_current", 2, 69.5, 50.0) in rows_of(sold_to_install_summary(spark, tmp_path))
+
+
+def test_the_gap_to_the_next_tier_uses_the_last_entered_target(spark, tables):
+    target = {
+        "franchisee_id": 2,
+        "metric": "system_sales",
+        "period_start": date(2026, 1, 1),
+        "period_end": date(2026, 6, 30),
+        "min85": 1500.0,
+        "max115": 9000.0,
+        "lower_is_better": False,
+        "cumulative": True,
+    }
+    source = tables(
+        franchisee=[location(2)],
+        job=[job(1, total=1410)],
+        customer_payment=[payment(1, "2026-03-02")],
+        kpi_target=[target | {"id": n, "target_value": x} for n, x in [(1, 1600.0), (2, 2210.0)]],
+    )
+    assert rows_of(bonus_tier_gaps(spark, source)) == [
+        (2, "system_sales", "behind", "ontrack", 800.0, 40, 10.0, 20.0)
+    ]
+
+
+def test_rows_that_differ_only_in_id_are_double_entries(spark, tables):
+    paid = ["2026-03-02", "2026-03-02", "2026-03-02", "2026-03-03"]
+    source = tables(customer_payment=[payment(None, day) for day in paid])
+    assert ("customer_payment", 4, 2, 3, 50.0) in rows_of(double_entry_audit(spark, source))

@@ -54,6 +54,7 @@ def test_a_rerun_replaces_only_its_own_day(spark, awkward, empty, output):
     [
         ("shipment", {"cost_per_lb", "pallet_pct", "surcharge_pct"}),
         ("franchisee", {"system_sales", "appointments"}),
+        ("appointment", {"appointments"}),
         ("mfg_sheet", {"claim_pct"}),
         ("siteuser", set()),
     ],
