@@ -31,6 +31,7 @@ from tallyboard.plans.scorecard.assembly import (
 from tallyboard.plans.scorecard.kpis import MEASURED_KPIS, PENDING, SECTIONS
 from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
+from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables, why_unreadable
 from tallyboard.sources.versioned import VersionedTable
@@ -49,6 +50,8 @@ DAILY_TABLES = {
     "notices": "subject STRING, notice STRING",
 }
 
+_DAILY_INPUTS = [name for name in SCHEMAS if name not in ("job_line", "kpi_target")]
+
 
 def daily_table(spark: SparkSession, output: str, name: str) -> VersionedTable:
     """One of the `DAILY_TABLES` in an output folder."""
@@ -71,9 +74,13 @@ def daily_kpi_refresh(
     """
     tables, calendar = Tables.of(spark, source), Calendar.on(as_of, period)
     output = output or work_folder(spark, "refresh")
-    parts, unreadable = _compute_readable(spark, _daily_plans(tables, calendar))
+    (parts, unreadable), incomplete = side_by_side(
+        spark,
+        partial(_compute_readable, spark, _daily_plans(tables, calendar)),
+        partial(_incomplete_tables, tables),
+    )
     scorecard = _checked_scorecard(spark, parts, calendar, targets)
-    parts["notices"] = _notices(spark, parts, unreadable)
+    parts["notices"] = _notices(spark, parts, unreadable | incomplete)
 
     def write(name: str, rows: DataFrame | None) -> None:
         table = daily_table(spark, output, name)
@@ -120,12 +127,25 @@ def _compute_readable(
     return parts, unreadable
 
 
+def _incomplete_tables(tables: Tables) -> dict[str, str]:
+    """What each readable table lacks. A renamed column would otherwise zero a KPI unnoticed."""
+    incomplete = {}
+    for name in _DAILY_INPUTS:
+        try:
+            if missing := tables.missing_columns(name):
+                incomplete[name] = f"No column for {', '.join(missing)}; reading null instead"
+        except Exception as error:
+            if why_unreadable(error) is None:
+                raise
+    return incomplete
+
+
 def _notices(
-    spark: SparkSession, parts: Mapping[str, DataFrame], unreadable: Mapping[str, str]
+    spark: SparkSession, parts: Mapping[str, DataFrame], faults: Mapping[str, str]
 ) -> DataFrame:
-    """What the team should look into: unreadable sources, skipped rows and unknown cities."""
-    faults = F.lit([list(fault) for fault in unreadable.items()]).cast("array<array<string>>")
-    notices = [spark.range(0, 1, 1, 1).select(F.explode(faults)).selectExpr("col[0]", "col[1]")]
+    """What the team should look into: faulty sources, skipped rows and unknown cities."""
+    pairs = F.lit([list(fault) for fault in faults.items()]).cast("array<array<string>>")
+    notices = [spark.range(0, 1, 1, 1).select(F.explode(pairs)).selectExpr("col[0]", "col[1]")]
     if "lead_time" in parts:
         notices.append(
             parts["lead_time"]

@@ -72,6 +72,13 @@ class Tables:
         csv_feeds.write_csv(self[feed], folder)
         return self.replacing(**{feed: csv_feeds.read_feed(self.spark, folder, feed)})
 
+    def missing_columns(self, name: str) -> list[str]:
+        """The declared columns that a Parquet table lacks. They read as null without an error."""
+        if self.stored_as(name) != "parquet":
+            return []
+        stored = self.spark.read.parquet(self.path(name, "parquet")).columns
+        return sorted(set(self[name].columns) - {column.lower() for column in stored})
+
     def stored_as(self, name: str) -> str | None:
         """The format of the plain files that the table is read from; None if there are none."""
         if name in self._given or self.folder is None:

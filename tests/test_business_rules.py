@@ -99,6 +99,16 @@ def test_nine_tied_locations_with_one_name_fill_eight_lines(spark, tables):
     assert listed == [(position + 1, position) for position in range(1, 9)]
 
 
+def test_the_top_lists_can_have_another_number_of_places(spark, tables):
+    source = tables(
+        franchisee=[location(2), location(3)],
+        siteuser=[person(2, "Ana", "Vex"), person(3, "Bo", "Orm")],
+        appointment=[appointment(at, by=at) for at in (2, 3, 3)],
+    )
+    assert rows_of(top_locations(spark, source, places=1), "franchisee_id") == [(3,)]
+    assert rows_of(top_designers(spark, source, places=1), "designer") == [("Bo Orm",)]
+
+
 def test_a_booking_shows_from_the_first_refresh_after_it(spark, tables):
     source = tables(
         franchisee=[location(2), location(3)],

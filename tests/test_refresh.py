@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyboard.operators.validation import InvalidResult
@@ -69,6 +70,14 @@ def test_a_damaged_source_blanks_only_its_own_kpis(spark, tables, output, table,
     assert not notices.where(f"notice LIKE '%{table}.parquet%'").isEmpty()
 
 
+def test_a_renamed_column_leaves_a_notice(spark, tables, output):
+    path = Path(tables(), "job.parquet")
+    pq.write_table(pq.read_table(path).rename_columns({"order_total": "total"}), path)
+    daily_kpi_refresh(spark, path.parent, output)
+    notices = rows_of(daily_table(spark, output, "notices").read(), "subject", "notice")
+    assert ("job", "No column for order_total; reading null instead") in notices
+
+
 def test_without_any_source_every_card_is_blank(spark, tmp_path, caplog):
     scorecard = daily_kpi_refresh(spark, tmp_path)
     assert rows_of(scorecard, "current_value") == [(None,)] * 11
