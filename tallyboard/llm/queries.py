@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm import bpe, packing, quality
+from tallyboard.llm.extraction import fit_block_labeller
 from tallyboard.llm.fragments import TOKEN, tokenizer_file
 from tallyboard.llm.language import LanguageModel, fit_language_model
 from tallyboard.llm.neighbours import build_index
@@ -116,6 +117,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    pages = read_table(spark, folder, "pages")
+    text = fit_block_labeller(pages).main_text("html")
+    extracted = pages.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten nearest others that the hash index finds."""
     embeddings = read_table(spark, folder, "embeddings")
