@@ -196,11 +196,12 @@ class _BlockReader(HTMLParser):
         self._after_break = False
 
     def handle_starttag(self, tag, attrs):
-        if tag in _TAG_BIT and self._unseen_from is None:
-            self._end_block()
-            while self._element.tag in _PARAGRAPHS or self._element.tag in _ENDS.get(tag, ()):
+        if tag in _TAG_BIT:
+            while self._is_ended_by(tag):
                 self._close_innermost()
-        elif tag == "br":
+            if self._unseen_from is None:
+                self._end_block()
+        elif tag == "br" and self._unseen_from is None:
             if self._after_break:
                 self._end_block()
             self.handle_data(" ")
@@ -237,6 +238,10 @@ class _BlockReader(HTMLParser):
             self._close_innermost()
         self._end_block()
 
+    def _is_ended_by(self, tag: str) -> bool:
+        innermost = self._element.tag if self._unseen_from is None else self._open[-1]
+        return innermost in _PARAGRAPHS or innermost in _ENDS.get(tag, ())
+
     def _close_innermost(self) -> None:
         tag = self._open.pop()
         self._counts[tag] -= 1

@@ -9,11 +9,14 @@ from heapq import heapify, heappop, heappush
 from os import PathLike
 from pathlib import Path
 from struct import pack
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, FragmentEncoder
 from tallyboard.llm.ragged import from_binary, to_binary
@@ -63,7 +66,7 @@ class Vocabulary:
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                for word in _WORD.findall(part):
+                for word in _words(part):
                     ids += self._merge(word.encode())
         return ids
 
@@ -131,6 +134,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(encoded["doc_id"].cast("long"), "ids").mapInArrow(decode_rows, schema)
 
 
+def _words(text: str) -> list[str]:
+    if text.isprintable() or "Cn" not in map(category, text):
+        return _WORD.findall(text)
+    # Pattern engines disagree on the newest letters, so for those the file format's own decides.
+    return [word for word, _ in Split(Regex(_WORD.pattern), "isolated").pre_tokenize_str(text)]
+
+
 def _byte_alphabet() -> list[str]:
     """The character that spells each byte in a file: itself if visible, else one from U+0100 on."""
     spare = map(chr, range(256, 512))
