@@ -20,12 +20,17 @@ def definitions() -> dict[str, str]:
 
 def sql_for(name: str) -> str:
     """One statement for the relation `name` that needs nothing but the input tables."""
-    clauses = ",\n".join(f"{used} AS (\n{definitions()[used]})" for used in _needed_for(name))
-    return f"WITH {clauses}\nSELECT * FROM {name}"
+    return standalone(f"SELECT * FROM {name}")
 
 
-def _needed_for(name: str) -> list[str]:
-    """The relation itself, preceded by all that it builds on."""
-    used = [other for other in _RELATION.findall(definitions()[name]) if other in definitions()]
-    earlier = [needed for other in used for needed in _needed_for(other)]
-    return list(dict.fromkeys([*earlier, name]))
+def standalone(query: str) -> str:
+    """A query on some of the relations, as one statement that needs only the input tables."""
+    clauses = "".join(f"{used} AS (\n{definitions()[used]}),\n" for used in _needed_for(query))
+    return f"WITH {clauses}result AS (\n{query})\nSELECT * FROM result"
+
+
+def _needed_for(query: str) -> list[str]:
+    """The relations that a query selects from, each preceded by all that it builds on."""
+    used = [name for name in _RELATION.findall(query) if name in definitions()]
+    ordered = [needed for name in used for needed in (*_needed_for(definitions()[name]), name)]
+    return list(dict.fromkeys(ordered))

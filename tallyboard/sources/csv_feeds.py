@@ -1,11 +1,25 @@
-"""The feeds as CSV files, the form in which exports and spreadsheets arrive."""
+"""The feeds as CSV files, the form in which exports and spreadsheets arrive.
 
+Every file is read by its own header. Only the headers are fetched ahead, to sort the files by
+layout; Spark then scans each layout's files together.
+"""
+
+import csv
+import io
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyboard.sources.schemas import SCHEMAS
+from tallyboard.sources.storage import ListedFile, SharedPath
 
 # The columns without which a feed is useless. Any other column may be missing and reads as null.
 REQUIRED_COLUMNS = {
@@ -17,52 +31,111 @@ REQUIRED_COLUMNS = {
 # Headings that differ from the column's name by more than case and punctuation.
 _HEADING_ALIASES = {"type": "order_type"}
 
-# RFC 4180: a quote inside a cell is doubled, and a backslash is an ordinary character.
-_DIALECT = {
+# RFC 4180: a quote inside a cell is doubled, and a backslash is an ordinary character. A file with
+# line breaks inside cells is read by a single task, so files are written small.
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
+    "quoteAll": True,
+    "maxRecordsPerFile": 1_000_000,
 }
 
-# A file whose cells may hold line breaks is read by a single task, so files are kept small.
-_ROWS_PER_FILE = 1_000_000
+_QUOTED_CELL = r'(?:^\x{FEFF}?|,)(?:"[^"]*+")++(?=,|\z)'
+_HEADER_BYTES = 1 << 16
+_HEADER_READERS = 16
 
 
 class MissingColumns(ValueError):
     """A source lacks a column that its KPIs depend on."""
 
 
+@dataclass(frozen=True)
+class CsvFile:
+    """A file with the column names in its header, and the `problem` that rules it out, if any."""
+
+    listed: ListedFile
+    columns: tuple[str, ...] = ()
+    problem: str | None = None
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows into a new folder as CSV files with a header, keeping every cell as it is."""
-    rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every cell of a CSV file or folder as text, under its heading in snake case.
+def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """A feed's CSV file or folder in its declared schema, whatever the order of each file's columns.
 
-    Quoted commas, quotes and line breaks stay inside their cell, and bytes that are not UTF-8
-    become U+FFFD. Files of one folder must share their header; a stray one fails the read rather
-    than having its cells taken for other columns.
+    A file that lacks a required column fails the read; empty and hidden files hold no rows.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    return cells.toDF(*[column_name(heading) for heading in cells.columns])
+    listed = [file for file in SharedPath(spark, path).files() if not file.why_skipped]
+    if not listed:
+        raise FileNotFoundError(f"There is no file with a header in {path}")
+    files = inspect_files(spark, listed, feed)
+    if refused := [f"{file.listed.path}: {file.problem}" for file in files if file.problem]:
+        raise MissingColumns(refused[0])
+    return typed_feed(read_cells(spark, files, feed), feed)
 
 
-def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A feed's CSV files in its declared schema, whatever the order of their columns."""
-    cells = read_cells(spark, path)
-    present = set(cells.columns)
-    if missing := REQUIRED_COLUMNS[feed] - present:
-        raise MissingColumns(f"{path} has no column for {', '.join(sorted(missing))}")
-    columns = []
-    for field in StructType.fromDDL(SCHEMAS[feed]):
-        cell = field.name if field.name in present else "NULL"
-        columns.append(f"try_cast({cell} AS {field.dataType.simpleString()}) AS {field.name}")
-    return cells.selectExpr(*columns)
+def inspect_files(spark: SparkSession, files: Iterable[ListedFile], feed: str) -> list[CsvFile]:
+    """Read the header of each file, and judge whether it can be one of the feed's."""
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return list(pool.map(partial(_inspect, spark, REQUIRED_COLUMNS[feed]), files))
+
+
+def read_cells(spark: SparkSession, files: Sequence[CsvFile], feed: str) -> DataFrame:
+    """The feed's columns as untrimmed text, null if empty or absent, and each row's `source_file`.
+
+    Quoted commas, quotes and line breaks stay inside their cell, and bytes that are not UTF-8
+    become U+FFFD. Of two columns with one heading, the first counts.
+    """
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    layouts = defaultdict(list)
+    for file in files:
+        layouts[file.columns, file.listed.size > split_bytes].append(file.listed.pattern)
+    scans = []
+    for (columns, large), paths in layouts.items():
+        schema = ", ".join(f"cell{place} STRING" for place in range(len(columns)))
+        whole = not large or _breaks_lines_in_cells(spark, paths)
+        cells = [
+            f"{f'cell{columns.index(name)}' if name in columns else 'string(NULL)'} AS {name}"
+            for name in StructType.fromDDL(SCHEMAS[feed]).names
+        ]
+        scan = spark.read.options(**CSV_OPTIONS).csv(paths, schema, multiLine=whole)
+        source = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS source_file"
+        scans.append(scan.selectExpr(*cells, source))
+    return reduce(DataFrame.union, scans)
+
+
+def typed_feed(cells: DataFrame, feed: str) -> DataFrame:
+    """A feed's columns in their declared types; a cell that doesn't fit its type is null."""
+    fields = StructType.fromDDL(SCHEMAS[feed])
+    return cells.select(*[cells[field.name].try_cast(field.dataType) for field in fields])
 
 
 def column_name(heading: str) -> str:
     """The column that a heading like 'Line Items Count' stands for."""
     name = re.sub(r"[^a-z0-9]+", "_", heading.lower()).strip("_")
     return _HEADING_ALIASES.get(name, name)
+
+
+def _inspect(spark: SparkSession, required: set[str], file: ListedFile) -> CsvFile:
+    if file.why_skipped:
+        return CsvFile(file, problem=file.why_skipped)
+    try:
+        start = SharedPath(spark, file.path).head(_HEADER_BYTES).decode("utf-8-sig", "replace")
+    except Py4JJavaError as error:
+        raise OSError(f"[FAILED_READ_FILE] {file.path}: {error.java_exception}") from error
+    lines = csv.reader(io.StringIO(start, newline=""))
+    columns = tuple(map(column_name, next(filter(None, lines), [])))
+    missing = ", ".join(sorted(required - set(columns)))
+    return CsvFile(file, columns, f"no column for {missing}" if missing else None)
+
+
+def _breaks_lines_in_cells(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether some line leaves a quote open. Files without one can be split between tasks."""
+    unquoted = F.regexp_replace("value", _QUOTED_CELL, "")
+    return not spark.read.text(paths).where(unquoted.contains('"')).isEmpty()

@@ -35,4 +35,8 @@ SCHEMAS = {
         tracking_no STRING, invoice_no BIGINT, invoice_date DATE, job_id BIGINT, ship_date STRING,
         weight DOUBLE, base_freight DOUBLE, total DOUBLE, is_pallet BOOLEAN,
         surcharges ARRAY<STRUCT<charge_type: STRING, amount: DOUBLE>>""",
+    "bonus_weight": "id BIGINT, period_start DATE, metric STRING, bucket STRING, weight_pct DOUBLE",
+    "pnl_close": "id BIGINT, franchisee_id BIGINT, month_start DATE, closed_on DATE",
+    "pnl_line": """
+        id BIGINT, franchisee_id BIGINT, booked_on DATE, category STRING, amount DECIMAL(18,2)""",
 }

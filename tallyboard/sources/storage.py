@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+
+@dataclass(frozen=True)
+class ListedFile:
+    """A file as a listing found it; `modified` is in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers need it, which take it for a glob pattern."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
+    @property
+    def why_skipped(self) -> str | None:
+        """Why Spark's readers would pass over this file without a word, if they would."""
+        if self.path.rpartition("/")[2].startswith(_HIDDEN):
+            return "the name begins with '_' or '.', which hides it from Spark"
+        return None if self.size else "the file is empty"
+
 
 class SharedPath:
     """A path on any file system that Spark can read: local, HDFS or an object store."""
@@ -14,7 +39,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._hadoop("fs.Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -26,14 +51,35 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matching(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest matching name, without fetching all the others."""
-        found = self._matching(pattern)
-        return found[-1].getPath().getName() if found else None
+        found = self._files.globStatus((self / pattern)._path) or []
+        return [status.getPath().getName() for status in found]
+
+    def files(self) -> list[ListedFile]:
+        """This file, or all files below this folder but for writers' markers and hidden folders."""
+        found = []
+        for status in self._files.listStatus(self._path):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if status.isDirectory():
+                found += [] if name.startswith(_HIDDEN) else SharedPath(self._spark, path).files()
+            elif name != "_SUCCESS":
+                found.append(ListedFile(path, status.getLen(), status.getModificationTime()))
+        return sorted(found, key=lambda file: file.path)
+
+    def head(self, size: int) -> bytes:
+        """The first bytes of this file, unpacked if its name says that it is compressed."""
+        codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._files.getConf())
+        codec, stream = codecs.getCodec(self._path), self._files.open(self._path)
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -57,15 +103,26 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"Cannot create {target}: another run was there first")
 
-    def rename_each(self, pattern: str, name: str) -> None:
-        """Give every file that matches a glob pattern the same name within its own folder."""
-        for status in self._matching(pattern):
-            path = status.getPath()
-            if not self._files.rename(path, path.getParent().suffix(f"/{name}")):
-                raise OSError(f"Cannot rename {path} to {name}")
-
-    def _matching(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []
+    def publish_as(self, target: SharedPath) -> None:
+        """Put this finished file at `target` in one step: readers get the old file or the new."""
+        self._files.mkdirs(target._path.getParent())
+        scheme, settings = self._files.getUri().getScheme(), self._files.getConf()
+        if scheme == "file":
+            if not self._files.getRawFileSystem().rename(self._path, target._path):
+                raise OSError(f"Cannot move {self} to {target}")
+        elif scheme in ("hdfs", "viewfs"):
+            rename = self._hadoop("fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            files = self._hadoop("fs.FileContext").getFileContext(self._files.getUri(), settings)
+            files.rename(self._path, target._path, options)
+        else:
+            # An object store has no such rename, but shows an upload only once it is complete.
+            copy = self._hadoop("fs.FileUtil").copy
+            copy(self._files, self._path, self._files, target._path, False, True, settings)
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -81,9 +138,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
+def work_folder(spark: SparkSession, purpose: str, within: str | None = None) -> str:
     """A new, empty shared folder that lasts until the Spark application ends."""
-    folder = SharedPath(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = SharedPath(spark, f"{within or checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
     folder._files.mkdirs(folder._path)
     folder._files.deleteOnExit(folder._path)
     return str(folder)

@@ -7,14 +7,17 @@ from collections.abc import Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.sources import csv_feeds
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import SharedPath, work_folder
 from tallyboard.sources.versioned import VersionedTable
 
-# Spark's error conditions for files that it cannot find or decode.
-_READ_FAILURE = re.compile(r"\[(FAILED_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA)\b.*")
+# Spark's error conditions for files that it cannot find or decode, and ours for a missing column.
+_READ_FAILURE = re.compile(
+    r"\[(FAILED_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA)\b.*|Table \w+ has no column \w+"
+)
 
 
 class Tables:
@@ -23,6 +26,9 @@ class Tables:
     In `folder`, a table is the file or subfolder `NAME.parquet`; failing that, `NAME.json`, or
     `NAME.csv` for a text feed; failing those, the stored table `NAME` that a load job wrote there.
     Tables in `frames` are used as given, so they can come from a catalog or a database.
+
+    Spark reads a column that a Parquet table lacks as null, which would turn a sum into 0. With
+    `strict`, a job that needs such a column fails instead, at the price of a look at each schema.
     """
 
     def __init__(
@@ -30,16 +36,19 @@ class Tables:
         spark: SparkSession,
         folder: str | PathLike | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        strict: bool = False,
     ):
         self.spark = spark
         self.folder = None if folder is None else str(folder)
         self._given = dict(frames or {})
+        self._strict = strict
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source) -> Tables:
+    def of(cls, spark: SparkSession, source: Source, strict: bool = False) -> Tables:
         """The tables that a job's `source` argument stands for."""
-        return source if isinstance(source, Tables) else cls(spark, source)
+        tables = source if isinstance(source, Tables) else cls(spark, source)
+        return cls(spark, tables.folder, tables._given, strict) if strict else tables
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
@@ -50,15 +59,17 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, except for those named."""
-        return Tables(self.spark, self.folder, {**self._given, **frames})
+        return Tables(self.spark, self.folder, {**self._given, **frames}, self._strict)
+
+    def is_given(self, name: str) -> bool:
+        """Whether a table is one of the frames rather than read from the folder."""
+        return name in self._given
 
     def empty_if_missing(self, name: str) -> Tables:
         """The same tables, for a job that can do without one of them."""
-        try:
-            rows = self[name]
-        except FileNotFoundError:
-            rows = self.spark.createDataFrame([], SCHEMAS[name])
-        return self.replacing(**{name: rows})
+        if self.is_given(name) or self.stored_as(name) or self._is_stored_table(name):
+            return self
+        return self.replacing(**{name: self.spark.createDataFrame([], SCHEMAS[name])})
 
     def landed(self, feed: str, folder: str | None = None) -> Tables:
         """The same tables, with `feed` read from CSV files.
@@ -72,13 +83,6 @@ class Tables:
         csv_feeds.write_csv(self[feed], folder)
         return self.replacing(**{feed: csv_feeds.read_feed(self.spark, folder, feed)})
 
-    def missing_columns(self, name: str) -> list[str]:
-        """The declared columns that a Parquet table lacks. They read as null without an error."""
-        if self.stored_as(name) != "parquet":
-            return []
-        stored = self.spark.read.parquet(self.path(name, "parquet")).columns
-        return sorted(set(self[name].columns) - {column.lower() for column in stored})
-
     def stored_as(self, name: str) -> str | None:
         """The format of the plain files that the table is read from; None if there are none."""
         if name in self._given or self.folder is None:
@@ -99,13 +103,22 @@ class Tables:
         path = self.path(name, file_format)
         if file_format == "csv":
             return csv_feeds.read_feed(self.spark, path, name)
-        return self.spark.read.load(path, file_format, SCHEMAS[name], mode="FAILFAST")
+        rows = self.spark.read.load(path, file_format, SCHEMAS[name], mode="FAILFAST")
+        if self._strict and file_format == "parquet":
+            stored = {column.lower() for column in self.spark.read.parquet(path).columns}
+            for column in set(rows.columns) - stored:
+                failure = F.raise_error(f"Table {name} has no column {column}")
+                rows = rows.withColumn(column, F.coalesce(column, failure))
+        return rows
+
+    def _is_stored_table(self, name: str) -> bool:
+        return self.folder is not None and SharedPath(self.spark, f"{self.folder}/{name}").exists()
 
     def _open_stored(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        if self.folder is None or not SharedPath(self.spark, path).exists():
+        if not self._is_stored_table(name):
             raise FileNotFoundError(f"There is no table {name} in {self.folder or 'the frames'}")
-        return VersionedTable.open(self.spark, path).read()
+        rows = VersionedTable.open(self.spark, f"{self.folder}/{name}").read()
+        return csv_feeds.typed_feed(rows, name) if name in csv_feeds.REQUIRED_COLUMNS else rows
 
 
 Source = str | PathLike | Tables

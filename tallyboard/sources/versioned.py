@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -22,16 +23,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyboard.sources.csv_feeds import CSV_OPTIONS
 from tallyboard.sources.storage import SharedPath
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. `progress` is how far its writer had come, such as a batch number."""
+    """One version of a table.
+
+    `progress` is how far its writer had come, such as a batch number, and `label` is anything else
+    that the writer wants to know next time.
+    """
 
     version: int = 0
     progress: int = -1
     folders: list[str] = field(default_factory=list)
+    label: str = ""
 
 
 class VersionedTable:
@@ -49,21 +56,27 @@ class VersionedTable:
         self.path = str(path)
         self.partition_by = partition_by
         self._file_format = file_format
+        self._options = CSV_OPTIONS if file_format == "csv" else {}
+        self._latest_seen = 0
         self._ddl = " ".join(schema.split())
         self._schema = StructType.fromDDL(schema)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """A table that has been written before, for readers who know only its path."""
-        record = _read_record(spark, str(path), None)
-        if record is None:
+        if not (version := _latest_version(spark, path)):
             raise FileNotFoundError(f"No table has been written to {path}")
+        record = json.loads(_commit_file(spark, path, version).read_text())
         return cls(spark, path, **record["layout"])
 
     def commit(self, version: int | None = None) -> Commit:
         """The given or the latest version. Version 0 is the empty table."""
-        record = None if version == 0 else _read_record(self.spark, self.path, version)
-        return Commit(**record["commit"]) if record else Commit()
+        if version is None:
+            version = self._latest_seen = _latest_version(self.spark, self.path, self._latest_seen)
+        if version == 0:
+            return Commit()
+        record = json.loads(_commit_file(self.spark, self.path, version).read_text())
+        return Commit(**record["commit"])
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -99,41 +112,46 @@ class VersionedTable:
         old = set(self.data_paths(version=version))
         return self._read_paths([path for path in self.data_paths() if path not in old])
 
-    def overwrite(self, rows: DataFrame, progress: int | None = None, **options) -> None:
+    def overwrite(self, rows: DataFrame, progress: int | None = None, label: str = "") -> None:
         """Replace all rows.
 
         Like the other writes, this does nothing if the table is already at `progress`, which is
         what makes a replayed batch harmless.
         """
-        self._write(rows, lambda folder: False, progress, options)
+        self._write(rows, lambda folder: False, progress, label)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows to those already there."""
-        self._write(rows, lambda folder: True, progress, {})
+        self._write(rows, lambda folder: True, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[date], progress: int | None = None
     ) -> None:
         """Replace the given dates, also with no rows, and leave the files of all others alone."""
         replaced = set(partitions)
-        self._write(rows, lambda folder: _partition_of(folder) not in replaced, progress, {})
+        self._write(rows, lambda folder: _partition_of(folder) not in replaced, progress)
 
     def unused_paths(self) -> list[str]:
         """Folders of superseded and stopped writes, for a retention job to clear away."""
-        used = {folder.split("/")[0] for folder in self.commit().folders}
-        written = SharedPath(self.spark, f"{self.path}/data").names("write=*")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        data, used = SharedPath(self.spark, f"{self.path}/data"), set(self.commit().folders)
+        partly_used = {folder.split("/")[0] for folder in used}
+        written = [
+            folder
+            for name in data.names("write=*")
+            for folder in (self._folders_of(name) if name in partly_used else [name])
+        ]
+        return [f"{data}/{folder}" for folder in written if folder not in used]
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.range(0).drop("id").to(self._schema).limit(0)
-        reader = self.spark.read.schema(self._schema).option("mode", "FAILFAST")
+        reader = self.spark.read.schema(self._schema).options(mode="FAILFAST", **self._options)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.load(paths, self._file_format).select(*self._schema.names)
 
     def _write(
-        self, rows: DataFrame, keep: Callable[[str], bool], progress: int | None, options: dict
+        self, rows: DataFrame, keep: Callable[[str], bool], progress: int | None, label: str = ""
     ) -> None:
         last = self.commit()
         if progress == last.progress:
@@ -146,7 +164,8 @@ class VersionedTable:
         commit = Commit(
             version=last.version + 1,
             progress=last.progress if progress is None else progress,
-            folders=[*filter(keep, last.folders), *self._write_files(rows, options)],
+            folders=[*filter(keep, last.folders), *self._write_files(rows)],
+            label=label,
         )
         layout = {
             "schema": self._ddl,
@@ -154,24 +173,35 @@ class VersionedTable:
             "file_format": self._file_format,
         }
         record = json.dumps({"layout": layout, "commit": asdict(commit)}, indent=1)
-        SharedPath(self.spark, f"{self.path}/commits/{commit.version:010}.json").create_text(record)
+        _commit_file(self.spark, self.path, commit.version).create_text(record)
 
-    def _write_files(self, rows: DataFrame, options: dict) -> list[str]:
+    def _write_files(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{name}"
-        rows.to(self._schema).write.save(
-            target, self._file_format, partitionBy=self.partition_by, **options
-        )
+        writer = rows.to(self._schema).write.options(**self._options)
+        writer.save(f"{self.path}/data/{name}", self._file_format, partitionBy=self.partition_by)
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
-            return [name]
-        parts = SharedPath(self.spark, target).names(f"{self.partition_by}=*")
-        return [f"{name}/{part}" for part in parts]
+            return [write]
+        parts = SharedPath(self.spark, f"{self.path}/data/{write}").names(f"{self.partition_by}=*")
+        return [f"{write}/{part}" for part in parts]
+
+
+def _commit_file(spark: SparkSession, path: str, version: int) -> SharedPath:
+    return SharedPath(spark, f"{path}/commits/{version:010}.json")
+
+
+def _latest_version(spark: SparkSession, path: str, known: int = 0) -> int:
+    """Versions have no gaps, so a few probes find the last one without listing them all."""
 
+    def missing(version: int) -> bool:
+        return not _commit_file(spark, path, version).exists()
 
-def _read_record(spark: SparkSession, path: str, version: int | None) -> dict | None:
-    commits = SharedPath(spark, f"{path}/commits")
-    name = commits.last_name("*.json") if version is None else f"{version:010}.json"
-    return json.loads((commits / name).read_text()) if name else None
+    step = 1
+    while not missing(known + step):
+        known, step = known + step, 2 * step
+    return known + bisect(range(known + 1, known + step), False, key=missing)
 
 
 def _partition_of(folder: str) -> date:

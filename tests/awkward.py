@@ -97,6 +97,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "refacing_feed": dice.with_repeats([_refacing_row(dice) for _ in range(500)]),
         "mfg_sheet": dice.with_repeats([_sheet_row(dice, number) for number in range(700)]),
         "shipment": dice.with_repeats([_shipment(dice) for _ in range(700)]),
+        "bonus_weight": [_bonus_weight(dice, number) for number in range(24)],
+        "pnl_close": [_closing(dice, number) for number in range(600)],
+        "pnl_line": [_posting(dice, number) for number in range(2000)],
     }
 
 
@@ -262,3 +265,36 @@ def _shipment(dice):
         "is_pallet": dice.choice([True, False, None]),
         "surcharges": dice.mostly(charges, None),
     }
+
+
+def _bonus_weight(dice, number):
+    metrics = ["system_sales", "refacing_revenue", "claim_pct", "tat_days", "ebitda_margin", "Other"]
+    return {
+        "id": number,
+        "period_start": dice.mostly(date(2026, 1, 1), date(2025, 7, 1), share=0.3),
+        "metric": metrics[number % len(metrics)],
+        "bucket": dice.mostly(dice.choice(["overall", "operations"]), "Overall"),
+        "weight_pct": dice.randrange(300) / 10,
+    }
+
+
+def _closing(dice, number):
+    return {
+        "id": number,
+        "franchisee_id": dice.key(28),
+        "month_start": dice.mostly(dice.day().replace(day=1), None, dice.day(), share=0.05),
+        "closed_on": dice.mostly(dice.day(), None),
+    }
+
+
+def _posting(dice, number):
+    others = ["Revenue", "rent", "payroll tax", "TAX", "interest", "amortization", "", None, "?"]
+    amount = dice.money()
+    category = dice.mostly("revenue", *others, share=0.6)
+    return {
+        "id": number,
+        "franchisee_id": dice.key(28),
+        "booked_on": dice.mostly(dice.day(), None, share=0.05),
+        "category": dice.padded(category),
+        "amount": amount if category == "revenue" or not amount else -amount,
+    }

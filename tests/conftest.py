@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyboard.session import build_session
+from tallyboard.session import build_session, overriding
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Generated tables of a realistic network."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,3 +58,10 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Make the sample's fact tables count as too large to broadcast, but not a batch of them."""
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        yield

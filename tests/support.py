@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -157,6 +158,13 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Make a file unreadable but keep its size and time, to show that nobody opens it again."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def stop_before_commit(table: str, version: int) -> Iterator[None]:
     """Expect the block to stop after writing a version's files, but before committing them."""

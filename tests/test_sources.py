@@ -1,5 +1,6 @@
 """Reading inputs in their several forms, and storing results safely."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -9,7 +10,8 @@ import pytest
 from tallyboard.plans.manufacturing.claims import claim_rate_windows
 from tallyboard.plans.sales.totals import system_sales_windows
 from tallyboard.plans.shipping.kpis import shipping_summary
-from tallyboard.sources.csv_feeds import MissingColumns, read_cells, read_feed, write_csv
+from tallyboard.session import overriding
+from tallyboard.sources.csv_feeds import MissingColumns, read_feed, write_csv
 from tallyboard.sources.extracts import ExtractStore, MissingExtract, Request
 from tallyboard.sources.storage import checkpoint_root, work_folder
 from tallyboard.sources.tables import Tables
@@ -21,10 +23,10 @@ JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
 
 def test_csv_keeps_every_cell_as_it_is(spark, output):
     cells = ["a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", " a ", "#a", None]
-    numbered = [(str(n), cell) for n, cell in enumerate([*cells, "é" * 50_000])]
-    rows = spark.createDataFrame(numbered, "n STRING, x STRING")
+    numbered = [(cell, str(n), cell) for n, cell in enumerate([*cells, "é" * 50_000])]
+    rows = spark.createDataFrame(numbered, "sold_at STRING, job_id STRING, revenue STRING")
     write_csv(rows, output)
-    assert rows_of(read_cells(spark, output)) == rows_of(rows)
+    assert rows_of(read_feed(spark, output, "refacing_feed"), *rows.columns) == rows_of(rows)
 
 
 def test_a_sheet_is_read_by_heading_despite_bad_bytes(spark, tmp_path):
@@ -49,11 +51,24 @@ def test_a_feed_without_a_needed_column_is_refused(spark, tmp_path):
         read_feed(spark, str(tmp_path / "feed.csv"), "refacing_feed")
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("job_id,sold_at,revenue\n1,2026-05-20,5\n")
-    (tmp_path / "b.csv").write_text("revenue,sold_at,job_id\n5,2026-05-20,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_feed(spark, str(tmp_path), "refacing_feed").collect()
+    (tmp_path / "b [2] {x}.csv").write_text("Revenue,Note,Sold At,Job ID\n6,x,2026-05-20,2\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"sold_at,revenue,job_id\n2026-05-20,7,3\n"))
+    (tmp_path / "empty.csv").touch()
+    rows = rows_of(read_feed(spark, str(tmp_path), "refacing_feed"))
+    assert rows == [(None, str(n), "2026-05-20", str(n + 4)) for n in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("cell, is_split", [('1,""5""', True), ("1\n5", False)])
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, cell, is_split):
+    lines = [f'{number},2026-05-20,"{cell}"\r\n' for number in range(500)]
+    (tmp_path / "a.csv").write_text("job_id,sold_at,revenue\r\n" + "".join(lines), newline="")
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        feed = read_feed(spark, str(tmp_path), "refacing_feed")
+        rows = feed.selectExpr("revenue", "spark_partition_id()").collect()
+    assert [revenue for revenue, _ in rows] == [cell.replace('""', '"')] * 500
+    assert (len({task for _, task in rows}) > 1) == is_split
 
 
 def test_shipments_may_be_json_records(spark, tmp_path):
@@ -118,6 +133,20 @@ class TestVersionedTable:
         assert rows_of(VersionedTable.open(spark, table.path).read()) == [(JANUARY, 1)]
         assert len(table.unused_paths()) == 1
 
+    def test_a_replaced_partition_of_a_live_write_is_unused(self, table, frame):
+        table.overwrite(frame((JANUARY, 1), (FEBRUARY, 2)))
+        february = table.data_paths([FEBRUARY])
+        table.replace_partitions(frame((FEBRUARY, 3)), [FEBRUARY])
+        assert table.unused_paths() == february
+
+    def test_the_latest_of_many_versions_is_found(self, spark, table, frame):
+        table.overwrite(frame((JANUARY, 1)))
+        first = Path(table.path, "commits", f"{1:010}.json")
+        for version in range(2, 20):
+            record = first.read_text().replace('"version": 1', f'"version": {version}')
+            first.with_name(f"{version:010}.json").write_text(record)
+            assert VersionedTable.open(spark, table.path).commit().version == version
+
     def test_a_repeated_step_is_skipped_and_an_earlier_one_refused(self, table, frame):
         for step in (0, 1, 1):
             table.append(frame((JANUARY, step)), step)
