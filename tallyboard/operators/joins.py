@@ -1,7 +1,5 @@
 """Joins that stay balanced when one key holds much of the data, and broadcast only by size."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +33,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     )
 
 
-def prefiltered(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows of a stored table whose `key` occurs in a batch.
+def prefiltered(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a large table whose `key` occurs in a `cached` or `staged` batch.
 
-    A small batch's keys are broadcast and drop the other rows of a large table at the scan, so that
-    matching the two doesn't shuffle it. Otherwise there is nothing to gain, and all rows stay.
+    The batch's range of keys reaches the scan, which skips the files outside it. A small batch's
+    keys are also broadcast and drop the other rows there, so that matching the two doesn't shuffle
+    the table. Only a computed batch will do: Spark's estimates take no account of filters.
     """
-    keys = batch.select(*key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    if fits_broadcast(stored):
         return stored
-    return stored.join(F.broadcast(keys), list(key), "left_semi")
+    keys = batch.select(key)
+    in_range = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return in_range.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else in_range
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -71,8 +71,8 @@ def hot_keys(facts: DataFrame, key: str) -> list:
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
     """Spread every key over several tasks, as a stream can't be probed for the hot ones.
 
-    The salt is the row's input split, which separates exact copies and is the same on a retry.
+    The salt is drawn per row, which separates exact copies, and a retried task draws it again alike.
     """
-    salted = facts.withColumn("salt", F.spark_partition_id() % _STREAM_SALTS)
+    salted = facts.withColumn("salt", (F.rand(seed=0) * _STREAM_SALTS).cast("int"))
     copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
     return salted.join(copies, [key, "salt"], how).drop("salt")

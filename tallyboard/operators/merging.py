@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions import ColumnOrName
+from tallyboard.operators.joins import prefiltered
 from tallyboard.operators.reuse import cached
 from tallyboard.sources.versioned import VersionedTable
 
@@ -24,29 +25,32 @@ def clustered(rows: DataFrame, table: VersionedTable) -> DataFrame:
 def upsert(table: VersionedTable, changes: DataFrame, key: str) -> None:
     """Insert or replace one row per `key`, and write nothing if there are no changes.
 
-    Beside the table's columns, `changes` has `stored_in`: the partition that holds the row being
-    replaced, or null for a new key. Only partitions that lose or gain a row are rewritten.
+    Where a row can move to another partition, `changes` also has `stored_in`: the partition that
+    holds the row being replaced. Only partitions that lose or gain a row are rewritten, and the
+    rows that stay in them are copied without a shuffle as long as the changes fit a broadcast.
     """
     if not table.exists():
         table.overwrite(clustered(changes, table))
         return
     with cached(changes):
-        touched = periods_in(changes, table.partition_by, "stored_in")
-        if touched:
-            kept = table.read(touched).join(changes, key, "left_anti")
-            merged = kept.unionByName(changes.select(*kept.columns))
-            table.replace_partitions(clustered(merged, table), touched)
+        if touched := periods_in(changes, *{table.partition_by, "stored_in"} & {*changes.columns}):
+            kept = table.read(touched).join(changes.select(key), key, "left_anti")
+            merged = kept.unionByName(clustered(changes.select(*kept.columns), table))
+            table.replace_partitions(merged, touched)
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame) -> None:
     """Append each distinct row that the table doesn't hold yet; null equals null.
 
-    Equal rows share a partition, so only the partitions that `rows` fall in are searched.
+    Only the partitions that `rows` fall in are searched, and of those only the rows that hash like
+    a new one are shuffled to be compared.
     """
-    copies = rows.withColumn("is_stored", F.lit(False))
-    if table.exists():
-        stored = table.read(periods_in(rows, table.partition_by) if table.partition_by else None)
-        copies = copies.unionByName(stored.withColumn("is_stored", F.lit(True)))
-    distinct = copies.groupBy(*rows.columns).agg(F.expr("bool_or(is_stored) AS is_stored"))
-    unseen = distinct.where("NOT is_stored")
-    table.append(clustered(unseen, table) if table.partition_by else unseen)
+    row_hash = F.xxhash64(*rows.columns).alias("row_hash")
+    with cached(rows.distinct().select("*", row_hash)) as arrived:
+        unseen = arrived
+        if table.exists():
+            periods = periods_in(arrived, table.partition_by) if table.partition_by else None
+            stored = prefiltered(table.read(periods).select("*", row_hash), arrived, "row_hash")
+            same = " AND ".join(f"new.{name} <=> old.{name}" for name in rows.columns)
+            unseen = arrived.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+        table.append(clustered(unseen, table) if table.partition_by else unseen)

@@ -10,9 +10,13 @@ from tallyboard.sources.storage import checkpoint_root, work_folder
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block; lost parts are recomputed."""
+    """Compute a frame now and keep it on the executors for the length of a block.
+
+    Lost parts are recomputed. Within the block, joins know the frame's true size.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -7,16 +7,16 @@ from tallyboard.operators.reuse import staged
 from tallyboard.plans.installs.backlog import first_installs
 from tallyboard.plans.installs.lead_time import TEN_WEEKS
 from tallyboard.plans.standard import sales
-from tallyboard.sources.csv_feeds import write_csv
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
+from tallyboard.sources.versioned import VersionedTable
 
 
 def lead_time_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Days from deposit to first install for each installed sale, also as CSV in a new `output`.
+    """Days from deposit to first install for each installed sale, also exported as CSV.
 
-    The files have the columns of `lead_time_feed`, so the lead-time jobs can read them in its
-    place. An install before the deposit keeps its negative days, which those jobs skip and count.
+    The files form the table `lead_time_feed` in `output`, which a rerun replaces and the lead-time
+    jobs can read. An install before the deposit keeps its negative days, which those jobs skip.
     """
     tables = Tables.of(spark, source)
     installs = staged(
@@ -32,5 +32,6 @@ def lead_time_export(spark: SparkSession, source: Source, output: str | None = N
             f"if(days < {TEN_WEEKS}, 'Y', 'N') AS under_10_weeks",
         )
     )
-    write_csv(installs, output or f"{work_folder(spark, 'installs')}/lead_time_feed.csv")
+    path = f"{output or work_folder(spark, 'installs')}/lead_time_feed"
+    VersionedTable(spark, path, installs.schema.toDDL(), file_format="csv").overwrite(installs)
     return installs

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions import evaluated_once
-from tallyboard.functions.numbers import identifier
+from tallyboard.functions.numbers import MONEY, identifier
 from tallyboard.functions.text import label
 from tallyboard.operators.reuse import staged
 from tallyboard.plans.refacing.exports import TRAILER
 from tallyboard.plans.standard import at_reportable_locations, live_jobs
-from tallyboard.sources.csv_feeds import write_csv
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
+from tallyboard.sources.versioned import VersionedTable
 
 MIN_FRONTS = 5
 
@@ -31,16 +31,18 @@ def fronts_per_job(tables: Tables) -> DataFrame:
 
 
 def write_export(jobs: DataFrame, path: str) -> None:
-    """Write `job_id` and revenue into a new CSV folder, whose last file ends in the TOTAL row."""
+    """Replace a stored CSV table of `job_id` and revenue. Its last file ends in the TOTAL row."""
     details = jobs.selectExpr("string(job_id) AS job_id", "order_total AS revenue")
     trailer = jobs.selectExpr(f"'{TRAILER}'", "coalesce(sum(order_total), 0)")
-    write_csv(details.union(trailer), path)
+    schema = f"job_id STRING, revenue {MONEY}"
+    export = VersionedTable(jobs.sparkSession, path, schema, file_format="csv")
+    export.overwrite(details.union(trailer))
 
 
 def refacing_qualifying_jobs(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Live refacing jobs at reportable locations, also exported as CSV to the new `output`."""
+    """Live refacing jobs at reportable locations, also stored as CSV in `refacing_export`."""
     tables = Tables.of(spark, source)
     qualifying = fronts_per_job(tables).where(f"doors + drawers >= {MIN_FRONTS}")
     jobs = staged(
@@ -50,7 +52,7 @@ def refacing_qualifying_jobs(
             "job_id", "franchisee_id", "doors", "drawers", "coalesce(order_total, 0) AS order_total"
         )
     )
-    write_export(jobs, output or f"{work_folder(spark, 'refacing')}/export")
+    write_export(jobs, f"{output or work_folder(spark, 'refacing')}/refacing_export")
     return jobs
 
 

@@ -31,7 +31,11 @@ def publish_board(published: VersionedTable, board: DataFrame, day: date) -> boo
     """Make the published table show `board`, and tell whether that took a write.
 
     A board with a missing value or a repeated location raises `InvalidResult` and changes nothing.
+    One that is older than the board that readers see is passed over.
     """
+    if day.isoformat() < (shown := published.commit().label):
+        log.info("The board of %s is older than the published one of %s", day, shown)
+        return False
     require_filled_and_unique(board, ["franchisee_id"])
     compared = (
         board.alias("new")
@@ -47,7 +51,8 @@ def publish_board(published: VersionedTable, board: DataFrame, day: date) -> boo
             "new.jobs",
             "new.sales_total",
             f"if(same, changed_on, DATE '{day}') AS changed_on",
-        )
+        ),
+        label=day.isoformat(),
     )
     return True
 
@@ -57,14 +62,14 @@ def board_publish_if_changed(
     source: Source,
     output: str | None = None,
     as_of: date = AS_OF,
-    days_back: Sequence[int] = (2, 1, 0, 0),
+    days_back: Sequence[int] = (0,),
 ) -> DataFrame:
-    """Publish the boards of several days in turn, and return what readers then see.
+    """Publish the board of `as_of`, and return what readers then see.
 
-    By default these are the three days up to `as_of` and a repeat of the last, which writes
-    nothing; a daily run passes `days_back=[0]`. All the boards come from one pass over the sales.
+    To catch up on missed days, pass `days_back=[2, 1, 0]`. All the boards then come from one pass
+    over the sales, and are published in turn.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, strict=True)
     days = [as_of - timedelta(back) for back in days_back]
     calendar = Calendar(tuple(sorted(set(days))))
     boards = staged(sales_by_window(tables, calendar, PER_LOCATION, [R30_CURRENT]))

@@ -1,13 +1,5 @@
-WITH boards AS (
-    SELECT as_of, franchisee_id, count(*) AS jobs, sum(amount)::DECIMAL(28, 2) AS sales_total
-    FROM (FROM calendar_days WHERE as_of BETWEEN '2026-05-19' AND '2026-05-21')
-    JOIN sales ON sale_date BETWEEN as_of - 30 AND as_of
-    GROUP BY ALL
-), changes AS (
-    SELECT * FROM boards EXCEPT SELECT * REPLACE (as_of + 1 AS as_of) FROM boards
-)
-SELECT franchisee_id, b.jobs, b.sales_total, max(c.as_of) AS changed_on
-FROM boards b
-JOIN changes c USING (franchisee_id)
-WHERE b.as_of = DATE '2026-05-21'
-GROUP BY ALL
+SELECT franchisee_id, count(*) AS jobs, sum(amount)::DECIMAL(28, 2) AS sales_total,
+       DATE '2026-05-21' AS changed_on
+FROM sales
+WHERE sale_date BETWEEN DATE '2026-04-21' AND DATE '2026-05-21'
+GROUP BY franchisee_id

@@ -11,6 +11,8 @@ from tallyboard.sources.extracts import ExtractStore, Request
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
 
+_SALES_INPUTS = ("franchisee", "job", "customer_payment")
+
 
 def sales_request(origin: str, as_of: date) -> Request:
     """The one extract that covers every sales window of a day. `origin` names the input."""
@@ -30,14 +32,21 @@ def sales_rows(tables: Tables, request: Request) -> DataFrame:
 
 
 def cached_sales_extract(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    origin: str | None = None,
 ) -> DataFrame:
     """Store the day's sales extract as JSON in `output`, and return it from the stored copy alone.
 
-    Running again with the same `output` reuses a finished extract and redoes an unfinished one.
+    Running again with the same `output` and `origin` reuses a finished extract and redoes an
+    unfinished one. A folder is its own origin; tables given as frames need a name for theirs.
     """
     tables = Tables.of(spark, source)
+    if output and not origin and any(map(tables.is_given, _SALES_INPUTS)):
+        raise ValueError("Name the origin of the frames, or another source's extract may be reused")
     store = ExtractStore(spark, output or work_folder(spark, "extracts"))
-    request = sales_request(tables.folder or "", as_of)
+    request = sales_request(origin or str(tables.folder), as_of)
     store.fetch(store.write_manifest([request]), lambda wanted: sales_rows(tables, wanted))
     return store.read(request)

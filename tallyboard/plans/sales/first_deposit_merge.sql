@@ -1,11 +1,3 @@
-WITH first_build AS (
-    SELECT job_id, id FROM counting_payments
-    WHERE entered_at < DATE '2026-04-01'
-    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY date_added, id) = 1
-)
-SELECT job_id, p.id AS payment_id, date_added AS first_payment, amount,
-       CASE WHEN b.id IS NULL THEN 'inserted' WHEN b.id = p.id THEN 'kept' ELSE 'updated' END
-           AS merge_action
-FROM counting_payments p
-LEFT JOIN first_build b USING (job_id)
-QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY date_added, p.id) = 1
+SELECT job_id, id AS payment_id, date_added AS first_payment, amount, 'kept' AS merge_action
+FROM counting_payments
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY date_added, id) = 1

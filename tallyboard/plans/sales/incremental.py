@@ -4,8 +4,6 @@ Payments arrive late and out of order, so a new one may replace a job's deposit
 to an earlier day. Both tables are split by month, and only months that change are rewritten.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +12,27 @@ from tallyboard.operators.joins import prefiltered
 from tallyboard.operators.merging import clustered, periods_in, upsert
 from tallyboard.operators.reuse import cached
 from tallyboard.plans.standard import counting_payments, sales
+from tallyboard.sources.ledger import newly_arrived
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
 from tallyboard.sources.versioned import VersionedTable
 
+_DEPOSIT = (
+    "job_id",
+    "new.id AS payment_id",
+    "new.paid_at AS first_payment",
+    "new.amount",
+    "trunc(date(new.paid_at), 'month') AS month_start",
+)
+
 
 def deposit_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """Each job's earliest counting payment, ties going to the smallest id."""
+    """Each job's earliest counting payment, ties going to the smallest id.
+
+    `first_built` is the payment that the table's first build had for the job, if any.
+    """
     schema = """job_id BIGINT, payment_id BIGINT, first_payment TIMESTAMP_NTZ,
-        amount DECIMAL(18,2), month_start DATE"""
+        amount DECIMAL(18,2), first_built BIGINT, month_start DATE"""
     return VersionedTable(spark, f"{folder}/first_deposit", schema, "month_start")
 
 
@@ -33,40 +43,24 @@ def daily_sales_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/daily_sales", schema, "month_start")
 
 
-def deposit_changes(deposits: VersionedTable, arrived: Tables) -> DataFrame:
-    """The deposits among newly arrived payments that are new or earlier than the stored ones.
-
-    `replaces` is the time of the stored deposit, if there is one.
-    """
+def merge_payments(deposits: VersionedTable, arrived: Tables) -> None:
+    """Merge a batch of payments into the deposits. A batch seen before writes nothing."""
     earliest = (
         counting_payments(arrived)
         .groupBy("job_id")
         .agg(F.expr("min(struct(date_added AS paid_at, id, amount)) AS new"))
     )
-    stored = deposits.read().selectExpr(
-        "job_id", "first_payment AS replaces", "payment_id AS stored_id", "month_start AS stored_in"
-    )
-    return (
-        earliest.join(prefiltered(stored, earliest, ["job_id"]), "job_id", "left")
-        .where(
-            "replaces IS NULL OR new.paid_at < replaces"
-            " OR (new.paid_at = replaces AND new.id < stored_id)"
-        )
-        .selectExpr(
-            "job_id",
-            "new.id AS payment_id",
-            "new.paid_at AS first_payment",
-            "new.amount",
-            "trunc(date(new.paid_at), 'month') AS month_start",
-            "replaces",
-            "stored_in",
+    if not deposits.exists():
+        upsert(deposits, earliest.selectExpr(*_DEPOSIT, "new.id AS first_built"), "job_id")
+        return
+    with cached(earliest):
+        stored = prefiltered(deposits.read(), earliest, "job_id")
+        changes = earliest.join(stored, "job_id", "left").where(
+            "first_payment IS NULL OR new.paid_at < first_payment"
+            " OR (new.paid_at = first_payment AND new.id < payment_id)"
         )
-    )
-
-
-def merge_payments(deposits: VersionedTable, arrived: Tables) -> None:
-    """Merge a batch of payments into the deposits. A batch seen before writes nothing."""
-    upsert(deposits, deposit_changes(deposits, arrived), "job_id")
+        changes = changes.selectExpr(*_DEPOSIT, "first_built", "month_start AS stored_in")
+        upsert(deposits, changes, "job_id")
 
 
 def update_daily_sales(daily: VersionedTable, deposits: VersionedTable, arrived: Tables) -> None:
@@ -94,61 +88,37 @@ def _daily_sales(tables: Tables, deposits: DataFrame) -> DataFrame:
     return by_day.agg(*sums("jobs", "sales_total"))
 
 
-def _split_by_arrival(tables: Tables, cutoff: date) -> tuple[Tables, Tables]:
-    payments, early = tables["customer_payment"], F.col("entered_at") < cutoff
-    return (
-        tables.replacing(customer_payment=payments.where(early)),
-        tables.replacing(customer_payment=payments.where(~early)),
-    )
-
-
 def first_deposit_merge(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    cutoff: date = date(2026, 4, 1),
-    deliveries: int = 2,
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Merge the payments entered from `cutoff` on into the stored first deposits.
+    """Merge the payment files that no earlier run has read into the stored first deposits.
 
-    Earlier payments are read only to build the table where `output` has none yet, so `cutoff` must
-    not be later than the previous run. The batch is merged `deliveries` times, as a retried load
-    would be. `merge_action` tells what became of each job since the first build: 'inserted',
-    'updated' or 'kept'.
+    The deposits equal a rebuild from all payments ever given. `merge_action` tells what became of
+    each job since the first build: 'inserted', 'updated' or 'kept'.
     """
-    deposits = deposit_table(spark, output or work_folder(spark, "deposits"))
-    earlier, later = _split_by_arrival(Tables.of(spark, source), cutoff)
-    if not deposits.exists():
-        merge_payments(deposits, earlier)
-    for _ in range(deliveries):
-        merge_payments(deposits, later)
-    first_build = deposits.read(version=1).selectExpr("job_id", "payment_id AS first_built")
-    return (
-        deposits.read()
-        .join(first_build, "job_id", "left")
-        .selectExpr(
-            "job_id",
-            "payment_id",
-            "first_payment",
-            "amount",
-            """CASE WHEN first_built IS NULL THEN 'inserted'
-                WHEN first_built <> payment_id THEN 'updated' ELSE 'kept' END AS merge_action""",
-        )
+    folder = output or work_folder(spark, "deposits")
+    deposits = deposit_table(spark, folder)
+    with newly_arrived(Tables.of(spark, source), "customer_payment", folder) as arrived:
+        merge_payments(deposits, arrived)
+    return deposits.read().selectExpr(
+        "job_id",
+        "payment_id",
+        "first_payment",
+        "amount",
+        """CASE WHEN first_built IS NULL THEN 'inserted'
+            WHEN first_built <> payment_id THEN 'updated' ELSE 'kept' END AS merge_action""",
     )
 
 
 def daily_sales_incremental(
-    spark: SparkSession, source: Source, output: str | None = None, cutoff: date = date(2026, 5, 1)
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Update the stored daily sales with the payments entered from `cutoff` on.
+    """Update the stored daily sales with the payment files that no earlier run has read.
 
-    Earlier payments are read only to build the tables where `output` has none yet, so `cutoff` must
-    not be later than the previous run. The result equals a rebuild from all payments.
+    The result equals a rebuild from all payments ever given.
     """
     folder = output or work_folder(spark, "daily-sales")
-    daily, deposits = daily_sales_table(spark, folder), deposit_table(spark, folder)
-    earlier, later = _split_by_arrival(Tables.of(spark, source), cutoff)
-    if not deposits.exists():
-        update_daily_sales(daily, deposits, earlier)
-    update_daily_sales(daily, deposits, later)
+    daily = daily_sales_table(spark, folder)
+    with newly_arrived(Tables.of(spark, source), "customer_payment", folder) as arrived:
+        update_daily_sales(daily, deposit_table(spark, folder), arrived)
     return daily.read().drop("month_start")

@@ -1,13 +1,13 @@
 """A stored table of the latest billing of each shipment, kept current as invoices arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.joins import prefiltered
 from tallyboard.operators.merging import append_unseen, upsert
+from tallyboard.operators.reuse import cached
+from tallyboard.sources.ledger import newly_arrived
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
@@ -35,16 +35,18 @@ class BillingStore:
         """Take in a batch of invoice lines. Doing so again, also after a stop, is harmless."""
         side_by_side(
             lines.sparkSession,
-            lambda: upsert(self.latest, self._changes(lines), "tracking_no"),
+            lambda: self._merge_tracked(lines.where("tracking_no IS NOT NULL")),
             lambda: append_unseen(self.untracked, lines.where("tracking_no IS NULL")),
         )
 
-    def _changes(self, lines: DataFrame) -> DataFrame:
-        arrived = (
-            lines.where("tracking_no IS NOT NULL")
-            .groupBy("tracking_no")
-            .agg(F.expr(f"max({_BILLING}) AS new"), F.expr("min(invoice_date) AS new_first"))
+    def _merge_tracked(self, lines: DataFrame) -> None:
+        arrived = lines.groupBy("tracking_no").agg(
+            F.expr(f"max({_BILLING}) AS new"), F.expr("min(invoice_date) AS new_first")
         )
+        with cached(arrived):
+            upsert(self.latest, self._changes(arrived), "tracking_no")
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
         stored = self.latest.read().selectExpr(
             "tracking_no",
             f"{_BILLING} AS old",
@@ -52,7 +54,7 @@ class BillingStore:
             "month_start AS stored_in",
         )
         return (
-            arrived.join(prefiltered(stored, arrived, ["tracking_no"]), "tracking_no", "left")
+            arrived.join(prefiltered(stored, arrived, "tracking_no"), "tracking_no", "left")
             .where("old IS NULL OR new > old OR new_first < old_first")
             .selectExpr(
                 "tracking_no",
@@ -65,22 +67,14 @@ class BillingStore:
 
 
 def shipment_invoice_upsert(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    cutoff: date = date(2026, 5, 1),
-    deliveries: int = 2,
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Merge the invoices dated from `cutoff` on into the stored billings, and return those.
+    """Merge the invoice files that no earlier run has read into the stored billings.
 
-    Earlier invoices are read only to build the tables where `output` has none yet, so `cutoff` must
-    not be later than the previous run. The batch is merged `deliveries` times, as a repeated
-    download would be.
+    The billings are returned. They don't depend on the order in which invoices arrive.
     """
-    store = BillingStore(spark, output or work_folder(spark, "billing"))
-    lines, early = Tables.of(spark, source)["shipment"], F.col("invoice_date") < cutoff
-    if not (store.latest.exists() and store.untracked.exists()):
-        store.merge(lines.where(early))
-    for _ in range(deliveries):
-        store.merge(lines.where(~early))
+    folder = output or work_folder(spark, "billing")
+    store = BillingStore(spark, folder)
+    with newly_arrived(Tables.of(spark, source), "shipment", folder) as arrived:
+        store.merge(arrived["shipment"])
     return store.latest.read().drop("month_start")

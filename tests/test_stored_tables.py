@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tallyboard.operators.validation import InvalidResult
+from tallyboard.plans.installs.export import lead_time_export
 from tallyboard.plans.manufacturing.sheet import mfg_sheet_load
 from tallyboard.plans.refacing.orders import refacing_qualifying_jobs
-from tallyboard.plans.sales.board import board_table, publish_board
+from tallyboard.plans.sales.board import board_publish_if_changed, board_table, publish_board
 from tallyboard.plans.sales.extract import cached_sales_extract
 from tallyboard.plans.sales.incremental import (
     daily_sales_incremental,
@@ -20,10 +21,20 @@ from tallyboard.plans.sales.incremental import (
     update_daily_sales,
 )
 from tallyboard.plans.shipping.latest_billing import BillingStore, shipment_invoice_upsert
-from tallyboard.sources.csv_feeds import read_cells
 from tallyboard.sources.tables import Tables
 from tallyboard.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, job, location, payment, rows_of, stop_before_commit
+from tests.awkward import awkward_tables
+from tests.support import (
+    assert_matches_sql,
+    job,
+    location,
+    payment,
+    rows_of,
+    spoil_unnoticed,
+    stated,
+    stop_before_commit,
+    write_rows,
+)
 
 
 def test_a_replayed_batch_of_payments_writes_nothing(spark, tables, output):
@@ -94,19 +105,52 @@ def test_billings_do_not_depend_on_batch_order_repeats_or_stops(spark, awkward,
     assert store.untracked.read().count() == lines.where("tracking_no IS NULL").distinct().count()
 
 
-@pytest.mark.parametrize(
-    "merge, table, arrival",
-    [
-        (first_deposit_merge, "customer_payment", "entered_at < '2026-04-01'"),
-        (daily_sales_incremental, "customer_payment", "entered_at < '2026-05-01'"),
-        (shipment_invoice_upsert, "shipment", "invoice_date < '2026-05-01'"),
-    ],
-)
-def test_a_later_run_needs_only_the_new_rows(spark, awkward, output, merge, table, arrival):
+MERGES = [
+    (first_deposit_merge, "customer_payment", "entered_at"),
+    (daily_sales_incremental, "customer_payment", "entered_at"),
+    (shipment_invoice_upsert, "shipment", "invoice_date"),
+]
+
+
+def assert_equals_rebuild(merged, folder: str, name: str) -> None:
+    columns = merged.drop("merge_action").columns
+    rebuilt = [repr([row[column] for column in columns]) for row in stated(folder, name)]
+    assert sorted(repr(list(row)) for row in merged.select(columns).collect()) == sorted(rebuilt)
+
+
+@pytest.mark.parametrize("merge, table, arrival", MERGES)
+def test_a_table_built_up_to_march_catches_up_by_default(spark, awkward, output, merge, table, arrival):
     inputs = Tables(spark, awkward)
-    merge(spark, inputs.replacing(**{table: inputs[table].where(arrival)}), output)
-    new_rows = inputs.replacing(**{table: inputs[table].where(f"NOT {arrival}")})
-    assert_matches_sql(merge(spark, new_rows, output), awkward, merge.__name__)
+    until_march = inputs[table].where(f"{arrival} < '2026-03-01'")
+    merge(spark, inputs.replacing(**{table: until_march}), output)
+    assert_equals_rebuild(merge(spark, awkward, output), awkward, merge.__name__)
+
+
+@pytest.mark.parametrize("merge, table, arrival", MERGES)
+def test_a_later_run_opens_only_new_files_however_old_their_rows(
+    spark, awkward, tmp_path, output, merge, table, arrival
+):
+    everything = awkward_tables(seed=1)
+    for name in ("franchisee", "job"):
+        write_rows(tmp_path / f"{name}.parquet", name, everything[name])
+    rows = sorted(everything[table], key=lambda row: row[arrival], reverse=True)
+    for number, part in enumerate([rows[:400], rows[400:]]):
+        write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, part)
+        merge(spark, tmp_path, output)
+        spoil_unnoticed(tmp_path / f"{table}.parquet" / f"{number}.parquet")
+    for stored in Path(output).iterdir():
+        for unused in VersionedTable.open(spark, str(stored)).unused_paths():
+            for file in Path(unused).rglob("*.parquet"):
+                spoil_unnoticed(file)
+    assert_equals_rebuild(merge(spark, tmp_path, output), awkward, merge.__name__)
+
+
+def test_deposits_tell_what_became_of_them_since_the_first_build(spark, tables, output):
+    first = [payment(1, "2026-03-05"), payment(2, "2026-03-05")]
+    later = [payment(1, "2026-03-06"), payment(2, "2026-02-01"), payment(3, "2026-01-01")]
+    first_deposit_merge(spark, tables(customer_payment=first), output)
+    merged = first_deposit_merge(spark, tables(customer_payment=later), output)
+    assert rows_of(merged, "job_id", "merge_action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
 
 
 class TestBoard:
@@ -152,6 +196,23 @@ class TestBoard:
         assert rows_of(published.read()) == [(8, 1, 80, self.TUESDAY)]
 
 
+def test_a_second_run_over_the_same_days_commits_nothing(spark, awkward, output):
+    first = rows_of(board_publish_if_changed(spark, awkward, output, days_back=(2, 1, 0)))
+    assert rows_of(board_publish_if_changed(spark, awkward, output, days_back=(2, 1, 0))) == first
+    assert board_table(spark, output).commit().version == 3
+
+
+def test_two_sources_given_as_frames_never_share_an_extract(spark, awkward, empty, output):
+    def frames(folder: str) -> Tables:
+        names = ("franchisee", "job", "customer_payment")
+        return Tables(spark, frames={name: Tables(spark, folder)[name] for name in names})
+
+    with pytest.raises(ValueError, match="origin"):
+        cached_sales_extract(spark, frames(awkward), output)
+    assert not cached_sales_extract(spark, frames(awkward), output, origin="east").isEmpty()
+    assert cached_sales_extract(spark, frames(empty), output, origin="west").isEmpty()
+
+
 def test_a_stored_extract_keeps_every_cent_and_needs_no_tables(spark, tables, output):
     total = Decimal("9999999999999999.99")
     source = tables(
@@ -177,5 +238,18 @@ def test_the_refacing_export_ends_in_one_total_row(spark, awkward, output):
     jobs = rows_of(refacing_qualifying_jobs(spark, awkward, output), "job_id", "order_total")
     total = sum(revenue for _, revenue in jobs)
     expected = [(str(job_id), str(revenue)) for job_id, revenue in [*jobs, ("TOTAL", total)]]
-    assert rows_of(read_cells(spark, output)) == sorted(expected)
-    assert max(Path(output).glob("*.csv")).read_text().endswith(f'"TOTAL","{total}"\n')
+    (folder,) = VersionedTable.open(spark, f"{output}/refacing_export").data_paths()
+    assert rows_of(spark.read.csv(folder, header=True)) == sorted(expected)
+    assert max(Path(folder).glob("*.csv")).read_text().endswith(f'"TOTAL","{total}"\n')
+
+
+@pytest.mark.parametrize(
+    "export, table, trailers",
+    [(refacing_qualifying_jobs, "refacing_export", 1), (lead_time_export, "lead_time_feed", 0)],
+)
+def test_an_export_survives_a_stop_and_a_rerun(spark, awkward, output, export, table, trailers):
+    with stop_before_commit(table, version=1):
+        export(spark, awkward, output)
+    export(spark, awkward, output)
+    rows = export(spark, awkward, output).count()
+    assert VersionedTable.open(spark, f"{output}/{table}").read().count() == rows + trailers
