@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import full_name
-from tallyboard.operators.joins import lookup
+from tallyboard.operators.joins import lookup, prefiltered
 from tallyboard.sources.tables import Tables
 
 # Ids that have a fixed meaning in the operational database.
@@ -66,7 +66,10 @@ def deposit_days(tables: Tables) -> DataFrame:
     """The `day` of each `job_id`'s first payment.
 
     This must see all of history: filtered by date first, an instalment would pass for a deposit.
+    Where the tables include a stored `first_deposit` table, no payment is read at all.
     """
+    if tables.is_given("first_deposit"):
+        return tables["first_deposit"].selectExpr("job_id", "date(first_payment) AS day")
     return counting_payments(tables).groupBy("job_id").agg(F.expr("date(min(date_added)) AS day"))
 
 
@@ -120,3 +123,8 @@ def active_designers(tables: Tables) -> DataFrame:
 def job_locations(tables: Tables) -> DataFrame:
     """The `franchisee_id` of every `job_id`, whatever the job's flags, for placing feed rows."""
     return tables["job"].selectExpr("id AS job_id", "franchisee_id")
+
+
+def narrowed_to_jobs_of(batch: DataFrame, tables: Tables) -> Tables:
+    """The same tables, with `job` cut down to little more than the `job_id`s of a cached batch."""
+    return tables.replacing(job=prefiltered(tables["job"], batch.selectExpr("job_id AS id"), "id"))

@@ -2,5 +2,6 @@
 
 Payments and invoices come in months late and must still count, so no job has a watermark. State
 with one row per group and day is small, and is kept in Spark's state store or rewritten whole.
-State with a row per job, designer or invoice line lives in tables that batches only append to.
+State with a row per job or designer is a keyed aggregation in update mode on RocksDB, so a batch
+reads and emits only its own keys.
 """

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import week_of
 from tallyboard.functions.numbers import sums
+from tallyboard.operators.joins import lookup
 from tallyboard.operators.ranking import top_with_ties
 from tallyboard.operators.windows import NEXT7
-from tallyboard.plans.appointments.designers import counts_per_designer
-from tallyboard.plans.standard import design_appointments
+from tallyboard.plans.standard import active_designers, design_appointments
 from tallyboard.sources.tables import Source
-from tallyboard.streaming.journal import Journal
 from tallyboard.streaming.runner import Arrivals, StreamJob
 
 
@@ -50,21 +49,15 @@ def stream_top_designers(
     job = StreamJob(spark, source, output, arrivals)
     key = ["week_start", "designer"]
     columns = "week_start DATE, designer STRING, appointments BIGINT"
-    counted = Journal(job.table("weekly_counts", columns), key)
     leaderboard = job.table("leaderboard", f"{columns}, standing INT")
-    booked = (
-        design_appointments(job.streaming("appointment"))
-        .where("day IS NOT NULL")
-        .select("siteuser_id", "appointments", week_of("day").alias("week_start"))
+    booked = design_appointments(job.streaming("appointment")).where("day IS NOT NULL")
+    counts = (
+        lookup(booked, active_designers(job.tables), "siteuser_id")
+        .groupBy(week_of("day").alias("week_start"), "designer")
+        .agg(*sums("appointments"))
     )
 
-    def store(batch: DataFrame, batch_number: int) -> None:
-        changed = (
-            counted.record(counts_per_designer(batch, job.tables, "week_start"), batch_number)
-            .groupBy(*key)
-            .agg(*sums("appointments"), F.expr("bool_or(is_new) AS is_new"))
-            .where("is_new")
-        )
+    def store(changed: DataFrame, _: int) -> None:
         contenders = (
             changed.unionByName(leaderboard.read(), allowMissingColumns=True)
             .groupBy(*key)
@@ -72,5 +65,5 @@ def stream_top_designers(
         )
         leaderboard.overwrite(top_with_ties(contenders, "appointments", ["week_start"]))
 
-    job.run(job.sink("leaderboard", booked, store, "append"))
+    job.run(job.sink("leaderboard", counts, store, "update"), large_state=True)
     return leaderboard.read()

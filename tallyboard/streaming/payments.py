@@ -2,15 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import MONEY, money, sums
+from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.merging import periods_in, upsert
+from tallyboard.operators.reuse import cached
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, within
-from tallyboard.plans.standard import counting_payments, deposit_days, new_orders, sales
+from tallyboard.plans.standard import counting_payments, narrowed_to_jobs_of, new_orders, sales
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.tables import Source, Tables
-from tallyboard.streaming.journal import Journal
+from tallyboard.sources.versioned import VersionedTable
 from tallyboard.streaming.runner import Arrivals, StreamJob
 
 # A new order is overdue if nothing is paid on the day it is sold or within this many days.
@@ -18,6 +22,9 @@ DEPOSIT_DAYS = 14
 
 _WINDOW_TOTALS = {"current_total": R30_CURRENT, "prior_total": R30_PRIOR, "ytd_total": YTD}
 
+# The payments of one job and day are spread over this many tasks.
+_SALTS = 16
+
 
 def stream_system_sales(
     spark: SparkSession,
@@ -28,12 +35,10 @@ def stream_system_sales(
 ) -> DataFrame:
     """Keep each location's rolling, prior and period-to-date sales current as payments arrive.
 
-    A batch notes the earliest of its payments for each job, and adjusts the stored daily sales by
-    just the deposits that this adds or moves. The windows are summed from those days, so a stream
-    can be resumed with a later `as_of`.
+    A batch adjusts the stored daily sales by just the deposits that it adds or moves. The windows
+    are summed from those days, so a stream can be resumed with a later `as_of`.
     """
     job = StreamJob(spark, source, output, arrivals)
-    paid = Journal(job.table("payment_days", "job_id BIGINT, day DATE"), ["job_id"])
     day_columns = f"day DATE, jobs BIGINT, sales_total {MONEY}"
     daily = job.table("sales_by_day", f"franchisee_id BIGINT, {day_columns}")
     window_columns = ", ".join(f"{name} {MONEY}" for name in _WINDOW_TOTALS)
@@ -42,35 +47,47 @@ def stream_system_sales(
     def publish() -> None:
         totals.overwrite(_window_totals(daily.read(), as_of))
 
-    def store(payments: DataFrame, batch_number: int) -> None:
-        earliest = deposit_days(job.tables.replacing(customer_payment=payments))
-        adjusted = (
-            _adjustments(job.tables, paid.record(earliest, batch_number))
-            .unionByName(daily.read())
-            .groupBy("franchisee_id", "day")
-            .agg(*sums("jobs", "sales_total"))
-        )
-        daily.overwrite(adjusted.where("jobs > 0"), batch_number)
+    def store(moves: DataFrame, batch_number: int) -> None:
+        with cached(moves):
+            adjustments = sales(narrowed_to_jobs_of(moves, job.tables), moves).selectExpr(
+                "franchisee_id", "day", "sign AS jobs", "sign * sales_total AS sales_total"
+            )
+            by_day = adjustments.unionByName(daily.read()).groupBy("franchisee_id", "day")
+            adjusted = by_day.agg(*sums("jobs", "sales_total"))
+            daily.overwrite(adjusted.where("jobs > 0"), batch_number)
         publish()
 
     if daily.exists():
         publish()
-    job.run(job.sink("location_sales", job.stream("customer_payment"), store, "append"))
+    moves = _deposit_moves(job.streaming("customer_payment"))
+    job.run(job.sink("location_sales", moves, store, "update"), large_state=True)
     return totals.read()
 
 
-def _adjustments(tables: Tables, paid: DataFrame) -> DataFrame:
-    """What each changed deposit adds to the sales of its new day and takes from its old one."""
-    moves = (
-        paid.groupBy("job_id")
-        .agg(F.expr("min(day) AS new_day"), F.expr("min(if(is_new, NULL, day)) AS old_day"))
+def _deposit_moves(tables: Tables) -> DataFrame:
+    """For each deposit that a batch changes, its new `day` with a `sign` of 1 and any old with -1.
+
+    A job's state is its distinct days of payment, each with the time of the batch that brought it.
+    Spark keeps that time when it repeats a batch, so the repeat gives the same moves.
+    """
+    days = counting_payments(tables).selectExpr(
+        "job_id", "date(date_added) AS day", f"pmod(xxhash64(id), {_SALTS}) AS salt"
+    )
+    return (
+        days.distinct()
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("job_id")
+        .agg(F.expr("collect_list(struct(day, seen_at)) AS days"))
+        .withColumn("this_batch", F.current_timestamp())
+        .selectExpr(
+            "job_id",
+            "array_min(days.day) AS new_day",
+            "array_min(filter(days, paid -> paid.seen_at <> this_batch).day) AS old_day",
+        )
         .where("new_day IS DISTINCT FROM old_day")
         .selectExpr("job_id", "stack(2, new_day, 1, old_day, -1) AS (day, sign)")
         .where("day IS NOT NULL")
     )
-    return sales(tables, moves).selectExpr(
-        "franchisee_id", "day", "sign AS jobs", "sign * sales_total AS sales_total"
-    )
 
 
 def _window_totals(daily: DataFrame, as_of: date) -> DataFrame:
@@ -93,53 +110,58 @@ def stream_deposit_watch(
 ) -> DataFrame:
     """Match the stream of new orders with that of payments, and flag orders without a deposit.
 
-    Either side may arrive first, by any time. Both go into one journal, with a job's payments
-    counted per day. Each batch judges the orders that it mentions and appends the verdicts to the
-    table `deposit_watch`, which `latest_verdicts` reads. Orders whose time has not run out by
-    `as_of` are stored, but not returned.
+    Either side may arrive first, by any time. The table `deposit_watch`, which is returned, has one
+    row for each order whose time has run out by `as_of`. The others wait in `not_yet_due`, and move
+    over when the stream is resumed on a later day.
     """
     job = StreamJob(spark, source, output, arrivals)
-    entry = "job_id BIGINT, is_order BOOLEAN, day DATE, entries BIGINT, first_at TIMESTAMP_NTZ"
-    verdict = """job_id BIGINT, sold_date DATE, payments BIGINT, deposit_at TIMESTAMP_NTZ,
-        overdue BOOLEAN"""
-    ledger = Journal(job.table("order_ledger", entry), ["job_id"])
-    verdicts = job.table("deposit_watch", verdict)
-    orders = new_orders(job.streaming("job")).selectExpr("job_id", "date_added", "true AS is_order")
-    payments = counting_payments(job.streaming("customer_payment"))
-    events = orders.union(payments.selectExpr("job_id", "date_added", "false")).dropna()
-
-    def store(batch: DataFrame, batch_number: int) -> None:
-        entries = batch.groupBy("job_id", "is_order", F.expr("date(date_added) AS day")).agg(
-            F.expr("count(*) AS entries"), F.expr("min(date_added) AS first_at")
-        )
-        verdicts.append(_judged(ledger.record(entries, batch_number)), batch_number)
-
-    job.run(job.sink("deposit_watch", events, store, "append"))
+    schema = """job_id BIGINT, sold_date DATE, payments BIGINT, deposit_at TIMESTAMP_NTZ,
+        overdue BOOLEAN, month_start DATE"""
+    watch = job.table("deposit_watch", schema, "month_start")
+    waiting = job.table("not_yet_due", schema, "month_start")
     timed_out = F.col("sold_date") < as_of - timedelta(DEPOSIT_DAYS)
-    return latest_verdicts(verdicts.read().where(timed_out))
 
+    def store(verdicts: DataFrame, _: int) -> None:
+        with cached(verdicts):
+            side_by_side(
+                spark,
+                lambda: upsert(watch, verdicts.where(timed_out), "job_id"),
+                lambda: upsert(waiting, verdicts.where(~timed_out), "job_id"),
+            )
+
+    _hand_over(waiting, watch, timed_out)
+    _hand_over(watch, waiting, ~timed_out)
+    orders, payments = job.streaming("job"), job.streaming("customer_payment")
+    verdicts = _verdicts(new_orders(orders), counting_payments(payments))
+    job.run(job.sink("deposit_watch", verdicts, store, "update"), large_state=True)
+    return watch.read().drop("month_start")
 
-def latest_verdicts(verdicts: DataFrame) -> DataFrame:
-    """One row per order. Payments only add up, so the latest verdict is the one with most."""
-    return verdicts.groupBy("job_id", "sold_date").agg(
-        F.expr("max(payments) AS payments"),
-        F.expr("min(deposit_at) AS deposit_at"),
-        F.expr("bool_and(overdue) AS overdue"),
-    )
 
+def _verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order with its timely payments, anew whenever a batch brings either.
 
-def _judged(entries: DataFrame) -> DataFrame:
-    """Each order that is new or has a new timely payment, with all its timely payments."""
-    orders = entries.where("is_order").selectExpr("job_id", "day AS sold_date", "is_new AS unseen")
-    timely = f"FILTER (WHERE datediff(day, sold_date) BETWEEN 0 AND {DEPOSIT_DAYS})"
+    A payment counts in a sliding window: once for each day on which its job may have been sold.
+    Unlike a join, this sums a busy job's payments before they shuffle and keeps none of them.
+    """
+    sold = orders.where("date_added IS NOT NULL").selectExpr(
+        "job_id", "date(date_added) AS sold_date", "CAST(NULL AS TIMESTAMP_NTZ) AS paid_at"
+    )
+    in_time_for = f"sequence(date_sub(date(date_added), {DEPOSIT_DAYS}), date(date_added))"
     return (
-        orders.join(entries.where("NOT is_order"), "job_id", "left")
-        .groupBy(*orders.columns)
+        sold.union(payments.selectExpr("job_id", f"explode({in_time_for})", "date_added"))
+        .groupBy("job_id", "sold_date")
         .agg(
-            F.expr(f"coalesce(sum(entries) {timely}, 0) AS payments"),
-            F.expr(f"min(first_at) {timely} AS deposit_at"),
-            F.expr(f"bool_or(is_new) {timely} AS newly_paid"),
+            F.expr("count(paid_at) AS payments"),
+            F.expr("min(paid_at) AS deposit_at"),
+            F.expr("bool_or(paid_at IS NULL) AS was_sold"),
         )
-        .where("unseen OR newly_paid")
-        .selectExpr("*", "payments = 0 AS overdue")
+        .where("was_sold")
+        .withColumns({"overdue": F.expr("payments = 0"), "month_start": month_of("sold_date")})
     )
+
+
+def _hand_over(source: VersionedTable, target: VersionedTable, moving: Column) -> None:
+    """Move some rows to the other table. After a stop between the two writes, this can be redone."""
+    if source.exists() and (months := periods_in(source.read().where(moving), "month_start")):
+        upsert(target, source.read(months).where(moving), "job_id")
+        source.replace_partitions(source.read(months).where(~moving), months)

@@ -1,18 +1,22 @@
 """What all streaming jobs share: where files arrive, where results go and when to stop."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyboard.session import overriding
 from tallyboard.sources.schemas import SCHEMAS
-from tallyboard.sources.storage import work_folder
+from tallyboard.sources.storage import SharedPath, work_folder
 from tallyboard.sources.tables import Source, Tables
 from tallyboard.sources.versioned import VersionedTable
 
-# A table's history is replayed in this many batches.
+# A table's history is replayed in at least this many batches, if it has the files for them.
 REPLAY_BATCHES = 3
 
 # By default Spark ignores a file that is a week older than the newest one. Late files must count.
@@ -20,14 +24,26 @@ _ANY_AGE = "36500d"
 
 _POLL_SECONDS = 1
 
+# State that outgrows memory lives on the executors' disks, and a batch saves only its changes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A query copies the session's settings as it starts, so jobs that share a session start in turn.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
     """How the streamed tables reach a job.
 
-    New Parquet files of a table appear in `landing/<table>/`. Without `landing`, the job replays
-    the table's history from its source. With an `interval` such as '5 minutes' it keeps running;
-    without one it works through the files that are there and returns.
+    New Parquet files of a table appear in `landing/<table>/`. Without `landing`, each run takes
+    what is new in the table's own source. With an `interval` such as '5 minutes' the job keeps
+    running; without one it works through the files that are there and returns.
     """
 
     landing: str | None = None
@@ -53,8 +69,9 @@ class StreamJob:
         if self._arrivals.landing:
             folder, files = f"{self._arrivals.landing}/{name}", self._arrivals.files_per_batch
         else:
-            folder, count = self._history(name)
-            files = ceil(count / REPLAY_BATCHES)
+            folder = self._own_files(name)
+            count = len(self.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+            files = min(ceil(max(count, 1) / REPLAY_BATCHES), self._arrivals.files_per_batch)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.options(maxFilesPerTrigger=files, maxFileAge=_ANY_AGE).parquet(folder)
 
@@ -75,28 +92,32 @@ class StreamJob:
             .trigger(**trigger)
         )
 
-    def run(self, *sinks: DataStreamWriter) -> None:
+    def run(self, *sinks: DataStreamWriter, large_state: bool = False) -> None:
         """Run the sinks side by side until they are done. If one fails, stop all and raise."""
         queries: list[StreamingQuery] = []
         try:
-            for sink in sinks:
-                queries.append(sink.start())
+            with _STARTING, overriding(self.spark, _LARGE_STATE if large_state else {}):
+                for sink in sinks:
+                    queries.append(sink.start())
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 continue
         finally:
             for query in queries:
                 query.stop()
 
-    def _history(self, name: str) -> tuple[str, int]:
-        """A folder of Parquet files that hold the table's rows, and how many files it has.
+    def _own_files(self, name: str) -> str:
+        """Where Parquet files that only ever grow in number hold the rows of a table's source.
 
-        A table of several files is streamed in place. Any other is cut up once, in its own order.
+        A folder of Parquet files is that already. Any other source can change in place, so each run
+        lands, in a new folder, those of its rows that the earlier runs have not landed.
         """
-        rows = self.tables[name]
-        copy = self.table(f"replay/{name}", SCHEMAS[name])
-        if not copy.exists():
-            files = len(rows.inputFiles())
-            if self.tables.stored_as(name) == "parquet" and files >= REPLAY_BATCHES:
-                return self.tables.path(name, "parquet"), files
-            copy.overwrite(rows, maxRecordsPerFile=ceil(rows.count() / REPLAY_BATCHES))
-        return copy.data_paths()[0], len(copy.read().inputFiles())
+        own = SharedPath(self.spark, self.tables.path(name, "parquet"))
+        if self.tables.stored_as(name) == "parquet" and own.is_folder():
+            return str(own)
+        landed = SharedPath(self.spark, f"{self.output}/landed/{name}")
+        rows = self.tables[name].to(StructType.fromDDL(SCHEMAS[name]))
+        if landed.names():
+            rows = rows.exceptAll(self.spark.read.schema(SCHEMAS[name]).parquet(f"{landed}/*"))
+        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / REPLAY_BATCHES))
+        writer.parquet(f"{landed}/{uuid.uuid4().hex}")
+        return f"{landed}/*"

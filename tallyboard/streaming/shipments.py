@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.dates import month_of
 from tallyboard.functions.numbers import finite_or_zero, sums
 from tallyboard.operators.merging import append_unseen
+from tallyboard.operators.reuse import cached
 from tallyboard.operators.windows import R14_CURRENT
-from tallyboard.plans.scopes import PER_LOCATION
 from tallyboard.plans.shipping.kpis import ANCHOR_SEARCH
 from tallyboard.plans.shipping.lines import cost_per_lb, lines_shipped, pallet_pct
+from tallyboard.plans.standard import job_locations, narrowed_to_jobs_of
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.tables import Source
@@ -26,11 +26,11 @@ def stream_invoice_dedup(
     """Append each distinct invoice line to `invoice_lines` once, and total each billing cycle.
 
     A repeat may come any time later, so lines are checked against the stored table itself, and
-    only against the months of invoices in the batch. No second copy of them is kept as state.
+    only against the invoice dates in the batch. No second copy of them is kept as state.
     """
     job = StreamJob(spark, source, output, arrivals)
-    lines = job.table("invoice_lines", f"{SCHEMAS['shipment']}, month_start DATE", "month_start")
-    arriving = job.stream("shipment").withColumn("month_start", month_of("invoice_date"))
+    lines = job.table("invoice_lines", SCHEMAS["shipment"], "invoice_date")
+    arriving = job.stream("shipment")
     job.run(job.sink("lines", arriving, lambda batch, _: append_unseen(lines, batch), "append"))
     return (
         lines.read()
@@ -74,10 +74,11 @@ def stream_anchored_shipping(
         anchored.overwrite(_anchored_kpis(daily.read(), as_of))
 
     def store(lines: DataFrame, batch_number: int) -> None:
-        located = PER_LOCATION.assign_by_job(lines, job.tables, ["day"], _DAY_SUMS)
-        both = located.unionByName(daily.read(), allowMissingColumns=True)
-        by_day = both.where("franchisee_id IS NOT NULL").groupBy("franchisee_id", "day")
-        daily.overwrite(by_day.agg(*sums(*_DAY_SUMS)), batch_number)
+        with cached(lines.groupBy("job_id", "day").agg(*sums(*_DAY_SUMS))) as by_job:
+            located = by_job.join(job_locations(narrowed_to_jobs_of(by_job, job.tables)), "job_id")
+            both = located.drop("job_id").unionByName(daily.read())
+            by_day = both.where("franchisee_id IS NOT NULL").groupBy("franchisee_id", "day")
+            daily.overwrite(by_day.agg(*sums(*_DAY_SUMS)), batch_number)
         publish()
 
     if daily.exists():

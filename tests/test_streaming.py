@@ -7,11 +7,20 @@ from pathlib import Path
 import pytest
 
 from tallyboard.catalog import JOBS
+from tallyboard.sources.tables import Tables
 from tallyboard.sources.versioned import VersionedTable
-from tallyboard.streaming import journal
 from tallyboard.streaming.runner import Arrivals
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, stated, stop_before_commit, write_rows
+from tests.support import (
+    assert_matches_sql,
+    job,
+    location,
+    payment,
+    rows_of,
+    stated,
+    stop_before_commit,
+    write_rows,
+)
 
 # The tables that each job streams, and the one that it writes last in a batch.
 STREAMS = {
@@ -59,22 +68,31 @@ def test_restarts_and_disorder_lose_and_repeat_nothing(spark, awkward, tmp_path,
     assert spark.streams.active == []
 
 
-@pytest.mark.parametrize(
-    "name, written_first",
-    [
-        ("stream_system_sales", "payment_days"),
-        ("stream_deposit_watch", "order_ledger"),
-        ("stream_top_designers", "weekly_counts"),
-    ],
-)
-def test_a_stop_right_after_a_journal_is_rewritten_loses_nothing(
-    spark, awkward, output, monkeypatch, name, written_first
-):
-    monkeypatch.setattr(journal, "MAX_FOLDERS", 2)
-    with stop_before_commit(written_first, version=4):
-        JOBS[name](spark, awkward, output)
-    assert len(VersionedTable.open(spark, f"{output}/{written_first}").data_paths()) == 1
-    assert_matches_sql(JOBS[name](spark, awkward, output), awkward, name)
+def test_a_repeated_batch_moves_a_backdated_sale_exactly_once(spark, tables, tmp_path, output):
+    source = tables(franchisee=[location(2)], job=[job(1, total=100), job(2, total=7)])
+    arrivals = Arrivals(str(tmp_path / "landing"))
+
+    def deliver(number: int, *payments: dict) -> list[tuple]:
+        path = tmp_path / "landing" / "customer_payment" / f"{number}.parquet"
+        write_rows(path, "customer_payment", list(payments))
+        return rows_of(JOBS["stream_system_sales"](spark, source, output, arrivals))
+
+    assert deliver(0, payment(1, "2026-05-20"), payment(2, "2026-05-20")) == [(2, 107, 0, 107)]
+    with stop_before_commit("sales_by_day", version=2):
+        deliver(1, payment(1, "2026-04-01"), payment(1, "2026-05-01"), payment(2, "2026-05-20"))
+    assert deliver(2, payment(2, "2025-12-31")) == [(2, 0, 100, 100)]
+
+
+def test_the_stored_watch_has_one_true_row_per_timed_out_order(spark, empty, tmp_path, output):
+    landing = tmp_path / "landing"
+    orders = [job(1, sold="2026-04-01"), job(2, sold="2026-05-06"), job(3, sold="2026-05-07")]
+    write_rows(landing / "job" / "0.parquet", "job", orders)
+    for number, paid in enumerate([payment(2, "2026-05-21"), payment(1, "2026-04-15")]):
+        write_rows(landing / "customer_payment" / f"{number}.parquet", "customer_payment", [paid])
+        returned = JOBS["stream_deposit_watch"](spark, empty, output, Arrivals(str(landing)))
+    stored = VersionedTable.open(spark, f"{output}/deposit_watch").read()
+    assert rows_of(stored, "job_id", "payments", "overdue") == [(1, 1, False), (2, 0, True)]
+    assert rows_of(stored, *returned.columns) == rows_of(returned)
 
 
 @pytest.mark.parametrize(
@@ -85,14 +103,6 @@ def test_a_stream_resumed_on_a_later_day_moves_its_windows(spark, awkward, outpu
     assert_matches_sql(JOBS[name](spark, awkward, output), awkward, name)
 
 
-def test_a_repeated_batch_gets_the_same_journal_entries_back(spark, output):
-    numbers = journal.Journal(VersionedTable(spark, output, "id BIGINT"), ["id"])
-    numbers.record(spark.range(2), 0)
-    for _ in range(2):
-        entries = numbers.record(spark.range(1, 3), 1).where("id > 0")
-        assert rows_of(entries) == [(1, False), (1, True), (2, True)]
-
-
 def test_rejected_sheet_rows_are_quarantined_once(spark, awkward, output):
     JOBS["stream_claim_rate"](spark, awkward, output)
     forget_last_batch(output)
@@ -118,4 +128,27 @@ def test_a_table_of_several_files_is_streamed_in_place(spark, awkward, tmp_path,
         write_rows(path, "lead_time_feed", rows[number::FILES])
     result = JOBS["stream_lead_time_median"](spark, tmp_path, output)
     assert_matches_sql(result, awkward, "stream_lead_time_median")
-    assert not Path(output, "replay").exists()
+    assert not Path(output, "landed").exists()
+
+
+INSTALL = {"install_date": date(2026, 5, 1), "days_deposit_to_install": "40"}
+
+
+@pytest.mark.parametrize("at_first", [1, 2, 3])
+def test_a_resumed_stream_counts_new_files_however_few_it_began_with(spark, tmp_path, output, at_first):
+    for files in (range(at_first), range(at_first, 5)):
+        for number in files:
+            path = tmp_path / "lead_time_feed.parquet" / f"{number}.parquet"
+            write_rows(path, "lead_time_feed", [INSTALL])
+        result = JOBS["stream_lead_time_median"](spark, tmp_path, output)
+        assert rows_of(result, "installs") == [(files.stop,)]
+
+
+def test_a_resumed_stream_counts_what_was_added_to_a_file_or_a_frame(spark, tmp_path, output):
+    for copies, as_frame in [(2, False), (5, False), (5, True), (6, True)]:
+        write_rows(tmp_path / "lead_time_feed.parquet", "lead_time_feed", [INSTALL] * copies)
+        source = Tables(spark, tmp_path)
+        if as_frame:
+            source = Tables(spark, frames={"lead_time_feed": source["lead_time_feed"]})
+        result = JOBS["stream_lead_time_median"](spark, source, output)
+        assert rows_of(result, "installs") == [(copies,)]
