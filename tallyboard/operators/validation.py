@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EXAMPLES_SHOWN = 5
-_LINES_LOGGED = 1000
+_LINES_PREVIEWED = 20
 
 
 class InvalidResult(ValueError):
@@ -37,13 +37,13 @@ def require_exactly(rows: DataFrame, expected: DataFrame) -> None:
     require_none(balance.where("surplus <> 0"), "Missing or surplus rows")
 
 
-def log_rows(log: logging.Logger, rows: DataFrame, message: str) -> None:
-    """Warn once for each row of a report; `message` names its columns as `%(name)s`.
+def log_report(log: logging.Logger, rows: DataFrame, stored_in: str, message: str) -> None:
+    """Warn of a stored report that has rows: how many, where they all are, and how it begins.
 
-    A report too long for a log ends in a count of the remaining rows.
+    `message` names the report's columns as `%(name)s`.
     """
-    shown = rows.take(_LINES_LOGGED + 1)
-    for row in shown[:_LINES_LOGGED]:
+    if preview := rows.take(_LINES_PREVIEWED):
+        count = len(preview) if len(preview) < _LINES_PREVIEWED else rows.count()
+        log.warning("The table %s lists %d to look into, beginning with:", stored_in, count)
+    for row in preview:
         log.warning(message, row.asDict())
-    if len(shown) > _LINES_LOGGED:
-        log.warning("... and %d more", rows.count() - _LINES_LOGGED)

@@ -18,7 +18,6 @@ from tallyboard.functions.text import is_blank, strip
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.medians import histogram_median
 from tallyboard.operators.reuse import checkpointed
-from tallyboard.operators.validation import log_rows
 from tallyboard.operators.windows import (
     R30_CURRENT,
     R30_PRIOR,
@@ -111,12 +110,13 @@ def sold_to_install_summary(spark: SparkSession, source: Source, as_of: date = A
     """
     tables = Tables.of(spark, source).landed("lead_time_feed")
     summary = checkpointed(lead_time_by_window(tables, Calendar.on(as_of)))
-    log_rows(
-        log,
-        summary.where("installs = 0"),
-        "No usable lead times in %(window_name)s (%(start_date)s to %(end_date)s): %(blank_rows)s"
-        " blank, %(non_integer_rows)s non-integer and %(negative_rows)s negative rows",
-    )
+    for window in summary.where("installs = 0").collect():
+        log.warning(
+            "No usable lead times in %(window_name)s (%(start_date)s to %(end_date)s):"
+            " %(blank_rows)s blank, %(non_integer_rows)s non-integer and %(negative_rows)s"
+            " negative rows",
+            window.asDict(),
+        )
     return summary.select("window_name", "installs", "median_days", "under_10_weeks_pct")
 
 

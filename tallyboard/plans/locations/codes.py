@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import strip
 from tallyboard.operators.reuse import checkpointed
-from tallyboard.operators.validation import log_rows
+from tallyboard.operators.validation import log_report
+from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables
+from tallyboard.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -77,15 +79,18 @@ def _fragments(text: Column) -> Column:
     return F.array_distinct(F.concat(*runs))
 
 
-def location_code_lookup(spark: SparkSession, source: Source, brand: str = BRAND) -> DataFrame:
+def location_code_lookup(
+    spark: SparkSession, source: Source, output: str | None = None, brand: str = BRAND
+) -> DataFrame:
     """The short code of every location, reportable or not, and the rule that gave it.
 
-    Names that needed the fallback are logged, so that their cities can be added to the list.
+    All names that needed the fallback go to the table `fallback_names`, so that their cities can be
+    added to the list.
     """
     codes = checkpointed(location_codes(Tables.of(spark, source), brand))
-    log_rows(
-        log,
-        codes.where("match_kind = 'fallback'"),
-        "No listed city in %(display_name)r (location %(franchisee_id)s); using %(code)s",
-    )
+    path = f"{output or work_folder(spark, 'codes')}/fallback_names"
+    report = VersionedTable(spark, path, "franchisee_id BIGINT, display_name STRING, code STRING")
+    report.overwrite(codes.where("match_kind = 'fallback'"))
+    message = "No listed city in %(display_name)r (location %(franchisee_id)s); using %(code)s"
+    log_report(log, report.read(), path, message)
     return codes.drop("display_name")

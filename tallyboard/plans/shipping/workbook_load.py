@@ -6,11 +6,16 @@ table. Its surcharges stand side by side: 'Charge Type 1', 'Charge Amount 1', 'C
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyboard.functions.dates import date_with_year, iso_date
+from tallyboard.functions.display import joined
+from tallyboard.functions.numbers import formatted_number
+from tallyboard.functions.text import is_blank, strip
 from tallyboard.operators.concurrency import side_by_side
-from tallyboard.operators.reuse import staged
-from tallyboard.operators.validation import log_rows
+from tallyboard.operators.reuse import cached
+from tallyboard.operators.validation import log_report
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.versioned import VersionedTable
@@ -20,33 +25,52 @@ log = logging.getLogger(__name__)
 
 REQUIRED_HEADINGS = ("invoice_no", "invoice_date", "total")
 
-
-def _date_text(heading: str) -> str:
-    """A date cell as text. Spreadsheets store true dates as days since 1899-12-30."""
-    cell = f"cells['{heading}']"
-    serial_day = f"string(date_add(DATE '1899-12-30', int(double({cell}))))"
-    return f"if({cell} RLIKE '^[0-9]{{5}}([.][0-9]+)?$', {serial_day}, {cell})"
+# A row without these is no invoice line, but a footer or a note.
+REQUIRED_VALUES = ("invoice_no", "invoice_date")
 
 
 def shipment_records(rows: DataFrame) -> DataFrame:
-    """Workbook rows, each a map of text `cells`, as typed shipments with nested surcharges."""
-    numbers = """array_sort(array_distinct(array_compact(transform(map_keys(cells),
+    """Workbook rows, each a map of text `cells`, as typed shipments with nested surcharges.
+
+    A row that lacks a required value, or has a cell that doesn't fit its column, is `rejected_for`
+    that reason. Only such rows keep their `cells`.
+    """
+    cells = F.col("cells")
+    readers = {
+        "invoice_no": _whole_number,
+        "invoice_date": lambda cell: iso_date(F.substring(strip(_date_text(cell)), 1, 10)),
+        "job_id": _whole_number,
+        "weight": _amount,
+        "base_freight": _amount,
+        "total": _amount,
+        "is_pallet": lambda cell: F.coalesce(cell.try_cast("boolean"), _amount(cell) != 0),
+    }
+    numbers = F.expr("""array_sort(array_distinct(array_compact(transform(map_keys(cells),
         key -> if(substring_index(key, '_', 2) IN ('charge_type', 'charge_amount'),
-            try_cast(substring_index(key, '_', -1) AS INT), NULL)))))"""
-    return rows.selectExpr(
-        "* EXCEPT (cells)",
-        "cells['tracking_no'] AS tracking_no",
-        "try_cast(try_cast(cells['invoice_no'] AS DECIMAL(20, 0)) AS BIGINT) AS invoice_no",
-        f"try_cast({_date_text('invoice_date')} AS DATE) AS invoice_date",
-        "try_cast(try_cast(cells['job_id'] AS DECIMAL(20, 0)) AS BIGINT) AS job_id",
-        f"{_date_text('ship_date')} AS ship_date",
-        "try_cast(cells['weight'] AS DOUBLE) AS weight",
-        "try_cast(cells['base_freight'] AS DOUBLE) AS base_freight",
-        "try_cast(cells['total'] AS DOUBLE) AS total",
-        "try_cast(cells['is_pallet'] AS BOOLEAN) AS is_pallet",
-        f"""transform({numbers}, n -> struct(cells['charge_type_' || n] AS charge_type,
-            try_cast(cells['charge_amount_' || n] AS DOUBLE) AS amount)) AS surcharges""",
+            try_cast(substring_index(key, '_', -1) AS INT), NULL)))))""")
+
+    def surcharge(number: Column) -> Column:
+        kind, amount = (cells[joined(f"charge_{part}_", number)] for part in ("type", "amount"))
+        return F.struct(kind.alias("charge_type"), _amount(amount).alias("amount"))
+
+    def is_lost_amount(heading: Column, cell: Column) -> Column:
+        return heading.startswith("charge_amount_") & F.isnull(_amount(cell)) & ~is_blank(cell)
+
+    typed = rows.withColumns(
+        {
+            **{name: read(cells[name]) for name, read in readers.items()},
+            "tracking_no": cells["tracking_no"],
+            "ship_date": _date_text(cells["ship_date"]),
+            "surcharges": F.transform(numbers, surcharge),
+        }
+    )
+    reason = F.coalesce(
+        *[F.when(F.isnull(name) & ~is_blank(cells[name]), f"bad {name}") for name in readers],
+        *[F.when(F.isnull(name), f"no {name}") for name in REQUIRED_VALUES],
+        F.when(F.size(F.map_filter(cells, is_lost_amount)) > 0, "bad charge_amount"),
     )
+    judged = typed.withColumn("rejected_for", reason)
+    return judged.withColumn("cells", F.when(F.isnotnull("rejected_for"), cells))
 
 
 def load_invoice_workbooks(
@@ -54,21 +78,50 @@ def load_invoice_workbooks(
 ) -> DataFrame:
     """Load a folder of invoice workbooks into the table `shipment` in `output`, and return that.
 
-    A file that can't be read adds no line at all. It is logged and listed, with the reason, in the
-    table `unreadable_workbooks`; the file itself stays where it is. If `output` is the folder of
-    input tables, the other jobs read their shipments from this load.
+    A file that can't be read adds no line at all, and is listed in `unreadable_workbooks`. A row
+    that can't be used goes to `rejected_lines`. Both come with the reason, and the files stay where
+    they are. If `output` is the folder of input tables, the other jobs read these shipments.
     """
     output = output or work_folder(spark, "invoices")
-    rows = staged(shipment_records(read_workbooks(spark, source, REQUIRED_HEADINGS)))
-    unreadable = rows.where("problem IS NOT NULL").select("file", "problem")
     shipments = VersionedTable(spark, f"{output}/shipment", SCHEMAS["shipment"])
-    set_aside = VersionedTable(
-        spark, f"{output}/unreadable_workbooks", "file STRING, problem STRING"
-    )
-    side_by_side(
-        spark,
-        lambda: shipments.overwrite(rows.where("problem IS NULL")),
-        lambda: set_aside.overwrite(unreadable),
-        lambda: log_rows(log, unreadable, "Set aside %(file)s: %(problem)s"),
-    )
+
+    def set_aside(rows: DataFrame, name: str, columns: str, message: str) -> None:
+        table = VersionedTable(spark, f"{output}/{name}", f"file STRING, {columns}")
+        table.overwrite(rows)
+        log_report(log, table.read(), table.path, message)
+
+    with cached(shipment_records(read_workbooks(spark, source, REQUIRED_HEADINGS))) as rows:
+        lines = rows.where("problem IS NULL")
+        side_by_side(
+            spark,
+            lambda: shipments.overwrite(lines.where("rejected_for IS NULL")),
+            lambda: set_aside(
+                lines.where("rejected_for IS NOT NULL"),
+                "rejected_lines",
+                "cells MAP<STRING, STRING>, rejected_for STRING",
+                "Set aside a row of %(file)s: %(rejected_for)s",
+            ),
+            lambda: set_aside(
+                rows.where("problem IS NOT NULL"),
+                "unreadable_workbooks",
+                "problem STRING",
+                "Set aside %(file)s: %(problem)s",
+            ),
+        )
     return shipments.read()
+
+
+def _amount(cell: Column) -> Column:
+    """A number as a sheet stores it, or as people type it, like '$1,234.50'."""
+    return F.coalesce(cell.try_cast("double"), formatted_number(cell))
+
+
+def _whole_number(cell: Column) -> Column:
+    return F.coalesce(cell.try_cast("bigint"), cell.try_cast("decimal(20, 0)").try_cast("bigint"))
+
+
+def _date_text(cell: Column) -> Column:
+    """A date cell as YYYY-MM-DD if it is M/D/YYYY or a sheet's count of days since 1899-12-30."""
+    counted = F.date_add(F.expr("DATE '1899-12-30'"), cell.try_cast("double").cast("int"))
+    day = F.when(cell.rlike("^[0-9]{5}([.][0-9]+)?$"), counted).otherwise(date_with_year(strip(cell)))
+    return F.coalesce(day.cast("string"), cell)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.sources.storage import SharedPath
+
 # Tasks carry this module's code with them, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +34,8 @@ SheetRow = dict[int, str]
 def read_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
     """`file` and `cells`, keyed by heading in snake case, for each row of each first sheet.
 
-    A file that is damaged or lacks a `required` heading gives one row with its `problem` instead.
+    Every file of the folder is accounted for. One that is damaged, empty, hidden or without a
+    `required` heading gives one row with its `problem` instead.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,6 +44,7 @@ def read_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = (
                 try:
                     records = sheet_records(content.as_py(), required)
                     rows = [{"file": path, "cells": cells} for cells in records]
+                    rows = rows or [{"file": path, "problem": "no rows below the headings"}]
                 except MemoryError:
                     raise
                 except Exception as error:
@@ -48,9 +52,12 @@ def read_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = (
                 yield pa.RecordBatch.from_pylist(rows, _ROWS)
 
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return found.select("path", "content").mapInArrow(
+    rows = found.select("path", "content").mapInArrow(
         unpack, "file STRING, cells MAP<STRING, STRING>, problem STRING"
     )
+    files = SharedPath(spark, folder).files()
+    skipped = [(file.path, None, file.why_skipped) for file in files if file.why_skipped]
+    return rows.union(spark.createDataFrame(skipped, rows.schema)) if skipped else rows
 
 
 def sheet_records(content: bytes, required: Sequence[str]) -> list[dict[str, str]]:

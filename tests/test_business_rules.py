@@ -25,6 +25,7 @@ from tallyboard.plans.scorecard.period import kpis_for_period
 from tallyboard.plans.shipping.kpis import shipping_summary
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Tables
+from tallyboard.sources.versioned import VersionedTable
 from tests.support import appointment, job, location, payment, person, rows_of, shipment
 
 
@@ -158,7 +159,14 @@ def test_location_codes_take_the_first_rule_that_applies(spark, tables, caplog):
         location_code=[{"ord": n, "city": c, "code": code} for n, (c, code) in enumerate(cities)],
     )
     assert [row[1:] for row in rows_of(location_code_lookup(spark, source))] == [*expected.values()]
-    assert len(caplog.messages) == 3 and "'4471'" in caplog.text
+    assert caplog.text.count("No listed city") == 3 and "'4471'" in caplog.text
+
+
+def test_every_name_that_needed_the_fallback_is_stored(spark, tables, output):
+    names = [(number, f"Town {number}") for number in range(1200)]
+    location_code_lookup(spark, tables(franchisee=[location(*pair) for pair in names]), output)
+    report = VersionedTable.open(spark, f"{output}/fallback_names").read()
+    assert rows_of(report, "franchisee_id", "display_name") == names
 
 
 def test_a_window_without_usable_lead_times_says_why(spark, tables, caplog):
@@ -261,7 +269,7 @@ def test_the_lead_time_export_can_stand_in_for_the_feed(spark, tables, tmp_path)
         customer_payment=[payment(number, "2026-03-02") for number in (1, 2, 3)],
         lead_time_feed=[{"job_id": n, "install_date": date.fromisoformat(d)} for n, d in installs],
     )
-    export = lead_time_export(spark, source, str(tmp_path / "lead_time_feed.csv"))
+    export = lead_time_export(spark, source, str(tmp_path))
     assert rows_of(export, "job_id", "days_deposit_to_install") == [(1, 69), (2, 70), (3, -29)]
     assert ("r30_current", 2, 69.5, 50.0) in rows_of(sold_to_install_summary(spark, tmp_path))
 

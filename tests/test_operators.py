@@ -15,7 +15,7 @@ from tallyboard.operators.graphs import connected_components, trace_to_roots
 from tallyboard.operators.joins import fits_broadcast, hot_keys, lookup, prefiltered
 from tallyboard.operators.medians import exact_median
 from tallyboard.operators.ranking import top_list
-from tallyboard.operators.validation import InvalidResult, log_rows, require_exactly
+from tallyboard.operators.validation import InvalidResult, log_report, require_exactly
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, window_sums
 from tallyboard.reporting import Period
 from tests.support import rows_of
@@ -49,10 +49,12 @@ def test_lookup_never_gathers_a_hot_key_in_one_task(spark, no_broadcasts, skewed
     assert max(count for _, count in per_task.count().collect()) <= 20_000 / 2
 
 
-def test_only_a_small_batch_thins_out_a_large_table(spark):
-    large, small = spark.range(5_000_000), spark.range(10, 13)
-    assert rows_of(prefiltered(large, small, ["id"])) == rows_of(small)
-    assert prefiltered(large, large, ["id"]) is large
+def test_only_a_small_batch_is_broadcast_to_thin_out_a_large_table(spark):
+    large, small, wide = spark.range(5_000_000), spark.range(10, 99, 7), spark.range(9, 4_000_000, 2)
+    assert rows_of(prefiltered(large, small, "id")) == rows_of(small)
+    assert prefiltered(large, small.limit(0), "id").isEmpty()
+    assert prefiltered(large, wide, "id").count() == 4_000_000 - 9
+    assert prefiltered(small, large, "id") is small
 
 
 @pytest.mark.parametrize("max_distinct", [3, 1_000_000])
@@ -166,6 +168,7 @@ def test_a_shared_step_runs_once(spark):
     assert side_by_side(spark, step, step, step) == [1, 1, 1]
 
 
-def test_a_long_report_ends_in_a_count_of_the_rest(spark, caplog):
-    log_rows(logging.getLogger("tallyboard"), spark.range(1200), "row %(id)s")
-    assert len(caplog.messages) == 1001 and caplog.messages[-1] == "... and 200 more"
+def test_the_log_counts_a_long_report_and_says_where_it_is(spark, caplog):
+    log_report(logging.getLogger("tallyboard"), spark.range(1200), "out/report", "row %(id)s")
+    assert caplog.messages[0].startswith("The table out/report lists 1200 ")
+    assert caplog.messages[1] == "row 0"

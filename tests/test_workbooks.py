@@ -61,7 +61,7 @@ def test_lines_are_typed_and_their_surcharges_nested(spark, tmp_path, output):
 
 
 def test_escaped_characters_are_restored(spark, tmp_path, output):
-    write_workbook(tmp_path / "in" / "a.xlsx", row(F="A_x000D_B_x005F_x000D_"))
+    write_workbook(tmp_path / "in" / "a.xlsx", row(B=7, C=46162, F="A_x000D_B_x005F_x000D_"))
     loaded = load_invoice_workbooks(spark, str(tmp_path / "in"), output)
     assert rows_of(loaded, "tracking_no") == [("A\rB_x000D_",)]
 
@@ -79,13 +79,38 @@ def test_unreadable_files_are_set_aside_whole(spark, tmp_path, output, caplog):
     write_workbook(folder / "torn.xlsx", line + "<row><c>")
     write_workbook(folder / "budget.xlsx", line, ["Item", "Total"])
     (folder / "login.xlsx").write_text("<html>Please sign in</html>")
+    (folder / "empty.xlsx").touch()
+    write_workbook(folder / "_may.xlsx", line)
+    write_workbook(folder / "blank.xlsx", "")
     (folder / "old.xls").write_bytes(bytes.fromhex("d0cf11e0"))
     assert load_invoice_workbooks(spark, str(folder), output).count() == 1
     set_aside = VersionedTable.open(spark, f"{output}/unreadable_workbooks").read().collect()
     problems = {Path(file).name: problem for file, problem in set_aside}
-    assert set(problems) == {"torn.xlsx", "budget.xlsx", "login.xlsx", "old.xls"}
+    assert set(problems) == {file.name for file in folder.iterdir()} - {"good.xlsx"}
     assert "invoice_no" in problems["budget.xlsx"] and "torn.xlsx" in caplog.text
-    assert len(list(folder.iterdir())) == 5
+    assert len(list(folder.iterdir())) == 8
+
+
+def test_typed_cells_are_read_and_other_rows_are_quarantined(spark, tmp_path, output):
+    lines = [
+        row(A="$1,234.50", B=7, C="5/20/2026", D="5/7/2026", H="$1,000"),
+        row(A=1234.5, F="TOTAL"),
+        row(A="ask Pat", B=7, C=46162),
+        row(A=1, B=7, C="May"),
+        row(A=1, B=7, C=46162, H="waived"),
+    ]
+    write_workbook(tmp_path / "in" / "a.xlsx", "".join(lines))
+    loaded = load_invoice_workbooks(spark, str(tmp_path / "in"), output)
+    assert rows_of(loaded, "total", "invoice_date", "ship_date", "surcharges") == [
+        (1234.5, date(2026, 5, 20), "2026-05-07", [(None, 1000)])
+    ]
+    rejected = VersionedTable.open(spark, f"{output}/rejected_lines").read()
+    assert rows_of(rejected, "rejected_for", "cells.total") == [
+        ("bad charge_amount", "1"),
+        ("bad invoice_date", "1"),
+        ("bad total", "ask Pat"),
+        ("no invoice_no", "1234.5"),
+    ]
 
 
 def test_legacy_workbooks_go_through_xlrd(monkeypatch):
