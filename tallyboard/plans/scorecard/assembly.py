@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.scoring import change_pct, change_state, change_strength
 from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.windows import YTD, Calendar
-from tallyboard.plans.bonus.targets import (
-    NETWORK_TARGETS,
-    Targets,
-    graded,
-    location_targets,
-    with_targets,
-)
+from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets, graded, with_targets
 from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
 from tallyboard.plans.scorecard.kpis import KPIS, PENDING, SECTIONS, Kpi, Section
 from tallyboard.plans.standard import reportable_locations
@@ -49,14 +43,7 @@ def network_scorecard(
     """A scored row per as-of day and KPI. The KPIs of a section that wasn't measured are blank."""
     unmeasured = [kpi for s in SECTIONS if s.name not in measured for kpi in s.kpis]
     blank = with_each_kpi(calendar.frame(spark).select("as_of"), [*unmeasured, PENDING])
-    blank = blank.selectExpr(
-        "*",
-        *[f"double(NULL) AS {value}" for value in _VALUES],
-        "boolean(NULL) AS insufficient",
-        "date(NULL) AS first_ship",
-        "date(NULL) AS last_ship",
-    )
-    readings = _stacked([blank, *_readings(measured, NETWORK)])
+    readings = _stacked([_blank(blank), *_readings(measured, NETWORK)])
     return _with_tiers(with_targets(_compared(readings, calendar), "kpi", targets))
 
 
@@ -67,13 +54,21 @@ def location_scorecards(
 
     The rows have their change indicators, but no bonus tiers: see `with_own_tiers`.
     """
-    owners = reportable_locations(tables)
+    measured = measure_all(tables, calendar, scope)
+    return scorecards_of(reportable_locations(tables), measured, calendar, scope)
+
+
+def scorecards_of(
+    owners: DataFrame, measured: Measured, calendar: Calendar, scope: Scope
+) -> DataFrame:
+    """`location_scorecards` for the given locations. A section that wasn't measured is blank."""
     if scope.network:
-        owners = owners.union(tables.spark.sql(f"SELECT bigint(NULL), '{NETWORK_NAME}'"))
+        owners = owners.union(owners.sparkSession.sql(f"SELECT bigint(NULL), '{NETWORK_NAME}'"))
     cards = with_each_kpi(owners.withColumn("as_of", F.explode(calendar.day_array())))
-    readings = _stacked(_readings(measure_all(tables, calendar, scope), scope))
+    readings = _stacked([_blank(cards.limit(0)), *_readings(measured, scope)])
     same = " AND ".join(f"card.{key} <=> reading.{key}" for key in (*scope.keys, "as_of", "kpi"))
-    empty = f"if(card.kpi IN ({_quoted([kpi for kpi in KPIS if kpi.summed])}), 0, NULL)"
+    summed = [kpi for s in SECTIONS if s.name in measured for kpi in s.kpis if kpi.summed]
+    empty = f"if(card.kpi IN ({_quoted(summed) or 'NULL'}), 0, NULL)"
     rows = (
         cards.alias("card")
         .join(readings.alias("reading"), F.expr(same), "left")
@@ -88,11 +83,9 @@ def location_scorecards(
     return _compared(rows, calendar)
 
 
-def with_own_tiers(
-    scorecards: DataFrame, tables: Tables, targets: Targets = NETWORK_TARGETS
-) -> DataFrame:
-    """Grade `location_scorecards`: a location by its own cut-offs, the network by `targets`."""
-    cut_offs = location_targets(tables).withColumnRenamed("metric", "kpi")
+def with_own_tiers(scorecards: DataFrame, cut_offs: DataFrame, targets: Targets) -> DataFrame:
+    """Grade `location_scorecards`: a location by its own `cut_offs`, the network by `targets`."""
+    cut_offs = cut_offs.withColumnRenamed("metric", "kpi")
     locations = (
         scorecards.where("franchisee_id IS NOT NULL")
         .drop("period_end")
@@ -102,6 +95,17 @@ def with_own_tiers(
     return _with_tiers(locations.unionByName(network))
 
 
+def _blank(rows: DataFrame) -> DataFrame:
+    """Add the columns of a reading, all null."""
+    return rows.selectExpr(
+        "*",
+        *[f"double(NULL) AS {value}" for value in _VALUES],
+        "boolean(NULL) AS insufficient",
+        "date(NULL) AS first_ship",
+        "date(NULL) AS last_ship",
+    )
+
+
 def _readings(measured: Measured, scope: Scope) -> list[DataFrame]:
     """Each measured section turned from a row per window into a row per KPI."""
     return [

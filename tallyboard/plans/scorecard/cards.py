@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.display import change_text, or_dash, ship_span, tier_text
 from tallyboard.operators.windows import Calendar
+from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.scorecard.assembly import measure_all, network_scorecard
 from tallyboard.plans.scorecard.kpis import KPIS, PENDING, SECTIONS
-from tallyboard.reporting import AS_OF
+from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
 
 CARD_TEXTS = ("value_text", "change_text", "tier_text", "ship_span")
@@ -30,8 +31,15 @@ def with_card_text(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_card_text(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def dashboard_card_text(
+    spark: SparkSession,
+    source: Source,
+    as_of: date = AS_OF,
+    period: Period | None = None,
+    targets: Targets = NETWORK_TARGETS,
+) -> DataFrame:
     """The value, change indicator, bonus label and ship span of each of the network's cards."""
-    calendar = Calendar.on(as_of)
-    scorecard = network_scorecard(spark, measure_all(Tables.of(spark, source), calendar), calendar)
+    calendar = Calendar.on(as_of, period)
+    measured = measure_all(Tables.of(spark, source), calendar)
+    scorecard = network_scorecard(spark, measured, calendar, targets)
     return with_card_text(scorecard).select("kpi", *CARD_TEXTS)

@@ -1,55 +1,71 @@
-"""The dashboard as static pages: one for the network and one for each location.
+"""The dashboard as static pages at fixed addresses, for wall screens that reload them.
 
-Pages are filled, checked and written by Spark. They hang on wall screens, where a broken page is
-worse than yesterday's, so one that fails a check is refused and its last good file stays current.
+Pages are filled, checked and written by Spark. A source that can't be read shows as dashes while
+the other cards are published. A broken page is worse than yesterday's, so one that fails a check is
+refused and the last good one stays.
 """
 
 import logging
-import uuid
-from datetime import date
-from importlib.resources import files
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.functions import ColumnOrName, as_column
-from tallyboard.functions.display import count_text, escape_html, joined
-from tallyboard.functions.scoring import translated
-from tallyboard.functions.text import or_empty
 from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.reuse import checkpointed, staged
-from tallyboard.operators.validation import log_rows
+from tallyboard.operators.validation import log_report, require_none
 from tallyboard.operators.windows import Calendar
-from tallyboard.plans.appointments.designers import busiest_designers
-from tallyboard.plans.appointments.outlook import location_lists, narrowed_to_outlook
-from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
+from tallyboard.plans.appointments.outlook import REFRESH_TIME
+from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets, location_targets
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
-from tallyboard.plans.scorecard.assembly import location_scorecards, with_own_tiers
-from tallyboard.plans.scorecard.cards import with_card_text
-from tallyboard.plans.scorecard.kpis import KPIS, PENDING
-from tallyboard.reporting import AS_OF
-from tallyboard.sources.storage import SharedPath, work_folder
+from tallyboard.plans.scorecard.assembly import (
+    NETWORK_NAME,
+    network_scorecard,
+    scorecards_of,
+    with_own_tiers,
+)
+from tallyboard.plans.scorecard.gathering import Plans, compute_readable, daily_plans
+from tallyboard.plans.scorecard.markup import cards_shown, default_template, fill_pages, page_slots
+from tallyboard.plans.standard import reportable_locations
+from tallyboard.reporting import AS_OF, Period
+from tallyboard.sources.storage import ListedFile, SharedPath, work_folder
 from tallyboard.sources.tables import Source, Tables
 from tallyboard.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_SLOT = r"\{\{\w+\}\}"
-# A line that an unresolved version-control merge leaves in a file.
-_CONFLICT_MARKER = r"(?md)^(<{7}|={7}|>{7})( |\r?$)"
-_PAGE_END = r"</html>\s*\z"
+_FILES_MOVED_AT_ONCE = 16
 
-_PAGE = "coalesce('location-' || franchisee_id, 'network') AS page"
-_EMPTY_LIST = "<li>No appointments scheduled</li>"
 
-# Any number of designers can tie. A page names this many and counts the rest; the stored list of
-# top designers has them all.
-_LIST_LINES = 30
+def wall_screen_refresh(
+    spark: SparkSession,
+    source: Source,
+    address: str | None = None,
+    as_of: date = AS_OF,
+    refresh_time: time = REFRESH_TIME,
+    period: Period | None = None,
+    template: str | None = None,
+    targets: Targets = NETWORK_TARGETS,
+) -> DataFrame:
+    """Publish the network's page as the file `address`, and return the cards that it then shows.
 
+    The file is replaced in one step. A page with an unfilled slot raises `InvalidResult` instead.
+    """
+    tables, calendar = Tables.of(spark, source, strict=True), Calendar.on(as_of, period)
+    parts = _readable_parts(spark, daily_plans(tables, calendar))
+    scorecard = network_scorecard(spark, parts, calendar, targets).selectExpr(
+        "*", "bigint(NULL) AS franchisee_id", f"'{NETWORK_NAME}' AS display_name"
+    )
+    page = checkpointed(_filled(scorecard, parts, template, as_of, refresh_time))
+    require_none(page.where("problem IS NOT NULL").select("problem"), "The page is broken")
 
-def page_index(spark: SparkSession, output: str) -> VersionedTable:
-    """Where each page's current file is, and a digest of what it says."""
-    return VersionedTable(spark, f"{output}/page_index", "page STRING, path STRING, digest STRING")
+    address = address or f"{work_folder(spark, 'wall')}/index.html"
+    folder, _, name = address.rpartition("/")
+    _put_in_place(page, folder or ".", lambda _: name)
+    shown = cards_shown(spark.read.text(address, wholetext=True).toDF("html"))
+    return checkpointed(shown.selectExpr(f"DATE '{as_of}' AS as_of", "*"))
 
 
 def dashboard_pages(
@@ -57,123 +73,86 @@ def dashboard_pages(
     source: Source,
     output: str | None = None,
     as_of: date = AS_OF,
+    refresh_time: time = REFRESH_TIME,
+    period: Period | None = None,
     template: str | None = None,
     targets: Targets = NETWORK_TARGETS,
 ) -> DataFrame:
-    """Fill every page, write those that are sound and have changed, and report on them all.
+    """Fill the page of the network and of each location, publish them, and report on them all.
 
-    `template` is HTML with a `{{slot}}` for each KPI and for `title`, `as_of`, `top_locations`
-    and `top_designers`. Each page's `status` is 'written', 'unchanged' or 'refused'. A location's
-    cards have bonus labels where `kpi_target` holds cut-offs for it.
+    `template` is HTML with a `{{slot}}` for each KPI and for `title`, `as_of`, `refreshed`,
+    `top_locations` and `top_designers`. Each page's `status` is 'written', 'unchanged' or
+    'refused'. A location's cards have bonus labels where `kpi_target` holds cut-offs for it.
     """
-    template = template or files(__package__).joinpath("page.html").read_text(encoding="utf-8")
-    tables = Tables.of(spark, source).empty_if_missing("kpi_target")
-    pages = fill_pages(_page_slots(tables, as_of, targets), template)
-    return publish_pages(pages, output or work_folder(spark, "pages"), as_of)
-
-
-def fill_pages(pages: DataFrame, template: str) -> DataFrame:
-    """Replace each page's `slots`, a map from name to markup, with its `html` and any `problem`."""
-    html = F.aggregate(
-        F.map_entries(F.map_filter("slots", lambda _, markup: markup.isNotNull())),
-        F.lit(template),
-        lambda page, slot: F.replace(page, joined("{{", slot["key"], "}}"), slot["value"]),
-    )
-    page = F.col("html")
-    problem = (
-        F.when(page.rlike(_SLOT), joined("unfilled slot ", F.regexp_extract(page, _SLOT, 0)))
-        .when(page.rlike(_CONFLICT_MARKER), "merge conflict marker")
-        .when(~page.rlike(_PAGE_END), "cut short")
-    )
-    return pages.withColumn("html", html).withColumn("problem", problem).drop("slots")
+    tables, calendar = Tables.of(spark, source, strict=True), Calendar.on(as_of, period)
+    tables, scope = tables.empty_if_missing("kpi_target"), NETWORK_AND_LOCATIONS
+    dimensions = {"franchisee": reportable_locations, "kpi_target": location_targets}
+    plans = {name: partial(read, tables) for name, read in dimensions.items()}
+    parts = _readable_parts(spark, daily_plans(tables, calendar, scope) | plans)
+    for name in dimensions.keys() - parts.keys():
+        parts[name] = dimensions[name](Tables(spark).empty_if_missing(name))
+
+    scorecards = scorecards_of(parts["franchisee"], parts, calendar, scope)
+    graded = with_own_tiers(checkpointed(scorecards), parts["kpi_target"], targets)
+    pages = _filled(graded, parts, template, as_of, refresh_time)
+    return publish_pages(pages, output or work_folder(spark, "pages"))
 
 
-def publish_pages(pages: DataFrame, output: str, as_of: date) -> DataFrame:
-    """Write changed pages to `<release>/page=<name>/index.html`, then point the index at them."""
+def publish_pages(pages: DataFrame, output: str) -> DataFrame:
+    """Put each sound page that has changed at `pages/<page>.html` in `output`.
+
+    The table `page_index` then has the digest of every page on show, and the problem of any that
+    was refused.
+    """
     spark = pages.sparkSession
-    index = page_index(spark, output)
-    release = f"{output}/releases/{as_of}-{uuid.uuid4().hex[:8]}"
+    schema = "page STRING, shown STRING, problem STRING"
+    index = VersionedTable(spark, f"{output}/page_index", schema)
     judged = staged(
-        pages.join(index.read(), "page", "left").selectExpr(
+        pages.join(index.read().drop("problem"), "page", "left").selectExpr(
             "*",
             """CASE WHEN problem IS NOT NULL THEN 'refused'
-                WHEN sha2(html, 256) = digest THEN 'unchanged' ELSE 'written' END AS status""",
+                WHEN digest = shown THEN 'unchanged' ELSE 'written' END AS status""",
         )
     )
-    refused = judged.where("status = 'refused'").select("page", "problem")
-    log_rows(log, refused, "Refused the page %(page)s: %(problem)s")
-    changed = judged.where("status = 'written'")
-    if not changed.isEmpty():
-        spread = changed.select("page", "html").repartition(spark.sparkContext.defaultParallelism)
-        spread.write.partitionBy("page").text(release)
-        SharedPath(spark, release).rename_each("page=*/part-*", "index.html")
-        written = changed.select(
-            "page", joined(f"{release}/page=", F.col("page"), "/index.html"), F.sha2("html", 256)
+    if not judged.where("status <> 'unchanged'").isEmpty():
+        entries = partial(judged.selectExpr, "page", "problem")
+        if index.exists():
+            # Should the run stop midway, the next one must not trust the old digests.
+            index.overwrite(entries("if(status = 'written', NULL, shown) AS shown"))
+        changed, refused = judged.where("status = 'written'"), judged.where("status = 'refused'")
+        side_by_side(
+            spark,
+            partial(_put_in_place, changed, f"{output}/pages", "{}.html".format),
+            partial(log_report, log, refused, index.path, "Refused the page %(page)s: %(problem)s"),
         )
-        kept = judged.where("status <> 'written' AND path IS NOT NULL")
-        index.overwrite(kept.select("page", "path", "digest").union(written))
+        index.overwrite(entries("if(status = 'written', digest, shown) AS shown"))
     return judged.select("page", "franchisee_id", "status", "problem", "html")
 
 
-def _page_slots(tables: Tables, as_of: date, targets: Targets) -> DataFrame:
-    """`page`, `franchisee_id` (null for the network) and `slots`, from one scan of each source."""
-    tables, scope = narrowed_to_outlook(tables, as_of), NETWORK_AND_LOCATIONS
-    scorecards, leaders = side_by_side(
-        tables.spark,
-        lambda: checkpointed(location_scorecards(tables, Calendar.on(as_of), scope)),
-        lambda: checkpointed(busiest_designers(tables, as_of, scope)),
-    )
-    cards = (
-        with_card_text(with_own_tiers(scorecards, tables, targets))
-        .groupBy(F.expr(_PAGE), "franchisee_id", "display_name")
-        .agg(F.map_from_entries(F.collect_list(F.struct("kpi", _card_markup()))).alias("cards"))
-    )
-    designers = leaders.groupBy(F.expr(_PAGE)).agg(
-        _list_markup("designer", "home_code").alias("designers")
-    )
-    booked = scorecards.where("kpi = 'appointments' AND current_value > 0").selectExpr(
-        "as_of", "franchisee_id", "bigint(current_value) AS appointments"
-    )
-    busiest = location_lists(booked, tables).select(_list_markup("display_name"))
-    others = {
-        "title": escape_html("display_name"),
-        "as_of": F.lit(f"{as_of:%A, %B} {as_of.day}, {as_of.year}"),
-        "top_locations": _or_empty_list(busiest.scalar()),
-        "top_designers": _or_empty_list(F.col("designers")),
-    }
-    other_slots = F.map_from_arrays(F.lit(list(others)), F.array(*others.values()))
-    return cards.join(designers, "page", "left").select(
-        "page", "franchisee_id", F.map_concat("cards", other_slots).alias("slots")
-    )
+def _readable_parts(spark: SparkSession, plans: Plans) -> dict[str, DataFrame]:
+    parts, unreadable = compute_readable(spark, plans)
+    for name, reason in unreadable.items():
+        log.warning("Publishing without %s: %s", name, reason)
+    return parts
 
 
-def _card_markup() -> Column:
-    def line(style: Column | str, text: ColumnOrName) -> Column:
-        return joined('<p class="', style, '">', as_column(text), "</p>")
-
-    target = joined("Target ", count_text("target_value"), " days")
-    return F.concat_ws(
-        "",
-        joined('<article id="', F.col("kpi"), '" data-tier="', or_empty("bonus_tier"), '">'),
-        joined("<h3>", translated("kpi", {kpi.name: kpi.title for kpi in KPIS}), "</h3>"),
-        line("figure", "value_text"),
-        line(F.expr("concat_ws(' ', 'change', change_state, strength)"), "change_text"),
-        line("tier", "tier_text"),
-        line("span", "ship_span"),
-        line("span", F.when(F.col("kpi") == PENDING.name, target)),
-        F.lit("</article>"),
-    )
+def _filled(
+    scorecards: DataFrame, lists: dict, template: str | None, as_of: date, refresh_time: time
+) -> DataFrame:
+    slots = page_slots(scorecards, lists, as_of)
+    return fill_pages(slots, template or default_template(), datetime.combine(as_of, refresh_time))
 
 
-def _list_markup(name: str, badge: str | None = None) -> Column:
-    """An aggregate over a top list. Ties beyond the lines that a card has room for are counted."""
-    note = joined("<small>", escape_html(badge), "</small>") if badge else ""
-    item = joined("<li>", escape_html(name), note, "<b>", F.col("appointments"), "</b></li>")
-    shown = F.col("list_position") <= _LIST_LINES
-    items = F.sort_array(F.collect_list(F.when(shown, F.struct("list_position", item.alias("li")))))
-    more = F.count_if(~shown)
-    return F.concat_ws("", items["li"], F.when(more > 0, joined("<li>and ", more, " more</li>")))
+def _put_in_place(pages: DataFrame, folder: str, file_name: Callable[[str], str]) -> None:
+    """Have tasks write each page's `html` as a draft, and move the finished files into `folder`."""
+    spark = pages.sparkSession
+    drafts = f"{work_folder(spark, 'drafts', folder)}/pages"
+    spread = pages.select("page", "html").repartition(spark.sparkContext.defaultParallelism)
+    spread.write.partitionBy("page").text(drafts)
 
+    def move(draft: ListedFile) -> None:
+        page = draft.path.split("/")[-2].removeprefix("page=")
+        SharedPath(spark, draft.path).publish_as(SharedPath(spark, f"{folder}/{file_name(page)}"))
 
-def _or_empty_list(markup: Column) -> Column:
-    return F.coalesce(F.nullif(markup, F.lit("")), F.lit(_EMPTY_LIST))
+    with ThreadPoolExecutor(_FILES_MOVED_AT_ONCE) as pool:
+        list(pool.map(move, SharedPath(spark, drafts).files()))

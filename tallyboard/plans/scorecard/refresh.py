@@ -1,26 +1,21 @@
 """The runs that write scorecards: daily, over a range of past days, and per location."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.operators.concurrency import once, side_by_side
+from tallyboard.operators.concurrency import side_by_side
 from tallyboard.operators.reuse import checkpointed
-from tallyboard.operators.validation import log_rows, require_exactly
+from tallyboard.operators.validation import log_report, require_exactly
 from tallyboard.operators.windows import Calendar
-from tallyboard.plans.appointments.designers import top_designers
-from tallyboard.plans.appointments.outlook import (
-    appointments_by_window,
-    narrowed_to_outlook,
-    top_locations,
-)
 from tallyboard.plans.bonus.targets import NETWORK_TARGETS, Targets
 from tallyboard.plans.locations.codes import location_codes
-from tallyboard.plans.scopes import NETWORK
+from tallyboard.plans.sales.incremental import first_deposit_merge
+from tallyboard.plans.sales.totals import sales_by_window
 from tallyboard.plans.scorecard.assembly import (
     Measured,
     location_scorecards,
@@ -28,10 +23,10 @@ from tallyboard.plans.scorecard.assembly import (
     network_scorecard,
     with_each_kpi,
 )
-from tallyboard.plans.scorecard.kpis import MEASURED_KPIS, PENDING, SECTIONS
+from tallyboard.plans.scorecard.gathering import compute_readable, daily_plans
+from tallyboard.plans.scorecard.kpis import MEASURED_KPIS, PENDING
 from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
-from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
 from tallyboard.sources.tables import Source, Tables, why_unreadable
 from tallyboard.sources.versioned import VersionedTable
@@ -50,8 +45,6 @@ DAILY_TABLES = {
     "notices": "subject STRING, notice STRING",
 }
 
-_DAILY_INPUTS = [name for name in SCHEMAS if name not in ("job_line", "kpi_target")]
-
 
 def daily_table(spark: SparkSession, output: str, name: str) -> VersionedTable:
     """One of the `DAILY_TABLES` in an output folder."""
@@ -65,22 +58,24 @@ def daily_kpi_refresh(
     as_of: date = AS_OF,
     period: Period | None = None,
     targets: Targets = NETWORK_TARGETS,
+    deposits: str | None = None,
 ) -> DataFrame:
     """The daily run: write the day's rows of the `DAILY_TABLES`, and return its scorecard.
 
-    A source that can't be read blanks only what depends on it and leaves a notice; any other
-    failure stops the run. The scorecard is written last, so a day that has one has its lists too.
-    A rerun replaces its own day and no other.
+    A source that can't be read, or lacks a column, blanks only what depends on it and leaves a
+    notice; any other failure stops the run. The scorecard is written last, so a day that has one
+    has its lists too. A rerun replaces its own day and no other.
+
+    With a `deposits` folder, first deposits are kept there and only new payment files are read.
     """
-    tables, calendar = Tables.of(spark, source), Calendar.on(as_of, period)
+    tables, calendar = Tables.of(spark, source, strict=True), Calendar.on(as_of, period)
     output = output or work_folder(spark, "refresh")
-    (parts, unreadable), incomplete = side_by_side(
-        spark,
-        partial(_compute_readable, spark, _daily_plans(tables, calendar)),
-        partial(_incomplete_tables, tables),
-    )
+    plans = daily_plans(tables, calendar) | {"location_codes": partial(location_codes, tables)}
+    if deposits:
+        plans["sales"] = lambda: sales_by_window(_with_stored_deposits(tables, deposits), calendar)
+    parts, unreadable = compute_readable(spark, plans)
     scorecard = _checked_scorecard(spark, parts, calendar, targets)
-    parts["notices"] = _notices(spark, parts, unreadable | incomplete)
+    parts["notices"] = _notices(spark, parts, unreadable)
 
     def write(name: str, rows: DataFrame | None) -> None:
         table = daily_table(spark, output, name)
@@ -89,55 +84,15 @@ def daily_kpi_refresh(
 
     side_by_side(
         spark,
-        partial(log_rows, log, parts["notices"], "%(subject)s: %(notice)s"),
+        partial(log_report, log, parts["notices"], f"{output}/notices", "%(subject)s: %(notice)s"),
         *[partial(write, name, parts.get(name)) for name in DAILY_TABLES if name != "scorecard"],
     )
     write("scorecard", scorecard.coalesce(1))
     return daily_table(spark, output, "scorecard").read([as_of])
 
 
-def _daily_plans(tables: Tables, calendar: Calendar) -> dict[str, Callable[[], DataFrame]]:
-    """The independent parts of one day's run. The three about appointments share one scan."""
-    (as_of,) = calendar.days
-    outlook = once(partial(narrowed_to_outlook, tables, as_of))
-    sections = {s.name: partial(s.measure, tables, calendar, NETWORK) for s in SECTIONS}
-    return sections | {
-        "appointments": lambda: appointments_by_window(outlook(), calendar),
-        "top_locations": lambda: top_locations(tables.spark, outlook(), as_of),
-        "top_designers": lambda: top_designers(tables.spark, outlook(), as_of),
-        "location_codes": partial(location_codes, tables),
-    }
-
-
-def _compute_readable(
-    spark: SparkSession, plans: Mapping[str, Callable[[], DataFrame]]
-) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Compute all the parts at once; return those that worked, and why the others couldn't."""
-    parts, unreadable = {}, {}
-
-    def compute(name: str) -> None:
-        try:
-            parts[name] = checkpointed(plans[name]())
-        except Exception as error:
-            if (reason := why_unreadable(error)) is None:
-                raise
-            unreadable[name] = reason
-
-    side_by_side(spark, *[partial(compute, name) for name in plans])
-    return parts, unreadable
-
-
-def _incomplete_tables(tables: Tables) -> dict[str, str]:
-    """What each readable table lacks. A renamed column would otherwise zero a KPI unnoticed."""
-    incomplete = {}
-    for name in _DAILY_INPUTS:
-        try:
-            if missing := tables.missing_columns(name):
-                incomplete[name] = f"No column for {', '.join(missing)}; reading null instead"
-        except Exception as error:
-            if why_unreadable(error) is None:
-                raise
-    return incomplete
+def _with_stored_deposits(tables: Tables, folder: str) -> Tables:
+    return tables.replacing(first_deposit=first_deposit_merge(tables.spark, tables, folder))
 
 
 def _notices(
@@ -186,19 +141,20 @@ def scorecard_backfill(
     last: date = AS_OF,
     days_per_pass: int = 132,
     targets: Targets = NETWORK_TARGETS,
+    period: Period | None = None,
 ) -> DataFrame:
     """Fill in the scorecard of every working day from `first` through `last`, and return them all.
 
-    By default the range opens with the half-year of `last`. Days that are already stored are left
-    as they are, so a stopped run resumes. One pass over the sources serves `days_per_pass` days, a
-    whole half-year by default, and is committed before the next begins.
+    By default the range opens with the bonus `period`, and that is each day's half-year. Days that
+    are already stored are left as they are, so a stopped run resumes. One pass over the sources
+    serves `days_per_pass` days, and is committed before the next begins.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, strict=True)
     table = daily_table(spark, output or work_folder(spark, "backfill"), "scorecard")
-    wanted = Calendar.working_days(first or Period.half_year(last).start, last)
+    wanted = Calendar.working_days(first or (period or Period.half_year(last)).start, last)
     missing = wanted.without(table.partitions()).days
     for start in range(0, len(missing), days_per_pass):
-        calendar = Calendar(missing[start : start + days_per_pass])
+        calendar = Calendar(missing[start : start + days_per_pass], period)
         scorecards = _checked_scorecard(spark, measure_all(tables, calendar), calendar, targets)
         writers = min(len(calendar.days), spark.sparkContext.defaultParallelism)
         table.replace_partitions(scorecards.repartition(writers, "as_of"), calendar.days)
@@ -212,7 +168,7 @@ def location_scorecard(
 
     A feed row belongs to the location of its job. A rerun replaces the table.
     """
-    tables = Tables.of(spark, source)
+    tables = Tables.of(spark, source, strict=True)
     rows = location_scorecards(tables, Calendar.on(as_of)).where(f"kpi <> '{PENDING.name}'")
     rows = checkpointed(rows)
     locations = reportable_locations(tables).select("franchisee_id")

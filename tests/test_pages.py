@@ -1,22 +1,42 @@
 """The dashboard pages show the scorecards, and a broken one never replaces a good one."""
 
 import re
+from datetime import date, datetime, time
 from pathlib import Path
 
 import pytest
 
-from tallyboard.plans.scorecard.pages import dashboard_pages, fill_pages, page_index, publish_pages
-from tallyboard.reporting import AS_OF
+from tallyboard.operators.validation import InvalidResult
+from tallyboard.plans.scorecard.cards import dashboard_card_text
+from tallyboard.plans.scorecard.markup import fill_pages
+from tallyboard.plans.scorecard.pages import dashboard_pages, publish_pages, wall_screen_refresh
+from tallyboard.plans.scorecard.refresh import scorecard_backfill
+from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.tables import Tables
-from tests.support import appointment, location, person, rows_of, stated
+from tests.awkward import awkward_tables
+from tests.support import (
+    appointment,
+    assert_matches_sql,
+    job,
+    location,
+    payment,
+    person,
+    rows_of,
+    stated,
+    stop_before_commit,
+)
 
 TEMPLATE = "<html>{{figure}}</html>"
+MORNING = datetime(2026, 5, 21, 9, 30)
+
+
+def current_pages(output) -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in Path(output, "pages").glob("*.html")}
 
 
-def current_pages(spark, output) -> dict[str, str]:
-    index = page_index(spark, output).read().collect()
-    return {row.page: Path(row.path).read_text(encoding="utf-8") for row in index}
+def figure(page: str, kpi: str) -> str:
+    return re.search(f'id="{kpi}".*?"figure">(.*?)<', page)[1]
 
 
 def pages(spark, **figures):
@@ -27,7 +47,7 @@ def pages(spark, **figures):
 def test_the_network_and_every_location_get_their_own_figures(spark, awkward, output):
     report = dashboard_pages(spark, awkward, output)
     assert set(rows_of(report, "status")) == {("written",)}
-    written = current_pages(spark, output)
+    written = current_pages(output)
     assert len(written) == 1 + len(stated(awkward, "reportable_locations"))
     for card in stated(awkward, "dashboard_card_text"):
         markup = written["network"].split(f'id="{card.pop("kpi")}"')[1].split("</article>")[0]
@@ -47,7 +67,7 @@ def test_the_network_and_every_location_get_their_own_figures(spark, awkward, ou
             assert card in written[f"location-{row['franchisee_id']}"]
 
 
-def test_names_are_escaped_and_long_ties_are_counted(spark, tables, output):
+def test_names_are_escaped_and_everyone_tied_is_named(spark, tables, output):
     # Made up: a name that tries to be markup, a slot and a merge conflict at once.
     name = "<script>A & B {{title}}\n=======\n"
     source = tables(
@@ -56,10 +76,11 @@ def test_names_are_escaped_and_long_ties_are_counted(spark, tables, output):
         appointment=[appointment(2, by=n) for n in range(33)],
     )
     dashboard_pages(spark, source, output)
-    written = current_pages(spark, output)
+    written = current_pages(output)
     assert "&lt;script&gt;A &amp; B" in written["location-2"]
     assert not any("<script>" in page or "<i>" in page for page in written.values())
-    assert "&lt;i&gt; 29" in written["network"] and "<li>and 3 more</li>" in written["network"]
+    for page in ("network", "location-2"):
+        assert re.findall(r"<li>&lt;i&gt; (\d+)", written[page]) == [f"{n:02}" for n in range(33)]
     assert "No appointments scheduled" in written["location-3"]
 
 
@@ -67,7 +88,7 @@ def test_without_a_target_table_only_the_network_is_graded(spark, awkward, outpu
     inputs = Tables(spark, awkward)
     frames = {name: inputs[name] for name in SCHEMAS if name != "kpi_target"}
     dashboard_pages(spark, Tables(spark, frames=frames), output)
-    written, ungraded = current_pages(spark, output), 'id="system_sales" data-tier=""'
+    written, ungraded = current_pages(output), 'id="system_sales" data-tier=""'
     assert ungraded in written["location-7"] and ungraded not in written["network"]
 
 
@@ -84,22 +105,89 @@ def test_without_a_target_table_only_the_network_is_graded(spark, awkward, outpu
     ],
 )
 def test_broken_pages_are_recognised(spark, template, figure, problem):
-    assert fill_pages(pages(spark, a=figure), template).first().problem == problem
-
-
-def test_only_sound_and_changed_pages_are_written(spark, output, caplog):
-    def publish(**figures):
-        report = publish_pages(fill_pages(pages(spark, **figures), TEMPLATE), output, AS_OF)
-        return dict(rows_of(report, "page", "status"))
-
-    publish(a="1", b="1", c="1", gone="1")
-    assert publish(a="1", b="2", c=None) == {"a": "unchanged", "b": "written", "c": "refused"}
-    assert current_pages(spark, output) == {
-        "a": "<html>1</html>\n",
-        "b": "<html>2</html>\n",
-        "c": "<html>1</html>\n",
-    }
-    assert "Refused the page c" in caplog.text
-    files = set(Path(output).rglob("*"))
-    publish(a="1", b="2", c="1")
-    assert set(Path(output).rglob("*")) == files
+    assert fill_pages(pages(spark, a=figure), template, MORNING).first().problem == problem
+
+
+class TestPublishing:
+    @pytest.fixture
+    def publish(self, spark, output):
+        def run(template=TEMPLATE, at=MORNING, **figures):
+            report = publish_pages(fill_pages(pages(spark, **figures), template, at), output)
+            return dict(rows_of(report, "page", "status"))
+
+        return run
+
+    def test_only_sound_and_changed_pages_are_written(self, publish, output, caplog):
+        publish(a="1", b="1", c="1")
+        assert publish(a="1", b="2", c=None) == {"a": "unchanged", "b": "written", "c": "refused"}
+        assert current_pages(output) == {
+            "a": "<html>1</html>\n",
+            "b": "<html>2</html>\n",
+            "c": "<html>1</html>\n",
+        }
+        assert "Refused the page c" in caplog.text
+        files = set(Path(output).rglob("*"))
+        publish(a="1", b="2", c="1")
+        assert set(Path(output).rglob("*")) == files
+
+    def test_a_later_refresh_time_alone_is_no_change(self, publish):
+        timed = "<html>{{figure}} {{refreshed}}</html>"
+        publish(timed, a="1")
+        assert publish(timed, MORNING.replace(hour=11), a="1") == {"a": "unchanged"}
+
+    def test_a_page_left_by_a_stopped_run_is_put_right(self, publish, output):
+        publish(a="1")
+        with stop_before_commit("page_index", version=3):
+            publish(a="2")
+        publish(a="1")
+        assert current_pages(output) == {"a": "<html>1</html>\n"}
+
+
+def test_damaged_feeds_show_as_dashes_on_every_page(spark, tables, output, caplog):
+    source = tables(**awkward_tables(seed=1))
+    for table in ("shipment", "refacing_feed", "siteuser", "kpi_target"):
+        Path(source, f"{table}.parquet").write_bytes(b"made up: not a Parquet file")
+    assert set(rows_of(dashboard_pages(spark, source, output), "status")) == {("written",)}
+    for page in (current_pages(output)[name] for name in ("network", "location-7")):
+        assert figure(page, "cost_per_lb") == figure(page, "refacing_jobs") == "—"
+        assert figure(page, "system_sales").startswith("$")
+        assert "designers</h3><ol><li>—</li>" in page and "{{" not in page
+    assert "Publishing without shipping" in caplog.text
+
+
+def test_without_any_source_the_network_page_is_all_dashes(spark, tmp_path, output):
+    dashboard_pages(spark, tmp_path, output)
+    (page,) = current_pages(output).values()
+    assert re.findall('"figure">(.*?)<', page) == ["—"] * 11
+
+
+def test_the_wall_screen_keeps_its_address_and_its_last_good_page(spark, awkward, empty, tmp_path):
+    address = tmp_path / "wall" / "index.html"
+    first = wall_screen_refresh(spark, empty, str(address), date(2026, 5, 5), time(12, 5))
+    shown = wall_screen_refresh(spark, awkward, str(address))
+    assert set(rows_of(first, "refreshed_text")) == {("Tue May 5 · 12:05 PM ET",)}
+    assert set(rows_of(shown, "as_of", "refreshed_text")) == {(AS_OF, "Thu May 21 · 9:30 AM ET")}
+    assert_matches_sql(shown.drop("as_of", "refreshed_text"), awkward, "dashboard_card_text")
+    page = address.read_text("utf-8")
+    assert '<meta http-equiv="refresh" content="300">' in page
+    assert all(f"<li>{row['designer']}<" in page for row in stated(awkward, "top_designers"))
+    with pytest.raises(InvalidResult, match="unfilled slot"):
+        wall_screen_refresh(spark, empty, str(address), template=TEMPLATE)
+    assert address.read_text("utf-8") == page
+
+
+def test_cards_pages_and_backfill_grade_on_the_given_period(spark, tables, output):
+    # Over the 21 days of May so far, 5,000,000 is a pace of 7,380,952; over the half-year, 6,418,440.
+    source = tables(
+        franchisee=[location(2)],
+        job=[job(1, total=5_000_000)],
+        customer_payment=[payment(1, "2026-05-02")],
+    )
+    may = Period.month(AS_OF)
+    for shown in (dashboard_card_text, wall_screen_refresh):
+        cards = shown(spark, source, period=may)
+        assert ("system_sales", "On Track") in rows_of(cards, "kpi", "tier_text")
+    stored = scorecard_backfill(spark, source, first=AS_OF, period=may)
+    assert ("system_sales", "ontrack") in rows_of(stored, "kpi", "bonus_tier")
+    dashboard_pages(spark, source, output, period=may)
+    assert 'id="system_sales" data-tier="ontrack"' in current_pages(output)["network"]

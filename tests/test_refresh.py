@@ -8,6 +8,7 @@ import pytest
 
 from tallyboard.operators.validation import InvalidResult
 from tallyboard.plans.bonus.targets import Target
+from tallyboard.plans.sales.incremental import first_deposit_merge
 from tallyboard.plans.scorecard import refresh
 from tallyboard.plans.scorecard.refresh import (
     daily_kpi_refresh,
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same_table,
     failing,
     rows_of,
+    spoil_unnoticed,
     stated,
     stop_before_commit,
 )
@@ -70,12 +72,33 @@ def test_a_damaged_source_blanks_only_its_own_kpis(spark, tables, output, table,
     assert not notices.where(f"notice LIKE '%{table}.parquet%'").isEmpty()
 
 
-def test_a_renamed_column_leaves_a_notice(spark, tables, output):
-    path = Path(tables(), "job.parquet")
-    pq.write_table(pq.read_table(path).rename_columns({"order_total": "total"}), path)
-    daily_kpi_refresh(spark, path.parent, output)
-    notices = rows_of(daily_table(spark, output, "notices").read(), "subject", "notice")
-    assert ("job", "No column for order_total; reading null instead") in notices
+@pytest.mark.parametrize(
+    "table, column, blanked",
+    [
+        ("job", "order_total", {"system_sales"}),
+        ("customer_payment", "include_flag", {"system_sales"}),
+        ("appointment", "customer_id", set()),
+    ],
+)
+def test_a_renamed_column_blanks_the_kpis_that_need_it(spark, tables, output, table, column, blanked):
+    source = tables(**awkward_tables(seed=1))
+    expected = {row["kpi"]: row["current_value"] for row in stated(source, "daily_kpi_refresh")}
+    path = Path(source, f"{table}.parquet")
+    pq.write_table(pq.read_table(path).rename_columns({column: "renamed"}), path)
+    scorecard = daily_kpi_refresh(spark, source, output)
+    values = dict(rows_of(scorecard, "kpi", "current_value"))
+    assert values == pytest.approx(expected | dict.fromkeys(blanked))
+    assert {(kpi, None) for kpi in blanked} <= set(rows_of(scorecard, "kpi", "bonus_tier"))
+    notices = rows_of(daily_table(spark, output, "notices").read(), "notice")
+    assert ((f"Table {table} has no column {column}",) in notices) == bool(blanked)
+
+
+def test_stored_deposits_spare_the_run_the_old_payments(spark, tables, tmp_path, awkward):
+    source, deposits = tables(**awkward_tables(seed=1)), str(tmp_path / "deposits")
+    first_deposit_merge(spark, source, deposits)
+    spoil_unnoticed(Path(source, "customer_payment.parquet"))
+    scorecard = daily_kpi_refresh(spark, source, deposits=deposits)
+    assert_matches_sql(scorecard, awkward, "daily_kpi_refresh")
 
 
 def test_without_any_source_every_card_is_blank(spark, tmp_path, caplog):
