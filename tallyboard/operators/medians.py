@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import lookup
 from tallyboard.operators.reuse import staged
 
 # Each narrowing pass cuts the values still in question into this many slices of equal rank. The
@@ -26,17 +25,23 @@ def histogram_median(value: str, count: str) -> Column:
 
 
 def exact_median(
-    rows: DataFrame, value: str, by: Sequence[str], max_distinct: int = 200_000
+    rows: DataFrame,
+    value: str,
+    by: Sequence[str],
+    max_distinct: int = 200_000,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """The `median` of a double column per group, however many distinct values it has.
 
     Pulling all values outside a bracket in to its ends doesn't move a median that lies inside.
     Quantile sketches narrow the bracket, by a factor of about a hundred per pass, until at most
-    `max_distinct` values remain inside, and only those are counted one by one.
+    `max_distinct` values remain inside, and only those are counted one by one. Each pass reads
+    `rows`, so stage them first. A caller that knows the rows of the `largest_group` saves a pass.
     """
     values = rows.select(F.struct(*by).alias("grp"), F.col(value).alias("value")).dropna()
-    largest = values.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_distinct:
+    if largest_group is None:
+        largest_group = values.groupBy("grp").count().agg(F.max("count")).first()[0] or 0
+    if largest_group > max_distinct:
         values = _pulled_in(values, max_distinct)
     histogram = values.groupBy("grp", "value").count()
     medians = histogram.groupBy("grp").agg(histogram_median("value", "count").alias("median"))
@@ -45,11 +50,10 @@ def exact_median(
 
 def _pulled_in(values: DataFrame, max_distinct: int) -> DataFrame:
     """The values clamped to a narrow bracket around the median of their group."""
-    keyed = values.withColumn("group_key", F.to_json("grp"))
-    bracketed = keyed.selectExpr("*", "double('-inf') AS low", "double('inf') AS high")
+    bracketed = values.selectExpr("*", "double('-inf') AS low", "double('inf') AS high")
     while True:
         brackets = staged(_narrowed(bracketed))
-        bracketed = lookup(keyed, brackets.drop("still_inside"), "group_key")
+        bracketed = values.join(brackets.drop("still_inside"), "grp")
         if brackets.where(F.col("still_inside") > max_distinct).isEmpty():
             return bracketed.selectExpr("grp", "least(greatest(value, low), high) AS value")
 
@@ -58,7 +62,7 @@ def _narrowed(bracketed: DataFrame) -> DataFrame:
     """A tighter `low` and `high` per group, and a bound on the rows strictly between them."""
     inside = "value > low AND value < high"
     shares = ", ".join(f"{step / _SLICES}D" for step in range(_SLICES + 1))
-    sketched = bracketed.groupBy("group_key", "low", "high").agg(
+    sketched = bracketed.groupBy("grp", "low", "high").agg(
         F.expr(f"count_if({inside}) AS inside"),
         F.expr("count(*) / 2 - count_if(value <= low) AS middle"),
         F.expr(
@@ -71,7 +75,7 @@ def _narrowed(bracketed: DataFrame) -> DataFrame:
         return f"get(cuts, try_cast({position} AS INT))"
 
     return sketched.selectExpr(
-        "group_key",
+        "grp",
         f"coalesce({cut('middle - 1', 'floor', -1)}, low) AS low",
         f"coalesce({cut('middle + 1', 'ceil', 1)}, high) AS high",
         f"inside * 6 div {_SLICES} AS still_inside",

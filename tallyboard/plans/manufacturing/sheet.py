@@ -10,6 +10,7 @@ from tallyboard.functions.dates import WITH_YEAR, WITHOUT_YEAR, typed_date
 from tallyboard.functions.numbers import or_zero, plain_number, sums
 from tallyboard.functions.text import or_empty, strip, stripped_or_null
 from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.reuse import cached
 from tallyboard.reporting import AS_OF
 from tallyboard.sources.schemas import SCHEMAS
 from tallyboard.sources.storage import work_folder
@@ -73,11 +74,12 @@ def mfg_sheet_load(
         year_inferred BOOLEAN, line_items BIGINT, notes STRING"""
     orders = VersionedTable(spark, f"{folder}/mfg_orders", schema)
     quarantine = VersionedTable(spark, f"{folder}/mfg_quarantine", QUARANTINE_SCHEMA)
-    side_by_side(
-        spark,
-        lambda: orders.overwrite(typed),
-        lambda: quarantine.overwrite(rows.where("rejected_for IS NOT NULL")),
-    )
+    with cached(rows):
+        side_by_side(
+            spark,
+            lambda: orders.overwrite(typed),
+            lambda: quarantine.overwrite(rows.where("rejected_for IS NOT NULL")),
+        )
     return orders.read()
 
 

@@ -2,8 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 from tallyboard.functions.numbers import percent
 from tallyboard.sources.tables import Source, Tables
@@ -21,7 +22,8 @@ AUDITED_SOURCES = (
 def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each source only repeat another, and so inflate the counts made from it.
 
-    Rows are copies if they differ in nothing but their `id`; null equals null.
+    Rows are copies if they differ in nothing but their `id`; null equals null. Only a digest of
+    each row is shuffled, however long its notes and lists are.
     """
     tables = Tables.of(spark, source)
     reports = [_repeats_in(tables[name].drop("id"), name) for name in AUDITED_SOURCES]
@@ -30,10 +32,26 @@ def double_entry_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeats_in(rows: DataFrame, name: str) -> DataFrame:
-    distinct = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+    digest = F.unhex(F.sha2(_spelled_out(F.struct(*rows.columns), rows.schema), 256))
+    distinct = rows.groupBy(digest.alias("digest")).agg(F.expr("count(*) AS copies"))
     return distinct.selectExpr(
         f"'{name}' AS source_name",
         "coalesce(sum(copies), 0) AS total_rows",
         "coalesce(sum(copies - 1), 0) AS surplus_rows",
         "coalesce(max(copies), 0) AS most_copies",
     )
+
+
+def _spelled_out(value: Column, kind: DataType) -> Column:
+    """Text that two values share only if they are equal: a length and the content, or '-'."""
+    if isinstance(kind, StructType):
+        text = F.concat(*[_spelled_out(value[field.name], field.dataType) for field in kind])
+        return F.when(value.isNull(), "-").otherwise(F.concat(F.lit("("), text))
+    if isinstance(kind, ArrayType):
+        entries = F.transform(value, lambda entry: _spelled_out(entry, kind.elementType))
+        length, text = F.array_size(value), F.array_join(entries, "")
+    else:
+        # Adding zero turns -0.0 into the 0.0 that it equals.
+        text = (value + 0.0 if isinstance(kind, DoubleType) else value).cast("string")
+        length = F.octet_length(text)
+    return F.coalesce(F.concat(length, F.lit(":"), text), F.lit("-"))

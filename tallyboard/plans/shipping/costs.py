@@ -8,6 +8,7 @@ from tallyboard.functions.dates import iso_date, month_of
 from tallyboard.functions.numbers import finite, finite_or_zero, percent, positive
 from tallyboard.functions.text import label
 from tallyboard.operators.medians import exact_median
+from tallyboard.operators.reuse import checkpointed, staged
 from tallyboard.plans.shipping.lines import is_fuel, priced_lines, surcharge_sum
 from tallyboard.sources.tables import Source, Tables
 
@@ -35,21 +36,23 @@ def surcharge_type_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Each kind of surcharge per invoice month, and its share of that month's whole bill.
 
     A line is counted at its first entry of a kind, which needs no line id and no distinct count.
+    Its total goes with its very first entry, so that one scan also gives the month's bill.
     """
     lines = Tables.of(spark, source)["shipment"].withColumn("month_start", month_of("invoice_date"))
-    billed = lines.groupBy("month_start").agg(F.sum(finite("total")).alias("billed"))
     kinds = (
         lines.withColumn("charges", F.array_compact("surcharges"))
         .withColumn("types", F.transform("charges", lambda entry: label(entry["charge_type"])))
-        .selectExpr("*", "posexplode(types) AS (position, charge_type)")
+        .selectExpr("*", "posexplode_outer(types) AS (position, charge_type)")
         .groupBy("month_start", "charge_type")
         .agg(
             F.expr("count(*) AS entries"),
             F.expr("count_if(array_position(types, charge_type) = position + 1) AS shipments"),
             F.sum(finite_or_zero(F.expr("charges[position].amount"))).alias("amount"),
+            F.sum(F.when(F.expr("coalesce(position, 0) = 0"), finite("total"))).alias("totals"),
         )
+        .selectExpr("*", "sum(totals) OVER (PARTITION BY month_start) AS billed")
     )
-    return kinds.join(billed, "month_start").select(
+    return kinds.where("charge_type IS NOT NULL").select(
         "month_start",
         "charge_type",
         is_fuel(F.col("charge_type")).alias("is_fuel"),
@@ -65,10 +68,15 @@ def freight_cost_by_weight_band(spark: SparkSession, source: Source) -> DataFram
     band = f"int(least(weight, {HEAVIEST_BAND})) div {BAND_POUNDS} * {BAND_POUNDS}"
     lines = priced_lines(Tables.of(spark, source)).selectExpr("*", f"int({band}) AS band_start")
     keys = ["band_start", "is_pallet"]
-    totals = lines.groupBy(*keys).agg(
-        F.expr("count(*) AS shipments"), F.expr("sum(total) / sum(weight) AS cost_per_lb")
+    lines = staged(lines.select(*keys, "total", "weight"))
+    totals = checkpointed(
+        lines.groupBy(*keys).agg(
+            F.expr("count(*) AS shipments"), F.expr("sum(total) / sum(weight) AS cost_per_lb")
+        )
     )
-    medians = exact_median(lines, "line_cost_per_lb", keys)
+    costs = lines.selectExpr(*keys, "total / weight AS cost")
+    largest = totals.agg(F.max("shipments")).first()[0]
+    medians = exact_median(costs, "cost", keys, largest_group=largest)
     return totals.join(medians.withColumnRenamed("median", "median_cost_per_lb"), keys)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from tallyboard.catalog import JOBS
 from tallyboard.operators.windows import Calendar
+from tallyboard.plans.sales import incremental
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
 from tallyboard.plans.scorecard.assembly import location_scorecards
+from tallyboard.plans.shipping import latest_billing
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Tables
 from tests.support import assert_matches_sql
@@ -72,6 +74,45 @@ def test_filters_reach_the_scans_and_unused_columns_are_not_read(spark, sample,
     assert "notes" not in scans(plan, "mfg_sheet")[0]
 
 
+@pytest.mark.parametrize(
+    "module, name, table, recent",
+    [
+        (incremental, "first_deposit_merge", "customer_payment", "entered_at >= '2026-05-18'"),
+        (latest_billing, "shipment_invoice_upsert", "shipment", "invoice_date >= '2026-05-18'"),
+    ],
+)
+def test_a_small_filtered_batch_prunes_the_stored_side(
+    spark, sample, output, plan_of, small_broadcasts, monkeypatch, module, name, table, recent
+):
+    JOBS[name](spark, sample, output)
+    plans, inputs = [], Tables(spark, sample)
+    monkeypatch.setattr(module, "upsert", lambda _, changes, key: plans.append(plan_of(changes)))
+    JOBS[name](spark, inputs.replacing(**{table: inputs[table].where(recent)}), output)
+    (stored,) = [step for step in plans[0].split("\n\n") if f"{output}/" in step]
+    assert "GreaterThanOrEqual" in stored and "BroadcastHashJoin LeftSemi" in plans[0]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_system_sales", "stream_invoice_dedup", "stream_anchored_shipping"]
+)
+def test_streams_give_the_same_when_batches_prune_their_tables(spark, sample, small_broadcasts, name):
+    assert_matches_sql(JOBS[name](spark, sample), sample, name)
+
+
+def test_the_audit_of_double_entries_shuffles_only_digests(spark, sample, plan_of):
+    steps = plan_of(JOBS["double_entry_audit"](spark, sample)).split("\n\n")
+    shuffles = [step for step in steps if "hashpartitioning" in step]
+    assert len(shuffles) == 6 and all("Input [2]: [" in step for step in shuffles)
+
+
+@pytest.mark.parametrize(
+    "name, further_scans", [("freight_cost_by_weight_band", 0), ("surcharge_type_breakdown", 1)]
+)
+def test_freight_reports_read_the_shipments_once(spark, sample, plan_of, name, further_scans):
+    plan = plan_of(JOBS[name](spark, sample))
+    assert len(scans(plan, "shipment")) == further_scans and "to_json" not in plan
+
+
 def test_rankings_drop_the_losers_before_they_shuffle(spark, sample, plan_of):
     plan = plan_of(JOBS["top_designers_per_location"](spark, sample))
     assert re.search(r"rank\(.*\), 3, Partial", plan)
@@ -86,6 +127,7 @@ def test_rankings_drop_the_losers_before_they_shuffle(spark, sample, plan_of):
         "designer_name_collisions",
         "remake_chain_roots",
         "stream_appointment_outlook",
+        "stream_top_designers",
     ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward, no_broadcasts, name):
