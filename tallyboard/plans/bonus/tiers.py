@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.scoring import elapsed_days, payout_pct, translated
 from tallyboard.operators.concurrency import side_by_side
+from tallyboard.operators.reuse import checkpointed
 from tallyboard.operators.windows import YTD, Calendar
 from tallyboard.plans.bonus.targets import (
     NETWORK_TARGETS,
@@ -22,7 +23,7 @@ from tallyboard.plans.manufacturing.claims import claims_by_window
 from tallyboard.plans.manufacturing.turnaround import turnaround_by_window
 from tallyboard.plans.refacing.exports import refacing_by_window
 from tallyboard.plans.sales.totals import sales_by_window
-from tallyboard.plans.scopes import NETWORK, PER_LOCATION, Scope
+from tallyboard.plans.scopes import NETWORK, NETWORK_AND_LOCATIONS, PER_LOCATION, Scope
 from tallyboard.plans.standard import reportable_locations
 from tallyboard.reporting import AS_OF, Period
 from tallyboard.sources.tables import Source, Tables
@@ -37,6 +38,7 @@ _METRICS = {
 
 # These are sums, so a location without any rows has 0 of them rather than no value.
 _SUMMED_METRICS = ("system_sales", "refacing_revenue")
+_OR_EMPTY_SUM = f"coalesce(ytd_value, if(metric IN {_SUMMED_METRICS}, 0, NULL))"
 
 _NEXT_TIER = {"offtrack": "behind", "behind": "ontrack", "ontrack": "beating"}
 
@@ -65,12 +67,7 @@ def bonus_pace_tiers(
     """
     on_the_board = [metric for metric in _METRICS if metric != "tat_days"]
     measured = _to_date(Tables.of(spark, source), as_of, NETWORK, on_the_board)
-    metrics = (
-        measured.union(spark.sql("SELECT 'tat_days', double(NULL)"))
-        .withColumn("as_of", F.lit(as_of))
-        .withColumns(Calendar.on(as_of).period_columns())
-    )
-    return graded(with_targets(metrics, "metric", targets)).select(
+    return _graded_network(measured, as_of, targets).select(
         "metric",
         "ytd_value",
         "pace",
@@ -79,18 +76,40 @@ def bonus_pace_tiers(
     )
 
 
-def _graded_locations(tables: Tables, as_of: date, metrics: Sequence[str]) -> DataFrame:
+def all_tiers(tables: Tables, as_of: date, targets: Targets) -> DataFrame:
+    """The `tier` per `metric` of each location and of the network, from one pass for both."""
+    measured = checkpointed(_to_date(tables, as_of, NETWORK_AND_LOCATIONS, list(_METRICS)))
+    network = _graded_network(measured.where("franchisee_id IS NULL"), as_of, targets)
+    locations = _graded_locations(tables, as_of, list(_METRICS), measured)
+    columns = ("franchisee_id", "metric", "tier")
+    return network.select(*columns).union(locations.select(*columns))
+
+
+def _graded_network(measured: DataFrame, as_of: date, targets: Targets) -> DataFrame:
+    metrics = measured.sparkSession.range(0, 1, 1, 1)
+    metrics = metrics.select(F.explode(F.lit(list(_METRICS))).alias("metric"))
+    values = metrics.join(measured, "metric", "left").withColumns(
+        {"ytd_value": F.expr(_OR_EMPTY_SUM), "as_of": F.lit(as_of)}
+    )
+    dated = values.withColumns(Calendar.on(as_of).period_columns())
+    return graded(with_targets(dated, "metric", targets))
+
+
+def _graded_locations(
+    tables: Tables, as_of: date, metrics: Sequence[str], measured: DataFrame | None = None
+) -> DataFrame:
     """Each reportable location's `ytd_value`, target, `pace` and `tier` on each of the metrics."""
+    if measured is None:
+        measured = _to_date(tables, as_of, PER_LOCATION, metrics)
     keys = ["franchisee_id", "metric"]
     grid = reportable_locations(tables).select(
         "franchisee_id",
         F.explode(F.lit(list(metrics))).alias("metric"),
         F.lit(as_of).alias("as_of"),
     )
-    values = grid.join(_to_date(tables, as_of, PER_LOCATION, metrics), keys, "left")
-    filled = F.expr(f"coalesce(ytd_value, if(metric IN {_SUMMED_METRICS}, 0, NULL))")
+    values = grid.join(measured, keys, "left").withColumn("ytd_value", F.expr(_OR_EMPTY_SUM))
     targets = location_targets(tables).where(F.col("period_start") == Period.half_year(as_of).start)
-    return graded(values.withColumn("ytd_value", filled).join(targets, keys, "left"))
+    return graded(values.join(targets, keys, "left"))
 
 
 def location_bonus_tiers(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
