@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyboard.models.regression import fit_linear
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.reuse import staged
-from tallyboard.plans.shipping.lines import priced_lines
+from tallyboard.plans.shipping.lines import IS_PRICED
 from tallyboard.plans.standard import job_locations
 from tallyboard.reporting import MODEL_CUTOFF
 from tallyboard.sources.tables import Source, Tables
@@ -27,6 +27,9 @@ _FEATURES = {
     "pallet_curve": f"if(is_pallet, pow({_LOG_WEIGHT}, 2), 0)",
 }
 
+# A line is worth disputing if it costs more than this many times what was expected.
+OVERCHARGE_FACTOR = 1.5
+
 # The logarithm of a number near the largest finite double.
 _MAX_LOG = 709
 
@@ -39,24 +42,8 @@ def freight_cost_model(
     The model works on logarithms of weight and cost, so a location is a percentage dearer or
     cheaper, and a few wildly wrong bills don't bend the curve.
     """
-    tables = Tables.of(spark, source)
-    located = lookup(priced_lines(tables), job_locations(tables), "job_id", "left")
-    lines = staged(
-        located.selectExpr(
-            "tracking_no",
-            "invoice_no",
-            "franchisee_id",
-            "weight",
-            "is_pallet",
-            "total",
-            f"invoice_date < DATE '{cutoff}' AS is_history",
-        )
-    )
-    history = lines.where("is_history").withColumn("label", F.ln("total"))
-    model = fit_linear(history, _FEATURES, prior_rows=2)
-    scored = model.scored(lines.where("NOT is_history")).selectExpr(
-        "tracking_no", "invoice_no", "total", f"exp(least(score, {_MAX_LOG})) AS expected_total"
-    )
+    priced = _with_expected_totals(Tables.of(spark, source), cutoff)
+    scored = staged(priced.select("tracking_no", "invoice_no", "total", "expected_total"))
     quality = scored.selectExpr(
         "count(*) AS lines",
         "avg(abs(total - expected_total)) AS mean_absolute_error",
@@ -64,3 +51,39 @@ def freight_cost_model(
     )
     log.info("Freight cost: %s", quality.first())
     return scored
+
+
+def freight_overcharge_review(
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = MODEL_CUTOFF,
+    factor: float = OVERCHARGE_FACTOR,
+) -> DataFrame:
+    """The lines invoiced from `cutoff` on that cost over `factor` times what the model expects.
+
+    A line that was loaded several times is disputed once; `loaded_rows` counts its copies.
+    `invoice_excess` is what all disputed lines of its invoice exceed their expected totals by.
+    """
+    tables, invoice = Tables.of(spark, source), ["invoice_no", "invoice_date"]
+    disputed = staged(
+        _with_expected_totals(tables, cutoff)
+        .where(F.col("total") > factor * F.col("expected_total"))
+        .groupBy(*tables["shipment"].columns, "expected_total")
+        .agg(F.expr("count(*) AS loaded_rows"))
+        .select(*invoice, "tracking_no", "weight", "total", "loaded_rows", "expected_total")
+        .selectExpr("*", "total - expected_total AS excess")
+    )
+    invoices = disputed.groupBy(*invoice).agg(F.expr("sum(excess) AS invoice_excess"))
+    return disputed.join(invoices, invoice, "left")
+
+
+def _with_expected_totals(tables: Tables, cutoff: date) -> DataFrame:
+    """The unchanged priced lines from `cutoff` on, with the `expected_total` of each."""
+    lines, earlier = tables["shipment"].where(IS_PRICED), F.col("invoice_date") < cutoff
+
+    def located(rows: DataFrame) -> DataFrame:
+        return lookup(rows, job_locations(tables), "job_id", "left")
+
+    history = located(lines.where(earlier)).withColumn("label", F.ln("total"))
+    scored = fit_linear(history, _FEATURES, prior_rows=2).scored(located(lines.where(~earlier)))
+    return scored.selectExpr(*lines.columns, f"exp(least(score, {_MAX_LOG})) AS expected_total")

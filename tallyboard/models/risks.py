@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.functions.numbers import sums
 from tallyboard.models.regression import LocatedModel, fit_logistic, probability
 from tallyboard.operators.reuse import staged
+from tallyboard.operators.windows import NEXT7, Calendar, within
 from tallyboard.plans.installs.lead_time import TEN_WEEKS, lead_time_rows
-from tallyboard.plans.standard import NEW_ORDER_TYPE, design_bookings
-from tallyboard.reporting import MODEL_CUTOFF
+from tallyboard.plans.standard import NEW_ORDER_TYPE, design_bookings, reportable_locations
+from tallyboard.reporting import AS_OF, MODEL_CUTOFF
 from tallyboard.sources.tables import Source, Tables
 
 log = logging.getLogger(__name__)
@@ -72,17 +74,50 @@ def appointment_cancellation_risk(
     """The chance that each design appointment from `cutoff` on is cancelled, and what happened.
 
     It is learned from earlier appointments: their type, time, location and how far ahead they were
-    booked. Summing one minus the chance discounts the seven-day outlook.
+    booked.
     """
+    model, later = _cancellation_model(Tables.of(spark, source), cutoff)
+    risks = _assessed(model, later, "Cancellation")
+    return risks.toDF("appointment_id", "was_cancelled", "cancel_probability")
+
+
+def expected_appointment_outlook(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, cutoff: date = MODEL_CUTOFF
+) -> DataFrame:
+    """Each location's design appointments in the next seven days, less those likely to be cancelled.
+
+    `booked` and `predicted_cancellations` cover all the week's bookings. `appointments` and
+    `expected_appointments` cover only those that still stand. The model never sees that week.
+    """
+    tables = Tables.of(spark, source)
+    model, later = _cancellation_model(tables, min(cutoff, as_of))
+    week = later.where(within(Calendar.on(as_of).reach([NEXT7]), F.to_date("date_and_time_starts")))
+    # Unlike doubles, decimals add up to the same sum in any order.
+    risk = probability(F.col("score")).cast("decimal(18, 17)")
+    counts = model.scored(week).select(
+        "franchisee_id",
+        F.expr("1L AS booked"),
+        risk.alias("predicted_cancellations"),
+        F.expr("bigint(NOT label) AS appointments"),
+        F.when(~F.col("label"), 1 - risk).alias("expected_appointments"),
+    )
+    totals = counts.groupBy("franchisee_id").agg(*sums(*counts.columns[1:]))
+    outlook = reportable_locations(tables).join(totals, "franchisee_id", "left")
+    chances = ("predicted_cancellations", "expected_appointments")
+    outlook = outlook.withColumns({name: F.col(name).cast("double") for name in chances})
+    return outlook.select(*counts.columns).fillna(0)
+
+
+def _cancellation_model(tables: Tables, cutoff: date) -> tuple[LocatedModel, DataFrame]:
+    """A model of the bookings that start before `cutoff`, and the labelled bookings from then on."""
     bookings = (
-        design_bookings(Tables.of(spark, source))
+        design_bookings(tables)
         .where("cancelled IN ('y', 'n')")
         .selectExpr("*", "cancelled = 'y' AS label")
     )
     earlier = F.col("date_and_time_starts") < cutoff
     model = fit_logistic(bookings.where(earlier), _CANCELLATION_FEATURES, prior_rows=40)
-    risks = _assessed(model, bookings.where(~earlier), "Cancellation")
-    return risks.toDF("appointment_id", "was_cancelled", "cancel_probability")
+    return model, bookings.where(~earlier)
 
 
 def late_install_risk(

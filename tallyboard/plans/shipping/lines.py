@@ -16,6 +16,9 @@ from tallyboard.sources.tables import Tables
 
 LINE_SUMS = ("shipments", "pallets", "total_cost", "total_weight", "other_surcharges")
 
+# A line has a cost per pound if its weight and total are finite and positive.
+IS_PRICED = "weight > 0 AND weight < double('inf') AND total > 0 AND total < double('inf')"
+
 
 def is_fuel(charge_type: Column) -> Column:
     """Whether a surcharge's type contains 'fuel' in any case; a missing type doesn't."""
@@ -50,10 +53,10 @@ def lines_shipped(tables: Tables, period: Period) -> DataFrame:
 
 
 def priced_lines(tables: Tables) -> DataFrame:
-    """The lines that have a cost per pound, as weight and total are finite and positive."""
+    """The lines that have a cost per pound, with that as `line_cost_per_lb`."""
     return (
         tables["shipment"]
-        .where("weight > 0 AND weight < double('inf') AND total > 0 AND total < double('inf')")
+        .where(IS_PRICED)
         .fillna(False, "is_pallet")
         .selectExpr("*", "total / weight AS line_cost_per_lb")
     )

@@ -10,9 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.models.forecast import period_end_sales_forecast
-from tallyboard.models.freight import freight_cost_model
+from tallyboard.models.freight import freight_cost_model, freight_overcharge_review
 from tallyboard.models.peers import location_peer_groups
-from tallyboard.models.risks import appointment_cancellation_risk, late_install_risk, risk_quality
+from tallyboard.models.risks import (
+    appointment_cancellation_risk,
+    expected_appointment_outlook,
+    late_install_risk,
+    risk_quality,
+)
 from tallyboard.sources.tables import Tables
 from tests.support import appointment, job, location, payment, query, rows_of, shipment, stated
 
@@ -169,3 +174,32 @@ def test_little_or_nothing_to_learn_from_still_predicts(spark, tables, model, da
     )
     predictions = [row[-1] for row in model(spark, source).collect()]
     assert predictions and all(map(math.isfinite, predictions))
+
+
+def test_the_expected_outlook_discounts_the_bookings_that_still_stand(spark, sample):
+    week = query(
+        sample,
+        """SELECT id AS appointment_id, franchisee_id FROM appointment
+        WHERE date_and_time_starts::DATE BETWEEN '2026-05-21' AND '2026-05-27'""",
+    )
+    risks = appointment_cancellation_risk(spark, sample).toPandas().merge(week.to_pandas())
+    outlook = rows_of(expected_appointment_outlook(spark, sample))
+    locations = sorted(row["franchisee_id"] for row in stated(sample, "reportable_locations"))
+    assert [row[0] for row in outlook] == locations
+    for at, *figures in outlook:
+        booked = risks[risks.franchisee_id == at]
+        standing = 1 - booked.cancel_probability[~booked.was_cancelled]
+        expected = [len(booked), booked.cancel_probability.sum(), len(standing), standing.sum()]
+        assert figures == pytest.approx(expected)
+
+
+def test_overcharges_are_disputed_once_and_summed_per_invoice(spark, tables):
+    history = [shipment(invoiced="2026-01-07", total=20.0, weight=w) for w in (5.0, 10.0, 20.0)]
+    twice = shipment(tracking_no=None, total=50.0, surcharges=[None])
+    new = [twice, twice, twice | {"is_pallet": False}, shipment(total=29.0), shipment(total=math.inf)]
+    new.append(shipment(tracking_no="B", invoice_no=2, total=31.0))
+    review = freight_overcharge_review(spark, tables(shipment=history + new))
+    columns = ("invoice_no", "loaded_rows", "total", "excess", "invoice_excess")
+    expected = [(1, 1, 50, 30, 60), (1, 2, 50, 30, 60), (2, 1, 31, 11, 11)]
+    assert np.array(rows_of(review, *columns)) == pytest.approx(np.array(expected), abs=0.01)
+    assert freight_overcharge_review(spark, tables()).isEmpty()
