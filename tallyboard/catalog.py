@@ -5,9 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyboard.models.forecast import period_end_sales_forecast
-from tallyboard.models.freight import freight_cost_model
+from tallyboard.models.freight import freight_cost_model, freight_overcharge_review
 from tallyboard.models.peers import location_peer_groups
-from tallyboard.models.risks import appointment_cancellation_risk, late_install_risk
+from tallyboard.models.risks import (
+    appointment_cancellation_risk,
+    expected_appointment_outlook,
+    late_install_risk,
+)
 from tallyboard.plans.appointments.designers import (
     designer_home_locations,
     designer_name_collisions,
@@ -23,7 +27,9 @@ from tallyboard.plans.appointments.outlook import (
     top_locations_history,
 )
 from tallyboard.plans.bonus.history import bonus_tier_spells, pace_backtest, sales_pace_history
+from tallyboard.plans.bonus.payout import weighted_bonus_payout
 from tallyboard.plans.bonus.tiers import bonus_pace_tiers, bonus_tier_gaps, location_bonus_tiers
+from tallyboard.plans.finance.ebitda import monthly_ebitda_margin
 from tallyboard.plans.installs.audit import lead_time_reconciliation, lead_time_row_quality
 from tallyboard.plans.installs.backlog import job_milestones, open_install_backlog
 from tallyboard.plans.installs.export import lead_time_export
@@ -33,6 +39,7 @@ from tallyboard.plans.installs.lead_time import (
     rolling_lead_time_by_location,
     sold_to_install_summary,
 )
+from tallyboard.plans.loading.feed_folders import feed_folder_load
 from tallyboard.plans.locations.codes import location_code_lookup
 from tallyboard.plans.manufacturing.claims import (
     claim_rate_windows,
@@ -71,7 +78,7 @@ from tallyboard.plans.sales.totals import (
     system_sales_windows,
 )
 from tallyboard.plans.scorecard.cards import dashboard_card_text
-from tallyboard.plans.scorecard.pages import dashboard_pages
+from tallyboard.plans.scorecard.pages import dashboard_pages, wall_screen_refresh
 from tallyboard.plans.scorecard.period import kpis_for_period
 from tallyboard.plans.scorecard.refresh import (
     daily_kpi_refresh,
@@ -107,6 +114,7 @@ _JOBS = (
     location_scorecard,
     dashboard_card_text,
     dashboard_pages,
+    wall_screen_refresh,
     kpis_for_period,
     system_sales_windows,
     monthly_revenue_by_location,
@@ -165,9 +173,12 @@ _JOBS = (
     repeated_freight_billing,
     invoice_lag_profile,
     load_invoice_workbooks,
+    feed_folder_load,
     bonus_pace_tiers,
     location_bonus_tiers,
     bonus_tier_gaps,
+    monthly_ebitda_margin,
+    weighted_bonus_payout,
     sales_pace_history,
     bonus_tier_spells,
     pace_backtest,
@@ -185,8 +196,10 @@ _JOBS = (
     stream_anchored_shipping,
     period_end_sales_forecast,
     appointment_cancellation_risk,
+    expected_appointment_outlook,
     late_install_risk,
     freight_cost_model,
+    freight_overcharge_review,
     location_peer_groups,
 )
 

@@ -58,11 +58,14 @@ _READERS = {
     "template": (file_text, "HTML_FILE"),
     "output": (str, "FOLDER"),
     "landing": (str, "FOLDER"),
+    "deposits": (str, "FOLDER"),
+    "address": (str, "HTML_FILE"),
     Targets: (targets, "JSON_FILE"),
     Period: (period, "FIRST/LAST"),
     date: (day, "DAY"),
     time: (time.fromisoformat, "HH:MM"),
     int: (int, "N"),
+    float: (float, "NUMBER"),
     Sequence[int]: (numbers, "N,N,..."),
     str: (str, "TEXT"),
 }

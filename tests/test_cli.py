@@ -31,9 +31,9 @@ def test_the_job_guide_lists_exactly_the_jobs():
     assert sorted(re.findall(r"(?m)^\| `(\w+)`", guide)) == sorted(JOBS)
 
 
-def test_a_daily_publication_can_name_just_its_own_day(run, awkward):
-    board = run(f"board_publish_if_changed --input {awkward} --days-back 0")
-    assert set(rows_of(board, "changed_on")) == {(date(2026, 5, 21),)}
+def test_a_publication_can_catch_up_on_missed_days(run, awkward):
+    board = run(f"board_publish_if_changed --input {awkward} --days-back 1,0")
+    assert set(rows_of(board, "changed_on")) == {(date(2026, 5, 20),), (date(2026, 5, 21),)}
 
 
 def test_refresh_and_backfill_share_an_output_folder(spark, run, awkward, output, tmp_path):
