@@ -1,20 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
+
 A stage takes the session, the documents that the stage before it kept and the corpus folder, whose
 tables train the two classifiers. All but the last return the columns they were given, extra ones
 included. An empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.frames import staged_tidily
 from tallyboard.llm.language import keep_identified
-from tallyboard.llm.packing import pack
+from tallyboard.llm.packing import assemble, pack
 from tallyboard.llm.quality import keep_good
 from tallyboard.llm.queries import language_model, quality_model, read_table, token_pieces
 from tallyboard.llm.simhash import drop_near_duplicates
 from tallyboard.llm.substrings import remove_repeats
+from tallyboard.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged_tidily(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        assemble(run(spark, arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
