@@ -84,7 +84,7 @@ def appointment_cancellation_risk(
 def expected_appointment_outlook(
     spark: SparkSession, source: Source, as_of: date = AS_OF, cutoff: date = MODEL_CUTOFF
 ) -> DataFrame:
-    """Each location's design appointments in the next seven days, less those likely to be cancelled.
+    """Each location's design appointments in the next seven days, less likely cancellations.
 
     `booked` and `predicted_cancellations` cover all the week's bookings. `appointments` and
     `expected_appointments` cover only those that still stand. The model never sees that week.
@@ -109,7 +109,7 @@ def expected_appointment_outlook(
 
 
 def _cancellation_model(tables: Tables, cutoff: date) -> tuple[LocatedModel, DataFrame]:
-    """A model of the bookings that start before `cutoff`, and the labelled bookings from then on."""
+    """A model of the bookings that start before `cutoff`, and the labelled ones from then on."""
     bookings = (
         design_bookings(tables)
         .where("cancelled IN ('y', 'n')")

@@ -71,7 +71,7 @@ def hot_keys(facts: DataFrame, key: str) -> list:
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
     """Spread every key over several tasks, as a stream can't be probed for the hot ones.
 
-    The salt is drawn per row, which separates exact copies, and a retried task draws it again alike.
+    The salt is drawn per row, which separates exact copies, and a retried task draws it alike.
     """
     salted = facts.withColumn("salt", (F.rand(seed=0) * _STREAM_SALTS).cast("int"))
     copies = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))

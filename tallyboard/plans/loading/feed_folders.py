@@ -87,7 +87,7 @@ def load_feed_folders(spark: SparkSession, source: str, output: str) -> list[Fee
 
 
 def feed_folder_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the new CSV files in each feed's drop folder, and return a profile of all that is stored.
+    """Load the new CSV files in each feed's drop folder, and profile all that is stored.
 
     `source` has a subfolder per feed. Each file is read by its own header, and its cells are stored
     as they are. A file is refused, with the reason, if it is empty or lacks a needed column; once

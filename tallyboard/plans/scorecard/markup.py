@@ -11,7 +11,7 @@ from tallyboard.functions import ColumnOrName, as_column
 from tallyboard.functions.display import NO_VALUE, count_text, escape_html, joined
 from tallyboard.functions.scoring import translated
 from tallyboard.functions.text import or_empty
-from tallyboard.plans.scorecard.cards import with_card_text
+from tallyboard.plans.scorecard.cards import CARD_TEXTS, with_card_text
 from tallyboard.plans.scorecard.kpis import KPIS, PENDING
 
 # The zone in which the network's clock times are meant.
@@ -27,7 +27,7 @@ _EMPTY_LIST = "<li>No appointments scheduled</li>"
 _UNKNOWN_LIST = f"<li>{NO_VALUE}</li>"
 
 # The class of the line that shows each text of a card.
-_STYLES = {"value_text": "figure", "change_text": "change", "tier_text": "tier", "ship_span": "span"}
+_STYLES = dict(zip(CARD_TEXTS, ("figure", "change", "tier", "span")))
 
 
 def default_template() -> str:

@@ -123,5 +123,6 @@ def _whole_number(cell: Column) -> Column:
 def _date_text(cell: Column) -> Column:
     """A date cell as YYYY-MM-DD if it is M/D/YYYY or a sheet's count of days since 1899-12-30."""
     counted = F.date_add(F.expr("DATE '1899-12-30'"), cell.try_cast("double").cast("int"))
-    day = F.when(cell.rlike("^[0-9]{5}([.][0-9]+)?$"), counted).otherwise(date_with_year(strip(cell)))
+    is_count = cell.rlike("^[0-9]{5}([.][0-9]+)?$")
+    day = F.when(is_count, counted).otherwise(date_with_year(strip(cell)))
     return F.coalesce(day.cast("string"), cell)

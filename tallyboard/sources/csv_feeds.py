@@ -67,7 +67,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_feed(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A feed's CSV file or folder in its declared schema, whatever the order of each file's columns.
+    """A feed's CSV file or folder in its declared schema, whatever each file's column order.
 
     A file that lacks a required column fails the read; empty and hidden files hold no rows.
     """

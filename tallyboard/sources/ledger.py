@@ -41,7 +41,9 @@ class FileLedger:
         known = self._entries(dict.fromkeys(files)).join(taken, "path", "left_semi")
         return {row.path for row in known.collect()}
 
-    def record(self, problems: Mapping[ListedFile, str | None], progress: int | None = None) -> None:
+    def record(
+        self, problems: Mapping[ListedFile, str | None], progress: int | None = None
+    ) -> None:
         """Add an entry for each file; None stands for a file that was taken in."""
         run = F.lit(self.table.commit().version + 1)
         self.table.append(self._entries(problems).withColumn("run", run).coalesce(1), progress)

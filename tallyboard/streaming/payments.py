@@ -161,7 +161,7 @@ def _verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _hand_over(source: VersionedTable, target: VersionedTable, moving: Column) -> None:
-    """Move some rows to the other table. After a stop between the two writes, this can be redone."""
+    """Move some rows to the other table. After a stop between the writes, this can be redone."""
     if source.exists() and (months := periods_in(source.read().where(moving), "month_start")):
         upsert(target, source.read(months).where(moving), "job_id")
         source.replace_partitions(source.read(months).where(~moving), months)

@@ -268,7 +268,7 @@ def _shipment(dice):
 
 
 def _bonus_weight(dice, number):
-    metrics = ["system_sales", "refacing_revenue", "claim_pct", "tat_days", "ebitda_margin", "Other"]
+    metrics = "system_sales refacing_revenue claim_pct tat_days ebitda_margin Other".split()
     return {
         "id": number,
         "period_start": dice.mostly(date(2026, 1, 1), date(2025, 7, 1), share=0.3),

@@ -32,7 +32,8 @@ def test_every_file_is_loaded_once_or_refused(spark, drop, store, output):
     (drop / "a.csv").write_bytes(PLAIN)
     store.load(drop.parent)
     spoil_unnoticed(drop / "a.csv")
-    for name, content in {"b": REVERSED, "empty": b"", "_c": PLAIN, "menu": b"dish\nsoup\n"}.items():
+    arriving = {"b": REVERSED, "empty": b"", "_c": PLAIN, "menu": b"dish\nsoup\n"}
+    for name, content in arriving.items():
         (drop / f"{name}.csv").write_bytes(content)
     profile = feed_folder_load(spark, str(drop.parent), output)
     assert rows_of(store.cells.read(), "job_id", "sold_at", "revenue") == [
@@ -48,7 +49,8 @@ def test_every_file_is_loaded_once_or_refused(spark, drop, store, output):
         ("refacing_feed", "export_id", 4, 3, 0, 0, 0),
         ("mfg_sheet", "notes", 0, 0, 0, 0, 0),
     }
-    assert ("ytd", 10) in rows_of(refacing_summary(spark, output), "window_name", "refacing_revenue")
+    summary = refacing_summary(spark, output)
+    assert ("ytd", 10) in rows_of(summary, "window_name", "refacing_revenue")
 
 
 def test_a_refused_file_may_be_corrected_but_a_loaded_one_not_changed(drop, store):

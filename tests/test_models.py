@@ -196,8 +196,8 @@ def test_the_expected_outlook_discounts_the_bookings_that_still_stand(spark, sam
 def test_overcharges_are_disputed_once_and_summed_per_invoice(spark, tables):
     history = [shipment(invoiced="2026-01-07", total=20.0, weight=w) for w in (5.0, 10.0, 20.0)]
     twice = shipment(tracking_no=None, total=50.0, surcharges=[None])
-    new = [twice, twice, twice | {"is_pallet": False}, shipment(total=29.0), shipment(total=math.inf)]
-    new.append(shipment(tracking_no="B", invoice_no=2, total=31.0))
+    new = [twice, twice, twice | {"is_pallet": False}, shipment(total=29.0)]
+    new += [shipment(total=math.inf), shipment(tracking_no="B", invoice_no=2, total=31.0)]
     review = freight_overcharge_review(spark, tables(shipment=history + new))
     columns = ("invoice_no", "loaded_rows", "total", "excess", "invoice_excess")
     expected = [(1, 1, 50, 30, 60), (1, 2, 50, 30, 60), (2, 1, 31, 11, 11)]

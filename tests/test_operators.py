@@ -50,7 +50,8 @@ def test_lookup_never_gathers_a_hot_key_in_one_task(spark, no_broadcasts, skewed
 
 
 def test_only_a_small_batch_is_broadcast_to_thin_out_a_large_table(spark):
-    large, small, wide = spark.range(5_000_000), spark.range(10, 99, 7), spark.range(9, 4_000_000, 2)
+    large = spark.range(5_000_000)
+    small, wide = spark.range(10, 99, 7), spark.range(9, 4_000_000, 2)
     assert rows_of(prefiltered(large, small, "id")) == rows_of(small)
     assert prefiltered(large, small.limit(0), "id").isEmpty()
     assert prefiltered(large, wide, "id").count() == 4_000_000 - 9

@@ -177,7 +177,7 @@ def test_the_wall_screen_keeps_its_address_and_its_last_good_page(spark, awkward
 
 
 def test_cards_pages_and_backfill_grade_on_the_given_period(spark, tables, output):
-    # Over the 21 days of May so far, 5,000,000 is a pace of 7,380,952; over the half-year, 6,418,440.
+    # Over the 21 days of May, 5,000,000 is a pace of 7,380,952; over the half-year, 6,418,440.
     source = tables(
         franchisee=[location(2)],
         job=[job(1, total=5_000_000)],

@@ -95,7 +95,7 @@ def test_a_small_filtered_batch_prunes_the_stored_side(
 @pytest.mark.parametrize(
     "name", ["stream_system_sales", "stream_invoice_dedup", "stream_anchored_shipping"]
 )
-def test_streams_give_the_same_when_batches_prune_their_tables(spark, sample, small_broadcasts, name):
+def test_streams_lose_nothing_by_pruning_their_tables(spark, sample, small_broadcasts, name):
     assert_matches_sql(JOBS[name](spark, sample), sample, name)
 
 

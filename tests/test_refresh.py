@@ -80,7 +80,7 @@ def test_a_damaged_source_blanks_only_its_own_kpis(spark, tables, output, table,
         ("appointment", "customer_id", set()),
     ],
 )
-def test_a_renamed_column_blanks_the_kpis_that_need_it(spark, tables, output, table, column, blanked):
+def test_a_renamed_column_blanks_what_needs_it(spark, tables, output, table, column, blanked):
     source = tables(**awkward_tables(seed=1))
     expected = {row["kpi"]: row["current_value"] for row in stated(source, "daily_kpi_refresh")}
     path = Path(source, f"{table}.parquet")

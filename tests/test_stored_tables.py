@@ -119,7 +119,7 @@ def assert_equals_rebuild(merged, folder: str, name: str) -> None:
 
 
 @pytest.mark.parametrize("merge, table, arrival", MERGES)
-def test_a_table_built_up_to_march_catches_up_by_default(spark, awkward, output, merge, table, arrival):
+def test_a_table_built_up_to_march_catches_up(spark, awkward, output, merge, table, arrival):
     inputs = Tables(spark, awkward)
     until_march = inputs[table].where(f"{arrival} < '2026-03-01'")
     merge(spark, inputs.replacing(**{table: until_march}), output)
@@ -150,7 +150,8 @@ def test_deposits_tell_what_became_of_them_since_the_first_build(spark, tables,
     later = [payment(1, "2026-03-06"), payment(2, "2026-02-01"), payment(3, "2026-01-01")]
     first_deposit_merge(spark, tables(customer_payment=first), output)
     merged = first_deposit_merge(spark, tables(customer_payment=later), output)
-    assert rows_of(merged, "job_id", "merge_action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
+    actions = rows_of(merged, "job_id", "merge_action")
+    assert actions == [(1, "kept"), (2, "updated"), (3, "inserted")]
 
 
 class TestBoard:

@@ -135,7 +135,7 @@ INSTALL = {"install_date": date(2026, 5, 1), "days_deposit_to_install": "40"}
 
 
 @pytest.mark.parametrize("at_first", [1, 2, 3])
-def test_a_resumed_stream_counts_new_files_however_few_it_began_with(spark, tmp_path, output, at_first):
+def test_new_files_count_however_few_a_stream_began_with(spark, tmp_path, output, at_first):
     for files in (range(at_first), range(at_first, 5)):
         for number in files:
             path = tmp_path / "lead_time_feed.parquet" / f"{number}.parquet"

@@ -185,7 +185,8 @@ def test_an_invoice_line_may_be_off_by_half_a_cent(report):
 def test_margins_count_closed_months_and_restart_each_half_year(report):
     postings = [(2, DECEMBER, "revenue", 50), (2, JANUARY, " Revenue\t", 100)]
     postings += [(2, date(2026, 1, 31), kind, -20) for kind in ("payroll tax", None, "?", "TAX")]
-    postings += [(2, FEBRUARY, "rent", -30), (3, JANUARY, "revenue", 100), (3, FEBRUARY, "rent", -9)]
+    postings += [(2, FEBRUARY, "rent", -30), (3, JANUARY, "revenue", 100)]
+    postings += [(3, FEBRUARY, "rent", -9)]
     closings = [closed(2, month) for month in (DECEMBER, JANUARY, JANUARY, FEBRUARY)]
     closings += [closed(3, JANUARY), closed(3, FEBRUARY, date(2026, 5, 22)), closed(1, JANUARY)]
     margins = report(
