@@ -43,7 +43,7 @@ ROLES = {
     "footer": "footer foot ftr contentinfo copyright legal colophon".split(),
     "sidebar": "aside sidebar side rail widget related recommended popular complementary".split(),
     "notice": "notice cookie cookies consent gdpr alert dialog modal popup paywall".split(),
-    "advert": "ad ads advert adverts advertisement adsbygoogle banner promo sponsor sponsored".split(),
+    "advert": "ad ads advert adverts advertisement banner promo sponsor sponsored".split(),
     "form": "form search login signup subscribe newsletter share sharing social".split(),
     "comments": "comment comments commentlist reply replies responses discussion".split(),
 }
@@ -61,7 +61,7 @@ _CONTENT = _ROLE_BIT["article"] | _ROLE_BIT["main"]
 _FURNITURE = sum(_ROLE_BIT.values()) - _CONTENT
 
 WORD_BUCKETS = 32
-FEATURES = 2 * _STEP_BITS + 11 + WORD_BUCKETS
+FEATURES = 2 * _STEP_BITS + 12 + WORD_BUCKETS
 
 
 @dataclass(eq=False)
@@ -150,6 +150,7 @@ def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
                 min(descended, 4) / 2,
                 max(climbed, descended) <= 1,
                 declared,
+                element.region.roles & _FURNITURE > 0,
                 *(container.prose / total for container in around),
             )
         )
@@ -160,7 +161,7 @@ def _shapes(page: list[Block]) -> list[tuple[float, ...]]:
 def _hashed_words(texts: pa.Array) -> np.ndarray:
     """The share of each text's lower-cased words that falls into each bucket."""
     words = Words(pc.ascii_lower(texts))
-    encoded = words.encoded()
+    encoded = words.strings().dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
     buckets = np.fromiter(map(crc32, distinct), np.int64) % WORD_BUCKETS
     cells = owners(words.offsets) * WORD_BUCKETS + buckets[encoded.indices.to_numpy()]

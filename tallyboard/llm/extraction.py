@@ -54,16 +54,19 @@ def fit_block_labeller(
     pages: DataFrame,
     sample_rows: int = 300,
     sample_bytes: int = 4 << 20,
+    sample_blocks: int = 1000,
     layouts: int = 2000,
     epochs: int = 8,
 ) -> BlockLabeller:
     """Learn from at most `sample_rows` whole `html` values, stopping at `sample_bytes`.
 
-    `layouts` random pages are made from their words. Other columns are ignored.
+    Those with over `sample_blocks` blocks lend only their words, from which `layouts` random pages
+    are made. Other columns are ignored.
     """
     sample = bounded_sample(pages.select(valid_text("html").alias("text")), sample_rows)
     parsed = [leaf_blocks(row.text) for row in within_bytes(sample, sample_bytes).collect()]
-    examples = [(page, labels) for page in parsed if (labels := declared_labels(page))]
+    short = (page for page in parsed if len(page) <= sample_blocks)
+    examples = [(page, labels) for page in short if (labels := declared_labels(page))]
     words = (escape(word) for page in parsed for block in page for word in block.text.split())
     words, random = list(islice(words, _LAYOUT_WORDS)) or _FILLER, Random(0)
     examples += [random_page(words, random) for _ in range(layouts)]
@@ -76,6 +79,8 @@ def _trained(examples: list[tuple[list, list[bool]]], epochs: int) -> Bidirectio
     pages = [page for page, _ in examples]
     firsts = range(0, len(pages), _BATCH_PAGES)
     vectors = np.vstack([block_vectors(pages[first : first + _BATCH_PAGES]) for first in firsts])
+    # A tag that training never meets should say nothing, not something random.
+    network.weights[0][:-1][~vectors.any(axis=0)] = 0
     labels = np.array([label for _, page_labels in examples for label in page_labels])
     lengths = np.array([len(page) for page in pages])
     starts, optimiser = offsets_of(lengths), Adam(network.weights)

@@ -19,6 +19,7 @@ _TAGS = {
     "header": "header",
     "footer": "footer",
     "sidebar": "aside",
+    "form": "form",
 }
 
 
@@ -165,7 +166,7 @@ class _Layout:
         return self._some(lambda: f"<h{level}>{self._text(3)}</h{level}>", chance=0.7)
 
     def _line(self, longest: int) -> str:
-        tag = self._random.choice(["p", "p", "div"])
+        tag = self._random.choice(["p", "p", "p", "div", "div", "span", "span", "h4", "li"])
         return f"<{tag}>{self._text(longest)}</{tag}>"
 
     def _link(self, longest: int = 3) -> str:
@@ -183,8 +184,9 @@ class _Layout:
         return "".join(make() for _ in range(self._random.randint(least, most)))
 
     def _some(self, *makers, chance: float = 0.5) -> str:
-        shuffled = self._random.sample(makers, len(makers))
-        return "".join(make() for make in shuffled if self._chance(chance))
+        made = [make() for make in makers if self._chance(chance)]
+        self._random.shuffle(made)
+        return "".join(made)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

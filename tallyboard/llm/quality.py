@@ -29,6 +29,13 @@ _STOPS = ".!?…。！？"
 _PAUSES = ",;:'\"()-–—‘’“”«»、，"
 _FEATURES = 24
 
+# Each iteration of training takes as many steps as its longest chain, so chains are cut at this.
+_CHAIN_LINES = 256
+
+# The penalty per training line on a line's own weights and on those for its two neighbours. As
+# labels come from whole documents, the neighbours seem to tell more about a line than they do.
+_SHRINKAGE = np.array([0.001, 0.1, 0.1])
+
 
 class Lines:
     """The trimmed lines of some texts, without the blank ones; `offsets` divides them by text."""
@@ -47,29 +54,35 @@ class Lines:
         if not len(self.texts):
             return np.zeros((0, _FEATURES), np.float32)
         kinds, bounds = characters(self.texts, _kind)
-        cells = np.bincount(owners(bounds) * len(_KINDS) + kinds, None, len(self.texts) * len(_KINDS))
-        shares = [*cells.reshape(-1, len(_KINDS)).T[1:] / self.lengths, *self._word_shares()]
+        cells = owners(bounds) * len(_KINDS) + kinds
+        counts = np.bincount(cells, minlength=len(self.texts) * len(_KINDS))
+        copied = _occurs_again(self.document, self.texts.dictionary_encode().indices.to_numpy())
+        shares = [*counts.reshape(-1, len(_KINDS)).T[1:] / self.lengths, *self._word_shares(copied)]
         others = [
             np.ones(len(self.texts)),
             np.minimum(np.log(self.lengths) / 4, 2),
             kinds[bounds[:-1]] == _UPPER,
             kinds[bounds[1:] - 1] == _STOP,
             kinds[bounds[1:] - 1] == _SYMBOL,
-            _occurs_again(self.document, self.texts.dictionary_encode().indices.to_numpy()),
+            copied,
         ]
         return np.array([*shares, *np.sqrt(shares), *others], np.float32).T
 
-    def _word_shares(self) -> list[np.ndarray]:
-        """Of a line's words: short ones, stutters, and those that end a repeated three words."""
+    def _word_shares(self, copied: np.ndarray) -> list[np.ndarray]:
+        """Of a line's words: short ones, stutters, and those that end a repeated three words.
+
+        Repeats count across the document, except for a `copied` line such as a running header.
+        """
         words = Words(self.texts)
         line = owners(words.offsets)
-        document, word = self.document[line], words.encoded().indices.to_numpy() + 1
+        word = words.strings().dictionary_encode().indices.to_numpy() + 1
         starts = words.offsets[self.offsets]
         previous = _shifted(word, starts, 1)
+        scope = np.where(copied, ~np.arange(len(copied)), self.document)[line]
         flags = [
             words.ends - words.starts <= 3,
             word == previous,
-            _occurs_again(document, word, previous, _shifted(previous, starts, 1)),
+            _occurs_again(scope, word, previous, _shifted(previous, starts, 1)),
         ]
         return [np.bincount(line, flag) / words.counts for flag in flags]
 
@@ -135,8 +148,8 @@ def fit_quality_model(
     values, offsets = from_lists(table["features"])
     offsets //= _FEATURES
     good = np.repeat(table["quality"].to_numpy(), np.diff(offsets))
-    pairs = np.union1d(offsets[::2], offsets[-1:])
-    return fit_chains(values.reshape(-1, _FEATURES).astype(float), good, pairs, l2, iterations)
+    chains = np.union1d(offsets[::2], [*range(0, len(good), _CHAIN_LINES), len(good)])
+    return fit_chains(values.reshape(-1, _FEATURES).astype(float), good, chains, l2, iterations)
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -148,20 +161,23 @@ def fit_chains(
     features: np.ndarray, good: np.ndarray, offsets: np.ndarray, l2: float, iterations: int
 ) -> QualityModel:
     """Maximise the penalised conditional likelihood of labelled chains of lines."""
+    # On one scale, a feature with small values is penalised no more than any other.
+    spread = np.sqrt(np.sum(features**2, axis=0) / max(len(features), 1)) + 0.02
+    features = features / spread
     model = QualityModel(np.zeros((features.shape[1], 3)), np.zeros((2, 2)))
     follows = _shifted(np.ones(len(good), bool), offsets, 1)
     observed = np.bincount((2 * np.roll(good, 1) + good)[follows], minlength=4).reshape(2, 2)
-    optimiser = Adam([model.weights, model.transitions])
+    optimiser, penalty = Adam([model.weights, model.transitions]), l2 + len(good) * _SHRINKAGE
     for iteration in range(iterations):
         believed, expected = model.marginals(features, offsets)
         error = believed - good
         errors = np.stack([error, _shifted(error, offsets, -1), _shifted(error, offsets, 1)], 1)
         gradients = [
-            features.T @ errors + l2 * model.weights,
+            features.T @ errors + penalty * model.weights,
             expected - observed + l2 * model.transitions,
         ]
-        optimiser.descend(gradients, 0.3 * (1 - iteration / iterations))
-    return model
+        optimiser.descend(gradients, 0.1 * (1 - iteration / iterations))
+    return QualityModel(model.weights / spread[:, None], model.transitions)
 
 
 def forward_backward(

@@ -73,10 +73,8 @@ class Words:
         self.offsets = np.searchsorted(self.starts, bounds)
         self.counts = np.diff(self.offsets)
 
-    def encoded(self) -> pa.DictionaryArray:
-        """Each word as a number into a dictionary of the distinct ones."""
-        offsets = offsets_of(self.ends - self.starts)
-        return to_binary(self.data[self._inside], offsets).dictionary_encode()
+    def strings(self) -> pa.BinaryArray:
+        return to_binary(self.data[self._inside], offsets_of(self.ends - self.starts))
 
     def windows(self, counts: np.ndarray, widths: np.ndarray | int) -> Iterator[bytes]:
         """For each text, its first `counts` windows of `widths` words, joined by single spaces."""

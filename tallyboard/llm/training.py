@@ -26,9 +26,13 @@ def bounded_sample(
 
 
 def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """End a sample with the row whose whole `text` takes it past `max_bytes`."""
-    earlier = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    spent = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
+    """End a sample with the row whose whole `text` takes it past `max_bytes`.
+
+    Huge texts come last, so that a few of them can't crowd out all the others.
+    """
+    size = F.octet_length("text")
+    in_order = Window.orderBy(size > max_bytes // 16, "draw")
+    spent = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     return sample.withColumn("spent", spent).where(F.col("spent") < max_bytes).drop("spent")
 
 
