@@ -4,11 +4,10 @@ Both directions map rows one to one and shuffle nothing.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from os import PathLike
 from pathlib import Path
-from struct import pack
 from unicodedata import category
 
 import numpy as np
@@ -18,13 +17,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, FragmentEncoder
+from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, byte_alphabet, in_two_steps
 from tallyboard.llm.ragged import from_binary, to_binary
 from tallyboard.llm.texts import slices, valid_text
 
 # The standard split of byte-level vocabularies. No merge crosses from one match to the next.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+_NO_SYMBOL = -1
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
@@ -34,13 +34,16 @@ class Vocabulary:
 
     def __init__(self, spec: dict):
         _require_plain_byte_level(spec)
-        ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
+        ids, alphabet = spec["model"]["vocab"], byte_alphabet()
         merges = [
             merge.split(" ") if isinstance(merge, str) else merge
             for merge in spec["model"]["merges"]
         ]
         self._byte_ids = [ids[character] for character in alphabet]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        # The ranks by left and then right symbol. The last entry, for `_NO_SYMBOL`, stays empty.
+        self._ranks = [{} for _ in range(max(ids.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[ids[left]][ids[right]] = rank
         self._merged = [ids[left + right] for left, right in merges]
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -59,16 +62,30 @@ class Vocabulary:
         """Read a JSON file of the `tokenizers` library. Only the submitting machine needs it."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. An added token that is spelled out in it gets its own id."""
-        ids = []
+    def encoder(self) -> Callable[[pa.Array], pa.BinaryArray]:
+        """A function from texts to their ids, which splits a fragment and merges a word only once.
+
+        An added token that is spelled out in a text gets its own id.
+        """
+        by_fragment = in_two_steps(self._words_of, self._ids_of)
+
+        def by_text(texts: pa.Array) -> pa.BinaryArray:
+            data, bounds = from_binary(texts)
+            cuts = _fragment_bounds(data, bounds)
+            return by_fragment(to_binary(data, cuts), np.searchsorted(cuts, bounds))
+
+        return by_text
+
+    def _words_of(self, text: str) -> list[str]:
+        if not any(map(text.__contains__, self._added)):
+            return _words(text)
+        words = []
         for part in self._split.split(text):
-            if part in self._added:
-                ids.append(self._added[part])
-            else:
-                for word in _words(part):
-                    ids += self._merge(word.encode())
-        return ids
+            words += [part] if part in self._added else _words(part)
+        return words
+
+    def _ids_of(self, word: str) -> list[int]:
+        return [self._added[word]] if word in self._added else self._merge(word.encode())
 
     def _merge(self, word: bytes) -> list[int]:
         """Apply the merges, lowest rank first and then from the left, in O(n log n).
@@ -76,25 +93,28 @@ class Vocabulary:
         The symbols form a doubly linked list between two empty ends. A queue entry is stale once
         either of its symbols has been merged into something else, and is then skipped.
         """
-        rank_of = self._ranks.get
-        symbols = [None, *map(self._byte_ids.__getitem__, word), None]
+        ranks, merged = self._ranks, self._merged
+        symbols = [_NO_SYMBOL, *map(self._byte_ids.__getitem__, word), _NO_SYMBOL]
         before, after = list(range(-1, len(word) + 1)), list(range(1, len(word) + 3))
-        ranks = map(rank_of, zip(symbols, symbols[1:]))
-        queue = [(rank, left) for left, rank in enumerate(ranks) if rank is not None]
+        queue = [
+            (rank, left)
+            for left in range(1, len(word))
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+        ]
         heapify(queue)
         while queue:
             rank, left = heappop(queue)
             right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
-            symbols[left], symbols[right] = self._merged[rank], None
-            after[left] = after[right]
-            before[after[left]] = left
-            for first in (before[left], left):
-                rank = rank_of((symbols[first], symbols[after[first]]))
-                if rank is not None:
-                    heappush(queue, (rank, first))
-        return [symbol for symbol in symbols if symbol is not None]
+            symbols[left], symbols[right] = merged[rank], _NO_SYMBOL
+            previous, following = before[left], after[right]
+            after[left], before[following] = following, left
+            if (rank := ranks[symbols[previous]].get(symbols[left])) is not None:
+                heappush(queue, (rank, previous))
+            if (rank := ranks[symbols[left]].get(symbols[following])) is not None:
+                heappush(queue, (rank, left))
+        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -103,11 +123,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text has no ids. Null and repeated doc_ids pass through; other columns are ignored.
     """
 
-    def encode_fragments(fragments: list[str]) -> list[bytes]:
-        return [pack(f"<{len(ids)}I", *ids) for ids in map(vocabulary.encode, fragments)]
-
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(encode_fragments)
+        encoder = vocabulary.encoder()
         for part in slices(batches, max_bytes=TOKENIZED_SLICE_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": encoder(part["text"])})
 
@@ -134,6 +151,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(encoded["doc_id"].cast("long"), "ids").mapInArrow(decode_rows, schema)
 
 
+def _fragment_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cut texts before each space that touches a visible ASCII character; no word spans that."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[bounds] = True
+    visible = (data > 0x20) & (data < 0x7F)
+    touching = visible[:-2] | (visible[2:] & ~cut[2:-1])
+    cut[1:-2] |= (data[1:-1] == 0x20) & touching
+    return np.flatnonzero(cut)
+
+
 def _words(text: str) -> list[str]:
     if text.isprintable() or "Cn" not in map(category, text):
         return _WORD.findall(text)
@@ -141,13 +168,6 @@ def _words(text: str) -> list[str]:
     return [word for word, _ in Split(Regex(_WORD.pattern), "isolated").pre_tokenize_str(text)]
 
 
-def _byte_alphabet() -> list[str]:
-    """The character that spells each byte in a file: itself if visible, else one from U+0100 on."""
-    spare = map(chr, range(256, 512))
-    characters = map(chr, range(256))
-    return [own if own.isprintable() and own != " " else next(spare) for own in characters]
-
-
 def _require_plain_byte_level(spec: dict) -> None:
     split, added = spec.get("pre_tokenizer") or {}, spec["added_tokens"]
     if (

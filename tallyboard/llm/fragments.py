@@ -1,7 +1,8 @@
 """Tokenizing each distinct word once, however often a task meets it."""
 
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +12,9 @@ from tallyboard.llm.ragged import from_binary, to_binary
 
 # Token ids travel as binary values, in the layout that training jobs map into memory.
 TOKEN = np.dtype("<u4")
-TOKENIZED_SLICE_BYTES = 2 << 20
+TOKENIZED_SLICE_BYTES = 4 << 20
 
+_REMEMBERED_BYTES = 48 << 20
 _CACHED_FRAGMENTS = 300_000
 _CACHED_LENGTH = 48
 
@@ -25,6 +27,62 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+class Remembering:
+    """Wraps a function from strings to their ids, and asks it only about strings that are new.
+
+    The memory is two Arrow arrays, which hold a million words in a few tens of megabytes. When it
+    is full, the older half stays, because frequent words are met first.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], pa.BinaryArray]):
+        self._encode = encode
+        self._strings = self._ids = pa.array([], pa.binary())
+
+    def __call__(self, strings: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+        """The ids of the strings, joined within each of the groups that `offsets` divides."""
+        known = len(self._strings)
+        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
+        new = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        self._strings = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        ids, bounds = from_binary(self._ids.take(coded.indices[known:]))
+        if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._strings, self._ids = self._strings[: known // 2], self._ids[: known // 2]
+        return to_binary(ids, bounds[offsets])
+
+
+def in_two_steps(
+    split: Callable[[str], list[str]], encode: Callable[[str], list[int]]
+) -> Remembering:
+    """Split each new fragment into words, and encode each new word."""
+    by_word = Remembering(lambda words: _packed(map(encode, words)))
+
+    @Remembering
+    def by_fragment(fragments: list[str]) -> pa.BinaryArray:
+        words, offsets = [], [0]
+        for fragment in fragments:
+            words += split(fragment)
+            offsets.append(len(words))
+        return by_word(pa.array(words, pa.binary()), np.array(offsets))
+
+    return by_fragment
+
+
+def byte_alphabet() -> list[str]:
+    """The character that spells each byte in a file: itself if visible, else one from U+0100 on."""
+    spare = map(chr, range(256, 512))
+    characters = map(chr, range(256))
+    return [own if own.isprintable() and own != " " else next(spare) for own in characters]
+
+
+def _packed(lists: Iterable[list[int]]) -> pa.BinaryArray:
+    ids, offsets = array("I"), [0]
+    for some in lists:
+        ids.extend(some)
+        offsets.append(len(ids))
+    return to_binary(np.array(ids, TOKEN).view(np.uint8), np.array(offsets) * TOKEN.itemsize)
+
+
 class FragmentEncoder:
     """Encodes texts by cutting them into fragments and remembering the ids of each.
 
