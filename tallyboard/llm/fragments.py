@@ -1,5 +1,6 @@
 """Tokenizing each distinct word once, however often a task meets it."""
 
+import json
 import os
 from array import array
 from collections.abc import Callable, Iterable
@@ -7,16 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
+from tokenizers import Tokenizer
 
 from tallyboard.llm.ragged import from_binary, to_binary
+from tallyboard.llm.texts import Words
 
 # Token ids travel as binary values, in the layout that training jobs map into memory.
 TOKEN = np.dtype("<u4")
 TOKENIZED_SLICE_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 48 << 20
-_CACHED_FRAGMENTS = 300_000
-_CACHED_LENGTH = 48
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -68,6 +70,45 @@ def in_two_steps(
     return by_fragment
 
 
+def text_encoder(spec: str) -> Callable[[pa.Array], pa.BinaryArray]:
+    """A function from whole texts to their ids, for the JSON of any `tokenizers` tokenizer.
+
+    One that drops white space and splits by a pattern has its normalizer and its model called for
+    each distinct word only, which is many times faster than encoding the texts.
+    """
+    tokenizer, parts = Tokenizer.from_str(spec), json.loads(spec)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def as_whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if (pattern := _word_pattern(parts)) is None:
+        return lambda texts: _packed(map(as_whole, texts.to_pylist()))
+    matches = regex.compile(pattern).findall
+    normalize, tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+    openings, alphabet = {token["content"][0] for token in parts["added_tokens"]}, byte_alphabet()
+
+    def split(fragment: str) -> list[str]:
+        if fragment.isprintable() and openings.isdisjoint(fragment):
+            return matches(normalize(fragment))
+        # A leading space marks a fragment with a rare character or perhaps an added token.
+        return [f" {fragment}"]
+
+    def encode(word: str) -> list[int]:
+        if word[0] == " ":
+            return as_whole(word)
+        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(alphabet))]
+
+    by_fragment = in_two_steps(split, encode)
+
+    def by_text(texts: pa.Array) -> pa.BinaryArray:
+        fragments = Words(texts)
+        return by_fragment(fragments.strings(), fragments.offsets)
+
+    return by_text
+
+
 def byte_alphabet() -> list[str]:
     """The character that spells each byte in a file: itself if visible, else one from U+0100 on."""
     spare = map(chr, range(256, 512))
@@ -75,51 +116,23 @@ def byte_alphabet() -> list[str]:
     return [own if own.isprintable() and own != " " else next(spare) for own in characters]
 
 
+def _word_pattern(parts: dict) -> str | None:
+    """The pattern whose matches a tokenizer keeps as its words, if they hold no white space."""
+    match parts["pre_tokenizer"]:
+        case {
+            "pretokenizers": [
+                {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]
+        } if parts["normalizer"] and "".join(regex.findall(pattern, " a 1\t.\r\n")) == "a1.":
+            plain = (not t["normalized"] and " " not in t["content"] for t in parts["added_tokens"])
+            return pattern if all(plain) else None
+    return None
+
+
 def _packed(lists: Iterable[list[int]]) -> pa.BinaryArray:
     ids, offsets = array("I"), [0]
     for some in lists:
         ids.extend(some)
         offsets.append(len(ids))
     return to_binary(np.array(ids, TOKEN).view(np.uint8), np.array(offsets) * TOKEN.itemsize)
-
-
-class FragmentEncoder:
-    """Encodes texts by cutting them into fragments and remembering the ids of each.
-
-    A cut lies before a space that touches a visible ASCII character. Tokenizers that split on white
-    space, or attach one space to the next word, never join anything across such a place.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.BinaryArray:
-        """The ids of each text, as `TOKEN` values."""
-        data, bounds = from_binary(texts)
-        cuts = _cuts(data, bounds)
-        fragments = to_binary(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._look_up(distinct.tolist()), pa.binary())
-        ids, offsets = from_binary(encoded.take(fragments.indices))
-        return to_binary(ids, offsets[np.searchsorted(cuts, bounds)])
-
-    def _look_up(self, fragments: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_FRAGMENTS:
-            self._known.clear()
-        found = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode([fragments[place] for place in missing])):
-            found[place] = ids
-            if len(fragments[place]) <= _CACHED_LENGTH:
-                self._known[fragments[place]] = ids
-        return found
-
-
-def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    cut = np.zeros(len(data) + 1, bool)
-    cut[bounds] = True
-    visible = (data > 0x20) & (data < 0x7F)
-    touching = visible[:-2] | (visible[2:] & ~cut[2:-1])
-    cut[1:-2] |= (data[1:-1] == 0x20) & touching
-    return np.flatnonzero(cut)

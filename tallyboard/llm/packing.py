@@ -7,7 +7,6 @@ sequences varied, so that most later pieces find one that they fill exactly.
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from os import PathLike
 from pathlib import Path
 
@@ -16,18 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, FragmentEncoder
+from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, text_encoder
 from tallyboard.llm.ragged import from_binary, offsets_of, owners, places, to_binary
 from tallyboard.llm.texts import slices, valid_text
 from tallyboard.operators.reuse import staged
 
 CAPACITY = 4096
 
-_WORDS_PER_CALL = 1024
-_PROBE = "It's 2 words, or  three:\n one more. "
-
 
 def cut_pieces(
     documents: DataFrame, tokenizer: str | PathLike, end_id: int, capacity: int = CAPACITY
@@ -38,13 +33,12 @@ def cut_pieces(
     document's ids, its `length` and the `ids` as little-endian 32-bit integers. A null or empty
     text is just the end id. Null and repeated doc_ids pass through; other columns are ignored.
 
-    `tokenizer` is a JSON file of the `tokenizers` library whose tokens stay within a word.
+    `tokenizer` is a JSON file of the `tokenizers` library; only the submitting machine needs it.
     """
     spec = Path(tokenizer).read_text(encoding="utf-8")
-    _require_word_by_word(Tokenizer.from_str(spec))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(partial(_encode_fragments, Tokenizer.from_str(spec)))
+        encoder = text_encoder(spec)
         for part in slices(batches, max_bytes=TOKENIZED_SLICE_BYTES):
             yield _pieces(part["doc_id"], encoder(part["text"]), end_id, capacity)
 
@@ -132,21 +126,3 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, end_id: int, capacity: int) ->
             "ids": to_binary(ids.view(np.uint8), offsets_of(lengths) * TOKEN.itemsize),
         }
     )
-
-
-def _encode_fragments(tokenizer: Tokenizer, fragments: list[str]) -> list[bytes]:
-    encoded = []
-    for first in range(0, len(fragments), _WORDS_PER_CALL):
-        words = fragments[first : first + _WORDS_PER_CALL]
-        tokens = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        ids = np.array(tokens.ids, TOKEN).tobytes()
-        encoded += [ids[start:end] for start, end in zip(offsets.data, offsets[1:].data)]
-    return encoded
-
-
-def _require_word_by_word(tokenizer: Tokenizer) -> None:
-    whole = np.array(tokenizer.encode(_PROBE, add_special_tokens=False).ids, TOKEN).tobytes()
-    by_word = FragmentEncoder(partial(_encode_fragments, tokenizer))(pa.array([_PROBE]))
-    if tokenizer.truncation or tokenizer.padding or by_word.to_pylist() != [whole]:
-        raise ValueError("The tokenizer must encode word by word, without truncation or padding")
