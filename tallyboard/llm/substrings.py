@@ -5,9 +5,9 @@ just the passages in which every window is shared, and the next level looks at w
 length inside them. Short windows are many and only filter, so a short hash will do. The few that
 reach the full width decide, and are compared by 96 bits of their hash beside their bucket.
 
-Windows travel as lists, one row per slice of text and bucket, rather than as a row each. A task
-settles what it can by itself and asks about each window for one document only, so a passage that a
-third of the corpus holds doesn't flood its bucket.
+A task cuts its text into slices. Windows travel as lists, one row per slice and bucket, and are
+known by their number within the slice. A slice settles what it can by itself and asks about each
+window for one document only, so a passage that a third of the corpus holds floods no bucket.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,29 +17,36 @@ from itertools import count, pairwise, takewhile
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from tallyboard.llm.frames import free_name, staged_tidily
-from tallyboard.llm.ragged import from_lists, offsets_of, owners, places, runs, to_lists
+from tallyboard.llm.ragged import from_lists, offsets_of, owners, runs, to_lists
 from tallyboard.llm.texts import Words, map_texts, slices, valid_text
 
 WINDOW_WORDS = 13
 FIRST_LENGTH = 4
 BUCKET_BYTES = 4 << 20
 
-Columns = dict[str, np.ndarray]
-
 # A passage is known by doc_id and `part`: a hash of the document's text, which tells rows with one
 # doc_id apart, in the upper half, and the number of the passage's first word in the lower half.
 _WORD_NUMBER = (1 << 32) - 1
-_PLACE = ("doc_id", "part", "position")
 _DIGEST = np.dtype([("bucket", "<u4"), ("hash", "<i4"), ("check", "<i8")])
-_PLACES = "bucket long, doc_id array<long>, part array<long>, position array<int>"
-_WINDOWS = f"{_PLACES}, hash array<int>, check array<long>"
 _SLICE_BYTES = 2 << 20
 
+# A slice asks a bucket about some of its windows, and is answered with those that are shared. It
+# also sends itself the windows that it settled, and the `count` of windows in each of its passages.
+_MESSAGES = pa.schema(
+    {
+        **dict.fromkeys(["bucket", "slice"], pa.int64()),
+        **dict.fromkeys(["window", "hash", "count"], pa.list_(pa.int32())),
+        **dict.fromkeys(["check", "doc_id", "part"], pa.list_(pa.int64())),
+    }
+)
+
 
 def remove_repeats(
     documents: DataFrame, width: int = WINDOW_WORDS, with_counts: bool = False
@@ -121,7 +128,7 @@ def _levels(
     yield 0, passages
     for length, longer in pairwise(lengths):
         shared = _shared_runs(passages, length, longer, bucket_bytes, deciding=False)
-        marked = passages.join(shared, ["doc_id", "part"])
+        marked = passages.join(shared.dropDuplicates(["doc_id", "part"]), ["doc_id", "part"])
         passages = staged_tidily(marked.mapInArrow(_cut_out, "doc_id long, part long, text string"))
         yield longer, passages
         if passages.isEmpty():
@@ -136,104 +143,98 @@ def _shared_runs(
     When `deciding`, a window counts only if the other document has a smaller doc_id.
     """
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // bucket_bytes + 1
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, max_bytes=_SLICE_BYTES):
-            found, unsettled = _settle(_windows(part, length, buckets, deciding), deciding)
-            yield _by_bucket(unsettled)
-            # Places that need no asking ride along in the negative buckets.
-            yield _by_bucket(found | {"bucket": ~_home(found, buckets)})
-
-    def answer(rows: pa.Table) -> pa.Table:
-        if rows["bucket"][0].as_py() < 0:
-            return rows.set_column(0, "bucket", pc.bit_wise_not(rows["bucket"]))
-        found, _ = _settle(_flattened(rows), deciding)
-        return pa.table(_by_bucket(found | {"bucket": _home(found, buckets)}))
-
-    def gather(rows: pa.Table) -> pa.Table:
-        return _runs_of(_flattened(rows), length, min_words)
-
-    asked = passages.mapInArrow(ask, _WINDOWS)
-    answered = asked.groupBy("bucket").applyInArrow(answer, _WINDOWS)
-    returns = "doc_id long, part long, first array<int>, stop array<int>"
-    return staged_tidily(answered.groupBy("bucket").applyInArrow(gather, returns))
-
-
-def _windows(passages: pa.RecordBatch, length: int, buckets: int, deciding: bool) -> Columns:
-    words = Words(passages["text"])
-    counts = np.maximum(words.counts - length + 1, 0)
-    digests = np.fromiter(map(xxh3_128_digest, words.windows(counts, length)), "S16").view(_DIGEST)
-    windows = {
-        "bucket": digests["bucket"].astype(np.int64) % buckets,
-        "doc_id": np.repeat(passages["doc_id"].to_numpy(), counts),
-        "part": np.repeat(passages["part"].to_numpy(), counts),
-        "position": places(offsets_of(counts)).astype(np.int32),
-        "hash": digests["hash"],
-    }
-    return windows | {"check": digests["check"]} if deciding else windows
-
-
-def _settle(windows: Columns, deciding: bool) -> tuple[Columns, Columns]:
-    """The places proven shared by these windows alone, and each window in its first document."""
-    keys = [(windows["bucket"] << 32) + windows["hash"]]
-    if deciding:
-        keys.insert(0, windows["check"])
-    order = np.lexsort(keys) if deciding else np.argsort(keys[0])
+    ask = partial(_ask, length, size // bucket_bytes + 1, deciding)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return questions if questions["bucket"][0].as_py() < 0 else _answer(questions, deciding)
+
+    def gather(answers: pa.Table) -> pa.Table:
+        return _runs_of(answers, length, min_words)
+
+    # Sorted, a task that is repeated after a lost executor cuts and numbers its slices as before.
+    ordered = passages.sortWithinPartitions("doc_id", "part")
+    messages = from_arrow_schema(_MESSAGES)
+    answers = ordered.mapInArrow(ask, messages).groupBy("bucket").applyInArrow(answer, messages)
+    returns = "doc_id long, part long, first array<long>, stop array<long>"
+    return staged_tidily(answers.groupBy("slice").applyInArrow(gather, returns))
+
+
+def _ask(
+    length: int, buckets: int, deciding: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    task = TaskContext.get().partitionId()
+    for number, passages in enumerate(slices(batches, max_bytes=_SLICE_BYTES), task << 32):
+        words = Words(passages["text"])
+        counts = np.maximum(words.counts - length + 1, 0)
+        digests = np.fromiter(map(xxh3_128_digest, words.windows(counts, length)), "S16")
+        bucket, short, check = (digests.view(_DIGEST)[name] for name in _DIGEST.names)
+        bucket = bucket.astype(np.int64) % buckets
+        doc_ids = np.repeat(passages["doc_id"].to_numpy(), counts)
+        key = (bucket << 32) + short
+        shared, asked = _settle([check, key] if deciding else [key], doc_ids, deciding)
+
+        offsets = runs(bucket[asked])
+        lists = {"window": asked, "hash": short[asked]}
+        if deciding:
+            lists |= {"check": check[asked], "doc_id": doc_ids[asked]}
+        questions = {name: to_lists(values, offsets) for name, values in lists.items()}
+        addressed = bucket[asked[offsets[:-1]]]
+        yield _messages([number] * len(addressed), bucket=addressed, **questions)
+        contents = {name: [passages[name].to_numpy()] for name in ("doc_id", "part")}
+        yield _messages([number], bucket=[~number], window=[shared], count=[counts], **contents)
+
+
+def _answer(questions: pa.Table, deciding: bool) -> pa.Table:
+    windows, offsets = from_lists(questions["window"])
+    asker = owners(offsets)
+    short, check, doc_ids = (from_lists(questions[name])[0] for name in ("hash", "check", "doc_id"))
+    # To filter, it is enough that two slices ask about a window.
+    keys, holders = ([check, short], doc_ids) if deciding else ([short], asker)
+    shared = np.sort(_settle(keys, holders, deciding)[0])
+    offsets = runs(asker[shared])
+    askers = questions["slice"].to_numpy()[asker[shared[offsets[:-1]]]]
+    return pa.table(_messages(askers, window=to_lists(windows[shared], offsets)))
+
+
+def _settle(
+    keys: list[np.ndarray], doc_ids: np.ndarray, deciding: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows these alone prove shared, and which lie in the first document that has them.
+
+    Both come as indexes, in the order of the last key.
+    """
+    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
     offsets = runs(*(key[order] for key in keys))
-    doc_ids, sizes = windows["doc_id"][order], np.diff(offsets)
+    doc_ids, sizes = doc_ids[order], np.diff(offsets)
     later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, offsets[:-1]), sizes)
     shared = later if deciding else np.repeat(np.logical_or.reduceat(later, offsets[:-1]), sizes)
-    found, unsettled = np.sort(order[shared]), np.sort(order[~later])
-    return (
-        {name: windows[name][found] for name in _PLACE},
-        {name: values[unsettled] for name, values in windows.items()},
-    )
-
-
-def _home(found: Columns, buckets: int) -> np.ndarray:
-    """The bucket in which all places of a passage meet."""
-    mixed = (found["doc_id"] + found["part"]).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> 32).astype(np.int64) % buckets
-
-
-def _by_bucket(columns: Columns) -> pa.RecordBatch:
-    """One row of lists per bucket. They keep the order of the text, in which they compress well."""
-    order = np.argsort(columns["bucket"], kind="stable")
-    bucket = columns["bucket"][order]
-    offsets = runs(bucket)
-    rows = {"bucket": bucket[offsets[:-1]]}
-    for name in (*_PLACE, "hash", "check"):
-        if name in columns:
-            rows[name] = to_lists(columns[name][order], offsets)
-        else:
-            rows[name] = pa.nulls(len(offsets) - 1, pa.list_(pa.from_numpy_dtype(_DIGEST[name])))
-    return pa.record_batch(rows)
-
-
-def _flattened(rows: pa.Table) -> Columns:
-    """The lists of one bucket's rows, joined end to end."""
-    present = [name for name in rows.column_names[1:] if not rows[name].null_count]
-    columns = {name: from_lists(rows[name])[0] for name in present}
-    return columns | {"bucket": np.zeros_like(columns["doc_id"])}
-
-
-def _runs_of(found: Columns, length: int, min_words: int) -> pa.Table:
-    """Merge the windows at consecutive positions of a passage into runs of words."""
-    order = np.lexsort([found[name] for name in reversed(_PLACE)])
-    doc_id, part, position = (found[name][order] for name in _PLACE)
-    gaps = np.cumsum(np.diff(position, prepend=0) > 1)
-    offsets = runs(doc_id, part, gaps)
-    first, stop = position[offsets[:-1]], position[offsets[1:] - 1] + length
-    long_enough = stop - first >= min_words
-    doc_id, part = doc_id[offsets[:-1]][long_enough], part[offsets[:-1]][long_enough]
-    passages = runs(doc_id, part)
+    return order[shared], order[~later]
+
+
+def _messages(slice_numbers, **columns) -> pa.RecordBatch:
+    columns["slice"], absent = slice_numbers, pa.nulls(len(slice_numbers))
+    rows = pa.record_batch({name: columns.get(name, absent) for name in _MESSAGES.names})
+    return rows.cast(_MESSAGES)
+
+
+def _runs_of(answers: pa.Table, length: int, min_words: int) -> pa.Table:
+    """Merge a slice's shared windows into runs of words, where they follow each other."""
+    own = answers.filter(pc.is_valid(answers["count"]))
+    doc_ids, parts, counts = (from_lists(own[name])[0] for name in ("doc_id", "part", "count"))
+    windows = np.flatnonzero(np.bincount(from_lists(answers["window"])[0]))
+    starts = offsets_of(counts)
+    passage = np.searchsorted(starts, windows, "right") - 1
+    offsets = runs(passage, windows - np.arange(len(windows)))
+    words = np.diff(offsets) + length - 1
+    kept = offsets[:-1][words >= min_words]
+    passage = passage[kept]
+    first, by_passage = windows[kept] - starts[passage], runs(passage)
     return pa.table(
         {
-            "doc_id": doc_id[passages[:-1]],
-            "part": part[passages[:-1]],
-            "first": to_lists(first[long_enough], passages),
-            "stop": to_lists(stop[long_enough], passages),
+            "doc_id": doc_ids[passage[by_passage[:-1]]],
+            "part": parts[passage[by_passage[:-1]]],
+            "first": to_lists(first, by_passage),
+            "stop": to_lists(first + words[words >= min_words], by_passage),
         }
     )
 
@@ -267,7 +268,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
             kept[cut["first"] : cut["stop"]] = False
         edges = np.flatnonzero(np.diff(kept, prepend=False, append=False)) + words.offsets[row]
         starts, ends = words.starts[edges[::2]], words.ends[edges[1::2] - 1]
-        seams = [b"\n" if b"\n" in data[end:start] else b" " for end, start in zip(ends, starts[1:])]
+        gaps = (data[end:start] for end, start in zip(ends, starts[1:]))
+        seams = [b"\n" if b"\n" in gap else b" " for gap in gaps]
         stretches = zip(starts, ends, [*seams, b""])
         results[row] = b"".join(data[start:end] + seam for start, end, seam in stretches)
         removed[row] = np.count_nonzero(~kept)
