@@ -116,8 +116,9 @@ class StreamJob:
             return str(own)
         landed = SharedPath(self.spark, f"{self.output}/landed/{name}")
         rows = self.tables[name].to(StructType.fromDDL(SCHEMAS[name]))
-        if landed.names():
+        if resumed := bool(landed.names()):
             rows = rows.exceptAll(self.spark.read.schema(SCHEMAS[name]).parquet(f"{landed}/*"))
-        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / REPLAY_BATCHES))
-        writer.parquet(f"{landed}/{uuid.uuid4().hex}")
+        if (count := rows.count()) or not resumed:
+            writer = rows.write.option("maxRecordsPerFile", ceil(count / REPLAY_BATCHES))
+            writer.parquet(f"{landed}/{uuid.uuid4().hex}")
         return f"{landed}/*"
