@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from tallyboard.operators.joins import estimated_bytes
 from tallyboard.operators.reuse import staged
+from tallyboard.session import overriding
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAST_PER_CORE, _MOST_PER_CORE = 512 << 10, 8 << 20
 
 
 def free_name(rows: DataFrame, wanted: str) -> str:
@@ -15,15 +18,17 @@ def free_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a modest table over all cores if it has too few files to keep them busy by itself."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    modest = _LEAST_PER_CORE < estimated_bytes(rows) // cores < _MOST_PER_CORE
+    return rows.repartition(cores) if modest and len(rows.inputFiles()) < cores else rows
+
+
 def staged_tidily(rows: DataFrame) -> DataFrame:
     """Stage a frame, and have Spark release the shuffle files behind it as soon as it is written.
 
     Otherwise they stay until a garbage collection, and the levels of a long job pile up on disk.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with overriding(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return staged(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyboard.llm import bpe, packing, quality
 from tallyboard.llm.extraction import fit_block_labeller
 from tallyboard.llm.fragments import TOKEN, tokenizer_file
+from tallyboard.llm.frames import spread
 from tallyboard.llm.language import LanguageModel, fit_language_model
 from tallyboard.llm.neighbours import build_index
 from tallyboard.llm.sharding import shard_documents
@@ -26,6 +27,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for operators whose work per byte far outweighs reading it."""
+    return spread(read_table(spark, folder, "documents"))
+
+
 def language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The language model, learned from three quarters of the documents."""
     return fit_language_model(read_table(spark, folder, "documents").where(~_language_fold()))
@@ -63,7 +69,7 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents"), with_counts=True)
+    cleaned = remove_repeats(read_documents(spark, folder), with_counts=True)
     text = F.coalesce("text", F.lit(""))
     words = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
@@ -74,7 +80,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
+    encoded = bpe.encode(read_documents(spark, folder), vocabulary)
     return bpe.decode(encoded, vocabulary).selectExpr(
         "doc_id",
         f"length(ids) DIV {TOKEN.itemsize} AS n_tokens",
@@ -98,13 +104,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest doc_id of its group."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, folder))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    pieces = token_pieces(read_documents(spark, folder), tokenizer_dir)
     return packing.pack(pieces.drop("ids"))
 
 
