@@ -16,7 +16,7 @@ from tallyboard.llm.frames import staged_tidily
 from tallyboard.llm.language import keep_identified
 from tallyboard.llm.packing import assemble, pack
 from tallyboard.llm.quality import keep_good
-from tallyboard.llm.queries import language_model, quality_model, read_table, token_pieces
+from tallyboard.llm.queries import language_model, quality_model, read_documents, token_pieces
 from tallyboard.llm.simhash import drop_near_duplicates
 from tallyboard.llm.substrings import remove_repeats
 from tallyboard.session import build_session
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged_tidily(stage(spark, docs, sf_dir))
     return docs
