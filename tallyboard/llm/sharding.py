@@ -19,7 +19,8 @@ from tallyboard.operators.reuse import staged
 
 ROUNDS = 6
 
-_BAND_ROWS = 20_000
+# Propagation ends early once the quotas allow no more than this share of the wished-for moves.
+_WORTH_A_ROUND = 0.01
 
 
 def shard_documents(documents: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
@@ -55,7 +56,8 @@ def balanced_shards(
     shards. No shard exceeds the mean size by more than one node, which as a rule is a small one.
     """
     count, total = nodes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
-    capacity, salts = total / shards, count // _BAND_ROWS + 1
+    # Both the nodes of a band and the bands of a shard grow only with the root of the count.
+    capacity, salts = total / shards, math.isqrt(count // shards) // 4 + 1
     arcs = staged(links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight"))
     at_random = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
 
@@ -120,7 +122,7 @@ def _preferences(placed: DataFrame, arcs: DataFrame) -> DataFrame:
 def _moved(
     state: DataFrame, follows: Column, shards: int, capacity: float, salts: int
 ) -> DataFrame | None:
-    """The nodes after one round of moves; None if no wish to move can be granted in any round."""
+    """The nodes after one round of moves; None if the quotas leave next to no wish to grant."""
     wishes = state.withColumn("target", F.when(F.col("gain") > 0, F.col("target")))
     flows = wishes.groupBy("shard", "target").agg(
         F.sum("size"), F.sum(F.when(follows, F.col("size")).otherwise(0)), F.min("size")
@@ -133,7 +135,8 @@ def _moved(
         if target is not None:
             pair = source, target
             wanted[pair], due[pair], least[pair] = size, size_due, smallest
-    if not np.any(quotas(wanted, room) >= least):
+    grantable = quotas(wanted, room)
+    if grantable[grantable >= least].sum() <= _WORTH_A_ROUND * wanted.sum():
         return None
 
     allowed = [(*pair, float(quota)) for pair, quota in np.ndenumerate(quotas(due, room))]

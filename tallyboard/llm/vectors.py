@@ -73,7 +73,8 @@ class Tiling:
             if not (len(block) and len(shard)):
                 return returns.empty_table()
             found = compute(Side.of(block, dimensions), Side.of(shard, dimensions))
-            return pa.Table.from_batches([pa.record_batch(part, returns) for part in found], returns)
+            batches = [pa.record_batch(columns, returns) for columns in found]
+            return pa.Table.from_batches(batches, returns)
 
         blocks = _dealt(queries, "id", "block", self.blocks, "shard", self.shards)
         shards = _dealt(rows, "row", "shard", self.shards, "block", self.blocks)
