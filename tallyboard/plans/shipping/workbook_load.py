@@ -38,7 +38,7 @@ def shipment_records(rows: DataFrame) -> DataFrame:
     cells = F.col("cells")
     readers = {
         "invoice_no": _whole_number,
-        "invoice_date": lambda cell: iso_date(F.substring(strip(_date_text(cell)), 1, 10)),
+        "invoice_date": _day,
         "job_id": _whole_number,
         "weight": _amount,
         "base_freight": _amount,
@@ -120,9 +120,12 @@ def _whole_number(cell: Column) -> Column:
     return F.coalesce(cell.try_cast("bigint"), cell.try_cast("decimal(20, 0)").try_cast("bigint"))
 
 
+def _day(cell: Column) -> Column:
+    text = strip(_date_text(cell))
+    return F.coalesce(iso_date(F.substring(text, 1, 10)), date_with_year(text))
+
+
 def _date_text(cell: Column) -> Column:
-    """A date cell as YYYY-MM-DD if it is M/D/YYYY or a sheet's count of days since 1899-12-30."""
+    """A date cell as text. Spreadsheets store true dates as days since 1899-12-30."""
     counted = F.date_add(F.expr("DATE '1899-12-30'"), cell.try_cast("double").cast("int"))
-    is_count = cell.rlike("^[0-9]{5}([.][0-9]+)?$")
-    day = F.when(is_count, counted).otherwise(date_with_year(strip(cell)))
-    return F.coalesce(day.cast("string"), cell)
+    return F.when(cell.rlike("^[0-9]{5}([.][0-9]+)?$"), counted.cast("string")).otherwise(cell)

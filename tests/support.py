@@ -106,8 +106,9 @@ def shipment(shipped: str | None = "2026-05-07", invoiced: str = "2026-05-20", *
 def query(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in sql:
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(sql).to_arrow_table()
 
 

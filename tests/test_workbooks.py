@@ -102,7 +102,7 @@ def test_typed_cells_are_read_and_other_rows_are_quarantined(spark, tmp_path, ou
     write_workbook(tmp_path / "in" / "a.xlsx", "".join(lines))
     loaded = load_invoice_workbooks(spark, str(tmp_path / "in"), output)
     assert rows_of(loaded, "total", "invoice_date", "ship_date", "surcharges") == [
-        (1234.5, date(2026, 5, 20), "2026-05-07", [(None, 1000)])
+        (1234.5, date(2026, 5, 20), "5/7/2026", [(None, 1000)])
     ]
     rejected = VersionedTable.open(spark, f"{output}/rejected_lines").read()
     assert rows_of(rejected, "rejected_for", "cells.total") == [
