@@ -102,13 +102,17 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def declared_labels(blocks: list[Block]) -> list[bool] | None:
-    """Which blocks the page's own markup declares to be its article; None if it declares none."""
-    labels = []
+    """Which blocks the page's own markup declares to be its article.
+
+    None if that is no more text than the markup says nothing about, as with a mere teaser.
+    """
+    labels, lead = [], 0
     for block in blocks:
         roles = block.element.path & (_FURNITURE | _ROLE_BIT["article"])
         headline = block.element.tag == "h1" and roles == _ROLE_BIT["article"] | _ROLE_BIT["header"]
         labels.append(roles == _ROLE_BIT["article"] or headline)
-    return labels if any(labels) else None
+        lead += len(block.text) * (labels[-1] - (not roles))
+    return labels if lead > 0 else None
 
 
 def block_vectors(pages: list[list[Block]]) -> np.ndarray:

@@ -59,7 +59,10 @@ class _Layout:
             return frame + self._random.choice([self._story, self._article, self._prose])()
         if self._telling == 1 and self._chance(0.05):
             middle = before + after
-        return frame + self._some(lambda: "<form>", chance=0.03) + top + middle + bottom
+        elif self._chance(0.08):
+            # Some sites wrap everything in a form, or name the wrapper after a sidebar within it.
+            middle = self._part(self._random.choice(["form", "sidebar", "menu"]), middle, telling=1)
+        return frame + top + middle + bottom
 
     def _article(self) -> str:
         return self._part("article", self._story())

@@ -34,6 +34,8 @@ LAYOUTS = {
     "table": f"""<body><table><tr><td>{MENU}</td>
         <td><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</td></tr>
         </table><div><a>Imprint</a></div>""",
+    "wrapped": f"""<form id=page><div class=content-sidebar-wrap><nav>{MENU}</nav><article>
+        <h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</article><aside><p>{{4}}</aside></div></form>""",
     "bare": "<h1>{0}</h1><p>{1}</p><p>{2}</p><p>{3}</p>",
 }
 
@@ -102,6 +104,7 @@ def test_only_pages_that_declare_an_article_teach_the_model():
     page = "<p>a<article><header><h1>b</h1>c</header><p>d<div class=post-share>e</div></article>"
     assert declared_labels(leaf_blocks(page)) == [False, True, False, True, False]
     assert declared_labels(leaf_blocks("<div><p>a</div>")) is None
+    assert declared_labels(leaf_blocks("<p>The story itself.<article>A teaser.</article>")) is None
 
 
 def test_gradients_equal_finite_differences():

@@ -3,36 +3,28 @@
 import re
 from html import unescape
 
-import duckdb
 import pytest
 
 from tallyboard import crosscheck
 from tallyboard.llm import queries
-from tests.support import assert_same_table, rows_of
-
-
-def sql(folder: str, query: str):
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return database.sql(query).to_arrow_table()
+from tests.support import assert_same_table, query, rows_of
 
 
 @pytest.mark.parametrize("name", ["highest_inner_products", "repeated_passages_removed"])
 def test_query_matches_its_sql(spark, sample, name):
     found = getattr(queries, name)(spark, sample).toArrow()
-    assert_same_table(found, sql(sample, crosscheck.sql_for(name)))
+    assert_same_table(found, query(sample, crosscheck.sql_for(name)))
 
 
 @pytest.mark.parametrize(
-    "query, table, right",
+    "classify, table, right",
     [
         (queries.document_languages, "documents", "lang_pred = lang"),
         (queries.document_quality, "labels", "predicted = quality"),
     ],
 )
-def test_held_out_documents_are_classified_rightly(spark, sample, query, table, right):
-    judged = query(spark, sample).join(queries.read_table(spark, sample, table), "doc_id")
+def test_held_out_documents_are_classified_rightly(spark, sample, classify, table, right):
+    judged = classify(spark, sample).join(queries.read_table(spark, sample, table), "doc_id")
     assert judged.where("held_out").selectExpr(f"avg(int({right}))").first()[0] >= 0.99
 
 
@@ -40,7 +32,7 @@ def test_nine_in_ten_true_neighbours_are_found(spark, sample):
     nearest = """SELECT q.vec_id AS query_id, c.vec_id FROM embeddings q JOIN embeddings c
         ON q.vec_id <> c.vec_id AND q.vec_id % 100 = 0 QUALIFY row_number()
         OVER (PARTITION BY query_id ORDER BY list_distance(q.embedding, c.embedding)) <= 10"""
-    true = set(zip(*sql(sample, nearest).to_pydict().values()))
+    true = set(zip(*query(sample, nearest).to_pydict().values()))
     found = rows_of(queries.nearest_neighbours(spark, sample), "query_id", "vec_id")
     assert len(found) == len(true) and len(true & set(found)) >= 0.9 * len(true)
 
