@@ -4,10 +4,12 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -19,6 +21,7 @@ TOKEN = np.dtype("<u4")
 TOKENIZED_SLICE_BYTES = 4 << 20
 
 _REMEMBERED_BYTES = 48 << 20
+_NORMALIZED_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -42,34 +45,22 @@ class Remembering:
 
     def __call__(self, strings: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
         """The ids of the strings, joined within each of the groups that `offsets` divides."""
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        self._strings = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
-        ids, bounds = from_binary(self._ids.take(coded.indices[known:]))
+        coded, known = strings.dictionary_encode(), len(self._strings)
+        # The memory is searched for in the new strings, which makes for the smaller hash table.
+        wanted = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = known + np.arange(len(new))
+        encoded = self._encode(new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, encoded])
+        ids, bounds = from_binary(self._ids.take(places).take(coded.indices))
         if self._strings.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._strings, self._ids = self._strings[: known // 2], self._ids[: known // 2]
         return to_binary(ids, bounds[offsets])
 
 
-def in_two_steps(
-    split: Callable[[str], list[str]], encode: Callable[[str], list[int]]
-) -> Remembering:
-    """Split each new fragment into words, and encode each new word."""
-    by_word = Remembering(lambda words: _packed(map(encode, words)))
-
-    @Remembering
-    def by_fragment(fragments: list[str]) -> pa.BinaryArray:
-        words, offsets = [], [0]
-        for fragment in fragments:
-            words += split(fragment)
-            offsets.append(len(words))
-        return by_word(pa.array(words, pa.binary()), np.array(offsets))
-
-    return by_fragment
-
-
 def text_encoder(spec: str) -> Callable[[pa.Array], pa.BinaryArray]:
     """A function from whole texts to their ids, for the JSON of any `tokenizers` tokenizer.
 
@@ -84,23 +75,34 @@ def text_encoder(spec: str) -> Callable[[pa.Array], pa.BinaryArray]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     if (pattern := _word_pattern(parts)) is None:
-        return lambda texts: _packed(map(as_whole, texts.to_pylist()))
-    matches = regex.compile(pattern).findall
+        return lambda texts: packed(map(as_whole, texts.to_pylist()))
+    words_and_spaces = regex.compile(f" |{pattern}").findall
     normalize, tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
     openings, alphabet = {token["content"][0] for token in parts["added_tokens"]}, byte_alphabet()
 
-    def split(fragment: str) -> list[str]:
-        if fragment.isprintable() and openings.isdisjoint(fragment):
-            return matches(normalize(fragment))
-        # A leading space marks a fragment with a rare character or perhaps an added token.
-        return [f" {fragment}"]
-
-    def encode(word: str) -> list[int]:
-        if word[0] == " ":
-            return as_whole(word)
-        return [token.id for token in tokenize(word.encode().decode("latin-1").translate(alphabet))]
+    @Remembering
+    def by_word(words: list[str]) -> pa.BinaryArray:
+        spelled = (word.encode().strip().decode("latin-1").translate(alphabet) for word in words)
+        return packed([token.id for token in tokenize(word)] for word in spelled)
+
+    def encode_plain(fragments: list[str]) -> pa.BinaryArray:
+        words = []
+        for first in range(0, len(fragments), _NORMALIZED_AT_ONCE):
+            joined = " ".join(fragments[first : first + _NORMALIZED_AT_ONCE])
+            words += words_and_spaces(f" {normalize(joined)}")
+        words = pa.array(words, pa.binary())
+        starts = np.flatnonzero(pc.equal(words, b" "))
+        if len(starts) != len(fragments):
+            return packed(map(as_whole, fragments))
+        return by_word(words, np.append(starts, len(words)))
 
-    by_fragment = in_two_steps(split, encode)
+    @Remembering
+    def by_fragment(fragments: list[str]) -> pa.BinaryArray:
+        # A fragment with a rare character, or perhaps an added token, is left to the tokenizer.
+        plain = np.array([f.isprintable() and openings.isdisjoint(f) for f in fragments], bool)
+        others = packed(map(as_whole, compress(fragments, ~plain)))
+        both = pa.concat_arrays([others, encode_plain(list(compress(fragments, plain)))])
+        return both.take(np.argsort(np.argsort(plain, kind="stable")))
 
     def by_text(texts: pa.Array) -> pa.BinaryArray:
         fragments = Words(texts)
@@ -109,6 +111,15 @@ def text_encoder(spec: str) -> Callable[[pa.Array], pa.BinaryArray]:
     return by_text
 
 
+def packed(lists: Iterable[list[int]]) -> pa.BinaryArray:
+    """Each list of ids as one binary value."""
+    ids, offsets = array("I"), [0]
+    for some in lists:
+        ids.extend(some)
+        offsets.append(len(ids))
+    return to_binary(np.array(ids, TOKEN).view(np.uint8), np.array(offsets) * TOKEN.itemsize)
+
+
 def byte_alphabet() -> list[str]:
     """The character that spells each byte in a file: itself if visible, else one from U+0100 on."""
     spare = map(chr, range(256, 512))
@@ -128,11 +139,3 @@ def _word_pattern(parts: dict) -> str | None:
             plain = (not t["normalized"] and " " not in t["content"] for t in parts["added_tokens"])
             return pattern if all(plain) else None
     return None
-
-
-def _packed(lists: Iterable[list[int]]) -> pa.BinaryArray:
-    ids, offsets = array("I"), [0]
-    for some in lists:
-        ids.extend(some)
-        offsets.append(len(ids))
-    return to_binary(np.array(ids, TOKEN).view(np.uint8), np.array(offsets) * TOKEN.itemsize)
