@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tallyboard.llm.fragments import TOKEN, TOKENIZED_SLICE_BYTES, byte_alphabet, in_two_steps
+from tallyboard.llm.fragments import (
+    TOKEN,
+    TOKENIZED_SLICE_BYTES,
+    Remembering,
+    byte_alphabet,
+    packed,
+)
 from tallyboard.llm.ragged import from_binary, to_binary
 from tallyboard.llm.texts import slices, valid_text
 
@@ -67,7 +73,15 @@ class Vocabulary:
 
         An added token that is spelled out in a text gets its own id.
         """
-        by_fragment = in_two_steps(self._words_of, self._ids_of)
+        by_word = Remembering(lambda words: packed(map(self._ids_of, words)))
+
+        @Remembering
+        def by_fragment(fragments: list[str]) -> pa.BinaryArray:
+            words, offsets = [], [0]
+            for fragment in fragments:
+                words += self._words_of(fragment)
+                offsets.append(len(words))
+            return by_word(pa.array(words, pa.binary()), np.array(offsets))
 
         def by_text(texts: pa.Array) -> pa.BinaryArray:
             data, bounds = from_binary(texts)
@@ -127,6 +141,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = vocabulary.encoder()
         for part in slices(batches, max_bytes=TOKENIZED_SLICE_BYTES):
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": encoder(part["text"])})
+        # The worker lives on, perhaps to decode, and shouldn't hold on to what encoding needed.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     rows = documents.select(documents["doc_id"].cast("long"), valid_text("text").alias("text"))
     return rows.mapInArrow(encode_rows, "doc_id long, ids binary")
