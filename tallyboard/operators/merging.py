@@ -1,12 +1,14 @@
 """Changing rows of a stored table while rewriting as little of it as possible."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions import ColumnOrName
-from tallyboard.operators.joins import prefiltered
+from tallyboard.functions.numbers import sums
+from tallyboard.operators.joins import fits_broadcast, prefiltered
 from tallyboard.operators.reuse import cached
 from tallyboard.sources.versioned import VersionedTable
 
@@ -39,6 +41,29 @@ def upsert(table: VersionedTable, changes: DataFrame, key: str) -> None:
             table.replace_partitions(merged, touched)
 
 
+def add_to_totals(
+    table: VersionedTable, amounts: DataFrame, by: Sequence[str], count: str, progress: int
+) -> None:
+    """Add amounts to a table of sums `by` some keys, and drop the rows whose `count` falls to 0.
+
+    Once the table has outgrown a broadcast, only the rows that change are shuffled.
+    """
+    stored = table.read()
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by).agg(*sums(*stored.drop(*by).columns))
+
+    def totals(old: DataFrame, new: DataFrame) -> DataFrame:
+        return summed(old.unionByName(new.select(*old.columns))).where(F.col(count) > 0)
+
+    if fits_broadcast(stored):
+        table.overwrite(totals(stored, amounts), progress)
+        return
+    with cached(summed(amounts)) as changes:
+        touched, others = (stored.join(changes, list(by), how) for how in ("semi", "anti"))
+        table.overwrite(others.unionByName(totals(touched, changes)), progress)
+
+
 def append_unseen(table: VersionedTable, rows: DataFrame) -> None:
     """Append each distinct row that the table doesn't hold yet; null equals null.
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.dates import month_of
-from tallyboard.functions.numbers import MONEY, money, sums
+from tallyboard.functions.numbers import MONEY, money
 from tallyboard.operators.concurrency import side_by_side
-from tallyboard.operators.merging import periods_in, upsert
+from tallyboard.operators.merging import add_to_totals, periods_in, upsert
 from tallyboard.operators.reuse import cached
 from tallyboard.operators.windows import R30_CURRENT, R30_PRIOR, YTD, Calendar, within
 from tallyboard.plans.standard import counting_payments, narrowed_to_jobs_of, new_orders, sales
@@ -52,9 +52,7 @@ def stream_system_sales(
             adjustments = sales(narrowed_to_jobs_of(moves, job.tables), moves).selectExpr(
                 "franchisee_id", "day", "sign AS jobs", "sign * sales_total AS sales_total"
             )
-            by_day = adjustments.unionByName(daily.read()).groupBy("franchisee_id", "day")
-            adjusted = by_day.agg(*sums("jobs", "sales_total"))
-            daily.overwrite(adjusted.where("jobs > 0"), batch_number)
+            add_to_totals(daily, adjustments, ["franchisee_id", "day"], "jobs", batch_number)
         publish()
 
     if daily.exists():
@@ -140,22 +138,32 @@ def stream_deposit_watch(
 def _verdicts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order with its timely payments, anew whenever a batch brings either.
 
-    A payment counts in a sliding window: once for each day on which its job may have been sold.
-    Unlike a join, this sums a busy job's payments before they shuffle and keeps none of them.
+    A payment may come before its order is known. So the state of a job holds a count and a first
+    time for each day of a fixed block on which it may have been sold, and a payment counts in two
+    blocks at most. Unlike a join, this sums a busy job's payments before they shuffle.
     """
+    days = DEPOSIT_DAYS + 1
+
+    def block_of(day: str) -> str:
+        return f"date_sub({day}, pmod(unix_date({day}), {days}))"
+
+    day, earliest_sale = "date(date_added)", f"date_sub(date(date_added), {DEPOSIT_DAYS})"
     sold = orders.where("date_added IS NOT NULL").selectExpr(
-        "job_id", "date(date_added) AS sold_date", "CAST(NULL AS TIMESTAMP_NTZ) AS paid_at"
+        "job_id", f"{block_of(day)} AS block", f"{day} AS sold_date"
+    )
+    blocks = f"array_distinct(array({block_of(earliest_sale)}, {block_of(day)}))"
+    paid = payments.selectExpr("job_id", f"explode({blocks}) AS block", "date_added")
+    if_sold_on = ", ".join(
+        f"struct(count_if({timely}) AS payments, min(if({timely}, date_added, NULL)) AS deposit_at)"
+        for timely in (f"age >= {n} AND age <= {n + DEPOSIT_DAYS}" for n in range(days))
     )
-    in_time_for = f"sequence(date_sub(date(date_added), {DEPOSIT_DAYS}), date(date_added))"
     return (
-        sold.union(payments.selectExpr("job_id", f"explode({in_time_for})", "date_added"))
-        .groupBy("job_id", "sold_date")
-        .agg(
-            F.expr("count(paid_at) AS payments"),
-            F.expr("min(paid_at) AS deposit_at"),
-            F.expr("bool_or(paid_at IS NULL) AS was_sold"),
-        )
-        .where("was_sold")
+        sold.unionByName(paid, allowMissingColumns=True)
+        .withColumn("age", F.expr(f"datediff({day}, block)"))
+        .groupBy("job_id", "block")
+        .agg(F.expr("min(sold_date) AS sold_date"), F.expr(f"array({if_sold_on}) AS if_sold_on"))
+        .where("sold_date IS NOT NULL")
+        .selectExpr("job_id", "sold_date", "inline(array(if_sold_on[datediff(sold_date, block)]))")
         .withColumns({"overdue": F.expr("payments = 0"), "month_start": month_of("sold_date")})
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import finite_or_zero, sums
-from tallyboard.operators.merging import append_unseen
+from tallyboard.operators.merging import add_to_totals, append_unseen
 from tallyboard.operators.reuse import cached
 from tallyboard.operators.windows import R14_CURRENT
 from tallyboard.plans.shipping.kpis import ANCHOR_SEARCH
@@ -75,10 +75,9 @@ def stream_anchored_shipping(
 
     def store(lines: DataFrame, batch_number: int) -> None:
         with cached(lines.groupBy("job_id", "day").agg(*sums(*_DAY_SUMS))) as by_job:
-            located = by_job.join(job_locations(narrowed_to_jobs_of(by_job, job.tables)), "job_id")
-            both = located.drop("job_id").unionByName(daily.read())
-            by_day = both.where("franchisee_id IS NOT NULL").groupBy("franchisee_id", "day")
-            daily.overwrite(by_day.agg(*sums(*_DAY_SUMS)), batch_number)
+            places = job_locations(narrowed_to_jobs_of(by_job, job.tables)).dropna()
+            located = by_job.join(places, "job_id")
+            add_to_totals(daily, located, ["franchisee_id", "day"], "shipments", batch_number)
         publish()
 
     if daily.exists():
