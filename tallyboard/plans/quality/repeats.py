@@ -4,8 +4,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql import types as T
 
+from tallyboard.functions.display import joined
 from tallyboard.functions.numbers import percent
 from tallyboard.sources.tables import Source, Tables
 
@@ -42,16 +43,23 @@ def _repeats_in(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _spelled_out(value: Column, kind: DataType) -> Column:
-    """Text that two values share only if they are equal: a length and the content, or '-'."""
-    if isinstance(kind, StructType):
-        text = F.concat(*[_spelled_out(value[field.name], field.dataType) for field in kind])
-        return F.when(value.isNull(), "-").otherwise(F.concat(F.lit("("), text))
-    if isinstance(kind, ArrayType):
-        entries = F.transform(value, lambda entry: _spelled_out(entry, kind.elementType))
-        length, text = F.array_size(value), F.array_join(entries, "")
-    else:
-        # Adding zero turns -0.0 into the 0.0 that it equals.
-        text = (value + 0.0 if isinstance(kind, DoubleType) else value).cast("string")
-        length = F.octet_length(text)
-    return F.coalesce(F.concat(length, F.lit(":"), text), F.lit("-"))
+def _spelled_out(value: Column, kind: T.DataType) -> Column:
+    """Text that two values share only if they are equal, and that shows where it ends."""
+    match kind:
+        case T.StructType():
+            fields = [_spelled_out(value[field.name], field.dataType) for field in kind]
+            parts = [F.when(value.isNotNull(), "("), *fields]
+        case T.ArrayType():
+            entries = F.transform(value, lambda entry: _spelled_out(entry, kind.elementType))
+            parts = [F.array_size(value), ":", F.array_join(entries, "")]
+        case T.StringType():
+            parts = [F.octet_length(value), ":", value]
+        case T.TimestampNTZType():
+            epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+            parts = [F.timestamp_diff("microsecond", epoch, value), ";"]
+        case T.DoubleType():
+            # Adding zero turns -0.0 into the 0.0 that it equals.
+            parts = [value + 0.0, ";"]
+        case _:
+            parts = [value.cast("string"), ";"]
+    return F.coalesce(joined(*parts), F.lit("?"))
