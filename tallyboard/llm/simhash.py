@@ -62,8 +62,9 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each group: that with the smallest doc_id, null being last."""
     _, groups = _grouped(documents, shingle_words, max_distance)
     key = free_name(documents, "row")
-    keepers = groups.where("leads").select(F.col("keeper").alias(key))
-    distinct = documents.withColumn(key, _identity()).dropDuplicates([key])
+    # With a key of text, one shuffle serves both dropping repeated rows and the join.
+    keepers = groups.where("leads").select(F.col("keeper").cast("string").alias(key))
+    distinct = documents.withColumn(key, _identity().cast("string")).dropDuplicates([key])
     return distinct.join(keepers, key, "left_semi").drop(key)
 
 
