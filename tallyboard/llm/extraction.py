@@ -22,7 +22,7 @@ from tallyboard.llm.layouts import random_page
 from tallyboard.llm.lstm import BidirectionalLstm
 from tallyboard.llm.ragged import offsets_of, ranges
 from tallyboard.llm.texts import map_texts, valid_text
-from tallyboard.llm.training import Adam, bounded_sample, within_bytes
+from tallyboard.llm.training import Adam, drawn, text_sample
 
 _HIDDEN = 24
 _BATCH_PAGES = 32
@@ -63,8 +63,9 @@ def fit_block_labeller(
     Those with over `sample_blocks` blocks lend only their words, from which `layouts` random pages
     are made. Other columns are ignored.
     """
-    sample = bounded_sample(pages.select(valid_text("html").alias("text")), sample_rows)
-    parsed = [leaf_blocks(row.text) for row in within_bytes(sample, sample_bytes).collect()]
+    candidates = drawn(pages.select(valid_text("html").alias("text")), sample_rows)
+    sample = text_sample(candidates, sample_rows, sample_bytes)
+    parsed = [leaf_blocks(row.text) for row in sample.collect()]
     short = (page for page in parsed if len(page) <= sample_blocks)
     examples = [(page, labels) for page in short if (labels := declared_labels(page))]
     words = (escape(word) for page in parsed for block in page for word in block.text.split())

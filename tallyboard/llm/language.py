@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.ragged import from_lists, offsets_of, owners, ranges, runs, to_lists
 from tallyboard.llm.texts import characters, map_texts, slices, valid_text
-from tallyboard.llm.training import SAMPLE_BYTES, bounded_sample, within_bytes
+from tallyboard.llm.training import SAMPLE_BYTES, drawn, text_sample
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -115,7 +115,8 @@ def fit_language_model(
     share = F.lit(1.0)
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, sample_rows / len(sizes) / size).otherwise(share)
-    langs, counts = _examples(within_bytes(bounded_sample(rows, sample_rows, share), sample_bytes))
+    sample = text_sample(drawn(rows, sample_rows, share), sample_rows, sample_bytes)
+    langs, counts = _examples(sample)
     if not len(langs):
         return LanguageModel([], idf, np.zeros(0, int), np.zeros((0, 0)), 1.0)
 

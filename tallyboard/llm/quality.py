@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.ragged import from_lists, owners, runs, steps, to_lists
 from tallyboard.llm.texts import Words, characters, map_texts, valid_text
-from tallyboard.llm.training import SAMPLE_BYTES, Adam, bounded_sample, within_bytes
+from tallyboard.llm.training import SAMPLE_BYTES, Adam, bounded_sample, text_sample
 
 THRESHOLD = 0.5
 
@@ -141,9 +141,10 @@ def fit_quality_model(
     chosen = bounded_sample(usable.join(documents, "doc_id", "left_semi"), sample_rows)
     texts = documents.select("doc_id", valid_text("text").alias("text"))
     joined = texts.join(F.broadcast(chosen), "doc_id")
-    sample = joined.groupBy("draw", "quality").agg(F.max("text").alias("text"))
+    candidates = joined.groupBy("draw", "quality").agg(F.max("text").alias("text"))
+    sample = text_sample(candidates, sample_rows, sample_bytes)
     described = map_texts(_flat_features, "array<float>", "text").alias("features")
-    table = within_bytes(sample, sample_bytes).select("quality", described).toArrow()
+    table = sample.select("quality", described).toArrow()
 
     values, offsets = from_lists(table["features"])
     offsets //= _FEATURES

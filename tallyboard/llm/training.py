@@ -8,34 +8,51 @@ SAMPLE_BYTES = 16 << 20
 
 _DRAWS = 1 << 53
 
+# So many times a sample's bytes may be expected to reach the task that cuts it to size.
+_BYTE_SLACK = 4
 
-def bounded_sample(
-    rows: DataFrame, max_rows: int, share: Column | float | None = None
-) -> DataFrame:
-    """At most `max_rows` distinct rows, with the random `draw` that orders them.
 
-    The draw is a hash of the row, so neither partitioning nor a retried task changes the sample,
-    and a row with many copies counts once. Only a `share` of the rows, by default just enough to
-    fill the sample, gets as far as a shuffle.
+def drawn(rows: DataFrame, max_rows: int, share: Column | float | None = None) -> DataFrame:
+    """A `share` of the rows, by default about `max_rows`, each with a random `draw` from 0 to 1.
+
+    The draw is a hash of the row, so neither partitioning nor a retried task changes it.
     """
     if share is None:
         share = max_rows / max(rows.count(), 1)
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)) / _DRAWS / share
-    drawn = rows.withColumn("draw", draw).where("draw < 1")
-    return drawn.distinct().orderBy("draw").limit(max_rows)
+    return rows.withColumn("draw", draw).where("draw < 1")
+
+
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, with the `draw` that orders them. Copies of a row count once."""
+    return _first_drawn(drawn(rows, max_rows), max_rows)
 
 
-def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """End a sample with the row whose whole `text` takes it past `max_bytes`.
+def text_sample(candidates: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """At most `max_rows` of some `drawn` rows, up to the whole `text` that passes `max_bytes`.
 
     Huge texts come last, so that a few of them can't crowd out all the others.
     """
+    sample = _first_drawn(thinned(candidates, max_rows, max_bytes), max_rows)
     size = F.octet_length("text")
     in_order = Window.orderBy(size > max_bytes // 16, "draw")
     spent = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     return sample.withColumn("spent", spent).where(F.col("spent") < max_bytes).drop("spent")
 
 
+def thinned(candidates: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Keep a long `text` with a chance inverse to its size, before any shuffle.
+
+    A row count alone is no bound: from a corpus of books it would send gigabytes to one task.
+    """
+    fair_bytes = _BYTE_SLACK * max_bytes / max_rows
+    return candidates.where(F.col("draw") * F.octet_length("text") <= fair_bytes)
+
+
+def _first_drawn(candidates: DataFrame, max_rows: int) -> DataFrame:
+    return candidates.distinct().orderBy("draw").limit(max_rows)
+
+
 class Adam:
     """The optimiser of Kingma and Ba (2015). It changes the given arrays in place."""
 
