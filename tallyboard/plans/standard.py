@@ -41,8 +41,13 @@ def reportable_locations(tables: Tables) -> DataFrame:
 
 
 def at_reportable_locations(facts: DataFrame, tables: Tables) -> DataFrame:
-    """The facts whose `franchisee_id` is a reportable location."""
-    return lookup(facts, reportable_locations(tables).select("franchisee_id"), "franchisee_id")
+    """The facts whose `franchisee_id` is a reportable location.
+
+    Spark sizes an inner join as the product of its sides, but a semi-join as its facts. So a small
+    batch still counts as small, and a later join to a large table needn't shuffle that table.
+    """
+    locations = reportable_locations(tables).select("franchisee_id")
+    return lookup(facts, locations, "franchisee_id", "left_semi")
 
 
 def live_jobs(tables: Tables) -> DataFrame:

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyboard.catalog import JOBS
+from tallyboard.operators.joins import fits_broadcast, lookup
+from tallyboard.operators.reuse import staged
 from tallyboard.operators.windows import Calendar
 from tallyboard.plans.sales import incremental
 from tallyboard.plans.scopes import NETWORK_AND_LOCATIONS
 from tallyboard.plans.scorecard.assembly import location_scorecards
 from tallyboard.plans.shipping import latest_billing
+from tallyboard.plans.standard import design_appointments
 from tallyboard.reporting import AS_OF, HISTORY_START
 from tallyboard.sources.tables import Tables
 from tests.support import assert_matches_sql
@@ -132,3 +135,11 @@ def test_rankings_drop_the_losers_before_they_shuffle(spark, sample, plan_of):
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward, no_broadcasts, name):
     assert_matches_sql(JOBS[name](spark, awkward), awkward, name)
+
+
+def test_a_small_batch_of_bookings_does_not_shuffle_a_large_staff(spark, sample, plan_of):
+    tables, staff = Tables(spark, sample), spark.range(50_000_000).toDF("siteuser_id")
+    batch = tables.replacing(appointment=staged(tables["appointment"].limit(10_000)))
+    assert not fits_broadcast(staff)
+    plan = plan_of(lookup(design_appointments(batch), staff, "siteuser_id"))
+    assert "hashpartitioning" not in plan
