@@ -72,9 +72,10 @@ def freight_overcharge_review(
         .agg(F.expr("count(*) AS loaded_rows"))
         .select(*invoice, "tracking_no", "weight", "total", "loaded_rows", "expected_total")
         .selectExpr("*", "total - expected_total AS excess")
+        .withColumn("invoice", F.concat_ws(" ", *invoice))
     )
-    invoices = disputed.groupBy(*invoice).agg(F.expr("sum(excess) AS invoice_excess"))
-    return disputed.join(invoices, invoice, "left")
+    invoices = disputed.groupBy("invoice").agg(F.expr("sum(excess) AS invoice_excess"))
+    return lookup(disputed, invoices, "invoice").drop("invoice")
 
 
 def _with_expected_totals(tables: Tables, cutoff: date) -> DataFrame:
