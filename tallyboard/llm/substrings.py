@@ -5,9 +5,10 @@ just the passages in which every window is shared, and the next level looks at w
 length inside them. Short windows are many and only filter, so a short hash will do. The few that
 reach the full width decide, and are compared by 96 bits of their hash beside their bucket.
 
-A task cuts its text into slices. Windows travel as lists, one row per slice and bucket, and are
-known by their number within the slice. A slice settles what it can by itself and asks about each
-window for one document only, so a passage that a third of the corpus holds floods no bucket.
+A task cuts its text into slices. A slice settles what it can by itself and asks about each distinct
+window once, so a passage that a third of the corpus holds floods no bucket. The questions of many
+slices leave together as a parcel, packed into one row per bucket: with a row per slice and bucket,
+a large corpus would cost more in rows than in windows. A window is known by its number in a parcel.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,10 +22,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallyboard.llm.frames import free_name, staged_tidily
-from tallyboard.llm.ragged import from_lists, offsets_of, owners, runs, to_lists
+from tallyboard.llm.ragged import (
+    from_binary,
+    from_lists,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    to_binary,
+    to_lists,
+)
 from tallyboard.llm.texts import Words, map_texts, slices, valid_text
 
 WINDOW_WORDS = 13
@@ -34,17 +44,23 @@ BUCKET_BYTES = 4 << 20
 # A passage is known by doc_id and `part`: a hash of the document's text, which tells rows with one
 # doc_id apart, in the upper half, and the number of the passage's first word in the lower half.
 _WORD_NUMBER = (1 << 32) - 1
-_DIGEST = np.dtype([("bucket", "<u4"), ("hash", "<i4"), ("check", "<i8")])
 _SLICE_BYTES = 2 << 20
-
-# A slice asks a bucket about some of its windows, and is answered with those that are shared. It
-# also sends itself the windows that it settled, and the `count` of windows in each of its passages.
+_PARCEL_BYTES = 32 << 20
+
+# A parcel asks a bucket about some of its windows, and is answered with those that are shared. It
+# also sends itself the windows that it settled, the echoes, which repeat a window of their own
+# document and share its answer, and the `count` of windows in each of its passages.
+_QUESTIONS, _SHARED, _ECHOES, _PASSAGES = range(4)
+_WINDOW = np.dtype("<u4")
+_FILTERING = np.dtype([("window", _WINDOW), ("hash", "<u4")])
+_DECIDING = np.dtype([*_FILTERING.descr, ("check", "<u8"), ("doc_id", "<i8")])
+_ECHO = np.dtype([("window", _WINDOW), ("asked", _WINDOW)])
+_PASSAGE = np.dtype([("doc_id", "<i8"), ("part", "<i8"), ("count", _WINDOW)])
+
+# Records travel as bytes, which Spark copies whole. It converts lists element by element, and takes
+# time for a column of null lists that grows with the square of a group's rows.
 _MESSAGES = pa.schema(
-    {
-        **dict.fromkeys(["bucket", "slice"], pa.int64()),
-        **dict.fromkeys(["window", "hash", "count"], pa.list_(pa.int32())),
-        **dict.fromkeys(["check", "doc_id", "part"], pa.list_(pa.int64())),
-    }
+    {"parcel": pa.int64(), "bucket": pa.int64(), "kind": pa.int8(), "records": pa.binary()}
 )
 
 
@@ -151,90 +167,189 @@ def _shared_runs(
     def gather(answers: pa.Table) -> pa.Table:
         return _runs_of(answers, length, min_words)
 
-    # Sorted, a task that is repeated after a lost executor cuts and numbers its slices as before.
+    # Sorted, a slice meets each window in its earliest document first, and a task that is repeated
+    # after a lost executor cuts and numbers its parcels as before.
     ordered = passages.sortWithinPartitions("doc_id", "part")
     messages = from_arrow_schema(_MESSAGES)
     answers = ordered.mapInArrow(ask, messages).groupBy("bucket").applyInArrow(answer, messages)
     returns = "doc_id long, part long, first array<long>, stop array<long>"
-    return staged_tidily(answers.groupBy("slice").applyInArrow(gather, returns))
+    return staged_tidily(answers.groupBy("parcel").applyInArrow(gather, returns))
 
 
 def _ask(
     length: int, buckets: int, deciding: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for number, passages in enumerate(slices(batches, max_bytes=_SLICE_BYTES), task << 32):
-        words = Words(passages["text"])
-        counts = np.maximum(words.counts - length + 1, 0)
-        digests = np.fromiter(map(xxh3_128_digest, words.windows(counts, length)), "S16")
-        bucket, short, check = (digests.view(_DIGEST)[name] for name in _DIGEST.names)
-        bucket = bucket.astype(np.int64) % buckets
-        doc_ids = np.repeat(passages["doc_id"].to_numpy(), counts)
-        key = (bucket << 32) + short
-        shared, asked = _settle([check, key] if deciding else [key], doc_ids, deciding)
-
-        offsets = runs(bucket[asked])
-        lists = {"window": asked, "hash": short[asked]}
-        if deciding:
-            lists |= {"check": check[asked], "doc_id": doc_ids[asked]}
-        questions = {name: to_lists(values, offsets) for name, values in lists.items()}
-        addressed = bucket[asked[offsets[:-1]]]
-        yield _messages([number] * len(addressed), bucket=addressed, **questions)
-        contents = {name: [passages[name].to_numpy()] for name in ("doc_id", "part")}
-        yield _messages([number], bucket=[~number], window=[shared], count=[counts], **contents)
-
-
-def _answer(questions: pa.Table, deciding: bool) -> pa.Table:
-    windows, offsets = from_lists(questions["window"])
-    asker = owners(offsets)
-    short, check, doc_ids = (from_lists(questions[name])[0] for name in ("hash", "check", "doc_id"))
-    # To filter, it is enough that two slices ask about a window.
-    keys, holders = ([check, short], doc_ids) if deciding else ([short], asker)
-    shared = np.sort(_settle(keys, holders, deciding)[0])
-    offsets = runs(asker[shared])
-    askers = questions["slice"].to_numpy()[asker[shared[offsets[:-1]]]]
-    return pa.table(_messages(askers, window=to_lists(windows[shared], offsets)))
-
-
-def _settle(
-    keys: list[np.ndarray], doc_ids: np.ndarray, deciding: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows these alone prove shared, and which lie in the first document that has them.
-
-    Both come as indexes, in the order of the last key.
+    parcel = _Parcel(TaskContext.get().partitionId() << 32)
+    for passages in slices(batches, max_bytes=_SLICE_BYTES):
+        _ask_about(passages, parcel, length, buckets, deciding)
+        if parcel.size >= _PARCEL_BYTES:
+            yield from parcel.send()
+            parcel = _Parcel(parcel.number + 1)
+    yield from parcel.send()
+
+
+class _Parcel:
+    """The messages of some slices, held until they can leave as one row per bucket and kind."""
+
+    def __init__(self, number: int):
+        self.number, self.windows, self.size = number, 0, 0
+        self._held = []
+
+    def add(self, kind: int, records: np.ndarray, buckets: np.ndarray | None = None) -> None:
+        """Hold records for their buckets, or else for the parcel itself."""
+        buckets = np.full(len(records), ~self.number) if buckets is None else buckets
+        offsets = runs(buckets)
+        self._held.append(_messages(self.number, buckets[offsets[:-1]], kind, records, offsets))
+        self.size += self._held[-1].nbytes
+
+    def send(self) -> Iterator[pa.RecordBatch]:
+        """The rows, each with its records in the order in which they were added."""
+        held, self._held = pa.Table.from_batches(self._held, _MESSAGES).combine_chunks(), []
+        held = held.sort_by([("bucket", "ascending"), ("kind", "ascending")])
+        for rows in held.to_batches():
+            buckets, kinds = rows["bucket"].to_numpy(), rows["kind"].to_numpy()
+            (data, offsets), edges = from_binary(rows["records"]), runs(buckets, kinds)
+            first = edges[:-1]
+            joined = _messages(self.number, buckets[first], kinds[first], data, offsets[edges])
+            yield from slices([joined], "records")
+
+
+def _ask_about(
+    passages: pa.RecordBatch, parcel: _Parcel, length: int, buckets: int, deciding: bool
+) -> None:
+    """Add a slice to a parcel: ask about the first of all equal windows, and settle the others."""
+    words = Words(passages["text"])
+    counts = np.maximum(words.counts - length + 1, 0)
+    keys = _digests(words, counts, length) if deciding else [_quick_hashes(words, counts, length)]
+    order = _order_of(keys[0])
+    keys = [key[order] for key in keys]
+    doc_ids = np.repeat(passages["doc_id"].to_numpy(), counts)[order]
+    windows, offsets = order + parcel.windows, runs(*keys)
+    parcel.windows += len(windows)
+
+    asked = offsets[:-1]
+    hashes = keys[0][asked]
+    fields = [windows[asked], hashes.astype(np.uint32)]
+    if deciding:
+        fields += [keys[1][asked], doc_ids[asked]]
+    questions = np.rec.fromarrays(fields, _DECIDING if deciding else _FILTERING)
+    parcel.add(_QUESTIONS, questions, (hashes >> 32) * buckets >> 32)
+
+    first = np.repeat(asked, np.diff(offsets))
+    again = np.flatnonzero(first != np.arange(len(first)))
+    is_later = doc_ids[again] > doc_ids[first[again]]
+    later, echoes = again[is_later], again[~is_later]
+    shared = later if deciding else np.append(later, first[later][runs(first[later])[:-1]])
+    parcel.add(_SHARED, windows[shared].astype(_WINDOW))
+    parcel.add(_ECHOES, np.rec.fromarrays([windows[echoes], windows[first[echoes]]], _ECHO))
+    contents = [passages["doc_id"].to_numpy(), passages["part"].to_numpy(), counts]
+    parcel.add(_PASSAGES, np.rec.fromarrays(contents, _PASSAGE))
+
+
+def _digests(words: Words, counts: np.ndarray, length: int) -> np.ndarray:
+    """The two halves of each window's 128-bit hash."""
+    digests = np.fromiter(map(xxh3_128_digest, words.windows(counts, length)), "S16")
+    return digests.view("<u8").reshape(-1, 2).T
+
+
+def _quick_hashes(words: Words, counts: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of each window, good enough to filter, built up from those of its halves."""
+    hashes, covered = _word_hashes(words), 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = _mixed(hashes[:-step], hashes[step:]), covered + step
+    return hashes[ranges(words.offsets[:-1], counts)]
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    """Read a word as its first and last eight bytes; only one of over 16 is hashed by itself."""
+    data, sizes = words.data.tobytes() + bytes(8), words.ends - words.starts
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    beyond = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+    heads = eight_from[words.starts] << beyond
+    tails = eight_from[np.maximum(words.ends - 8, words.starts)] << beyond
+    long = np.flatnonzero(sizes > 16)
+    places = zip(words.starts[long].data, words.ends[long].data)
+    tails[long] = np.fromiter((xxh3_64_intdigest(data[start:end]) for start, end in places), "<u8")
+    return _mixed(_mixed(sizes.view(np.uint64), heads), tails)
+
+
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of each ordered pair of 64-bit numbers."""
+    hashes = left * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> 29
+    hashes += right
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> 32
+    return hashes
+
+
+def _order_of(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes by their upper bits, of which at least 32 count.
+
+    The index takes the place of the lower bits, as `sort` is several times faster than `argsort`.
     """
-    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
-    offsets = runs(*(key[order] for key in keys))
-    doc_ids, sizes = doc_ids[order], np.diff(offsets)
-    later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, offsets[:-1]), sizes)
-    shared = later if deciding else np.repeat(np.logical_or.reduceat(later, offsets[:-1]), sizes)
-    return order[shared], order[~later]
+    bits = len(hashes).bit_length()
+    numbered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    numbered.sort()
+    return (numbered & ((1 << bits) - 1)).view(np.int64)
 
 
-def _messages(slice_numbers, **columns) -> pa.RecordBatch:
-    columns["slice"], absent = slice_numbers, pa.nulls(len(slice_numbers))
-    rows = pa.record_batch({name: columns.get(name, absent) for name in _MESSAGES.names})
-    return rows.cast(_MESSAGES)
+def _answer(questions: pa.Table, deciding: bool) -> pa.Table:
+    asked, offsets = _records(questions, _DECIDING if deciding else _FILTERING)
+    shared = np.zeros(len(asked), bool)
+    if deciding:
+        order = np.lexsort([asked["check"], asked["hash"]])
+        equal, doc_ids = runs(asked["check"][order], asked["hash"][order]), asked["doc_id"][order]
+        shared[order] = doc_ids > np.minimum.reduceat(doc_ids, equal[:-1]).repeat(np.diff(equal))
+    else:
+        # To filter, it is enough that two slices ask about a window.
+        order = _order_of(asked["hash"].astype(np.uint64) << 32)
+        twice = np.flatnonzero(np.diff(asked["hash"][order]) == 0)
+        shared[order[twice]] = shared[order[twice + 1]] = True
+    found = np.flatnonzero(shared)
+    offsets = np.searchsorted(found, offsets)
+    parcels = questions["parcel"].to_numpy()
+    answers = _messages(parcels, ~parcels, _SHARED, asked["window"][found], offsets)
+    return pa.table(answers.filter(np.diff(offsets) > 0))
+
+
+def _messages(parcel, bucket, kind, records: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """A row for each stretch of records; each other column is one value, or one for each row."""
+    heads = [np.full(len(offsets) - 1, values) for values in (parcel, bucket, kind)]
+    packed = to_binary(np.frombuffer(records, np.uint8), offsets * records.itemsize)
+    return pa.record_batch([*heads, packed], schema=_MESSAGES)
+
+
+def _records(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of some messages, and the offsets of the rows among them."""
+    data, offsets = from_binary(messages["records"].combine_chunks())
+    return data.view(layout), offsets // layout.itemsize
 
 
 def _runs_of(answers: pa.Table, length: int, min_words: int) -> pa.Table:
-    """Merge a slice's shared windows into runs of words, where they follow each other."""
-    own = answers.filter(pc.is_valid(answers["count"]))
-    doc_ids, parts, counts = (from_lists(own[name])[0] for name in ("doc_id", "part", "count"))
-    windows = np.flatnonzero(np.bincount(from_lists(answers["window"])[0]))
-    starts = offsets_of(counts)
-    passage = np.searchsorted(starts, windows, "right") - 1
-    offsets = runs(passage, windows - np.arange(len(windows)))
-    words = np.diff(offsets) + length - 1
-    kept = offsets[:-1][words >= min_words]
-    passage = passage[kept]
-    first, by_passage = windows[kept] - starts[passage], runs(passage)
+    """Merge a parcel's shared windows into runs of words, where they follow each other."""
+    windows, echoes, passages = (
+        _records(answers.filter(pc.equal(answers["kind"], kind)), layout)[0]
+        for kind, layout in [(_SHARED, _WINDOW), (_ECHOES, _ECHO), (_PASSAGES, _PASSAGE)]
+    )
+    starts = offsets_of(passages["count"])
+    shared = np.zeros(starts[-1], bool)
+    shared[windows] = True
+    shared[echoes["window"]] = shared[echoes["asked"]]
+    before, after = np.append(False, shared), np.append(shared, False)
+    edges = before != after
+    edges[starts] = True
+    first, stop = np.flatnonzero(edges & after), np.flatnonzero(edges & before) + length - 1
+    kept = stop - first >= min_words
+    passage = np.searchsorted(starts, first[kept], "right") - 1
+    by_passage = runs(passage)
     return pa.table(
         {
-            "doc_id": doc_ids[passage[by_passage[:-1]]],
-            "part": parts[passage[by_passage[:-1]]],
-            "first": to_lists(first, by_passage),
-            "stop": to_lists(first + words[words >= min_words], by_passage),
+            "doc_id": passages["doc_id"][passage[by_passage[:-1]]],
+            "part": passages["part"][passage[by_passage[:-1]]],
+            "first": to_lists(first[kept] - starts[passage], by_passage),
+            "stop": to_lists(stop[kept] - starts[passage], by_passage),
         }
     )
 

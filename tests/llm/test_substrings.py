@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import GroupedData
 
 from tallyboard.llm.substrings import remove_repeats, repeated_spans, surviving_passages
 from tests.llm.corpus import documents, odd_rows, prose
@@ -64,6 +65,30 @@ def test_spans_do_not_depend_on_buckets_or_levels(spark, width, first_length):
     assert list(found.values()) == removed_words(rows, width)
 
 
+def test_a_task_sends_a_bucket_one_row_for_many_slices(spark, monkeypatch):
+    shuffled, apply = [], GroupedData.applyInArrow
+
+    def counting(groups, *arguments):
+        shuffled.append(sum(row["count"] for row in groups.count().collect()))
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    # 13 MB in one task and 200 buckets. The last ten texts are copies of the first ten.
+    words = "transform(sequence(1, 100), n -> sha2(concat(id % 1990, '-', n), 256))"
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    spans = rows_of(repeated_spans(rows, bucket_bytes=65_000), "doc_id", "first", "stop")
+    assert spans == [(id, 0, 100) for id in range(1990, 2000)]
+    assert 200 <= max(shuffled) < 220
+
+
+def test_repeats_are_found_between_the_parcels_of_a_task(spark):
+    # Five million windows in one task. The last ten texts are copies of the first ten.
+    words = "transform(sequence(1, 1000), n -> string(id % 4990 * 1000 + n))"
+    rows = spark.range(0, 5000, 1, 1).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    spans = rows_of(repeated_spans(rows), "doc_id", "first", "stop")
+    assert spans == [(id, 0, 1000) for id in range(4990, 5000)]
+
+
 def test_only_the_cut_changes_a_row(spark):
     shared = "a b c d e f g h i j k l m"
     rows = [(1, f" {shared}\t"), (2, f"x  y {shared}\nz\tz {shared} end"), (3, shared), (4, None)]
