@@ -5,15 +5,20 @@ just the passages in which every window is shared, and the next level looks at w
 length inside them. Short windows are many and only filter, so a short hash will do. The few that
 reach the full width decide, and are compared by 96 bits of their hash beside their bucket.
 
+A filtering level need not ask about all short windows inside a full one. It takes the longest in
+bytes, the anchor, which is the least likely to be shared by chance. The words alone pick it, so
+equal windows have equal anchors and no repeat is missed, while neighbours mostly have the same.
+
 A task cuts its text into slices. A slice settles what it can by itself and asks about each distinct
 window once, so a passage that a third of the corpus holds floods no bucket. The questions of many
 slices leave together as a parcel, packed into one row per bucket: with a row per slice and bucket,
 a large corpus would cost more in rows than in windows. A window is known by its number in a parcel.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import count, pairwise, takewhile
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
 from tallyboard.llm.frames import free_name, staged_tidily
 from tallyboard.llm.ragged import (
@@ -46,12 +51,21 @@ BUCKET_BYTES = 4 << 20
 _WORD_NUMBER = (1 << 32) - 1
 _SLICE_BYTES = 2 << 20
 _PARCEL_BYTES = 32 << 20
+_PARCEL_WINDOWS = 4 << 20
+
+# Hashing passes over its arrays dozens of times; those of this much text stay in the CPU's cache.
+_HASHED_BYTES = 256 << 10
+_MULTIPLIERS = np.array(
+    [[0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], [0xC2B2AE3D27D4EB4F, 0x94D049BB133111EB]], np.uint64
+)
 
 # A parcel asks a bucket about some of its windows, and is answered with those that are shared. It
 # also sends itself the windows that it settled, the echoes, which repeat a window of their own
-# document and share its answer, and the `count` of windows in each of its passages.
-_QUESTIONS, _SHARED, _ECHOES, _PASSAGES = range(4)
+# document and share its answer, the stretch of full windows that each window stands for, and the
+# `count` of full windows in each of its passages.
+_QUESTIONS, _SHARED, _ECHOES, _STRETCHES, _PASSAGES = range(5)
 _WINDOW = np.dtype("<u4")
+_STRETCH = np.dtype("u1")
 _FILTERING = np.dtype([("window", _WINDOW), ("hash", "<u4")])
 _DECIDING = np.dtype([*_FILTERING.descr, ("check", "<u8"), ("doc_id", "<i8")])
 _ECHO = np.dtype([("window", _WINDOW), ("asked", _WINDOW)])
@@ -64,6 +78,18 @@ _MESSAGES = pa.schema(
 )
 
 
+class _Level(NamedTuple):
+    """Windows of `length` words stand for full ones of `width`; runs of `min_words` words are kept.
+
+    When `deciding`, a window counts only if the other document has a smaller doc_id.
+    """
+
+    length: int
+    width: int
+    min_words: int
+    deciding: bool = False
+
+
 def remove_repeats(
     documents: DataFrame, width: int = WINDOW_WORDS, with_counts: bool = False
 ) -> DataFrame:
@@ -100,8 +126,8 @@ def repeated_spans(
     cover no further word. A task holds the windows of about `bucket_bytes` of text at a time.
     """
     shorter = takewhile(lambda length: length < width, _doubling(first_length))
-    *_, (_, candidates) = _levels(documents, [*shorter, width], bucket_bytes)
-    found = _shared_runs(candidates, width, width, bucket_bytes, deciding=True)
+    *_, (_, candidates) = _levels(documents, [*shorter, width], bucket_bytes, width)
+    found = _shared_runs(candidates, _Level(width, width, width, deciding=True), bucket_bytes)
     spans = found.select("doc_id", "part", F.inline(F.arrays_zip("first", "stop")))
     return spans.selectExpr(
         "doc_id",
@@ -135,15 +161,18 @@ def _version() -> Column:
 
 
 def _levels(
-    documents: DataFrame, lengths: Iterable[int], bucket_bytes: int
+    documents: DataFrame, lengths: Iterable[int], bucket_bytes: int, width: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
-    """The whole texts, then the passages that are candidates at each further length, if any are."""
+    """The whole texts, then the passages that are candidates at each further length, if any are.
+
+    Given the `width` of the repeats that are wanted, a level asks only about their anchors.
+    """
     passages = documents.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), _version().alias("part"), valid_text("text").alias("text")
     )
     yield 0, passages
     for length, longer in pairwise(lengths):
-        shared = _shared_runs(passages, length, longer, bucket_bytes, deciding=False)
+        shared = _shared_runs(passages, _Level(length, width or length, longer), bucket_bytes)
         marked = passages.join(shared.dropDuplicates(["doc_id", "part"]), ["doc_id", "part"])
         passages = staged_tidily(marked.mapInArrow(_cut_out, "doc_id long, part long, text string"))
         yield longer, passages
@@ -151,21 +180,17 @@ def _levels(
             return
 
 
-def _shared_runs(
-    passages: DataFrame, length: int, min_words: int, bucket_bytes: int, deciding: bool
-) -> DataFrame:
-    """For each passage, the runs of at least `min_words` words in which every window is shared.
-
-    When `deciding`, a window counts only if the other document has a smaller doc_id.
-    """
+def _shared_runs(passages: DataFrame, level: _Level, bucket_bytes: int) -> DataFrame:
+    """For each passage, the runs of words in which every window that the level tests is shared."""
     size = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ask = partial(_ask, length, size // bucket_bytes + 1, deciding)
+    ask = partial(_ask, level, size // bucket_bytes + 1)
 
     def answer(questions: pa.Table) -> pa.Table:
-        return questions if questions["bucket"][0].as_py() < 0 else _answer(questions, deciding)
+        own = questions["bucket"][0].as_py() < 0
+        return questions if own else _answer(questions, level.deciding)
 
     def gather(answers: pa.Table) -> pa.Table:
-        return _runs_of(answers, length, min_words)
+        return _runs_of(answers, level.width, level.min_words)
 
     # Sorted, a slice meets each window in its earliest document first, and a task that is repeated
     # after a lost executor cuts and numbers its parcels as before.
@@ -177,12 +202,12 @@ def _shared_runs(
 
 
 def _ask(
-    length: int, buckets: int, deciding: bool, batches: Iterator[pa.RecordBatch]
+    level: _Level, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parcel = _Parcel(TaskContext.get().partitionId() << 32)
     for passages in slices(batches, max_bytes=_SLICE_BYTES):
-        _ask_about(passages, parcel, length, buckets, deciding)
-        if parcel.size >= _PARCEL_BYTES:
+        _ask_about(passages, parcel, level, buckets)
+        if parcel.size >= _PARCEL_BYTES or parcel.full_windows >= _PARCEL_WINDOWS:
             yield from parcel.send()
             parcel = _Parcel(parcel.number + 1)
     yield from parcel.send()
@@ -192,7 +217,7 @@ class _Parcel:
     """The messages of some slices, held until they can leave as one row per bucket and kind."""
 
     def __init__(self, number: int):
-        self.number, self.windows, self.size = number, 0, 0
+        self.number, self.windows, self.full_windows, self.size = number, 0, 0, 0
         self._held = []
 
     def add(self, kind: int, records: np.ndarray, buckets: np.ndarray | None = None) -> None:
@@ -214,18 +239,15 @@ class _Parcel:
             yield from slices([joined], "records")
 
 
-def _ask_about(
-    passages: pa.RecordBatch, parcel: _Parcel, length: int, buckets: int, deciding: bool
-) -> None:
+def _ask_about(passages: pa.RecordBatch, parcel: _Parcel, level: _Level, buckets: int) -> None:
     """Add a slice to a parcel: ask about the first of all equal windows, and settle the others."""
-    words = Words(passages["text"])
-    counts = np.maximum(words.counts - length + 1, 0)
-    keys = _digests(words, counts, length) if deciding else [_quick_hashes(words, counts, length)]
-    order = _order_of(keys[0])
-    keys = [key[order] for key in keys]
-    doc_ids = np.repeat(passages["doc_id"].to_numpy(), counts)[order]
+    parts = [_stretches(part, level) for part in slices([passages], max_bytes=_HASHED_BYTES)]
+    counts, stretches, doc_ids, *keys = map(np.concatenate, zip(*parts))
+    order, deciding = _order_of(keys[0]), level.deciding
+    keys, doc_ids = [key[order] for key in keys], doc_ids[order]
     windows, offsets = order + parcel.windows, runs(*keys)
     parcel.windows += len(windows)
+    parcel.full_windows += counts.sum()
 
     asked = offsets[:-1]
     hashes = keys[0][asked]
@@ -242,26 +264,54 @@ def _ask_about(
     shared = later if deciding else np.append(later, first[later][runs(first[later])[:-1]])
     parcel.add(_SHARED, windows[shared].astype(_WINDOW))
     parcel.add(_ECHOES, np.rec.fromarrays([windows[echoes], windows[first[echoes]]], _ECHO))
+    parcel.add(_STRETCHES, stretches)
     contents = [passages["doc_id"].to_numpy(), passages["part"].to_numpy(), counts]
     parcel.add(_PASSAGES, np.rec.fromarrays(contents, _PASSAGE))
 
 
-def _digests(words: Words, counts: np.ndarray, length: int) -> np.ndarray:
-    """The two halves of each window's 128-bit hash."""
-    digests = np.fromiter(map(xxh3_128_digest, words.windows(counts, length)), "S16")
-    return digests.view("<u8").reshape(-1, 2).T
-
+def _stretches(passages: pa.RecordBatch, level: _Level) -> list[np.ndarray]:
+    """The full windows in each passage, then the size, doc_id and hashes of each stretch of them.
 
-def _quick_hashes(words: Words, counts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each window, good enough to filter, built up from those of its halves."""
-    hashes, covered = _word_hashes(words), 1
+    A stretch is what one answer settles: neighbours with one anchor, or one window when deciding.
+    """
+    words, doc_ids = Words(passages["text"]), passages["doc_id"].to_numpy()
+    counts = np.maximum(words.counts - level.width + 1, 0)
+    windows, bounds = ranges(words.offsets[:-1], counts), offsets_of(counts)
+    if level.deciding:
+        keys = [_window_hashes(words, level.length, seed)[windows] for seed in (0, 1)]
+        return [counts, np.ones(len(windows), _STRETCH), doc_ids.repeat(counts), *keys]
+    anchors = _anchors(words, level.length, level.width)[windows]
+    opens = np.ones(len(windows) + 1, bool)
+    opens[1:-1] = anchors[1:] != anchors[:-1]
+    opens[bounds] = opens[:: np.iinfo(_STRETCH).max] = True
+    edges = np.flatnonzero(opens)
+    anchors, doc_ids = anchors[edges[:-1]], doc_ids.repeat(np.diff(np.searchsorted(edges, bounds)))
+    return [counts, np.diff(edges).astype(_STRETCH), doc_ids, _mixed(anchors, anchors, 0)]
+
+
+def _anchors(words: Words, length: int, width: int) -> np.ndarray:
+    """For the `width` words from each word on, the size and hash of the longest `length` words."""
+    before = offsets_of(words.ends - words.starts)
+    sizes = np.minimum(before[length:] - before[:-length], 255).view(np.uint64)
+    ranks = sizes << 56 | _window_hashes(words, length, 0) >> 8
+    return _over_windows(np.maximum, ranks, width - length + 1)
+
+
+def _window_hashes(words: Words, length: int, seed: int) -> np.ndarray:
+    """A 64-bit hash of the `length` words from each word on. Seeds 0 and 1 give unrelated ones."""
+    return _over_windows(partial(_mixed, seed=seed), _word_hashes(words, seed), length)
+
+
+def _over_windows(combine: Callable, values: np.ndarray, length: int) -> np.ndarray:
+    """Combine the values of each window, building the result up from those of its halves."""
+    covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes, covered = _mixed(hashes[:-step], hashes[step:]), covered + step
-    return hashes[ranges(words.offsets[:-1], counts)]
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
 
 
-def _word_hashes(words: Words) -> np.ndarray:
+def _word_hashes(words: Words, seed: int) -> np.ndarray:
     """Read a word as its first and last eight bytes; only one of over 16 is hashed by itself."""
     data, sizes = words.data.tobytes() + bytes(8), words.ends - words.starts
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
@@ -270,16 +320,17 @@ def _word_hashes(words: Words) -> np.ndarray:
     tails = eight_from[np.maximum(words.ends - 8, words.starts)] << beyond
     long = np.flatnonzero(sizes > 16)
     places = zip(words.starts[long].data, words.ends[long].data)
-    tails[long] = np.fromiter((xxh3_64_intdigest(data[start:end]) for start, end in places), "<u8")
-    return _mixed(_mixed(sizes.view(np.uint64), heads), tails)
+    hashes = (xxh3_64_intdigest(data[start:end], seed) for start, end in places)
+    tails[long] = np.fromiter(hashes, "<u8")
+    return _mixed(_mixed(sizes.view(np.uint64), heads, seed), tails, seed)
 
 
-def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _mixed(left: np.ndarray, right: np.ndarray, seed: int) -> np.ndarray:
     """A hash of each ordered pair of 64-bit numbers."""
-    hashes = left * np.uint64(0x9E3779B97F4A7C15)
+    hashes = left * _MULTIPLIERS[seed, 0]
     hashes ^= hashes >> 29
     hashes += right
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes *= _MULTIPLIERS[seed, 1]
     hashes ^= hashes >> 32
     return hashes
 
@@ -295,12 +346,26 @@ def _order_of(hashes: np.ndarray) -> np.ndarray:
     return (numbered & ((1 << bits) - 1)).view(np.int64)
 
 
+def _grouped(checks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal windows together, and the offsets of their groups in it.
+
+    Sorting by both keys is several times slower, and needed only if two windows share a check.
+    """
+    order = np.argsort(checks)
+    ordered = checks[order]
+    equal = runs(ordered, hashes[order])
+    if len(equal) > len(runs(ordered)):
+        order = np.lexsort([hashes, checks])
+        equal = runs(ordered, hashes[order])
+    return order, equal
+
+
 def _answer(questions: pa.Table, deciding: bool) -> pa.Table:
     asked, offsets = _records(questions, _DECIDING if deciding else _FILTERING)
     shared = np.zeros(len(asked), bool)
     if deciding:
-        order = np.lexsort([asked["check"], asked["hash"]])
-        equal, doc_ids = runs(asked["check"][order], asked["hash"][order]), asked["doc_id"][order]
+        order, equal = _grouped(asked["check"].copy(), asked["hash"].copy())
+        doc_ids = asked["doc_id"][order]
         shared[order] = doc_ids > np.minimum.reduceat(doc_ids, equal[:-1]).repeat(np.diff(equal))
     else:
         # To filter, it is enough that two slices ask about a window.
@@ -327,20 +392,22 @@ def _records(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarr
     return data.view(layout), offsets // layout.itemsize
 
 
-def _runs_of(answers: pa.Table, length: int, min_words: int) -> pa.Table:
+def _runs_of(answers: pa.Table, width: int, min_words: int) -> pa.Table:
     """Merge a parcel's shared windows into runs of words, where they follow each other."""
-    windows, echoes, passages = (
+    layouts = {_SHARED: _WINDOW, _ECHOES: _ECHO, _STRETCHES: _STRETCH, _PASSAGES: _PASSAGE}
+    windows, echoes, stretches, passages = (
         _records(answers.filter(pc.equal(answers["kind"], kind)), layout)[0]
-        for kind, layout in [(_SHARED, _WINDOW), (_ECHOES, _ECHO), (_PASSAGES, _PASSAGE)]
+        for kind, layout in layouts.items()
     )
     starts = offsets_of(passages["count"])
-    shared = np.zeros(starts[-1], bool)
+    shared = np.zeros(len(stretches), bool)
     shared[windows] = True
     shared[echoes["window"]] = shared[echoes["asked"]]
+    shared = shared.repeat(stretches)
     before, after = np.append(False, shared), np.append(shared, False)
     edges = before != after
     edges[starts] = True
-    first, stop = np.flatnonzero(edges & after), np.flatnonzero(edges & before) + length - 1
+    first, stop = np.flatnonzero(edges & after), np.flatnonzero(edges & before) + width - 1
     kept = stop - first >= min_words
     passage = np.searchsorted(starts, first[kept], "right") - 1
     by_passage = runs(passage)

@@ -2,10 +2,12 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
-from tallyboard.llm.substrings import remove_repeats, repeated_spans, surviving_passages
+from tallyboard.llm.substrings import _grouped, remove_repeats, repeated_spans, surviving_passages
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows_of
 
@@ -89,6 +91,43 @@ def test_repeats_are_found_between_the_parcels_of_a_task(spark):
     assert spans == [(id, 0, 1000) for id in range(4990, 5000)]
 
 
+def test_filtering_shuffles_under_three_bytes_a_word(spark, monkeypatch):
+    shuffled, apply = [], GroupedData.applyInArrow
+
+    def weighing(groups, *arguments):
+        sizes = groups.agg(F.sum(F.length("records"))).collect()
+        shuffled.append(sum(size for _, size in sizes))
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", weighing)
+    dice = Random(2)
+    texts = [prose(dice, 500) for _ in range(99)]
+    cleaned = remove_repeats(documents(spark, list(enumerate([*texts, texts[0]]))))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([*texts, ""]))
+    assert max(shuffled) < 3 * 100 * 500
+
+
+def test_anchors_miss_no_repeat_among_few_equal_or_very_long_words(spark):
+    dice = Random(3)
+    long = [f"{'x' * 40}{middle}{'x' * 40}" for middle in "ab"]
+    texts = [
+        " ".join(dice.choices(words, k=dice.randint(0, 200)))
+        for words in (["a", "b"], ["a", "a\x00", "ccc"], long)
+        for _ in range(60)
+    ]
+    texts += ["la " * 900, f"{'la ' * 600} end {'la ' * 12}", "la " * 700]
+    rows = list(zip(dice.sample(range(500), len(texts)), texts))
+    found = {id: set() for id, _ in rows}
+    for span in repeated_spans(documents(spark, rows)).collect():
+        found[span.doc_id] |= set(range(span.first, span.stop))
+    assert list(found.values()) == removed_words(rows, 13)
+
+
+def test_windows_that_share_only_a_check_stay_apart():
+    order, offsets = _grouped(np.array([7, 7, 7, 7, 3]), np.array([1, 2, 1, 2, 1]))
+    assert [sorted(group) for group in np.split(order, offsets[1:-1])] == [[4], [0, 2], [1, 3]]
+
+
 def test_only_the_cut_changes_a_row(spark):
     shared = "a b c d e f g h i j k l m"
     rows = [(1, f" {shared}\t"), (2, f"x  y {shared}\nz\tz {shared} end"), (3, shared), (4, None)]
