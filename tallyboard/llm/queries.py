@@ -4,6 +4,9 @@ The folder holds `documents`, `labels`, `embeddings` and `pages` as Parquet. Lon
 reported by their digests, so that two runs can be compared cheaply.
 """
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tallyboard.llm.neighbours import build_index
 from tallyboard.llm.sharding import shard_documents
 from tallyboard.llm.simhash import near_duplicate_groups
 from tallyboard.llm.substrings import remove_repeats
+from tallyboard.llm.texts import map_texts
 from tallyboard.llm.top_k import top_inner_products
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -70,9 +74,8 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cleaned = remove_repeats(read_documents(spark, folder), with_counts=True)
-    text = F.coalesce("text", F.lit(""))
-    words = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    digest = map_texts(_word_digests, "string", "text")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def token_round_trip(
@@ -137,6 +140,12 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return build_index(embeddings, k=10).search(embeddings.where("vec_id % 100 = 0"), k=10)
 
 
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """The SHA-256 of each text's words, joined by one space. Bytes split at ASCII white space."""
+    joined = (b" ".join(text.split()) for text in texts.cast(pa.binary()).to_pylist())
+    return pa.array([sha256(words).hexdigest() for words in joined], pa.string())
+
+
 def _language_fold() -> Column:
     return F.expr("crc32(string(doc_id)) % 4 <=> 2")
 

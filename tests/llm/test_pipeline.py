@@ -104,3 +104,15 @@ def test_digests_are_those_of_the_kept_words_and_the_decoded_text(spark, tmp_pat
     ]
     decoded = rows_of(queries.token_round_trip(spark, folder), "doc_id", "decoded_sha256")
     assert decoded == [(id, digest(text)) for id, text in texts.items()]
+
+
+def test_kept_words_are_digested_without_a_pattern_search_of_every_text(spark, tmp_path, capsys):
+    # Control characters and rare spaces, made up for the test. Only ASCII white space parts words.
+    texts = {1: "a\x1cb\x85c\u2003d\x00 \x0b\x0c\r\n\te ", 2: " \n "}
+    digested = queries.repeated_passages_removed(spark, write_corpus(spark, tmp_path, texts))
+    assert rows_of(digested) == [
+        (1, 2, 0, sha256("a\x1cb\x85c\u2003d\x00 e".encode()).hexdigest()),
+        (2, 0, 0, sha256(b"").hexdigest()),
+    ]
+    digested.explain()
+    assert "regexp" not in capsys.readouterr().out
