stream_invoice_dedup: make fewer passes over each batch

Symptom: Every batch of invoice lines was cached, scanned up to four times and shuffled whole up to three times, even where no line could be a repeat.
Evidence: 566,366 lines took 31 stages, 10 cache scans, 23 exchanges and 108 MB of shuffle. Lines of new invoice dates went through the join with the stored ones, and one pass per batch found a range of row hashes that ruled out 2 of 53,625 rows.
Fix: append_unseen searches only where a repeat can be. The first batch and lines of new dates go straight to the write, and no hash range is computed. The same lines are stored.
Effect: at 1 GB of input CPU 628 -> 407 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 1437 -> 1337 s, shuffle 9.08 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 12.23 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 539 -> 576 s, shuffle 1.59 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -33,18 +33,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     )
 
 
-def prefiltered(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def prefiltered(stored: DataFrame, batch: DataFrame, key: str, by_range: bool = True) -> DataFrame:
     """At least those rows of a large table whose `key` occurs in a `cached` or `staged` batch.
 
     The batch's range of keys reaches the scan, which skips the files outside it. A small batch's
     keys are also broadcast and drop the other rows there, so that matching the two doesn't shuffle
     the table. Only a computed batch will do: Spark's estimates take no account of filters.
+
+    Finding the range takes a pass over the batch. Turn `by_range` off for a key such as a hash,
+    whose range rules nothing out.
     """
     if fits_broadcast(stored):
         return stored
     keys = batch.select(key)
-    in_range = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
-    return in_range.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else in_range
+    if by_range:
+        stored = stored.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    return stored.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else stored
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -67,15 +67,30 @@ def add_to_totals(
 def append_unseen(table: VersionedTable, rows: DataFrame) -> None:
     """Append each distinct row that the table doesn't hold yet; null equals null.
 
-    Only the partitions that `rows` fall in are searched, and of those only the rows that hash like
-    a new one are shuffled to be compared.
+    A row can only repeat one in its own partition. So rows that open a new partition are written
+    without a search, and the others are compared with just the partitions that they fall in.
     """
-    row_hash = F.xxhash64(*rows.columns).alias("row_hash")
-    with cached(rows.distinct().select("*", row_hash)) as arrived:
-        unseen = arrived
-        if table.exists():
-            periods = periods_in(arrived, table.partition_by) if table.partition_by else None
-            stored = prefiltered(table.read(periods).select("*", row_hash), arrived, "row_hash")
-            same = " AND ".join(f"new.{name} <=> old.{name}" for name in rows.columns)
-            unseen = arrived.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+
+    def append(unseen: DataFrame) -> None:
         table.append(clustered(unseen, table) if table.partition_by else unseen)
+
+    if not table.exists():
+        append(rows.distinct())
+        return
+    with cached(rows.distinct()) as arrived:
+        if not table.partition_by:
+            append(_missing_from(table.read(), arrived))
+            return
+        periods = periods_in(arrived, table.partition_by)
+        is_new = F.col(table.partition_by).isin(periods - table.partitions()).eqNullSafe(True)
+        searched = _missing_from(table.read(periods), arrived.where(~is_new))
+        append(arrived.where(is_new).unionByName(searched))
+
+
+def _missing_from(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The cached `rows` that equal no stored one. A small batch meets only rows that hash alike."""
+    row_hash = F.xxhash64(*rows.columns).alias("row_hash")
+    hashed = stored.select("*", row_hash)
+    alike = prefiltered(hashed, rows.select(row_hash), "row_hash", by_range=False)
+    same = " AND ".join(f"new.{name} <=> old.{name}" for name in rows.columns)
+    return rows.alias("new").join(alike.alias("old"), F.expr(same), "left_anti")
